@@ -18,23 +18,24 @@ SCORE_DECIMALS = 8
 _LARGE_CELL = 10_000_000
 
 
-def g2(k11: str = "k11", k12: str = "k12", k21: str = "k21", k22: str = "k22") -> Column:
-    """The log-likelihood ratio of the table in the named columns, rounded half-up to 8 decimals.
+def g2() -> Column:
+    """The log-likelihood ratio of the cells ``k11, k12, k21, k22``, rounded half-up to 8 decimals.
 
     G2 = 2 * sum(cell * ln(cell * N / (row total * column total))) over the nonzero cells
     (Dunning, "Accurate Methods for the Statistics of Surprise and Coincidence", 1993). It has no
     sign: a pair much rarer than chance predicts scores as high as one much more common.
     """
-    total = f"double({k11} + {k12} + {k21} + {k22})"
 
     def term(cell: str, same_row: str, same_column: str, opposite: str) -> str:
-        margins = f"(double({cell} + {same_row}) * ({cell} + {same_column}))"
-        excess = f"(double({cell}) * {opposite} - double({same_row}) * {same_column})"
+        margins = f"(({cell} + {same_row}) * ({cell} + {same_column}))"
+        excess = f"({cell} * {opposite} - {same_row} * {same_column})"
         return f"""CASE
             WHEN {cell} = 0 THEN 0D
             WHEN {cell} < {_LARGE_CELL} THEN {cell} * ln({cell} * {total} / {margins})
             ELSE {cell} * log1p({excess} / {margins}) END"""
 
+    k11, k12, k21, k22 = (f"double({cell})" for cell in ("k11", "k12", "k21", "k22"))
+    total = f"({k11} + {k12} + {k21} + {k22})"
     terms = [
         term(k11, k12, k21, k22),
         term(k12, k11, k22, k21),

@@ -40,8 +40,13 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
                     )
                 )
             state, sums = materialize_measured(
-                state, total=F.sum("score"), change=F.expr("sum(abs(score - before))")
+                state,
+                total=F.sum("score"),
+                change=F.expr("sum(abs(score - before))"),
+                drift=F.expr("avg(score - before)"),
             )
             if 2 * sums["change"] * damping / (1 - damping) <= tolerance * sums["total"]:
                 return state.select("node", (F.col("score") / sums["total"]).alias("score"))
+            # The total settles more slowly than the proportions, so jump to where it is heading.
+            state = state.withColumn("score", 1 + (F.col("score") - 1) / (1 - sums["drift"]))
         return state

@@ -119,7 +119,7 @@ def avoided_pairs(counts: DataFrame, min_expected: int = 5, shortfall: int = 4)
 
 def significant_pairs(counts: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """The repeated pairs that the Benjamini-Hochberg procedure accepts, with their G2 ``score``."""
-    scored = collocation.g2_score(collocation.min_support(collocation.contingency(counts)))
+    scored = collocation.score_counts(counts, llr=0.0)
     tested, sizes = materialize_measured(
         scored.select("source", "target", "pair_count", "score"), tests=F.count("*")
     )
@@ -137,7 +137,7 @@ def trending_pairs(
     G2 compares the pair's count with the rest of the observations in each of the two weeks.
     """
 
-    def a_week_earlier(column: str, *by: str):
+    def a_week_earlier(column: str, *by: str) -> Column:
         weeks = Window.partitionBy(*by).orderBy("week_start")
         adjacent = F.datediff("week_start", F.lag("week_start").over(weeks)) == 7
         return F.when(adjacent, F.lag(column).over(weeks)).otherwise(0)
@@ -146,13 +146,20 @@ def trending_pairs(
     counts = weekly_counts.where("week_start IS NOT NULL")
     totals = counts.groupBy("week_start").agg(F.sum("pair_count").alias("total"))
     totals = totals.withColumn("previous_total", a_week_earlier("total"))
-    risen = (
+    share_now = exact_product("pair_count", "previous_total")
+    share_before = exact_product("previous_count", "total")
+    cells = (
         counts.withColumn("previous_count", a_week_earlier("pair_count", "source", "target"))
         .where(F.col("pair_count") >= support)
         .join(F.broadcast(totals), "week_start")
-        .where(exact_product("pair_count", "previous_total") > exact_product("previous_count", "total"))
-        .selectExpr("*", "total - pair_count AS rest", "previous_total - previous_count AS previous_rest")
+        .where(share_now > share_before)
+        .selectExpr(
+            "*",
+            "pair_count AS k11",
+            "total - pair_count AS k12",
+            "previous_count AS k21",
+            "previous_total - previous_count AS k22",
+        )
     )
-    score = scores.g2("pair_count", "rest", "previous_count", "previous_rest").alias("score")
-    scored = risen.select("week_start", "source", "target", "pair_count", "previous_count", score)
-    return collocation.min_llr(scored, llr)
+    risen = collocation.min_llr(collocation.g2_score(cells), llr)
+    return risen.select("week_start", "source", "target", "pair_count", "previous_count", "score")

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairstats.functions.evaluation import once
 from pairstats.functions.scores import g2, is_attracted
 from pairstats.operators.ordering import top_per_group
 from pairstats.operators.skew import join_lookup
@@ -70,11 +71,23 @@ def relative_frequency(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return shares.drop("total")
 
 
-def contingency(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add each pair's ``head_count``, ``tail_count`` and ``total``, and its 2x2 table."""
-    rows = join_lookup(counts, head_counts(counts, by), [*by, "source"], "head_count")
-    rows = join_lookup(rows, tail_counts(counts, by), [*by, "target"], "tail_count")
-    return with_cells(with_total(rows, counts, by))
+def contingency(counts: DataFrame, by: Sequence[str] = (), support: int = 1) -> DataFrame:
+    """Add each pair's ``head_count``, ``tail_count`` and ``total``, and its 2x2 table.
+
+    Passing ``support`` gives the same rows as :func:`min_support` afterwards, and also keeps the
+    tokens too rare for any such pair out of the joins.
+    """
+
+    def supported(df: DataFrame, count: str) -> DataFrame:
+        return df.where(F.col(count) >= support) if support > 1 else df
+
+    heads, tails = head_counts(counts, by), tail_counts(counts, by)
+    per_source = heads.withColumnRenamed("head_count", "pair_count")
+    everything = bigram_total(per_source).scalar()
+    rows = supported(counts, "pair_count")
+    for marginals, side, count in ((heads, "source", "head_count"), (tails, "target", "tail_count")):
+        rows = join_lookup(rows, supported(marginals, count), [*by, side], count, everything)
+    return with_cells(with_total(rows, per_source, by))
 
 
 def with_cells(marginals: DataFrame) -> DataFrame:
@@ -100,7 +113,7 @@ def min_support(cells: DataFrame, threshold: int = MIN_SUPPORT) -> DataFrame:
 
 def g2_score(cells: DataFrame) -> DataFrame:
     """Add ``score``: the G2 log-likelihood ratio of the row's 2x2 table."""
-    return cells.withColumn("score", g2())
+    return cells.withColumn("score", once(g2()))
 
 
 def min_llr(scored: DataFrame, threshold: float = MIN_LLR) -> DataFrame:
@@ -117,7 +130,7 @@ def score_counts(
     counts: DataFrame, support: int = MIN_SUPPORT, llr: float = MIN_LLR, by: Sequence[str] = ()
 ) -> DataFrame:
     """The pairs that pass both thresholds, with their marginals, cells and G2 ``score``."""
-    return min_llr(g2_score(min_support(contingency(counts, by), support)), llr)
+    return min_llr(g2_score(contingency(counts, by, support)), llr)
 
 
 def collocations_freq(bigrams: DataFrame) -> DataFrame:

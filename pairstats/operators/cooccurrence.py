@@ -39,7 +39,7 @@ def forward_pairs(entries: DataFrame, window: int = WINDOW, keep: Sequence[str]
     The columns in ``keep`` are passed through. There is no shuffle, and an entry is expanded one
     distance at a time, so memory does not grow with the window.
     """
-    reach = F.least(F.size("children") - 1, F.lit(window)).cast("int")
+    reach = F.least(F.zeroifnull(F.size("children")) - 1, F.lit(max(window, 0))).cast("int")
     distances = F.explode(F.when(reach > 0, F.sequence(F.lit(1), reach))).alias("distance")
     pairs = F.inline(aligned("children", F.col("distance"))).alias("word", "neighbor")
     expanded = entries.select(*keep, "children", distances).select(*keep, "distance", pairs)

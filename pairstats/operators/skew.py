@@ -27,20 +27,28 @@ def join_null_safe(
     return joined.drop(*renamed.values())
 
 
-def hot_keys(keys: DataFrame, weight: Column) -> DataFrame:
+def hot_keys(keys: DataFrame, weight: Column, total_weight: Column | None = None) -> DataFrame:
     """Broadcast the hot rows of a table that has one row per key."""
-    return F.broadcast(keys.where(weight > keys.agg(F.sum(weight)).scalar() / MAX_HOT_KEYS))
+    if total_weight is None:
+        total_weight = keys.agg(F.sum(weight)).scalar()
+    return F.broadcast(keys.where(weight > total_weight / MAX_HOT_KEYS))
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    weight: str,
+    total_weight: Column | None = None,
+) -> DataFrame:
     """Give each of ``rows`` the other columns of its key's one row in ``lookup``.
 
-    The lookup's column ``weight`` grows with the number of rows that a key has. Rows of hot keys
-    are answered from a broadcast and then scattered, so that they cross the shuffle join for the
-    other keys evenly, matching nothing there.
+    The lookup's column ``weight`` grows with the number of rows that a key has; pass its sum as
+    ``total_weight`` if that is at hand. Rows of hot keys are answered from a broadcast and then
+    scattered, so that they cross the shuffle join for the other keys evenly, matching nothing.
     """
     values = {name: f"_hot_{name}" for name in lookup.columns if name not in on}
-    hot = hot_keys(lookup, F.col(weight)).withColumnsRenamed(values)
+    hot = hot_keys(lookup, F.col(weight), total_weight).withColumnsRenamed(values)
     home = F.xxhash64(*on)
     route = F.when(F.col(values[weight]).isNull(), home).otherwise(F.xxhash64(*rows.columns))
     routed = join_null_safe(rows, hot, on, "left").withColumn("_route", route)

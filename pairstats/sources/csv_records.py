@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
+from pairstats.functions.evaluation import once
 from pairstats.functions.numbers import parse_integer
 
 # Wholly quoted with inner quotes doubled, or free of commas and quotes. The quantifiers are
@@ -32,8 +33,7 @@ def read_csv_records(lines: DataFrame, schema: StructType, key: str) -> DataFram
     line = F.col("line")
     shaped = line.rlike(rf"\A(?:{_FIELD},){{{len(schema) - 1}}}{_FIELD}\z")
     raw_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    # The generator keeps later filters from being rewritten into one regex pass per column.
-    fields = F.explode(F.array(F.when(shaped, F.transform(raw_fields, _unquote))))
+    fields = once(F.when(shaped, F.transform(raw_fields, _unquote)))
     split = lines.where(~line.isin("", ",".join(schema.names))).select("*", fields.alias("_fields"))
 
     texts = {name: F.expr(f"_fields[{place}]") for place, name in enumerate(schema.names)}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
@@ -28,6 +29,15 @@ def deliveries(archive: DataFrame, arrived_at: str, count: int) -> Iterator[Data
     yield remaining
 
 
+def deliver(job: StreamJob, rows: DataFrame) -> None:
+    """Add ``rows`` to a job's landing folder, in the format that it reads."""
+    path = f"{job.input_path}/delivery-{uuid.uuid4().hex}"
+    if job.input_schema is None:
+        unpack_lines(rows, path)
+    else:
+        rows.write.parquet(path)
+
+
 def replay(
     job_type: type[StreamJob],
     archive: DataFrame,
@@ -43,11 +53,7 @@ def replay(
     spark = archive.sparkSession
     folder = new_folder(spark, "replay")
     job = job_type(spark, f"{folder}/landing", f"{folder}/output", **job_options)
-    for number, rows in enumerate(deliveries(archive, arrived_at, batches)):
-        path = f"{job.input_path}/delivery-{number:05d}"
-        if job.input_schema is None:
-            unpack_lines(rows, path)
-        else:
-            rows.write.parquet(path)
+    for rows in deliveries(archive, arrived_at, batches):
+        deliver(job, rows)
         job.catch_up()
     return job
