@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,7 +22,14 @@ def hour_start(moment: str) -> Column:
 
 def epoch_micros(moment: str) -> Column:
     """Microseconds from the start of 1970 to a timestamp column."""
-    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {moment})")
+    # Not timestampdiff, which reads its arguments as local times of the session.
+    minutes = f"unix_date(date({moment})) * 1440L + hour({moment}) * 60 + minute({moment})"
+    return F.expr(f"({minutes}) * 60000000 + bigint(extract(SECOND FROM {moment}) * 1000000)")
+
+
+def timestamp(moment: date) -> Column:
+    """A naive ``datetime``, or the start of a ``date``, as a literal without a zone."""
+    return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
 def micros(duration: timedelta) -> int:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.operators.skew import MAX_HOT_KEYS, join_lookup
+from pairstats.session import shuffle_partitions
 from pairstats.workspace import materialize, materialize_counted
 
 SHARD_EDGES = 250_000
@@ -30,8 +31,10 @@ class Adjacency:
             shard = "pmod(xxhash64(dst), coalesce(_shards, 1)) AS _shard"
             placed = placed.join(self._hubs, "src", "left").selectExpr(*edges.columns, shard)
             self._keys.append("_shard")
-        tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        placed = placed.repartition(tasks, *self._keys).sortWithinPartitions(*self._keys)
+        cores = edges.sparkSession.sparkContext.defaultParallelism
+        self._shuffle_tasks = shuffle_partitions(edges)
+        self._tasks = min(self._shuffle_tasks, max(cores, self.size // shard_edges))
+        placed = placed.repartition(self._tasks, *self._keys).sortWithinPartitions(*self._keys)
         self._placed = placed.persist()
 
     def __enter__(self) -> Adjacency:
@@ -57,6 +60,9 @@ class Adjacency:
         if self._hubs is not None:
             shards = "explode(sequence(0, coalesce(_shards, 1) - 1)) AS _shard"
             senders = senders.join(self._hubs, "src", "left").selectExpr(*senders.columns, shards)
+        if self._tasks < self._shuffle_tasks:
+            # Otherwise Spark would shuffle the edges to match the state.
+            senders = senders.repartition(self._tasks, *self._keys)
         messages = self._placed.join(senders.hint("merge"), self._keys)
         marked = messages.withColumn("own", F.expr("src = dst"))
         return marked.drop(*self._keys).withColumnRenamed("dst", "node")

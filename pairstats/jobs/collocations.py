@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairstats.functions.times import week_start
+from pairstats.functions.times import timestamp, week_start
 from pairstats.operators import collocation
 from pairstats.operators.collocation import MIN_LLR, MIN_SUPPORT
 from pairstats.sources.batch_table import BatchTable
@@ -81,11 +83,11 @@ class PairCountStore:
 
     def merge_weeks(self, lines: DataFrame) -> None:
         """Merge one batch per calendar week of ``landed_at``. Each week must be complete."""
+        landed = F.col("landed_at")
         weeks = lines.select(week_start("landed_at")).distinct().collect()
         for monday in sorted(row[0] for row in weeks):
-            start = f"TIMESTAMP_NTZ '{monday}'"
-            landed = f"landed_at >= {start} AND landed_at < {start} + INTERVAL 7 DAYS"
-            self.merge(f"week-{monday}", lines.where(landed))
+            start, end = timestamp(monday), timestamp(monday + timedelta(days=7))
+            self.merge(f"week-{monday}", lines.where((landed >= start) & (landed < end)))
 
     def collocations(self, min_support: int = MIN_SUPPORT, min_llr: float = MIN_LLR) -> DataFrame:
         """The stored pairs that pass both thresholds, with their G2 ``score``."""

@@ -27,7 +27,7 @@ class TopicModel:
         entries: DataFrame,
         topics: int = 12,
         buckets: int = 2**14,
-        updates: int = 20,
+        updates: int = 12,
         seed: int = 0,
     ) -> TopicModel:
         """Learn by online variational Bayes, in minibatches that add up to twice the entries."""
@@ -39,8 +39,13 @@ class TopicModel:
             optimizeDocConcentration=False,
             seed=seed,
         )
-        hasher = HashingTF(inputCol="children", outputCol="features", numFeatures=buckets, binary=True)
-        return cls(Pipeline(stages=[hasher, learner]).fit(with_children(entries)))
+        hasher = HashingTF(
+            inputCol="children", outputCol="features", numFeatures=buckets, binary=True
+        )
+        # One empty entry, which teaches nothing, keeps the fit defined without any others.
+        blank = entries.sparkSession.sql("SELECT array() AS children")
+        examples = entries.select("children").union(blank)
+        return cls(Pipeline(stages=[hasher, learner]).fit(examples))
 
     def save(self, path: str) -> None:
         self.stages.write().overwrite().save(path)

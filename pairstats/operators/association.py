@@ -93,21 +93,31 @@ def avoided_pairs(counts: DataFrame, min_expected: int = 5, shortfall: int = 4)
     count, and a source joins only the bands common enough for it. Expected counts sum to N, so
     there are at most about ``2 * N / min_expected`` candidates, however large the vocabulary.
     """
-    counts, sums = materialize_measured(counts, total=F.sum("pair_count"))
-    total = sums["total"] or 0
-    tails, peaks = materialize_measured(collocation.tail_counts(counts), tail=F.max("tail_count"))
-    needed = f"greatest({min_expected * total}L DIV head_count, 1)"
-    peak = peaks["tail"] or 0
-    heads = materialize(collocation.head_counts(counts).where(f"{needed} <= {peak}"))
-    bands = f"explode(sequence(length(bin({needed})), {peak.bit_length()})) AS band"
-    candidates = join_tiled(
-        heads.selectExpr("*", f"{total}L AS total", bands),
-        tails.selectExpr("*", "length(bin(tail_count)) AS band"),
-        ["band"],
+    counts = materialize(counts)
+    sides = counts.selectExpr("stack(2, source, pair_count, 0L, target, 0L, pair_count)")
+    marginals = sides.toDF("token", "head", "tail").groupBy("token").sum("head", "tail")
+    tokens, sizes = materialize_measured(
+        marginals.toDF("token", "head_count", "tail_count"),
+        total=F.sum("head_count"),
+        top_head=F.max("head_count"),
+        top_tail=F.max("tail_count"),
     )
+    total, top_head, top_tail = (size or 1 for size in sizes.values())
+    least_product = min_expected * total
+    lowest_band = f"length(bin({least_product} DIV head_count))"
+    heads = tokens.where(F.col("head_count") > (least_product - 1) // top_tail).selectExpr(
+        "token AS source",
+        "head_count",
+        f"{total}L AS total",
+        f"explode(sequence({lowest_band}, {top_tail.bit_length()})) AS band",
+    )
+    tails = tokens.where(F.col("tail_count") > (least_product - 1) // top_head).selectExpr(
+        "token AS target", "tail_count", "length(bin(tail_count)) AS band"
+    )
+    candidates = join_tiled(heads, tails, ["band"])
     product = exact_product("head_count", "tail_count")
     avoided = (
-        candidates.where(product >= min_expected * total)
+        candidates.where(product >= least_product)
         .join(counts, ["source", "target"], "left")
         .fillna(0, "pair_count")
         .where(exact_product("pair_count", "total") * shortfall <= product)

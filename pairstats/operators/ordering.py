@@ -18,6 +18,7 @@ from pairstats.workspace import materialize
 Order = Sequence[Column | str]
 
 _TOP_STRIPES = 256
+_BLOCK_ROWS = 128
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order_by: Order, top: int) -> DataFrame:
@@ -36,20 +37,19 @@ def top_per_group(df: DataFrame, by: Sequence[str], order_by: Order, top: int) -
     return first_rows(df, *by)
 
 
-def _sorted_slices(df: DataFrame, order: Order) -> DataFrame:
-    """Sort ``df``, adding each row's ``_slice`` and a ``_row`` that counts up within the slice.
-
-    Range boundaries come from a sample, so the result is materialized for all readers to agree.
-    """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(places))
-
-
 def with_rank(df: DataFrame, order_by: Order, by: Sequence[str] = ()) -> DataFrame:
     """Add ``rank``, running 1, 2, 3, ... over each group, or over all rows without ``by``."""
-    rows = _sorted_slices(df, [*by, *order_by])
-    spans = rows.groupBy(*by, "_slice").agg(F.count("*").alias("_size"), F.max("_row").alias("_end"))
+    order = [*by, *order_by]
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range boundaries come from a sample, so the slices are fixed before they are read twice.
+    rows = materialize(
+        ordered.selectExpr(
+            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _row"
+        )
+    )
+    spans = rows.groupBy(*by, "_slice").agg(
+        F.count("*").alias("_size"), F.max("_row").alias("_end")
+    )
     last_rank = F.sum("_size").over(Window.partitionBy(*by).orderBy("_slice"))
     offsets = spans.select(*by, "_slice", (last_rank - F.col("_end")).alias("_offset"))
     if by:
@@ -60,18 +60,20 @@ def with_rank(df: DataFrame, order_by: Order, by: Sequence[str] = ()) -> DataFra
 
 
 def with_previous(df: DataFrame, by: Sequence[str], order_by: Order, column: str) -> DataFrame:
-    """Add ``previous``: ``column`` of the group's preceding row, or null in its first row."""
-    rows = _sorted_slices(df, [*by, *order_by]).withColumn("_group", F.struct(*by))
-    ends = rows.groupBy("_slice").agg(F.max_by(F.struct("_group", column), "_row").alias("_end"))
-    # One row per slice, holding the last row of the slice before it.
-    seams = ends.select("_slice", F.lag("_end").over(Window.orderBy("_slice")).alias("_seam"))
-    within = Window.partitionBy("_slice", *by).orderBy("_row")
-    lagged = rows.withColumn("_before", F.lag(F.struct(column)).over(within))
-    previous = F.when(F.col("_before").isNotNull(), F.col("_before")[column]).when(
-        F.expr("_seam._group <=> _group"), F.col("_seam")[column]
+    """Add ``previous``: ``column`` of the group's preceding row, or null in its first row.
+
+    The window runs over short blocks of consecutive ranks, each led by a copy of the row before it.
+    """
+    own_block, next_block = (f"{rank} DIV {_BLOCK_ROWS}" for rank in ("rank", "(rank + 1)"))
+    blocks = with_rank(df, [*by, *order_by]).select(
+        "*",
+        F.struct(*by).alias("_group"),
+        F.expr(f"explode(sequence({own_block}, {next_block})) AS _block"),
     )
-    mended = lagged.join(F.broadcast(seams), "_slice")
-    return mended.select(*df.columns, previous.alias("previous"))
+    before = F.lag(F.struct("_group", column)).over(Window.partitionBy("_block").orderBy("rank"))
+    linked = blocks.withColumn("_before", before).where(f"_block = {own_block}")
+    previous = F.when(F.expr("_before._group <=> _group"), F.col("_before")[column])
+    return linked.select(*df.columns, previous.alias("previous"))
 
 
 def ordered_pieces(

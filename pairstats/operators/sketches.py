@@ -32,7 +32,9 @@ def frequent_pairs(bigrams: DataFrame, share: float = 0.0005, error: float = 0.0
         f"spark_partition_id() % {_MERGE_GROUPS} AS part",
         "concat(length(source), ':', source, target) AS pair",
     )
-    parts = keyed.groupBy("part").agg(
+    # A null pair, which is not counted, gives even an empty input a sketch to merge.
+    padded = keyed.union(bigrams.sparkSession.sql("SELECT 0, string(NULL)"))
+    parts = padded.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.count("pair").alias("seen")
     )
     merged = parts.selectExpr(

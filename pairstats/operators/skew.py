@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairstats.session import shuffle_partitions
+
 MAX_HOT_KEYS = 10_000
 TILE_ROWS = 1024
 
@@ -67,9 +69,10 @@ def join_tiled(
     """
     on = list(on)
     sides = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False)))
+    # One is added so that a key with many rows and no matches is spread as well.
     sizes = sides.groupBy(*on).agg(
-        F.expr(f"count_if(_left) / {tile_rows} AS _across"),
-        F.expr(f"count_if(NOT _left) / {tile_rows} AS _down"),
+        F.expr(f"(count_if(_left) + 1) / {tile_rows} AS _across"),
+        F.expr(f"(count_if(NOT _left) + 1) / {tile_rows} AS _down"),
     )
     hot = hot_keys(sizes, F.expr("_across * _down"))
 
@@ -81,7 +84,7 @@ def join_tiled(
 
     # A fixed number of tasks, because merging them by input size would undo the tiling.
     tile = [*on, "_across", "_down"]
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left)
     tiled = place(left, "_across", "_down").repartition(tasks, *tile)
     matched = tiled.join(place(right, "_down", "_across").repartition(tasks, *tile), tile)
     return matched.drop("_across", "_down")

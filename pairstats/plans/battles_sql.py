@@ -41,10 +41,10 @@ merged AS (
     UNION ALL SELECT *, 'inserted' FROM newest ANTI JOIN battles USING (battle_number))"""
 
 
-def _cells(columns: Sequence[str]) -> str:
+def _cells(columns: Sequence[str], blank_rows: bool = False) -> str:
     counts = " UNION ALL ".join(
         f"""SELECT '{name}' AS column_name, {name}::VARCHAR AS column_value, count(*) AS n
-        FROM battles GROUP BY ALL"""
+        FROM battles GROUP BY ALL UNION ALL SELECT '{name}', NULL, 0 WHERE {blank_rows}"""
         for name in columns
     )
     return f"cells AS ({counts})"
@@ -89,7 +89,7 @@ TABLE_PROFILE = statement(
         max(if(column_value IS NULL, 0, n)) AS top_count,
         max(length(column_value))::INT AS max_length
     FROM cells GROUP BY column_name""",
-    _cells(BATTLE_SCHEMA.names),
+    _cells(BATTLE_SCHEMA.names, blank_rows=True),
 )
 
 KING_LEDGER = """

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -17,6 +17,18 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site costs several JVM round trips per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One pass of a loop or one streaming batch generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine tasks are short, and their fixed costs are what counts.
+LOCAL_DEFAULTS = {
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.buffer.pageSize": "4m",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
 }
 
 
@@ -30,9 +42,10 @@ def build_session(
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on this machine, sized for ``cores`` threads."""
-    sizing = {
-        "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
-        "spark.ui.showConsoleProgress": "false",
-    }
-    return build_session(settings={**sizing, **(settings or {})})
+    sizing = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(settings={**LOCAL_DEFAULTS, **sizing, **(settings or {})})
+
+
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``df`` starts out with."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -27,9 +27,10 @@ class Folder:
         """The absolute, normalized location."""
         return self._file_system.makeQualified(self._path).toString()
 
-    def size(self) -> int:
-        """The bytes stored here."""
-        return self._file_system.getContentSummary(self._path).getLength()
+    def usage(self) -> tuple[int, int]:
+        """The number of files stored here, and their bytes."""
+        summary = self._file_system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
 
     def touch(self, name: str) -> None:
         """Create an empty file inside, unless it exists."""

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairstats.session import shuffle_partitions
 from pairstats.sources.tables import write_table
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -41,7 +42,7 @@ def write_scored_bigrams(scored: DataFrame, path: str, folders: Sequence[str] =
     Read in name order, the files of a folder run by descending score, then source and target.
     """
     order = [*folders, F.desc("score"), "source", "target"]
-    if int(scored.sparkSession.conf.get("spark.sql.shuffle.partitions")) > _MAX_ORDERED_FILES:
+    if shuffle_partitions(scored) > _MAX_ORDERED_FILES:
         ranked = scored.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
     else:
         ranked = scored.orderBy(*order)

@@ -29,19 +29,17 @@ def load_table(
 ) -> DataFrame:
     """Load ``<data_dir>/<name>.parquet``.
 
-    Callers that do much work per row name a unique column as ``spread_by``. A table too small to
-    give every core a row group is then dealt out over the cores; a larger one is not shuffled.
+    Callers that do much work per row name a unique column as ``spread_by``. A table with so few
+    row groups that most cores would idle is then dealt out over them; a larger one is not shuffled.
     """
     path = f"{data_dir}/{name}.parquet"
     table = spark.read.parquet(path)
     if spread_by is None:
         return table
-    size = Folder(spark, path).size()
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _TASK_BYTES)
-    if tasks < 2 or size >= cores * _ROW_GROUP_BYTES:
-        return table
-    return table.repartition(tasks, spread_by)
+    files, size = Folder(spark, path).usage()
+    tasks = min(spark.sparkContext.defaultParallelism, size // _TASK_BYTES)
+    row_groups = max(files, size // _ROW_GROUP_BYTES)
+    return table.repartition(tasks, spread_by) if tasks >= 2 * row_groups else table
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -116,14 +116,16 @@ class CallNeighborStream(StreamJob):
         return placed.select(*SEQUENCE, *CALL_ORDER, "target")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived, ids = materialize_measured(
-            batch.distinct(), lowest=F.min("request_id"), highest=F.max("request_id")
+        sequences, ids = materialize_measured(
+            batch.select(*SEQUENCE).distinct(),
+            lowest=F.min("request_id"),
+            highest=F.max("request_id"),
         )
         # The range lets Parquet skip the files of long finished requests.
         nearby = F.col("request_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"]))
         history = self.calls.read(before=batch_id).where(nearby)
-        known = materialize(history.join(arrived.select(*SEQUENCE).distinct(), SEQUENCE, "semi"))
-        self.calls.append(batch_id, arrived.join(known, "call_id", "anti"))
+        known = materialize(history.join(sequences, SEQUENCE, "semi"))
+        self.calls.append(batch_id, batch.distinct().join(known, "call_id", "anti"))
 
         now = known.unionByName(self.calls.read_batch(batch_id))
         versions = known.withColumn("score", F.expr("-1L")).union(now.withColumn("score", F.lit(1)))

@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.functions.times import epoch_micros
+from pairstats.functions.times import timestamp
 from pairstats.sources.sinks import unpack_lines
 from pairstats.streaming.base import StreamJob
 from pairstats.workspace import new_folder
@@ -19,11 +19,11 @@ def deliveries(archive: DataFrame, arrived_at: str, count: int) -> Iterator[Data
 
     Rows with the same time stay together, and rows without one come first.
     """
-    moment = epoch_micros(arrived_at)
+    moment = F.col(arrived_at)
     fractions = [part / count for part in range(1, count + 1)]
     quantiles = archive.agg(F.percentile_approx(moment, fractions)).first()[0] or []
     remaining = archive
-    for end in sorted(set(quantiles))[:-1]:
+    for end in map(timestamp, sorted(set(quantiles))[:-1]):
         yield remaining.where(moment.isNull() | (moment <= end))
         remaining = archive.where(moment > end)
     yield remaining

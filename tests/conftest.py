@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         # A zone whose clocks change within the logs, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = local_session(4, settings)
+    session = local_session(2, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

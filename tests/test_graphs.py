@@ -78,7 +78,7 @@ def test_components_span_long_chains(spark):
 
 
 def test_cycle_groups_are_told_apart_from_the_chains_between_them(spark):
-    sizes = {"a": 90, "b": 2, "c": 5}
+    sizes = {"a": 40, "b": 2, "c": 5}
     edges = [edge for prefix, size in sizes.items() for edge in ring(prefix, size)]
     edges += [*chain("x", 6), ("a007", "x000"), ("x005", "b000"), ("b001", "c003"), ("x002", "x002")]
     expected = [

@@ -18,12 +18,21 @@ def statement_of(name):
     return getattr(importlib.import_module(module), name.upper(), None)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
-def test_query_matches_its_statement(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
+def assert_agreement(spark, name, data_dir):
     columns, expected = run_sql(data_dir, statement_of(name))
+    assert expected, "the tables should give the query something to return"
     result = QUERIES[name](spark, data_dir)
     assert result.columns == columns
     assert_same_rows(rows(result), expected)
-    assert expected or tables == "small_dir", "the odd tables should exercise every query"
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
+def test_agreement_on_odd_tables(spark, odd_dir, name):
+    assert_agreement(spark, name, odd_dir)
+
+
+@pytest.mark.parametrize(
+    "name", ["collocations_g2", "collocations_freq", "cooccurrence", "table_report"]
+)
+def test_agreement_of_the_main_jobs_on_larger_tables(spark, medium_dir, name, as_if_large):
+    assert_agreement(spark, name, medium_dir)
