@@ -13,3 +13,11 @@ def once(expression: Column) -> Column:
     every mention. Wrapping a costly expression in a generator keeps such filters above it.
     """
     return F.explode(F.array(expression))
+
+
+def each(items: Column | str) -> Column:
+    """One row per element, like ``explode``, for an array that is costly to compute.
+
+    Before an ``explode`` Spark adds a filter on the array's size, which computes it again.
+    """
+    return F.inline(F.arrays_zip(items))

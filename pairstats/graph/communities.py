@@ -11,36 +11,47 @@ from pairstats.operators.skew import join_lookup
 from pairstats.workspace import materialize, materialize_measured, store
 
 _SWEEPS_PER_LEVEL = 3
-_MAX_LEVELS = 30
 # One node in this many sits out each sweep, so that neighbors cannot swap places forever.
 _IDLE_ONE_IN = 6
 
 
-def communities(links: DataFrame, tolerance: float = 0.005) -> DataFrame:
+def communities(links: DataFrame) -> DataFrame:
     """``node, group, size`` for undirected ``src, dst, weight`` links, each given once.
 
+    Every community is connected by its own links, and named after its lowest node.
+    """
+    edges = materialize(links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "weight"))
+    ends = label_ends(edges, community_labels(edges))
+    # Moves can leave a community in pieces, and separating those only raises the modularity.
+    inner = ends.selectExpr("src", "IF(src_label = dst_label, dst, src) AS dst")
+    return connected_components(inner)
+
+
+def community_labels(edges: DataFrame, tolerance: float = 0.005, max_levels: int = 30) -> DataFrame:
+    """``node, label`` for materialized ``src, dst, weight`` edges, each given in both directions.
+
     This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. After a few
     sweeps the communities become the nodes of the next level, until all possible moves together
-    promise less modularity than ``tolerance``. Every community is connected and named after its
-    lowest node. All choices are hashes of names, so the same links give the same result.
+    promise less modularity than ``tolerance``. Every arbitrary choice is a hash of names, so the
+    same edges give the same result.
     """
-    both_ways = "stack(2, src, dst, dst, src) AS (src, dst)"
-    original, sums = materialize_measured(links.selectExpr(both_ways, "weight"), volume=F.sum("weight"))
-    edges, levels = original, []
-    while sums["volume"] and len(levels) < _MAX_LEVELS:
-        labels = _move_nodes(edges, tolerance, sums["volume"], len(levels))
+    volume = edges.agg(F.sum("weight")).first()[0]
+    membership = None
+    for level in range(max_levels if volume else 0):
+        labels = _move_nodes(edges, tolerance, volume, level)
         if labels is None:
             break
-        levels.append(labels)
-        merged = label_ends(edges, labels).groupBy("src_label", "dst_label").sum("weight")
-        edges = store(merged.toDF("src", "dst", "weight"))
-
-    labels = edges.selectExpr("src AS node", "src AS label").distinct()
-    for finer in reversed(levels):
-        labels = finer.join(labels.toDF("label", "top"), "label").selectExpr("node", "top AS label")
-    # Moves can leave a community in pieces, and separating those only raises the modularity.
-    ends = label_ends(original, materialize(labels))
-    return connected_components(ends.selectExpr("src", "IF(src_label = dst_label, dst, src) AS dst"))
+        if membership is None:
+            membership = labels
+        else:
+            joined = membership.join(labels.toDF("label", "coarser"), "label")
+            membership = joined.selectExpr("node", "coarser AS label")
+        if level + 1 < max_levels:
+            merged = label_ends(edges, labels).groupBy("src_label", "dst_label").sum("weight")
+            edges = store(merged.toDF("src", "dst", "weight"))
+    if membership is None:
+        membership = edges.selectExpr("src AS node", "src AS label").distinct()
+    return materialize(membership)
 
 
 def _move_nodes(edges: DataFrame, tolerance: float, volume: int, level: int) -> DataFrame | None:

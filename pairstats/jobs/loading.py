@@ -28,6 +28,30 @@ def load_pairs(
     return flagged
 
 
+def malformed_line_report(lines: DataFrame) -> DataFrame:
+    """Why the pair lines of each ``feed`` would fail a strict run, to take up with its sender.
+
+    Returns per ``reason`` the ``line_count``, the ``file_count`` and the ``first_line_id``.
+    """
+    line = F.col("line")
+    reason = (
+        F.when(line == "", "empty")
+        .when(~line.rlike(r"[^\s\p{Z}]"), "blank")
+        .when(line.rlike(r"[^\s\p{Z}][\s\p{Z}]++[^\s\p{Z}]"), "wrong_separator")
+        .otherwise("one_field")
+    )
+    return (
+        read_pairs(lines, on_malformed="flag")
+        .where("malformed")
+        .groupBy("feed", reason.alias("reason"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_distinct("file_name").alias("file_count"),
+            F.min("line_id").alias("first_line_id"),
+        )
+    )
+
+
 def load_entries(lines: DataFrame, output_path: str) -> DataFrame:
     """Write the entries that have children to the table ``entries``, and return it."""
     return write_table(with_children(read_entries(lines)), f"{output_path}/entries")

@@ -1,68 +1,70 @@
-"""Recurring themes of children, by latent Dirichlet allocation."""
+"""Recurring themes of children, and the mix of them in an entry."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairstats.operators.cooccurrence import with_children
-from pairstats.operators.ordering import top_per_group
+from pairstats.functions.evaluation import each
+from pairstats.graph.adjacency import name_groups
+from pairstats.graph.communities import community_labels
+from pairstats.operators.cooccurrence import cooccurrence_matrix, min_count
+from pairstats.operators.skew import join_lookup
+from pairstats.sources.tables import write_table
+from pairstats.workspace import materialize
 
 
 @dataclass(frozen=True)
 class TopicModel:
-    """Themes over hashed children, so that the model's size does not grow with the vocabulary."""
+    """A table of ``child, topic, affinity``, which is joined to and never collected.
 
-    stages: PipelineModel
+    The themes are the communities of children that repeatedly stand side by side, each named after
+    its lowest child. So their number follows the data and need not be chosen. A child's affinity to
+    a theme is the share of its neighbors that belong to it: a child can have several themes, and
+    one that is common everywhere has none.
+    """
+
+    affinities: DataFrame
 
     @classmethod
-    def fit(
-        cls,
-        entries: DataFrame,
-        topics: int = 12,
-        buckets: int = 2**14,
-        updates: int = 12,
-        seed: int = 0,
-    ) -> TopicModel:
-        """Learn by online variational Bayes, in minibatches that add up to twice the entries."""
-        learner = LDA(
-            k=topics,
-            maxIter=updates,
-            subsamplingRate=min(1.0, 2 / updates),
-            learningOffset=1.0,
-            optimizeDocConcentration=False,
-            seed=seed,
+    def fit(cls, entries: DataFrame, min_affinity: float = 0.15, levels: int = 2) -> TopicModel:
+        """Learn from ``children``. More ``levels`` of merging give fewer and broader themes."""
+        matrix = materialize(cooccurrence_matrix(entries).where("word != neighbor"))
+        labels = community_labels(min_count(matrix).toDF("src", "dst", "weight"), max_levels=levels)
+        themes = name_groups(labels, ["label"]).selectExpr("node AS neighbor", "group AS topic")
+        ties = materialize(
+            matrix.join(materialize(themes), "neighbor")
+            .groupBy(F.col("word").alias("child"), "topic")
+            .agg(F.sum("score").alias("tie"))
         )
-        hasher = HashingTF(
-            inputCol="children", outputCol="features", numFeatures=buckets, binary=True
+        totals = ties.groupBy("child").agg(F.sum("tie").alias("total"))
+        shares = join_lookup(ties, totals, ["child"], "total").selectExpr(
+            "child", "topic", "tie / total AS affinity"
         )
-        # One empty entry, which teaches nothing, keeps the fit defined without any others.
-        blank = entries.sparkSession.sql("SELECT array() AS children")
-        examples = entries.select("children").union(blank)
-        return cls(Pipeline(stages=[hasher, learner]).fit(examples))
+        return cls(shares.where(F.col("affinity") >= min_affinity))
 
-    def save(self, path: str) -> None:
-        self.stages.write().overwrite().save(path)
+    def save(self, path: str) -> TopicModel:
+        """Write the model, and return one that reads from there."""
+        return TopicModel(write_table(self.affinities, path))
 
     @classmethod
-    def load(cls, path: str) -> TopicModel:
-        return cls(PipelineModel.load(path))
+    def load(cls, spark: SparkSession, path: str) -> TopicModel:
+        return cls(spark.read.parquet(path))
 
     def mixes(self, entries: DataFrame) -> DataFrame:
-        """Add to the entries with a child their ``mix`` of themes and the leading ``topic``."""
-        inferred = self.stages.transform(with_children(entries))
-        mixed = inferred.select(*entries.columns, vector_to_array("topicDistribution").alias("mix"))
-        return mixed.withColumn("topic", F.expr("int(array_position(mix, array_max(mix)) - 1)"))
-
+        """``line_id, topic, share``: the summed affinities of an entry's children, scaled to 1.
 
-def describe_topics(mixes: DataFrame, top: int = 10) -> DataFrame:
-    """``topic, child, line_count, rank``: the children most often in the entries a theme leads."""
-    members = mixes.select("topic", F.explode(F.array_distinct("children")).alias("child"))
-    counts = members.groupBy("topic", "child").agg(F.count("*").alias("line_count"))
-    return top_per_group(counts, ["topic"], [F.desc("line_count"), "child"], top)
+        An entry whose children have no theme has all its share in the topic null.
+        """
+        weights = (
+            entries.select("line_id", each("children").alias("child"))
+            .join(self.affinities, "child", "left")
+            .groupBy("line_id", "topic")
+            .agg(F.sum("affinity").alias("weight"))
+            .withColumn("total", F.sum("weight").over(Window.partitionBy("line_id")))
+        )
+        return weights.where("topic IS NOT NULL OR total IS NULL").selectExpr(
+            "line_id", "topic", "coalesce(round(weight / total, 12), 1) AS share"
+        )

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairstats.functions.evaluation import each
 from pairstats.functions.tokens import aligned
 from pairstats.operators.ordering import top_per_group, with_rank
 from pairstats.workspace import store
@@ -30,7 +31,7 @@ def with_children(entries: DataFrame) -> DataFrame:
 
 def parent_children(entries: DataFrame) -> DataFrame:
     """One row of ``parent, child`` per child position."""
-    return entries.select("parent", F.inline(F.arrays_zip("children")).alias("child"))
+    return entries.select("parent", each("children").alias("child"))
 
 
 def forward_pairs(entries: DataFrame, window: int = WINDOW, keep: Sequence[str] = ()) -> DataFrame:
@@ -111,10 +112,12 @@ def rolling_cooccurrence(
 ) -> DataFrame:
     """:func:`cooccurrence` for each ``end_date``, over the ``days`` of ``log_date`` ending on it.
 
-    Entries are counted once per day, and only those counts are repeated into the periods.
+    Entries are counted once per day. Only those counts are repeated into the periods, after a
+    pair's days have been brought together, so the repeats are never shuffled.
     """
     half = (
         half_matrix(entries, by=["log_date"])
+        .repartition("word", "neighbor")
         .withColumn("end_date", F.expr(f"explode(sequence(log_date, log_date + {days - 1}))"))
         .where(F.col("end_date").isin(list(end_dates)))
         .groupBy("end_date", "word", "neighbor")
@@ -181,6 +184,35 @@ def distance_profile(entries: DataFrame, window: int = 5, min_occurrences: int =
     )
 
 
+def window_sweep(
+    entries: DataFrame, widest: int = 5, thresholds: Sequence[int] = (0, 1, 4, 9)
+) -> DataFrame:
+    """The size of the matrix for each ``window`` up to ``widest`` with each ``min_count``.
+
+    Returns ``pairs_kept``, the ``observations`` that they sum to, and the ``words`` that have one,
+    for the settings that keep anything. The entries are read once for all settings.
+    """
+    windows = range(1, widest + 1)
+    tallies = [F.count_if(F.col("distance") <= window) for window in windows]
+    half = (
+        lower_word_first(forward_pairs(entries, widest))
+        .groupBy("word", "neighbor")
+        .agg(F.array(*tallies).alias("tallies"))
+        .selectExpr("word", "neighbor", "posexplode(tallies) AS (place, score)")
+    )
+    return (
+        mirror(half)
+        .withColumn("min_count", F.explode(F.lit(list(thresholds))))
+        .where("score > min_count")
+        .groupBy((F.col("place") + 1).alias("window"), "min_count")
+        .agg(
+            F.count("*").alias("pairs_kept"),
+            F.sum("score").alias("observations"),
+            F.count_distinct("word").alias("words"),
+        )
+    )
+
+
 def child_suggestions(entries: DataFrame, lists: DataFrame, top: int = TOP) -> DataFrame:
     """``parent, suggestion, score, rank``: what the lists of a parent's children point to.
 

@@ -26,6 +26,11 @@ def read_pairs(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return flagged.select("line_id", "source", "target", "malformed")
 
 
+def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many pair lines of each feed are malformed, and in what way."""
+    return loading.malformed_line_report(load_table(spark, data_dir, "pair_lines"))
+
+
 def read_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the entry lines that have children into a table of parents and ordered children."""
     lines = inputs.entry_lines(spark, data_dir)

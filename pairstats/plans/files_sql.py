@@ -42,6 +42,17 @@ READ_PAIRS = statement(
     PAIRS,
 )
 
+MALFORMED_LINE_REPORT = statement(
+    r"""SELECT feed,
+        CASE len(regexp_extract_all(line, '[^\t-\r\p{Z}]+'))
+            WHEN 0 THEN if(line = '', 'empty', 'blank')
+            WHEN 1 THEN 'one_field' ELSE 'wrong_separator' END AS reason,
+        count(*) AS line_count, count(DISTINCT file_name) AS file_count,
+        min(line_id) AS first_line_id
+    FROM pair_lines ANTI JOIN pairs USING (line_id) GROUP BY ALL""",
+    PAIRS,
+)
+
 READ_ENTRIES = statement(
     """SELECT line_id, parent, len(children)::INT AS child_count,
         array_to_string(children, ' ') AS children

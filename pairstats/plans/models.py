@@ -9,7 +9,7 @@ from pairstats.models.next_child import NextChildModel, guess_last_children
 from pairstats.models.outcome import OutcomeModel, split_battles
 from pairstats.models.recommender import recommend_children
 from pairstats.models.surprise import entry_surprise
-from pairstats.models.topics import TopicModel, describe_topics
+from pairstats.models.topics import TopicModel
 from pairstats.models.vectors import learn_vectors
 from pairstats.plans import inputs
 from pairstats.sources.tables import load_table, write_table
@@ -41,12 +41,9 @@ def word_vectors(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def entry_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Learn themes of children, and store each entry's mix of them and each theme's children."""
-    output = output or new_folder(spark, "entry_topics")
-    entries = inputs.entries(spark, data_dir).select("line_id", "children")
-    mixes = write_table(TopicModel.fit(entries).mixes(entries), f"{output}/mixes")
-    write_table(describe_topics(mixes), f"{output}/topics")
-    return mixes.select("line_id", "topic", "mix")
+    """Learn and save recurring themes of children, and give each entry its mix of them."""
+    entries = inputs.entries(spark, data_dir)
+    return TopicModel.fit(entries).save(output or new_folder(spark, "entry_topics")).mixes(entries)
 
 
 def battle_outcome_model(

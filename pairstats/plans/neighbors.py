@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pairstats.functions.evaluation import each
 from pairstats.jobs.cooccurrence import run_cooccurrence, run_rolling_cooccurrence
-from pairstats.operators import baskets, patterns, similarity
+from pairstats.operators import baskets, jaccard, patterns
 from pairstats.operators import cooccurrence as matrix
 from pairstats.operators.collocation import bigram_counts, typical_targets
 from pairstats.plans import inputs
@@ -77,6 +78,11 @@ def neighbor_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return matrix.distance_profile(inputs.entries(spark, data_dir))
 
 
+def window_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large the co-occurrence matrix is for each choice of window and minimum count."""
+    return matrix.window_sweep(inputs.entries(spark, data_dir))
+
+
 def neighbors_by_g2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's five most typical neighbors within two positions, by G2 instead of count."""
     scored = matrix.cooccurrence_matrix(inputs.entries(spark, data_dir), window=2)
@@ -94,7 +100,7 @@ def parent_child_g2(spark: SparkSession, data_dir: str) -> DataFrame:
 def whole_entry_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's top neighbors with a window as wide as the entry."""
     entries = inputs.entries(spark, data_dir)
-    items = entries.selectExpr("line_id AS basket", "explode_outer(children) AS word")
+    items = entries.select("line_id", each("children")).toDF("basket", "word")
     lists = baskets.basket_neighbors(baskets.counted_members(items))
     return lists.withColumnRenamed("basket_count", "line_count")
 
@@ -110,7 +116,7 @@ def basket_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_parents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All parents that share at least half of their combined children."""
-    return similarity.similar_parents(inputs.entries(spark, data_dir))
+    return jaccard.similar_parents(inputs.entries(spark, data_dir))
 
 
 def frequent_child_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,18 @@ NEIGHBOR_DISTANCE_PROFILE = statement(
         FROM neighbors WHERE distance > 0 GROUP BY ALL)""",
 )
 
+WINDOW_SWEEP = statement(
+    """SELECT reach::INT AS "window", min_count, count(*) AS pairs_kept,
+        sum(score)::BIGINT AS observations, count(DISTINCT word) AS words
+    FROM (SELECT *, unnest([0, 1, 4, 9]) AS min_count FROM matrices)
+    WHERE score > min_count GROUP BY ALL""",
+    ENTRY_TOKENS,
+    neighbors_within(5),
+    """matrices AS (
+        SELECT reach, word, neighbor, count(*) AS score
+        FROM (SELECT *, unnest(range(abs(distance), 6)) AS reach FROM neighbors) GROUP BY ALL)""",
+)
+
 NEIGHBORS_BY_G2 = statement(
     f"SELECT source AS word, target AS neighbor, c AS pair_count, score {_TYPICAL}",
     ENTRY_TOKENS,

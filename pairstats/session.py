@@ -21,11 +21,13 @@ DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-# On one machine tasks are short, and their fixed costs are what counts.
+# On one machine inputs are small: split them finely, and keep the fixed cost of a task low.
 LOCAL_DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.buffer.pageSize": "4m",
     "spark.shuffle.sort.bypassMergeThreshold": "1",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",

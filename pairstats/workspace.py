@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from typing import Any
@@ -16,7 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out. It gets a temporary folder that
+    lasts as long as the process.
     """
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
@@ -30,7 +33,9 @@ def _temporary_folder(master: str) -> str:
         raise RuntimeError(
             f"Set {SHARED_FOLDER_SETTING} to a folder that every executor of {master} can reach."
         )
-    return tempfile.mkdtemp(prefix="pairstats-")
+    folder = tempfile.mkdtemp(prefix="pairstats-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

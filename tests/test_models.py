@@ -91,26 +91,29 @@ def test_a_word_without_neighbors_gets_a_vector_too(spark, odd_dir):
     assert "lonely" in unit_vectors(spark, odd_dir)
 
 
-def test_planted_themes_are_found_and_the_model_can_be_saved(spark, tmp_path):
+def test_planted_themes_are_found_in_new_entries_despite_a_hub(spark, tmp_path):
     rng = random.Random(4)
-    themes = [rng.choice("abc") for _ in range(900)]
-    lines = [(theme, [f"{theme}{rng.randrange(12)}" for _ in range(8)]) for theme in themes]
-    entries = entries_of(spark, lines)
-    TopicModel.fit(entries.where("line_id < 700"), topics=6).save(str(tmp_path))
-    held_out = TopicModel.load(str(tmp_path)).mixes(entries.where("line_id >= 700"))
-    members = defaultdict(Counter)
-    for theme, topic in rows(held_out, "parent", "topic"):
-        members[topic][theme] += 1
-    assert sum(max(counts.values()) for counts in members.values()) >= 190
-
-
-def test_every_entry_with_a_child_gets_a_mix_of_themes(spark, odd_dir, tmp_path):
-    found = rows(models.entry_topics(spark, odd_dir, str(tmp_path)))
-    expected = [entry.line_id for entry in brute.entries(odd_dir) if entry.children]
-    assert sorted(row[0] for row in found) == expected
-    assert all(sum(mix) == pytest.approx(1) and mix[topic] == max(mix) for _, topic, mix in found)
-    described = spark.read.parquet(str(tmp_path / "topics"))
-    assert {topic for (topic,) in rows(described, "topic")} == {row[1] for row in found}
+
+    def children(theme):
+        return [f"{theme}{rng.randrange(6)}" for _ in range(6)]
+
+    training = [("p", ["hub", *children(theme)]) for theme in "abcdefgi" * 30]
+    TopicModel.fit(entries_of(spark, training)).save(str(tmp_path))
+    unseen = [["hub", *children("c")], children("a") * 3 + children("b"), ["hub", "new"], []]
+    mixes = TopicModel.load(spark, str(tmp_path)).mixes(entries_of(spark, zip("pppp", unseen)))
+    assert sorted(rows(mixes, "line_id", "topic", "share")) == [
+        (0, "c0", 1.0),
+        (1, "a0", pytest.approx(0.75, abs=0.03)),
+        (1, "b0", pytest.approx(0.25, abs=0.03)),
+        (2, None, 1.0),
+    ]
+
+
+def test_every_entry_with_a_child_gets_a_whole_mix(spark, odd_dir):
+    totals = Counter()
+    for line_id, _, share in rows(models.entry_topics(spark, odd_dir)):
+        totals[line_id] += share
+    assert totals == pytest.approx({e.line_id: 1 for e in brute.entries(odd_dir) if e.children})
 
 
 def test_outcomes_are_predicted_better_than_by_the_share_of_wins(spark, medium_dir, tmp_path):

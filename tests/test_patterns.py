@@ -7,8 +7,8 @@ from itertools import combinations
 
 import pytest
 
+from pairstats.operators.jaccard import similar_parents
 from pairstats.operators.patterns import frequent_child_sets
-from pairstats.operators.similarity import similar_parents
 from pairstats.plans.documents import phrase_growth
 from tests.support import brute
 from tests.support.frames import assert_same_rows, entries_of, rows
