@@ -46,7 +46,7 @@ def g2() -> Column:
 
 
 def exact_product(left: str, right: str) -> Column:
-    """The product of two count columns, which neither overflows nor rounds."""
+    """The product of two count columns, exact even beyond 64 bits."""
     return F.expr(f"CAST({left} AS DECIMAL(18)) * CAST({right} AS DECIMAL(18))")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pairstats.operators.skew import MAX_HOT_KEYS, join_lookup
 from pairstats.session import shuffle_partitions
-from pairstats.workspace import materialize, materialize_counted
+from pairstats.workspace import materialize_counted
 
 SHARD_EDGES = 250_000
 
@@ -67,17 +67,19 @@ class Adjacency:
         marked = messages.withColumn("own", F.expr("src = dst"))
         return marked.drop(*self._keys).withColumnRenamed("dst", "node")
 
-    def numbered_nodes(self) -> DataFrame:
-        """``node, id`` for the nodes that have a loop. The ids are unique and in random order."""
-        nodes = self.edges.where("src = dst").selectExpr("src AS node")
-        # Hashing a single 64-bit number is one-to-one.
-        return materialize(nodes.withColumn("id", F.xxhash64(F.monotonically_increasing_id())))
+    def nodes(self) -> DataFrame:
+        """Each ``node`` that has a loop."""
+        return self.edges.where("src = dst").selectExpr("src AS node")
 
 
 def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from a materialized table of ``node, label``."""
-    pairs = labels.select("node", "label")
-    return edges.join(pairs.toDF("src", "src_label"), "src").join(pairs.toDF("dst", "dst_label"), "dst")
+    """Add ``src_label`` and ``dst_label`` from a materialized table of ``node, label``.
+
+    An edge is dropped if one of its ends has no label.
+    """
+    for end in ("src", "dst"):
+        edges = edges.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
+    return edges
 
 
 def name_groups(members: DataFrame, by: Sequence[str]) -> DataFrame:

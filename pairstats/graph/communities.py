@@ -70,7 +70,7 @@ def _move_nodes(edges: DataFrame, tolerance: float, volume: int, level: int) ->
             totals = moved.groupBy("label").agg(
                 F.sum("degree").alias("volume"), F.count("*").alias("size")
             )
-            state = join_lookup(labels, totals, ["label"], "size")
+            state = join_lookup(labels, totals, ["label"], "volume", F.lit(volume))
     return labels
 
 

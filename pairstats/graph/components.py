@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import Adjacency, label_ends, name_groups
-from pairstats.workspace import materialize, materialize_measured, store
-
-_STEPS_PER_LEVEL = 7
+from pairstats.graph.propagation import random_ids, spread, with_loops
+from pairstats.workspace import materialize, store
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,22 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _component_labels(links: DataFrame, contracted: bool = False) -> DataFrame:
-    edges = links.selectExpr("stack(4, src, dst, dst, src, src, src, dst, dst) AS (src, dst)")
-    with Adjacency(edges.distinct()) as graph:
+    edges = links.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", "0 AS cost")
+    with Adjacency(with_loops(edges)) as graph:
         if contracted:
-            state = graph.edges.where("src = dst").selectExpr("src", "xxhash64(src)")
+            ids = graph.nodes().selectExpr("node", "xxhash64(node) AS value")
         else:
-            state = graph.numbered_nodes()
-        state = state.toDF("node", "label")
-        for _ in range(_STEPS_PER_LEVEL):
-            state = (
-                graph.send(state.select("node", "label"))
-                .groupBy("node")
-                .agg(F.min("label").alias("label"), F.expr("min(label) FILTER (WHERE own) AS before"))
-            )
-        state, last_step = materialize_measured(state, changed=F.expr("count_if(label < before)"))
-    labels = state.select("node", "label")
-    if not last_step["changed"]:
+            ids = random_ids(graph.nodes())
+        state, is_final = spread(graph, ids)
+    labels = state.selectExpr("node", "value AS label")
+    if is_final:
         return labels
 
     crossing = label_ends(graph.edges, labels).where("src_label < dst_label")

@@ -8,12 +8,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.graph.adjacency import Adjacency, label_ends, name_groups
-from pairstats.workspace import materialize, materialize_measured, store
-
-_STEPS_PER_CHECKPOINT = 7
-# Shortcuts cost two joins, so they start only once the graph has shown that it has long chains.
-_CHECKPOINTS_WITHOUT_SHORTCUTS = 2
+from pairstats.graph.adjacency import label_ends, name_groups
+from pairstats.graph.propagation import lowest_values, random_ids
+from pairstats.workspace import materialize, store
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -27,63 +24,44 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.where("src != dst").select("src", "dst").distinct())
     found = [edges.selectExpr("src AS node", "0 AS search", "0L AS label").where("false")]
     for search in count():
-        with Adjacency(_both_ways(_without_dead_ends(edges))) as graph:
-            if not graph.size:
-                break
-            state = _lowest_ids(graph)
-        settled = state.where("upstream = downstream")
-        found.append(settled.select("node", F.lit(search), "upstream"))
-        unsettled = state.where("upstream != downstream")
-        labels = unsettled.selectExpr("node", "(upstream, downstream) AS label")
-        labelled = label_ends(graph.edges.where("along AND src != dst"), labels)
-        edges = store(labelled.where("src_label = dst_label").select("src", "dst"))
+        nodes = random_ids(_passable_nodes(edges))
+        if nodes.isEmpty():
+            break
+        ids = nodes.withColumnRenamed("value", "label")
+        lowest = _lowest_ids(label_ends(edges, ids), nodes)
+        grouped = lowest.where("upstream = downstream")
+        found.append(grouped.select("node", F.lit(search), "upstream"))
+        open_nodes = lowest.where("upstream != downstream")
+        ends = label_ends(edges, open_nodes.selectExpr("node", "(upstream, downstream) AS label"))
+        edges = store(ends.where("src_label = dst_label").select("src", "dst"))
     return name_groups(reduce(DataFrame.union, found), ["search", "label"]).where("size > 1")
 
 
-def _without_dead_ends(edges: DataFrame) -> DataFrame:
-    """Drop the edges of nodes that lack a way in or a way out."""
-    ends = edges.selectExpr("stack(2, src, 1, dst, 2) AS (node, side)")
-    passable = materialize(ends.groupBy("node").agg(F.bit_or("side").alias("label")).where("label = 3"))
-    return label_ends(edges, passable).select("src", "dst")
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Edges marked ``along`` and their reverses marked ``against``. Loops are both."""
-    marked = edges.selectExpr(
-        """stack(4, src, dst, true, false, dst, src, false, true,
-            src, src, true, true, dst, dst, true, true) AS (src, dst, along, against)"""
-    )
-    return marked.distinct()
-
+def _passable_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have both a way in and a way out."""
+    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")
+    ways = ends.groupBy("node").agg(F.expr("any(leaves) AND any(NOT leaves) AS passable"))
+    return ways.where("passable").select("node")
 
-def _lowest_ids(graph: Adjacency) -> DataFrame:
-    """Per node: the lowest id that reaches it (``upstream``) or that it reaches (``downstream``)."""
-    nodes = graph.numbered_nodes()
-    state = nodes.selectExpr("node", "id AS upstream", "id AS downstream")
-    for checkpoints in count(1):
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            state = (
-                graph.send(state.select("node", "upstream", "downstream"))
-                .groupBy("node")
-                .agg(
-                    F.expr("min(upstream) FILTER (WHERE along) AS upstream"),
-                    F.expr("min(downstream) FILTER (WHERE against) AS downstream"),
-                    F.expr("min(upstream) FILTER (WHERE own) AS was_upstream"),
-                    F.expr("min(downstream) FILTER (WHERE own) AS was_downstream"),
-                )
-            )
-        changed = F.expr("count_if(upstream < was_upstream OR downstream < was_downstream)")
-        state, last_step = materialize_measured(state, changed=changed)
-        if not last_step["changed"]:
-            return state
-        if checkpoints >= _CHECKPOINTS_WITHOUT_SHORTCUTS:
-            state = _take_shortcuts(state, nodes)
 
+def _lowest_ids(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Per node, the lowest id that reaches it (``upstream``) and that it reaches (``downstream``).
 
-def _take_shortcuts(state: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Adopt what the holder of each label has learned, so that labels leap along a long cycle."""
-    holders = store(state.join(nodes, "node").select("node", "id", "upstream", "downstream"))
-    ahead = holders.selectExpr("id AS upstream", "upstream AS further_up")
-    behind = holders.selectExpr("id AS downstream", "downstream AS further_down")
-    leapt = holders.join(ahead, "upstream").join(behind, "downstream")
-    return leapt.selectExpr("node", "further_up AS upstream", "further_down AS downstream")
+    Both spread in the same steps, over the graph and a reversed copy of it.
+    """
+    flipped = F.expr("explode(array(false, true)) AS flipped")
+    copies = edges.select("src", "dst", flipped).selectExpr(
+        "(flipped, IF(flipped, dst, src) AS node) AS src",
+        "(flipped, IF(flipped, src, dst) AS node) AS dst",
+        "0 AS cost",
+    )
+    starts = nodes.select("*", flipped).selectExpr("(flipped, node) AS node", "value")
+    return materialize(
+        lowest_values(copies, starts)
+        .select("node.*", "value")
+        .groupBy("node")
+        .agg(
+            F.expr("min(value) FILTER (WHERE NOT flipped) AS upstream"),
+            F.expr("min(value) FILTER (WHERE flipped) AS downstream"),
+        )
+    )

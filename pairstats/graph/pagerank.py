@@ -28,7 +28,7 @@ def pagerank(counts: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
             AS (src, dst, share)"""
     )
     with Adjacency(with_loops.groupBy("src", "dst").agg(F.sum("share").alias("share"))) as graph:
-        state = graph.edges.where("src = dst").selectExpr("src AS node", "1D AS score")
+        state = graph.nodes().withColumn("score", F.lit(1.0))
         while graph.size:
             for _ in range(_STEPS_PER_CHECKPOINT):
                 state = (

@@ -5,34 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.graph.adjacency import Adjacency
+from pairstats.graph.propagation import lowest_values
 from pairstats.operators.collocation import tail_counts
-from pairstats.workspace import materialize, materialize_measured
+from pairstats.workspace import materialize
 
-_STEPS_PER_CHECKPOINT = 4
 
+def dependents(calls: DataFrame, origins: DataFrame) -> DataFrame:
+    """``origin, node, hops`` for every other node from which calls lead to one of ``origins``.
 
-def dependents(counts: DataFrame, origins: DataFrame) -> DataFrame:
-    """``origin, node, hops`` for every other node from which edges lead to one of ``origins``.
-
-    Edges run from ``source`` to ``target``, and ``origins`` has the column ``origin``. All origins
-    are searched together, breadth first, until none reaches anything new.
+    Calls run from ``source`` to ``target``, and ``origins`` has the column ``origin``. All origins
+    are searched together, however far they reach.
     """
-    backward = counts.selectExpr("stack(3, target, source, source, source, target, target) AS (src, dst)")
-    state = origins.selectExpr("origin", "origin AS node", "0 AS hops")
-    depth = 0
-    with Adjacency(backward.distinct()) as graph:
-        while True:
-            for _ in range(_STEPS_PER_CHECKPOINT):
-                state = (
-                    graph.send(state)
-                    .groupBy("origin", "node")
-                    .agg(F.expr("min(IF(own, hops, hops + 1)) AS hops"))
-                )
-            depth += _STEPS_PER_CHECKPOINT
-            state, found = materialize_measured(state, depth=F.max("hops"))
-            if found["depth"] != depth:
-                return state.where("hops > 0")
+    backward = calls.selectExpr("target AS src", "source AS dst", "1 AS cost")
+    starts = origins.selectExpr("origin", "origin AS node", "0 AS value")
+    distances = lowest_values(backward, starts, by=["origin"])
+    return distances.where("value > 0").selectExpr("origin", "node", "value AS hops")
 
 
 def outage_reach(counts: DataFrame, services: int = 10) -> DataFrame:

@@ -43,5 +43,6 @@ def merge_exports(battles: DataFrame, lines: DataFrame, output_path: str) -> Dat
     """
     changes = newest_records(_validate(lines, output_path))
     table = merged_battles(battles.sparkSession, output_path)
-    table.replace(table.next_batch_id, upsert(battles.select(*BATTLE_SCHEMA.names), changes, [BATTLE_KEY]))
+    merged = upsert(battles.select(*BATTLE_SCHEMA.names), changes, [BATTLE_KEY])
+    table.replace(table.next_batch_id, merged)
     return table.read()

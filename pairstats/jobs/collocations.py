@@ -67,7 +67,11 @@ class PairCountStore:
         if batch in self.batches:
             return
         arrived = read_pairs(lines, on_malformed="drop").selectExpr(
-            "source", "target", "1L AS pair_count", "log_date AS first_date", "log_date AS last_date"
+            "source",
+            "target",
+            "1L AS pair_count",
+            "log_date AS first_date",
+            "log_date AS last_date",
         )
         merged = (
             self._table.read()
@@ -92,4 +96,5 @@ class PairCountStore:
     def collocations(self, min_support: int = MIN_SUPPORT, min_llr: float = MIN_LLR) -> DataFrame:
         """The stored pairs that pass both thresholds, with their G2 ``score``."""
         counts = self._table.read()
-        return collocation.score_counts(counts, min_support, min_llr).select(*counts.columns, "score")
+        scored = collocation.score_counts(counts, min_support, min_llr)
+        return scored.select(*counts.columns, "score")

@@ -43,8 +43,13 @@ class NextChildModel:
         votes = join_lookup(counts, totals, ["kind", "context"], "total").selectExpr(
             "kind", "context", "child", "count / (total + 1) AS vote"
         )
-        overall = counts.where("kind = 'parent'").groupBy("child").agg(F.sum("count").alias("total"))
-        commonest = overall.orderBy(F.desc("total"), "child").limit(1)
+        commonest = (
+            counts.where("kind = 'parent'")
+            .groupBy("child")
+            .agg(F.sum("count").alias("total"))
+            .orderBy(F.desc("total"), "child")
+            .limit(1)
+        )
         fallback = commonest.select(F.lit(_FALLBACK), F.lit(""), "child", F.lit(0.0))
         return cls(votes.where(F.col("vote") >= min_vote).union(fallback))
 
@@ -75,7 +80,8 @@ class NextChildModel:
         )
         winners = top_per_group(tallies, ["line_id"], [F.desc("tally"), "child"], 1)
         fallback = self.votes.where(F.col("kind") == _FALLBACK).select("child").scalar()
-        joined = entries.join(winners.selectExpr("line_id", "child AS predicted"), "line_id", "left")
+        guesses = winners.selectExpr("line_id", "child AS predicted")
+        joined = entries.join(guesses, "line_id", "left")
         return joined.withColumn("predicted", F.coalesce("predicted", fallback))
 
 

@@ -102,16 +102,16 @@ def _wide_shares(wide: DataFrame, narrow_pairs: DataFrame, top: int) -> DataFram
     kinds = store(_kinds(wide))
     other_kinds = kinds.toDF("neighbor", "other_kind")
     contents = materialize(wide.join(kinds, "word").select("basket", "kind", "copies").distinct())
-    meetings = join_tiled(contents, contents.toDF("basket", "other_kind", "other_copies"), ["basket"])
-    shares = store(_sum_products(meetings, "kind", "other_kind"))
+    others = contents.toDF("basket", "other_kind", "other_copies")
+    shares = store(_sum_products(join_tiled(contents, others, ["basket"]), "kind", "other_kind"))
 
     # One more than needed, because a word may find itself among the best of its kind.
     lowest = store(top_per_group(other_kinds, ["other_kind"], ["neighbor"], top + 1).drop("rank"))
     offers = shares.join(lowest, "other_kind")
     best = top_per_group(offers, ["kind"], [F.desc("score"), "neighbor"], top + 1)
-    candidates = kinds.join(store(best.select("kind", "neighbor")), "kind").where("word != neighbor")
+    candidates = kinds.join(store(best.select("kind", "neighbor")), "kind")
 
     pair = ["word", "neighbor"]
     wanted = candidates.select(*pair).union(narrow_pairs.select(*pair)).distinct()
-    typed = wanted.join(kinds, "word").join(other_kinds, "neighbor")
+    typed = wanted.where("word != neighbor").join(kinds, "word").join(other_kinds, "neighbor")
     return typed.join(shares, ["kind", "other_kind"]).select(*pair, "score", "basket_count")

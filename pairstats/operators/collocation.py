@@ -84,9 +84,10 @@ def contingency(counts: DataFrame, by: Sequence[str] = (), support: int = 1) ->
     heads, tails = head_counts(counts, by), tail_counts(counts, by)
     per_source = heads.withColumnRenamed("head_count", "pair_count")
     everything = bigram_total(per_source).scalar()
+    heads, tails = supported(heads, "head_count"), supported(tails, "tail_count")
     rows = supported(counts, "pair_count")
-    for marginals, side, count in ((heads, "source", "head_count"), (tails, "target", "tail_count")):
-        rows = join_lookup(rows, supported(marginals, count), [*by, side], count, everything)
+    rows = join_lookup(rows, heads, [*by, "source"], "head_count", everything)
+    rows = join_lookup(rows, tails, [*by, "target"], "tail_count", everything)
     return with_cells(with_total(rows, per_source, by))
 
 

@@ -66,7 +66,8 @@ def frequent_child_sets(
         frequent = store(counts.where(F.col("line_count") >= needed))
         levels.append(frequent.withColumn("child_count", F.lit(size)))
         if size < largest:
-            holders = _extend(grown.join(frequent, ["prefix", "item"] if size > 1 else "item", "semi"))
+            keys = ["prefix", "item"] if size > 1 else ["item"]
+            holders = _extend(grown.join(frequent, keys, "semi"))
     return reduce(DataFrame.union, levels[1:]).selectExpr(
         "concat_ws(' ', prefix, item) AS children",
         "child_count",

@@ -6,7 +6,7 @@ import math
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.operators.cooccurrence import WINDOW, cooccurrence_matrix, neighbor_pairs
@@ -41,21 +41,19 @@ def frequent_pairs(bigrams: DataFrame, share: float = 0.0005, error: float = 0.0
         f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(seen) AS total"
     )
     most = min(tracked, math.ceil(1 / (share - error)))
-    return (
-        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {most})) AS (pair, estimate)")
-        .where(f"estimate >= {share}BD * total")
-        .selectExpr("*", "instr(pair, ':') + 1 AS start", "int(substring_index(pair, ':', 1)) AS size")
-        .selectExpr(
-            "substr(pair, start, size) AS source",
-            "substr(pair, start + size) AS target",
-            "estimate",
-            "total",
-        )
+    listed = f"inline(approx_top_k_estimate(sketch, {most})) AS (pair, estimate)"
+    frequent = merged.selectExpr("total", listed).where(f"estimate >= {share}BD * total")
+    start, length = "instr(pair, ':') + 1", "int(substring_index(pair, ':', 1))"
+    return frequent.selectExpr(
+        f"substr(pair, {start}, {length}) AS source",
+        f"substr(pair, {start} + {length}) AS target",
+        "estimate",
+        "total",
     )
 
 
 def distinct_neighbors(entries: DataFrame, window: int = 2) -> DataFrame:
-    """Each ``word`` with its exact ``occurrences`` in pairs and estimated ``distinct_neighbors``."""
+    """Per ``word``: its exact ``occurrences`` in pairs and estimated ``distinct_neighbors``."""
     sketch = F.hll_sketch_agg(F.xxhash64("neighbor"), _WORD_SKETCH_BITS)
     return (
         neighbor_pairs(entries, window)
@@ -68,9 +66,9 @@ def distinct_neighbors(entries: DataFrame, window: int = 2) -> DataFrame:
 
 
 def daily_summaries(bigrams: DataFrame) -> DataFrame:
-    """Per ``log_date``: the ``observations``, and mergeable sketches of ``pairs`` and ``tokens``."""
+    """Per ``log_date``: the ``observations``, and sketches of ``pairs`` and ``tokens``."""
 
-    def sketch(*columns: str):
+    def sketch(*columns: str) -> Column:
         return F.hll_sketch_agg(F.xxhash64(*columns), _DAY_SKETCH_BITS)
 
     return bigrams.groupBy("log_date").agg(

@@ -1,7 +1,7 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
 Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which an
-aggregated side does not, and it judges by input size, which hides a many-to-many blow-up. These
+aggregated side does not, and it goes by input size, which hides a many-to-many blow-up. These
 joins cover the two cases. A key is *hot* if it carries more than ``1 / MAX_HOT_KEYS`` of the work.
 Fewer than ``MAX_HOT_KEYS`` keys can be hot, whatever the data, and only they are broadcast.
 """

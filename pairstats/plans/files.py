@@ -35,9 +35,8 @@ def read_entries(spark: SparkSession, data_dir: str, output: str | None = None)
     """Load the entry lines that have children into a table of parents and ordered children."""
     lines = inputs.entry_lines(spark, data_dir)
     entries = loading.load_entries(lines, output or new_folder(spark, "read_entries"))
-    return entries.selectExpr(
-        "line_id", "parent", "size(children) AS child_count", "array_join(children, ' ') AS children"
-    )
+    as_text = "array_join(children, ' ') AS children"
+    return entries.selectExpr("line_id", "parent", "size(children) AS child_count", as_text)
 
 
 def read_scored_bigrams(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -27,8 +27,8 @@ def _saved(table: str, first: str, second: str, number: str) -> str:
 
 def _standing(keys: str) -> str:
     return f"""standing AS (
-        SELECT {keys}, score FROM saved WHERE NOT malformed
-        QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY written_at DESC, line_id DESC) = 1)"""
+        SELECT {keys}, score FROM saved WHERE NOT malformed QUALIFY
+            row_number() OVER (PARTITION BY {keys} ORDER BY written_at DESC, line_id DESC) = 1)"""
 
 
 _SAVED_BIGRAMS = _saved("saved_bigram_lines", "source", "target", _DECIMAL)

@@ -107,8 +107,8 @@ def whole_entry_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most often ordered together with each product."""
-    items = load_table(spark, data_dir, "lineitem")
-    members = baskets.distinct_members(items.selectExpr("l_orderkey AS basket", "l_partkey AS word"))
+    items = load_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
+    members = baskets.distinct_members(items.toDF("basket", "word"))
     return baskets.basket_neighbors(members).selectExpr(
         "word AS part_key", "neighbor AS neighbor_key", "score AS order_count", "rank"
     )

@@ -87,7 +87,8 @@ MATRIX = "matrix AS (SELECT word, neighbor, count(*) AS score FROM neighbors GRO
 ADJACENT_MATRIX = f"{ENTRY_TOKENS}, {neighbors_within(1)}, {MATRIX}"
 TOP_LISTS = f"{ADJACENT_MATRIX}, {top_five('matrix')}"
 
-VALID_CALLS = "calls AS (SELECT DISTINCT * FROM service_calls WHERE source != ' ' AND target != ' ')"
+VALID_CALLS = """calls AS (
+    SELECT DISTINCT * FROM service_calls WHERE source != ' ' AND target != ' ')"""
 
 HISTORY = """history AS (
     SELECT DISTINCT user_id, ts, event_id, event_type FROM events

@@ -15,7 +15,7 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Iterative jobs checkpoint every pass; let Spark drop the passes that nothing refers to.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site costs several JVM round trips per column expression.
+    # Recording a Python call site costs several calls into the JVM per column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One pass of a loop or one streaming batch generates more classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",

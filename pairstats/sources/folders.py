@@ -43,6 +43,7 @@ class Folder:
 
 def require_separate(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse an output folder that would erase the input, or be read as input by the next run."""
-    source, target = (Folder(spark, path).uri().rstrip("/") + "/" for path in (input_path, output_path))
+    source = Folder(spark, input_path).uri().rstrip("/") + "/"
+    target = Folder(spark, output_path).uri().rstrip("/") + "/"
     if source.startswith(target) or target.startswith(source):
         raise ValueError(f"The output {output_path} overlaps the input {input_path}")

@@ -66,7 +66,7 @@ def read_scored_bigrams(lines: DataFrame, on_malformed: OnMalformed = "error") -
 
 
 def read_scored_pairs(lines: DataFrame, on_malformed: OnMalformed = "error") -> DataFrame:
-    """Parse saved ``word,neighbor,count`` lines, whose count is a 64-bit integer, into ``score``."""
+    """Parse saved ``word,neighbor,count`` lines. The count, a 64-bit integer, is ``score``."""
     return _parse_saved(lines, ("word", "neighbor"), parse_integer(saved_score()), on_malformed)
 
 

@@ -39,7 +39,8 @@ class SessionStream(StreamJob):
     @cached_property
     def sessions(self) -> BatchTable:
         times = "started_at timestamp_ntz, ended_at timestamp_ntz"
-        return self.table("sessions", f"user_id bigint, {times}, child_count bigint, children string")
+        schema = f"user_id bigint, {times}, child_count bigint, children string"
+        return self.table("sessions", schema)
 
     @cached_property
     def late(self) -> BatchTable:

@@ -14,6 +14,8 @@ from pairstats.sources.text import read_entries, read_pairs
 from pairstats.streaming.base import StreamJob
 from pairstats.workspace import materialize
 
+_COUNTS = "source string, target string, pair_count bigint"
+
 
 class CollocationStream(StreamJob):
     """Publishes the G2 ranking of all pair files so far after every batch.
@@ -24,11 +26,11 @@ class CollocationStream(StreamJob):
 
     @cached_property
     def counts(self) -> BatchTable:
-        return self.table("counts", "source string, target string, pair_count bigint")
+        return self.table("counts", _COUNTS)
 
     @cached_property
     def ranking(self) -> BatchTable:
-        return self.table("ranking", "source string, target string, pair_count bigint, score double")
+        return self.table("ranking", f"{_COUNTS}, score double")
 
     @cached_property
     def quarantine(self) -> BatchTable:

@@ -152,7 +152,8 @@ def _lineitem(rng):
 def write_odd_tables(folder):
     rng = random.Random(7)
     integers = ["2", "+3", "-1", "007", "2147483650", "4,x", "", " 2", "2.5", "9" * 19, "\u0663"]
-    decimals = [*integers, "10.83", "1.5E1", " .5 ", "12.", "NaN", "1e999", "1d", "0x1p3", "5\u2028"]
+    decimals = [*integers, "10.83", "1.5E1", " .5 ", "12."]
+    decimals += ["NaN", "1e999", "1d", "0x1p3", "5\u2028"]
     tables = {
         "pair_lines": _pair_lines(rng),
         "entry_lines": _entry_lines(rng),

@@ -65,7 +65,9 @@ def test_g2_of_known_tables(spark):
 @pytest.mark.parametrize("total", [10**4, 10**8, 10**13])
 def test_g2_keeps_its_decimals_at_any_total(spark, total):
     rng = random.Random(total)
-    tables = [(rng.randint(0, 9), rng.randint(0, 999), rng.randint(1, 999), total) for _ in range(99)]
+    tables = [
+        (rng.randint(0, 9), rng.randint(0, 999), rng.randint(1, 999), total) for _ in range(99)
+    ]
     expected = pytest.approx([brute.g2(*cells) for cells in tables], rel=0, abs=1.1e-8)
     assert scores_of(spark, tables) == expected
     assert scores_of(spark, [(a, c, b, d) for a, b, c, d in tables]) == expected

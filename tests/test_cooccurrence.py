@@ -27,7 +27,8 @@ def test_equal_children_pair_twice_and_the_parent_never(spark):
 
 @pytest.mark.parametrize(
     "window, threshold, top",
-    [(1, 1, 5), (2, 0, 99), (3, 9, 2), (2**40, 1, 2000), (0, 0, 5), (-1, 0, 5), (1, 0, 0), (1, 0, -1)],
+    [(1, 1, 5), (2, 0, 99), (3, 9, 2), (2**40, 1, 2000)]
+    + [(0, 0, 5), (-1, 0, 5), (1, 0, 0), (1, 0, -1)],
 )
 def test_top_lists_match_brute_force(entries, sequences, window, threshold, top):
     expected = brute.top_lists(brute.matrix(sequences, window), threshold, top)
@@ -70,7 +71,8 @@ def test_baskets_are_exact_wherever_wide_begins(spark, narrow_width, threshold,
     holding = Counter(pair for basket in contents for pair in brute.matrix([basket], 999))
     lists = brute.top_lists(brute.matrix(contents, 999), threshold, top)
     expected = [(a, b, score, holding[a, b], rank) for a, b, score, rank in lists]
-    assert_same_rows(rows(baskets.basket_neighbors(members, threshold, top, narrow_width)), expected)
+    found = baskets.basket_neighbors(members, threshold, top, narrow_width)
+    assert_same_rows(rows(found), expected)
 
 
 def test_huge_baskets_are_not_expanded_into_their_billions_of_pairs(spark):

@@ -42,7 +42,7 @@ def test_frequent_pairs(spark, data_dir):
 
 def test_frequent_pairs_survive_more_rare_pairs_than_the_sketch_holds(spark):
     bigrams = spark.range(600_000).selectExpr(
-        "CASE WHEN id % 2000 = 0 THEN '1:' WHEN id % 3000 = 1 THEN '' ELSE string(id) END AS source",
+        "IF(id % 2000 = 0, '1:', IF(id % 3000 = 1, '', string(id))) AS source",
         "'a b' AS target",
     )
     counts = Counter({("1:", "a b"): 300, ("", "a b"): 200})
@@ -104,7 +104,8 @@ def test_a_sample_is_repeatable_symmetric_and_unbiased(spark, medium_dir):
     for line in per_line:
         for pair, count in line.items():
             per_pair[pair].append(count)
-    close = [is_close(found.get(p, 0), counts) for p, counts in per_pair.items() if len(counts) >= 30]
+    common = {pair: counts for pair, counts in per_pair.items() if len(counts) >= 30}
+    close = [is_close(found.get(pair, 0), counts) for pair, counts in common.items()]
     assert close and close.count(False) <= 4 + len(close) / 100
 
 

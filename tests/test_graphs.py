@@ -38,7 +38,8 @@ def test_the_edges_of_a_hub_are_spread_over_tasks(spark, as_if_large):
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_service_rank_solves_its_equations(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    calls = {r["call_id"]: (r["source"], r["target"]) for r in brute.table(data_dir, "service_calls")}
+    log = brute.table(data_dir, "service_calls")
+    calls = {row["call_id"]: (row["source"], row["target"]) for row in log}
     counts = Counter(pair for pair in calls.values() if not {None, " "} & set(pair))
     names = sorted({name for pair in counts for name in pair})
     flow = numpy.array([[counts[source, target] for target in names] for source in names], float)
@@ -52,8 +53,8 @@ def test_service_rank_solves_its_equations(spark, request, tables):
     assert sum(abs(scores[name] - value) for name, value in zip(names, exact)) < 1e-9
 
 
-def test_dependents_follow_the_shortest_chain_around_a_cycle(spark):
-    edges = [*ring("r", 13), ("r002", "r006"), ("r000", "r000"), ("r001", "leaf")]
+def test_dependents_follow_the_shortest_chain_around_a_long_cycle(spark):
+    edges = [*ring("r", 300), ("r002", "r006"), ("r000", "r000"), ("r001", "leaf")]
     origins = spark.createDataFrame([("r000",), ("leaf",)], "origin string")
     found = dependents(spark.createDataFrame(edges, "source string, target string"), origins)
     backward = [(target, source) for source, target in edges]
@@ -80,7 +81,8 @@ def test_components_span_long_chains(spark):
 def test_cycle_groups_are_told_apart_from_the_chains_between_them(spark):
     sizes = {"a": 40, "b": 2, "c": 5}
     edges = [edge for prefix, size in sizes.items() for edge in ring(prefix, size)]
-    edges += [*chain("x", 6), ("a007", "x000"), ("x005", "b000"), ("b001", "c003"), ("x002", "x002")]
+    edges += [*chain("x", 6), ("x002", "x002")]
+    edges += [("a007", "x000"), ("x005", "b000"), ("b001", "c003")]
     expected = [
         (f"{prefix}{n:03d}", f"{prefix}000", size)
         for prefix, size in sizes.items()
@@ -136,7 +138,7 @@ def assert_good_partition(links, community, margin):
     assert modularity(links, community) >= modularity(links, sequential_louvain(links)) - margin
 
 
-def test_word_communities_are_connected_and_nearly_as_good_as_a_sequential_search(spark, medium_dir):
+def test_word_communities_are_nearly_as_good_as_a_sequential_search(spark, medium_dir):
     counts = brute.matrix([entry.children for entry in brute.entries(medium_dir)], 1)
     links = {(a, b): count for (a, b), count in counts.items() if a < b and count > 1}
     assert_good_partition(links, dict(rows(graphs.neighbor_communities(spark, medium_dir))), 0.04)

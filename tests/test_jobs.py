@@ -63,7 +63,8 @@ def test_an_unknown_scorer_is_refused(spark, pairs, tmp_path, scorer):
 
 
 def test_an_output_that_overlaps_the_input_is_refused(spark, pairs, tmp_path):
-    for source, target in ((pairs, tmp_path), (tmp_path / "*", tmp_path), (tmp_path, tmp_path / "x")):
+    overlapping = [(pairs, tmp_path), (tmp_path / "*", tmp_path), (tmp_path, tmp_path / "out")]
+    for source, target in overlapping:
         with pytest.raises(ValueError, match="overlaps"):
             run_cooccurrence(spark, str(source), str(target))
     assert pairs.exists()
@@ -104,8 +105,8 @@ def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     run("list")
     assert "pair_counts" in capsys.readouterr().out
     run("query", "pair_counts", odd_dir, tmp_path)
-    result, published = (spark.read.parquet(str(tmp_path / name)) for name in ("result", "published"))
-    assert_same_rows(rows(result), rows(published))
+    published = rows(spark.read.parquet(str(tmp_path / "published")))
+    assert_same_rows(rows(spark.read.parquet(str(tmp_path / "result"))), published)
 
 
 def test_loading_pairs_loses_no_line(spark, odd_dir, tmp_path):

@@ -2,8 +2,8 @@
 
 import math
 import random
-from collections import Counter, defaultdict
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, product
 from statistics import mean
 
 import numpy
@@ -57,7 +57,7 @@ def test_recommendations_hit_more_than_the_popular_children(spark, medium_dir):
 
     found = rows(models.child_recommender(spark, medium_dir))
     offered = {(parent, child) for parent, _, child in found}
-    assert sorted(row[:2] for row in found) == [(p, n) for p in sorted(parents) for n in range(1, 11)]
+    assert sorted(row[:2] for row in found) == sorted(product(parents, range(1, 11)))
     assert len(offered) == len(found)
     assert not offered & owned and {child for _, child in offered} <= popularity.keys()
     assert len(offered & gained) > 1.5 * len(baseline & gained)
@@ -117,13 +117,14 @@ def test_every_entry_with_a_child_gets_a_whole_mix(spark, odd_dir):
 
 
 def test_outcomes_are_predicted_better_than_by_the_share_of_wins(spark, medium_dir, tmp_path):
-    outcomes = {b["battle_number"]: b["attacker_outcome"] for b in brute.table(medium_dir, "battles")}
+    battles = brute.table(medium_dir, "battles")
+    outcomes = {battle["battle_number"]: battle["attacker_outcome"] for battle in battles}
     training = {n for n, outcome in outcomes.items() if outcome in ("won", "lost") and n % 5}
     share = mean(outcomes[number] == "won" for number in training)
 
     found = rows(models.battle_outcome_model(spark, medium_dir, str(tmp_path)))
     assert sorted(row[0] for row in found) == sorted(outcomes.keys() - training)
-    decided = [(actual == "won", chance) for _, actual, chance in found if actual in ("won", "lost")]
+    decided = [(row[1] == "won", row[2]) for row in found if row[1] in ("won", "lost")]
     loss = mean(-math.log(chance if won else 1 - chance) for won, chance in decided)
     assert loss < 0.9 * mean(-math.log(share if won else 1 - share) for won, _ in decided)
 

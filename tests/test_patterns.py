@@ -40,7 +40,7 @@ def test_no_similar_parents_are_missed(spark, threshold):
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(eligible, 2)
     ]
-    entries = entries_of(spark, [(parent, sorted(children) * 2) for parent, children in sets.items()])
+    entries = entries_of(spark, [(parent, sorted(sets[parent]) * 2) for parent in sets])
     expected = [row for row in overlaps if row[3] >= threshold]
     assert_same_rows(rows(similar_parents(entries, threshold)), expected)
 

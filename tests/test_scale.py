@@ -1,6 +1,7 @@
 """Plans and task sizes: what keeps the operators working on large, skewed input."""
 
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -52,7 +53,7 @@ def in_order(grouped):
 def test_input_is_scanned_once_and_stays_in_the_jvm(spark, small_dir, query):
     plan = final_plan(query(spark, small_dir))
     assert plan.count("Scan parquet") == 1
-    assert not [name for name in plan if any(map(name.count, ("Python", "Cartesian", "NestedLoop")))]
+    assert not re.search("Python|Cartesian|NestedLoop", " ".join(plan))
 
 
 def test_groups_are_trimmed_before_and_after_the_shuffle(spark, small_dir):

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pairstats.cli import main
 from pairstats.operators.calls import CALL_SCHEMA
 from pairstats.operators.events import EVENT_SCHEMA
-from pairstats.plans import streams_sql
+from pairstats.plans import streams_sql as sql
 from pairstats.sources.folders import Folder
 from pairstats.sources.tables import load_table
 from pairstats.streaming.battles import KingRankingStream
@@ -19,6 +19,16 @@ from pairstats.streaming.replay import deliver, deliveries
 from tests.support.frames import assert_same_rows, rows, run_sql
 
 NOON = datetime(2025, 3, 3, 12)
+# Per job: its input, the order of arrival, the table that it commits last, and its result.
+CASES = {
+    CollocationStream: ("pair_lines", "landed_at", "ranking", sql.STREAM_COLLOCATIONS_G2),
+    CooccurrenceStream: ("entry_lines", "landed_at", "lists", sql.STREAM_COOCCURRENCE),
+    HourlyFrequencyStream: ("service_calls", "received_at", "counts", sql.STREAM_HOURLY_FREQUENCY),
+    CallNeighborStream: ("service_calls", "received_at", "counts", sql.STREAM_CALL_NEIGHBORS),
+    NewPairStream: ("service_calls", "received_at", "announcements", sql.STREAM_NEW_PAIRS),
+    SessionStream: ("events", "ts", "open_events", sql.STREAM_EVENT_ENTRIES),
+    KingRankingStream: ("battle_csv_lines", "landed_at", "counts", sql.STREAM_KING_RANKINGS),
+}
 
 
 def at(hours):
@@ -44,22 +54,13 @@ def feed(spark, new_job):
     return run
 
 
-@pytest.mark.parametrize(
-    "kind, table, arrived_at, last_table, statement",
-    [
-        (CollocationStream, "pair_lines", "landed_at", "ranking", "STREAM_COLLOCATIONS_G2"),
-        (CooccurrenceStream, "entry_lines", "landed_at", "lists", "STREAM_COOCCURRENCE"),
-        (HourlyFrequencyStream, "service_calls", "received_at", "counts", "STREAM_HOURLY_FREQUENCY"),
-        (CallNeighborStream, "service_calls", "received_at", "counts", "STREAM_CALL_NEIGHBORS"),
-        (NewPairStream, "service_calls", "received_at", "announcements", "STREAM_NEW_PAIRS"),
-        (SessionStream, "events", "ts", "open_events", "STREAM_EVENT_ENTRIES"),
-        (KingRankingStream, "battle_csv_lines", "landed_at", "counts", "STREAM_KING_RANKINGS"),
-    ],
-)
+@pytest.mark.parametrize("kind", CASES)
 def test_a_job_resumes_after_stops_around_its_last_commit(
-    spark, odd_dir, new_job, monkeypatch, kind, table, arrived_at, last_table, statement
+    spark, odd_dir, new_job, monkeypatch, kind
 ):
-    options = {"battles": load_table(spark, odd_dir, "battles")} if kind is KingRankingStream else {}
+    table, arrived_at, last_table, statement = CASES[kind]
+    battles = load_table(spark, odd_dir, "battles")
+    options = {"battles": battles} if kind is KingRankingStream else {}
     touch = Folder.touch
 
     def stop_before(folder, name):
@@ -81,7 +82,7 @@ def test_a_job_resumes_after_stops_around_its_last_commit(
                 job.catch_up()
 
     new_job(kind, **options).catch_up()
-    _, expected = run_sql(odd_dir, getattr(streams_sql, statement))
+    _, expected = run_sql(odd_dir, statement)
     assert_same_rows(rows(new_job(kind, **options).result()), expected)
 
 
@@ -100,7 +101,8 @@ def test_a_ranking_is_published_per_batch_and_bad_lines_are_kept(new_job, tmp_pa
 
 def test_a_neighbor_outside_the_top_can_displace_another_later(feed):
     def hub_list(job):
-        return "".join(n for (n,) in rows(job.result().where("word = 'hub'").sort("rank"), "neighbor"))
+        ranked = job.result().where("word = 'hub'").sort("rank")
+        return "".join(row.neighbor for row in ranked.collect())
 
     first = [(f"p hub {neighbor}",) for neighbor in "aaabbbcccdddeeezz"]
     assert hub_list(feed(CooccurrenceStream, first, "line string")) == "abcde"
@@ -124,7 +126,7 @@ def test_a_late_call_undoes_the_pair_that_it_falls_between(feed):
     job = feed(CallNeighborStream, first, CALL_SCHEMA)
     assert sorted(rows(job.result())) == [("a", "c", 2), ("c", "a", 2)]
     job = feed(CallNeighborStream, first + calls("b", 2, 900), CALL_SCHEMA)
-    assert sorted(rows(job.result())) == [("a", "b", 2), ("b", "a", 2), ("b", "c", 2), ("c", "b", 2)]
+    assert sorted(rows(job.result())) == [(*pair, 2) for pair in ("ab", "ba", "bc", "cb")]
 
 
 def test_a_session_spans_batches_and_is_stored_once(feed):

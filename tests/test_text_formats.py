@@ -62,7 +62,8 @@ def test_saved_scores_are_parsed_strictly(spark):
         "a,b,9223372036854775808": (2.0**63, None),
         "a,b,1.0E-4": (0.0001, None),
         "a,b, 2 ": (2.0, None),
-        **dict.fromkeys(["a,b", "a,,b,2", "a,b,NaN", "a,b,1e999", "a,b,2d", "a,b,\t2"], (None, None)),
+        **dict.fromkeys(["a,b", "a,,b,2", "a,b,\t2"], (None, None)),
+        **dict.fromkeys(["a,b,NaN", "a,b,1e999", "a,b,2d"], (None, None)),
     }
     lines = lines_of(spark, *cases)
     decimals = rows(text.read_scored_bigrams(lines, "flag"), "score")
@@ -70,7 +71,9 @@ def test_saved_scores_are_parsed_strictly(spark):
     assert [a + b for a, b in zip(decimals, integers)] == list(cases.values())
 
 
-@pytest.mark.parametrize("read", [text.read_pairs, text.read_scored_bigrams, text.read_scored_pairs])
+@pytest.mark.parametrize(
+    "read", [text.read_pairs, text.read_scored_bigrams, text.read_scored_pairs]
+)
 def test_a_malformed_line_fails_the_job_by_default(spark, read):
     lines = lines_of(spark, "a b,c,1", "broken")
     with pytest.raises(PySparkException, match="Malformed line: 'broken'"):
