@@ -79,6 +79,8 @@ def _key_value(text: str) -> tuple[str, str]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pairstats", description=__doc__)
+    repeatable = {"type": _key_value, "action": "append", "default": [], "metavar": "KEY=VALUE"}
+    parser.add_argument("--conf", help="a Spark setting that overrides all others", **repeatable)
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the ready-made queries.")
 
@@ -104,7 +106,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("table-report", _table_report)
     add("--format", default="parquet", help="the Spark data source")
-    add("--option", type=_key_value, action="append", default=[], metavar="KEY=VALUE")
+    add("--option", help="an option of the source, such as its path", **repeatable)
     add("output")
 
     add = command("query", _query)
@@ -131,4 +133,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:27} {inspect.getdoc(query)}")
     else:
-        args.action(SparkSession.getActiveSession() or build_session(args.command), args)
+        spark = SparkSession.getActiveSession() or build_session(args.command, dict(args.conf))
+        args.action(spark, args)

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import Adjacency, label_ends
 from pairstats.graph.components import connected_components
+from pairstats.operators.ordering import top_per_group
 from pairstats.operators.skew import join_lookup
-from pairstats.workspace import materialize, materialize_measured, store
+from pairstats.workspace import materialize, store
 
 _SWEEPS_PER_LEVEL = 3
 # One node in this many sits out each sweep, so that neighbors cannot swap places forever.
 _IDLE_ONE_IN = 6
+# A community is crowded if over 1 / this of all volume wants in, so fewer than this many are.
+_MAX_CROWDS = 200
 
 
 def communities(links: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def communities(links: DataFrame) -> DataFrame:
     return connected_components(inner)
 
 
-def community_labels(edges: DataFrame, tolerance: float = 0.005, max_levels: int = 30) -> DataFrame:
+def community_labels(edges: DataFrame, tolerance: float = 0.01, max_levels: int = 30) -> DataFrame:
     """``node, label`` for materialized ``src, dst, weight`` edges, each given in both directions.
 
     This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. After a few
@@ -62,10 +65,12 @@ def _move_nodes(edges: DataFrame, tolerance: float, volume: int, level: int) ->
     labels = None
     with Adjacency(edges.where("src != dst").join(degrees, "dst").unionByName(loops)) as graph:
         for sweep in range(_SWEEPS_PER_LEVEL):
-            moves = _sweep(graph, state, volume, seed=level * _SWEEPS_PER_LEVEL + sweep)
-            moved, sums = materialize_measured(moves, gain=F.sum("gain"))
-            if 2 * sums["gain"] / volume <= tolerance:
+            seed = level * _SWEEPS_PER_LEVEL + sweep
+            wishes = materialize(_wishes(graph, state, volume, seed))
+            gain, crowds = _demand(wishes, volume)
+            if gain <= tolerance:
                 break
+            moved = _admit(wishes, crowds, volume, seed)
             labels = moved.select("node", "label")
             totals = moved.groupBy("label").agg(
                 F.sum("degree").alias("volume"), F.count("*").alias("size")
@@ -74,8 +79,11 @@ def _move_nodes(edges: DataFrame, tolerance: float, volume: int, level: int) ->
     return labels
 
 
-def _sweep(graph: Adjacency, state: DataFrame, volume: int, seed: int) -> DataFrame:
-    """Move each node to the adjacent community that gains most; ``gain`` is what that promises."""
+def _wishes(graph: Adjacency, state: DataFrame, volume: int, seed: int) -> DataFrame:
+    """Each node's ``home``, the community that it ``wants``, and its ``fallback``.
+
+    ``gain`` is what the wanted one is worth over the home, and ``lead`` over the next best.
+    """
     options = (
         graph.send(state)
         .groupBy("node", "degree", "label", "volume", "size")
@@ -83,19 +91,56 @@ def _sweep(graph: Adjacency, state: DataFrame, volume: int, seed: int) -> DataFr
         .selectExpr(
             "node",
             "degree",
+            "own",
             f"""(tie - double(degree) * (volume - IF(own, degree, 0)) / {volume} AS worth, own,
                 (volume, xxhash64(label), label) AS seniority, size, label) AS choice""",
         )
     )
-    choices = options.groupBy("node", "degree").agg(
-        F.max("choice").alias("best"), F.expr("max(choice) FILTER (WHERE choice.own) AS home")
+    # The present community and the two best others.
+    shortlist = top_per_group(options, ["node"], [F.desc("own"), F.desc("choice")], 3)
+    present, first, second = (f"max(choice) FILTER (WHERE rank = {rank})" for rank in (1, 2, 3))
+    choices = shortlist.groupBy("node", "degree").agg(
+        F.expr(f"{present} AS present"),
+        F.expr(f"greatest({present}, {first}) AS best"),
+        F.expr(f"greatest({present}, {second}) AS next_best"),
     )
-    # Of two lone nodes that want each other, only the junior moves.
-    stays = f"""pmod(xxhash64({seed}, node), {_IDLE_ONE_IN}) = 0
-        OR (best.size = 1 AND home.size = 1 AND best.seniority < home.seniority)"""
+
+    def move_to(choice: str) -> str:
+        # Of two lone nodes that want each other, only the junior moves.
+        stays = f"""pmod(xxhash64('idle', {seed}, node), {_IDLE_ONE_IN}) = 0 OR (
+            {choice}.size = 1 AND present.size = 1 AND {choice}.seniority < present.seniority)"""
+        return f"IF({stays}, present.label, {choice}.label)"
+
     return choices.selectExpr(
         "node",
         "degree",
-        f"IF({stays}, home.label, best.label) AS label",
-        "best.worth - home.worth AS gain",
+        "present.label AS home",
+        f"{move_to('best')} AS wants",
+        f"{move_to('next_best')} AS fallback",
+        "best.worth - present.worth AS gain",
+        "best.worth - next_best.worth AS lead",
     )
+
+
+def _demand(wishes: DataFrame, volume: int) -> tuple[float, dict[int, float]]:
+    """The modularity that all wishes promise, and the volume that wants into each crowded label."""
+    per_label = wishes.groupBy(F.xxhash64("wants").alias("key")).agg(
+        F.sum("gain").alias("gain"), F.expr("sum(degree) FILTER (WHERE wants != home) AS inflow")
+    )
+    crowded = f"collect_list((key, inflow)) FILTER (WHERE inflow > {volume} / {_MAX_CROWDS})"
+    gain, crowds = per_label.selectExpr("sum(gain)", crowded).collect()[0]
+    return 2 * gain / volume, dict(map(tuple, crowds))
+
+
+def _admit(wishes: DataFrame, crowds: dict[int, float], volume: int, seed: int) -> DataFrame:
+    """``node, degree, label`` after the moves.
+
+    A community loses its lead for a node once it has grown by a certain volume. If more than that
+    wants in, the node gets in only with a matching chance, and else takes its fallback. Otherwise
+    all neighbors of a hub would join it at once.
+    """
+    entries = ", ".join(f"bigint('{key}'), double({inflow})" for key, inflow in crowds.items())
+    inflow = f"try_element_at(map({entries}), xxhash64(wants))" if crowds else "NULL"
+    luck = f"pmod(xxhash64('admit', {seed}, node), 1000000) / 1000000"
+    refused = f"{luck} * {inflow} > degree + lead * {volume} / degree"
+    return wishes.selectExpr("node", "degree", f"IF({refused}, fallback, wants) AS label")

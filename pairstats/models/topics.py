@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairstats.functions.evaluation import each
-from pairstats.graph.adjacency import name_groups
+from pairstats.graph.adjacency import label_ends, name_groups
 from pairstats.graph.communities import community_labels
-from pairstats.operators.cooccurrence import cooccurrence_matrix, min_count
+from pairstats.operators.cooccurrence import cooccurrence_matrix
 from pairstats.operators.skew import join_lookup
 from pairstats.sources.tables import write_table
 from pairstats.workspace import materialize
@@ -22,8 +22,8 @@ class TopicModel:
 
     The themes are the communities of children that repeatedly stand side by side, each named after
     its lowest child. So their number follows the data and need not be chosen. A child's affinity to
-    a theme is the share of its neighbors that belong to it: a child can have several themes, and
-    one that is common everywhere has none.
+    a theme is the share of its neighbors that belong to it, each counting by how much it keeps to
+    that theme. A child can have several themes; one that is common everywhere has and lends none.
     """
 
     affinities: DataFrame
@@ -31,13 +31,13 @@ class TopicModel:
     @classmethod
     def fit(cls, entries: DataFrame, min_affinity: float = 0.15, levels: int = 2) -> TopicModel:
         """Learn from ``children``. More ``levels`` of merging give fewer and broader themes."""
-        matrix = materialize(cooccurrence_matrix(entries).where("word != neighbor"))
-        labels = community_labels(min_count(matrix).toDF("src", "dst", "weight"), max_levels=levels)
-        themes = name_groups(labels, ["label"]).selectExpr("node AS neighbor", "group AS topic")
+        matrix = cooccurrence_matrix(entries).where("word != neighbor")
+        edges = materialize(matrix.toDF("src", "dst", "weight"))
+        labels = community_labels(edges.where("weight > 1"), max_levels=levels)
         ties = materialize(
-            matrix.join(materialize(themes), "neighbor")
-            .groupBy(F.col("word").alias("child"), "topic")
-            .agg(F.sum("score").alias("tie"))
+            edges.join(materialize(_voters(edges, labels)), "src")
+            .groupBy(F.col("dst").alias("child"), "topic")
+            .agg(F.expr("sum(weight * loyalty) AS tie"))
         )
         totals = ties.groupBy("child").agg(F.sum("tie").alias("total"))
         shares = join_lookup(ties, totals, ["child"], "total").selectExpr(
@@ -68,3 +68,11 @@ class TopicModel:
         return weights.where("topic IS NOT NULL OR total IS NULL").selectExpr(
             "line_id", "topic", "coalesce(round(weight / total, 12), 1) AS share"
         )
+
+
+def _voters(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """``src, topic, loyalty``: each member's theme, and the percentage of its neighbors in it."""
+    inner = "sum(IF(src_label = dst_label, weight, 0))"
+    loyalty = F.expr(f"greatest(100 * {inner} DIV sum(weight), 1) AS loyalty")
+    names = name_groups(labels, ["label"]).selectExpr("node AS src", "group AS topic")
+    return label_ends(edges, labels).groupBy("src").agg(loyalty).join(names, "src")

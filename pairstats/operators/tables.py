@@ -89,6 +89,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return top_per_group(rows, keys, [F.desc(name) for name in version], 1).drop("rank")
 
 
+def net_sums(changes: DataFrame, value: str) -> DataFrame:
+    """Sum ``value`` per combination of the other columns, leaving out those that cancel to 0."""
+    keys = [name for name in changes.columns if name != value]
+    return changes.groupBy(*keys).agg(F.sum(value).alias(value)).where(F.col(value) != 0)
+
+
 def upsert(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace or add whole rows, nulls included. Both inputs have one row per key.
 

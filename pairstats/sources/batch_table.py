@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -11,6 +12,8 @@ from pyspark.sql.types import StructType
 
 from pairstats.sources.folders import Folder
 
+FOLDERS_BEFORE_FOLDING = 32
+
 
 class Commit(NamedTuple):
     batch_id: int
@@ -54,11 +57,11 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before the batch numbered ``before``."""
-        return self._scan(self._visible(before))
-
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch has written."""
-        return self._scan([commit for commit in self.commits if commit.batch_id == batch_id])
+        folders = [f"{self._path}/{commit.folder}" for commit in self._visible(before)]
+        if folders:
+            return self._spark.read.schema(self._schema).parquet(*folders)
+        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+        return self._spark.range(1).select(*columns).where("false")
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
@@ -73,13 +76,6 @@ class BatchTable:
         """How many batch folders a read has to open."""
         return len(self._visible())
 
-    def _scan(self, commits: list[Commit]) -> DataFrame:
-        if commits:
-            folders = (f"{self._path}/{commit.folder}" for commit in commits)
-            return self._spark.read.schema(self._schema).parquet(*folders)
-        columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-        return self._spark.range(1).select(*columns).where("false")
-
     def _visible(self, before: int | None = None) -> list[Commit]:
         commits = [commit for commit in self.commits if before is None or commit.batch_id < before]
         replaced = [place for place, commit in enumerate(commits) if commit.mode == "replace"]
@@ -98,3 +94,27 @@ class BatchTable:
         """Remove what this instance wrote before the ``previous`` state, which readers may use."""
         while previous and self._written and self._written[0].batch_id < previous[0].batch_id:
             Folder(self._spark, self._path).remove(self._written.pop(0).folder)
+
+
+class ChangeLog:
+    """A table to which a batch writes only its changes.
+
+    ``fold`` turns changes into current rows, say by summing them or keeping the newest, and must
+    accept its own result as changes again. It is applied on reading, and whenever many batches
+    have gathered they are folded into one.
+    """
+
+    def __init__(self, table: BatchTable, fold: Callable[[DataFrame], DataFrame]):
+        self._table = table
+        self._fold = fold
+
+    def add(self, batch_id: int, changes: DataFrame) -> None:
+        if self._table.folder_count() < FOLDERS_BEFORE_FOLDING:
+            self._table.append(batch_id, changes)
+        else:
+            stored = self._table.read(before=batch_id)
+            self._table.replace(batch_id, self._fold(stored.union(changes.select(stored.columns))))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The rows as they are now, or as they were before the batch numbered ``before``."""
+        return self._fold(self._table.read(before))

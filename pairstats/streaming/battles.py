@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from pairstats.operators.battles import BATTLE_KEY, EXPORT_VERSION, newest_records, read_exports
 from pairstats.operators.ordering import with_rank
-from pairstats.operators.tables import latest_per_key
-from pairstats.sources.batch_table import BatchTable
+from pairstats.operators.tables import latest_per_key, net_sums
+from pairstats.sources.batch_table import BatchTable, ChangeLog
 from pairstats.streaming.base import StreamJob
 from pairstats.workspace import materialize
 
 _KINGS = [BATTLE_KEY, "attacker_king", "defender_king"]
 
 
-def _king_rows(battles: DataFrame, weight: str) -> DataFrame:
+def _standing(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, [BATTLE_KEY], EXPORT_VERSION)
+
+
+def _king_rows(battles: DataFrame, weight: int) -> DataFrame:
     sides = "stack(2, 'attacker', attacker_king, 'defender', defender_king) AS (side, king)"
     return battles.selectExpr(sides, f"bigint({weight}) AS battle_count")
 
@@ -44,9 +48,10 @@ class KingRankingStream(StreamJob):
         self._battles = battles.select(*_KINGS)
 
     @cached_property
-    def records(self) -> BatchTable:
+    def records(self) -> ChangeLog:
         kings = "battle_number bigint, attacker_king string, defender_king string"
-        return self.table("records", f"{kings}, exported_at timestamp_ntz, line_id bigint")
+        table = self.table("records", f"{kings}, exported_at timestamp_ntz, line_id bigint")
+        return ChangeLog(table, _standing)
 
     @cached_property
     def counts(self) -> BatchTable:
@@ -56,24 +61,23 @@ class KingRankingStream(StreamJob):
         return read_exports(arrivals).select(*_KINGS, *EXPORT_VERSION, "status")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.records.append(batch_id, newest_records(batch))
-        arrived = self.records.read_batch(batch_id)
-        history = self.records.read(before=batch_id).unionByName(self._battles, True)
-        earlier = history.join(arrived, BATTLE_KEY, "semi")
-        before = materialize(latest_per_key(earlier, [BATTLE_KEY], EXPORT_VERSION))
-        after = latest_per_key(before.unionByName(arrived), [BATTLE_KEY], EXPORT_VERSION)
-        changes = _king_rows(before, "-1").union(_king_rows(after, "1"))
-        self.counts.replace(batch_id, self._summed(self._counted(batch_id).union(changes)))
+        arrived = materialize(newest_records(batch).drop("status"))
+        history = self.records.read(before=batch_id).unionByName(
+            self._battles, allowMissingColumns=True
+        )
+        before = materialize(_standing(history.join(arrived, BATTLE_KEY, "semi")))
+        after = _standing(before.unionByName(arrived))
+        changes = _king_rows(before, -1).union(_king_rows(after, 1))
+        counts = net_sums(self._counted(batch_id).union(changes), "battle_count")
+        self.records.add(batch_id, arrived)
+        self.counts.replace(batch_id, counts)
 
     def result(self) -> DataFrame:
-        counts = self._summed(self._counted(self.counts.next_batch_id))
+        counts = self._counted(self.counts.next_batch_id)
         ranked = with_rank(counts, [F.desc("battle_count"), "king"], by=["side"])
         return ranked.select("side", "rank", "king", "battle_count")
 
     def _counted(self, before: int) -> DataFrame:
-        return self.counts.read(before) if before else _king_rows(self._battles, "1")
-
-    @staticmethod
-    def _summed(rows: DataFrame) -> DataFrame:
-        counts = rows.groupBy("side", "king").agg(F.sum("battle_count").alias("battle_count"))
-        return counts.where("battle_count != 0")
+        if before == 0:
+            return net_sums(_king_rows(self._battles, 1), "battle_count")
+        return self.counts.read(before)

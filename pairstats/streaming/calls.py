@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -13,38 +12,11 @@ from pairstats.operators.calls import CALL_ORDER, CALL_SCHEMA, SEQUENCE, success
 from pairstats.operators.collocation import bigram_counts, relative_frequency, valid_bigrams
 from pairstats.operators.cooccurrence import lower_word_first, min_count, mirror
 from pairstats.operators.ordering import top_per_group
-from pairstats.sources.batch_table import BatchTable
+from pairstats.operators.tables import net_sums
+from pairstats.sources.batch_table import BatchTable, ChangeLog
 from pairstats.streaming.base import StreamJob
 from pairstats.workspace import materialize, materialize_measured
 
-FOLDERS_BEFORE_SUMMING = 32
-
-
-class RunningSums:
-    """Stored sums per key, to which a batch appends only its changes.
-
-    The changes are added up on reading, and folded into one folder whenever many have gathered.
-    """
-
-    def __init__(self, table: BatchTable, keys: Sequence[str], value: str):
-        self._table = table
-        self._keys = keys
-        self._value = value
-
-    def add(self, batch_id: int, changes: DataFrame) -> None:
-        if self._table.folder_count() < FOLDERS_BEFORE_SUMMING:
-            self._table.append(batch_id, self._summed(changes))
-        else:
-            everything = self._table.read(before=batch_id).unionByName(changes)
-            self._table.replace(batch_id, self._summed(everything))
-
-    def read(self) -> DataFrame:
-        return self._summed(self._table.read())
-
-    def _summed(self, rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*self._keys).agg(F.sum(self._value).alias(self._value))
-        return sums.where(F.col(self._value) != 0)
-
 
 class HourlyFrequencyStream(StreamJob):
     """Counts the valid call pairs per clock hour of ``called_at``.
@@ -58,10 +30,9 @@ class HourlyFrequencyStream(StreamJob):
     disorder = "7 days"
 
     @cached_property
-    def counts(self) -> RunningSums:
+    def counts(self) -> ChangeLog:
         schema = "hour_start timestamp_ntz, source string, target string, pair_count bigint"
-        keys = ["hour_start", "source", "target"]
-        return RunningSums(self.table("counts", schema), keys, "pair_count")
+        return ChangeLog(self.table("counts", schema), lambda rows: net_sums(rows, "pair_count"))
 
     @cached_property
     def set_aside(self) -> BatchTable:
@@ -102,14 +73,14 @@ class CallNeighborStream(StreamJob):
     input_schema = CALL_SCHEMA
 
     @cached_property
-    def calls(self) -> BatchTable:
+    def calls(self) -> ChangeLog:
         schema = "request_id bigint, source string, called_at timestamp_ntz, call_id bigint"
-        return self.table("calls", f"{schema}, target string")
+        return ChangeLog(self.table("calls", f"{schema}, target string"), lambda rows: rows)
 
     @cached_property
-    def counts(self) -> RunningSums:
+    def counts(self) -> ChangeLog:
         table = self.table("counts", "word string, neighbor string, score bigint")
-        return RunningSums(table, ["word", "neighbor"], "score")
+        return ChangeLog(table, lambda rows: net_sums(rows, "score"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         placed = arrivals.dropna(subset=[*SEQUENCE, "called_at"])
@@ -125,11 +96,13 @@ class CallNeighborStream(StreamJob):
         nearby = F.col("request_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"]))
         history = self.calls.read(before=batch_id).where(nearby)
         known = materialize(history.join(sequences, SEQUENCE, "semi"))
-        self.calls.append(batch_id, batch.distinct().join(known, "call_id", "anti"))
+        new = materialize(batch.distinct().join(known, "call_id", "anti"))
+        self.calls.add(batch_id, new)
 
-        now = known.unionByName(self.calls.read_batch(batch_id))
-        versions = known.withColumn("score", F.expr("-1L")).union(now.withColumn("score", F.lit(1)))
-        self.counts.add(batch_id, lower_word_first(successive_targets(versions, by=["score"])))
+        before = known.withColumn("score", F.lit(-1))
+        after = known.unionByName(new).withColumn("score", F.lit(1))
+        pairs = successive_targets(before.union(after), by=["score"])
+        self.counts.add(batch_id, net_sums(lower_word_first(pairs), "score"))
 
     def result(self) -> DataFrame:
         return min_count(mirror(self.counts.read()))

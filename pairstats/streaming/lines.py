@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairstats.operators.collocation import score_counts
 from pairstats.operators.cooccurrence import cooccurrence_matrix, min_count, top_neighbors
-from pairstats.sources.batch_table import BatchTable
+from pairstats.operators.tables import net_sums
+from pairstats.sources.batch_table import BatchTable, ChangeLog
 from pairstats.sources.text import read_entries, read_pairs
 from pairstats.streaming.base import StreamJob
 from pairstats.workspace import materialize
@@ -40,8 +41,8 @@ class CollocationStream(StreamJob):
         flagged = read_pairs(batch, on_malformed="flag")
         self.quarantine.append(batch_id, flagged.where("malformed"))
         arrived = flagged.where("NOT malformed").selectExpr("source", "target", "1L AS pair_count")
-        merged = self.counts.read(before=batch_id).union(arrived).groupBy("source", "target")
-        self.counts.replace(batch_id, merged.agg(F.sum("pair_count").alias("pair_count")))
+        merged = net_sums(self.counts.read(before=batch_id).union(arrived), "pair_count")
+        self.counts.replace(batch_id, merged)
         self.ranking.replace(batch_id, score_counts(self.counts.read()))
 
     def result(self) -> DataFrame:
@@ -52,12 +53,14 @@ class CooccurrenceStream(StreamJob):
     """Keeps each word's top neighbors over all entry files so far.
 
     Spark's state store counts every pair, and reports those that a batch has changed. Counts only
-    grow, so a word's new list lies within its old list and its changed pairs.
+    grow, so a word's new list lies within its old list and its changed pairs. A batch writes only
+    the lists of changed words, and each replaces the word's whole earlier list.
     """
 
     @cached_property
-    def lists(self) -> BatchTable:
-        return self.table("lists", "word string, neighbor string, score bigint, rank int")
+    def lists(self) -> ChangeLog:
+        schema = "word string, neighbor string, score bigint, rank int, batch_id bigint"
+        return ChangeLog(self.table("lists", schema), _newest_lists)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return min_count(cooccurrence_matrix(read_entries(arrivals)))
@@ -65,11 +68,16 @@ class CooccurrenceStream(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         changed = materialize(batch)
         words = changed.select("word").distinct()
-        lists = self.lists.read(before=batch_id)
-        contenders = lists.join(words, "word", "semi").drop("rank").unionByName(changed)
+        old_lists = self.lists.read(before=batch_id).join(words, "word", "semi")
+        contenders = old_lists.select(changed.columns).union(changed)
         current = contenders.groupBy("word", "neighbor").agg(F.max("score").alias("score"))
-        untouched = lists.join(words, "word", "anti")
-        self.lists.replace(batch_id, untouched.unionByName(top_neighbors(current)))
+        new_lists = top_neighbors(current).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self.lists.add(batch_id, new_lists)
 
     def result(self) -> DataFrame:
-        return self.lists.read()
+        return self.lists.read().drop("batch_id")
+
+
+def _newest_lists(versions: DataFrame) -> DataFrame:
+    age = F.rank().over(Window.partitionBy("word").orderBy(F.desc("batch_id")))
+    return versions.withColumn("age", age).where("age = 1").drop("age")

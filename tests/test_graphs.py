@@ -144,10 +144,10 @@ def test_word_communities_are_nearly_as_good_as_a_sequential_search(spark, mediu
     assert_good_partition(links, dict(rows(graphs.neighbor_communities(spark, medium_dir))), 0.04)
 
 
-def test_communities_see_past_a_hub_and_ignore_row_order(spark):
-    cliques = [[f"{prefix}{n}" for n in range(5)] for prefix in "abcdef"]
-    links = {link: 4 for clique in cliques for link in combinations(clique, 2)}
-    links.update({(node, "hub"): 3 for clique in cliques for node in clique})
+def test_communities_do_not_collapse_into_a_hub_and_ignore_row_order(spark):
+    cliques = [[f"{prefix}{n}" for n in range(6)] for prefix in "abcdefghijklmnop"]
+    links = {link: 3 for clique in cliques for link in combinations(clique, 2)}
+    links.update({(node, "hub"): 10 for clique in cliques for node in clique})
     weighted = [(*link, weight) for link, weight in links.items()]
 
     def partition(link_rows):

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from pairstats.operators import collocation, ordering, skew
+from pairstats.operators import collocation, cooccurrence, documents, ordering, skew
 from pairstats.plans import battles, collocations, neighbors
 from tests.support.frames import assert_same_rows, final_plan, largest_task_share, rows
 
@@ -80,6 +80,22 @@ def test_a_hot_token_does_not_gather_in_one_task(spark):
     assert marginals == {(10_000, 1): 10_000, (1, 10_000): 10_000, (1, 1): 10_000}
 
 
+def test_spark_splits_the_hot_key_of_a_join_with_a_stored_table(spark, settings):
+    settings(
+        {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    children = "array('hub', string(id % 2)) AS children"
+    entries = spark.range(4000).selectExpr("string(id) AS parent", children)
+    suggestions = cooccurrence.child_suggestions(entries, cooccurrence.cooccurrence(entries))
+    assert "SortMergeJoin(skew=true)" in final_plan(suggestions)
+    texts = spark.range(400).selectExpr("id AS doc_id", "repeat('hot phrase ', 50) AS text")
+    assert "SortMergeJoin(skew=true)" in final_plan(documents.key_phrases(texts))
+
+
 def test_the_broadcast_of_hot_keys_is_bounded(spark):
     keys = spark.range(3 * skew.MAX_HOT_KEYS).selectExpr("id", "1000000000L AS weight")
     assert skew.hot_keys(keys, F.col("weight")).isEmpty()

@@ -5,8 +5,9 @@ from types import SimpleNamespace
 import pytest
 
 from pairstats import workspace
-from pairstats.sources.batch_table import BatchTable
-from pairstats.streaming import calls
+from pairstats.operators.tables import net_sums
+from pairstats.sources import batch_table
+from pairstats.sources.batch_table import BatchTable, ChangeLog
 from tests.support.frames import rows
 
 
@@ -56,10 +57,10 @@ def test_a_writer_prunes_only_its_own_outdated_batches(spark, tmp_path):
     assert sorted(int(path.name[6:]) for path in tmp_path.glob("batch-*")) == [0, 3, 4]
 
 
-def test_running_sums_are_folded_without_changing(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(calls, "FOLDERS_BEFORE_SUMMING", 2)
+def test_folding_a_change_log_keeps_its_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "FOLDERS_BEFORE_FOLDING", 2)
     table = BatchTable(spark, str(tmp_path), "key string, n bigint")
-    sums = calls.RunningSums(table, ["key"], "n")
+    sums = ChangeLog(table, lambda changes: net_sums(changes, "n"))
     for batch_id, change in enumerate([2, -1, -1, 0]):
         sums.add(batch_id, spark.createDataFrame([("a", 1), ("b", change)], "key string, n bigint"))
     assert table.folder_count() == 2

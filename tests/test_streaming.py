@@ -9,6 +9,7 @@ from pairstats.cli import main
 from pairstats.operators.calls import CALL_SCHEMA
 from pairstats.operators.events import EVENT_SCHEMA
 from pairstats.plans import streams_sql as sql
+from pairstats.sources import batch_table
 from pairstats.sources.folders import Folder
 from pairstats.sources.tables import load_table
 from pairstats.streaming.battles import KingRankingStream
@@ -61,6 +62,7 @@ def test_a_job_resumes_after_stops_around_its_last_commit(
     table, arrived_at, last_table, statement = CASES[kind]
     battles = load_table(spark, odd_dir, "battles")
     options = {"battles": battles} if kind is KingRankingStream else {}
+    monkeypatch.setattr(batch_table, "FOLDERS_BEFORE_FOLDING", 1)
     touch = Folder.touch
 
     def stop_before(folder, name):
