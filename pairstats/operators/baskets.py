@@ -1,9 +1,10 @@
 """Co-occurrence within whole baskets, where position plays no role.
 
-*Members* have one row of ``basket, word, copies`` per distinct word of a basket. A basket with x
-copies of a and y of b gives (a, b) x*y times, and (a, a) x*(x-1) times.
+A basket with x copies of a and y of b gives (a, b) x*y times, and (a, a) x*(x-1) times. The result
+has ``word, neighbor, score, basket_count, rank`` for each word's ``top`` neighbors, among the pairs
+that score more than ``threshold``.
 
-Only *narrow* baskets are expanded into pairs, so the fan-out per member is bounded. *Wide* baskets
+Only *narrow* baskets are expanded into pairs, so the fan-out per word is bounded. *Wide* baskets
 are never expanded word by word, and the result is still exact:
 
 1. Words with the same copies in the same wide baskets are of one *kind*. What the wide baskets add
@@ -15,76 +16,88 @@ are never expanded word by word, and the result is still exact:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairstats.functions.evaluation import once
 from pairstats.operators.cooccurrence import MIN_COUNT, TOP, min_count, mirror, top_neighbors
 from pairstats.operators.ordering import top_per_group
 from pairstats.operators.skew import join_lookup, join_tiled
-from pairstats.workspace import materialize, store
+from pairstats.workspace import materialize, materialize_counted, store
 
 NARROW_WIDTH = 128
 # A word in more wide baskets than this is a kind of its own, so no long list is ever compared.
 _PROFILE_LENGTH = 32
 
 
-def counted_members(items: DataFrame) -> DataFrame:
-    """Members from ``basket, word`` rows, where repeats count as copies. Null is no word."""
-    words = items.where("word IS NOT NULL")
-    return words.groupBy("basket", "word").agg(F.count("*").alias("copies"))
-
-
-def distinct_members(items: DataFrame) -> DataFrame:
-    """Members from ``basket, word`` rows, where repeats do not matter."""
-    return counted_members(items).withColumn("copies", F.expr("1L"))
+def list_neighbors(
+    lists: DataFrame, threshold: int = MIN_COUNT, top: int = TOP, narrow_width: int = NARROW_WIDTH
+) -> DataFrame:
+    """For baskets that come as one row of ``basket, words``. Repeats count, and null is no word."""
+    words = lists.select("basket", once(F.array_compact("words")).alias("words"))
+    is_wide = F.size(F.array_distinct("words")) > narrow_width
+    wide, size = materialize_counted(
+        words.where(is_wide)
+        .select("basket", F.explode("words").alias("word"))
+        .groupBy("basket", "word")
+        .agg(F.count("*").alias("copies"))
+    )
+    return _top_pairs(words.where(~is_wide), wide if size else None, threshold, top)
 
 
-def basket_neighbors(
-    members: DataFrame, threshold: int = MIN_COUNT, top: int = TOP, narrow_width: int = NARROW_WIDTH
+def set_neighbors(
+    items: DataFrame, threshold: int = MIN_COUNT, top: int = TOP, narrow_width: int = NARROW_WIDTH
 ) -> DataFrame:
-    """``word, neighbor, score, basket_count, rank`` for each word's ``top`` neighbors.
+    """For baskets that come as rows of ``basket, word``. Repeats and nulls do not matter.
 
-    Only pairs that score more than ``threshold`` take part.
+    Only the baskets whose rows were counted and found few are gathered into lists.
     """
-    members = materialize(members)
-    widths = members.groupBy("basket").agg(F.count("*").alias("width"))
-    is_wide = F.col("width") > narrow_width
-    if widths.where(is_wide).isEmpty():
-        scored = mirror(min_count(_narrow_pairs(members), threshold))
+    items = items.where("word IS NOT NULL")
+    widths = items.groupBy("basket").agg(F.count("*").alias("width"))
+    wide_baskets, size = materialize_counted(widths.where(F.col("width") > narrow_width))
+    wide = None
+    if size:
+        marked = materialize(join_lookup(items.distinct(), wide_baskets, ["basket"], "width"))
+        wide = marked.where("width IS NOT NULL").selectExpr("basket", "word", "1L AS copies")
+        items = marked.where("width IS NULL")
+    narrow = items.groupBy("basket").agg(F.collect_set("word").alias("words"))
+    return _top_pairs(narrow, wide, threshold, top)
+
+
+def _top_pairs(narrow: DataFrame, wide: DataFrame | None, threshold: int, top: int) -> DataFrame:
+    """Combine narrow lists of ``words`` with the ``basket, word, copies`` of any wide baskets."""
+    if wide is None:
+        scored = mirror(_narrow_pairs(narrow))
     else:
-        sized = materialize(join_lookup(members, widths, ["basket"], "width"))
-        narrow = mirror(materialize(_narrow_pairs(sized.where(~is_wide))))
+        near = mirror(materialize(_narrow_pairs(narrow)))
+        repeated = wide.where("copies > 1")
+        with_itself = repeated.selectExpr("word", "word", "copies * (copies - 1)", "1")
         scored = (
-            narrow.unionByName(_wide_shares(sized.where(is_wide), narrow, top))
+            near.union(with_itself)
+            .union(_wide_shares(wide, near, top))
             .groupBy("word", "neighbor")
             .agg(F.sum("score").alias("score"), F.sum("basket_count").alias("basket_count"))
         )
-    return top_neighbors(min_count(scored.unionByName(_self_pairs(members)), threshold), top)
-
-
-def _self_pairs(members: DataFrame) -> DataFrame:
-    return (
-        members.where("copies > 1")
-        .groupBy("word", F.col("word").alias("neighbor"))
-        .agg(F.expr("sum(copies * (copies - 1)) AS score"), F.count("*").alias("basket_count"))
+    return top_neighbors(min_count(scored, threshold), top)
+
+
+def _narrow_pairs(narrow: DataFrame) -> DataFrame:
+    """The half matrix, with ``word <= neighbor``, of lists known to have few distinct words."""
+    counted = """transform(sort_array(array_distinct(words)),
+        word -> (word, bigint(size(words) - size(array_remove(words, word))) AS copies))"""
+    pairs = (
+        narrow.select(once(F.expr(counted)).alias("items"))
+        .selectExpr("items", "posexplode(items) AS (place, item)")
+        .selectExpr("item.*", "inline(slice(items, place + 1, size(items)))")
+        .toDF("word", "copies", "neighbor", "other_copies")
     )
+    times = "IF(word = neighbor, copies * (copies - 1) DIV 2, copies * other_copies)"
+    return _sum_meetings(pairs, F.expr(times), "word", "neighbor")
 
 
-def _narrow_pairs(members: DataFrame) -> DataFrame:
-    """The scored pairs with ``word < neighbor`` of baskets known to be narrow."""
-    baskets = members.groupBy("basket").agg(
-        F.expr("sort_array(collect_list((word, copies))) AS items")
-    )
-    pairs = baskets.selectExpr("items", "posexplode(items) AS (place, item)").selectExpr(
-        "item.*", "inline(slice(items, place + 2, size(items))) AS (neighbor, other_copies)"
-    )
-    return _sum_products(pairs, "word", "neighbor")
-
-
-def _sum_products(pairs: DataFrame, *keys: str) -> DataFrame:
-    return pairs.groupBy(*keys).agg(
-        F.expr("sum(copies * other_copies) AS score"), F.count("*").alias("basket_count")
-    )
+def _sum_meetings(pairs: DataFrame, times: Column, *keys: str) -> DataFrame:
+    met = pairs.where(times > 0).groupBy(*keys)
+    return met.agg(F.sum(times).alias("score"), F.count("*").alias("basket_count"))
 
 
 def _kinds(wide: DataFrame) -> DataFrame:
@@ -103,7 +116,8 @@ def _wide_shares(wide: DataFrame, narrow_pairs: DataFrame, top: int) -> DataFram
     other_kinds = kinds.toDF("neighbor", "other_kind")
     contents = materialize(wide.join(kinds, "word").select("basket", "kind", "copies").distinct())
     others = contents.toDF("basket", "other_kind", "other_copies")
-    shares = store(_sum_products(join_tiled(contents, others, ["basket"]), "kind", "other_kind"))
+    meetings = join_tiled(contents, others, ["basket"])
+    shares = store(_sum_meetings(meetings, F.expr("copies * other_copies"), "kind", "other_kind"))
 
     # One more than needed, because a word may find itself among the best of its kind.
     lowest = store(top_per_group(other_kinds, ["other_kind"], ["neighbor"], top + 1).drop("rank"))

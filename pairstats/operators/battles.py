@@ -9,7 +9,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from pairstats.functions.scores import expected_count
 from pairstats.functions.tokens import listed_names
 from pairstats.operators import collocation
-from pairstats.operators.baskets import basket_neighbors
+from pairstats.operators.baskets import list_neighbors
 from pairstats.operators.tables import latest_per_key
 from pairstats.sources.csv_records import read_csv_records
 
@@ -92,11 +92,9 @@ def king_rivalries(battles: DataFrame) -> DataFrame:
 def commander_comrades(battles: DataFrame) -> DataFrame:
     """``commander, comrade, side_count, rank``: who most often shares a side with whom."""
     lists = ["attacker_commander", "defender_commander"]
-    members = battles.unpivot(BATTLE_KEY, lists, "side", "names").select(
-        F.struct(BATTLE_KEY, F.col("side") == lists[0]).alias("basket"),
-        F.explode(listed_names("names")).alias("word"),
-        F.expr("1L AS copies"),
+    sides = battles.unpivot(BATTLE_KEY, lists, "side", "names").select(
+        F.struct(BATTLE_KEY, "side").alias("basket"), listed_names("names").alias("words")
     )
-    return basket_neighbors(members).selectExpr(
+    return list_neighbors(sides).selectExpr(
         "word AS commander", "neighbor AS comrade", "score AS side_count", "rank"
     )

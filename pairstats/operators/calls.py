@@ -36,7 +36,8 @@ def fits_entry() -> Column:
 
 def call_entries(calls: DataFrame) -> DataFrame:
     """``request_id, parent, started_at, child_count, line``: each sequence as an entry line."""
-    pieces = ordered_pieces(calls.where(fits_entry()), SEQUENCE, CALL_ORDER, "target")
+    usable = calls.where(fits_entry()).select(*SEQUENCE, *CALL_ORDER, "target").distinct()
+    pieces = ordered_pieces(usable, SEQUENCE, CALL_ORDER, "target")
     return join_pieces(pieces, SEQUENCE).selectExpr(
         "request_id",
         "source AS parent",

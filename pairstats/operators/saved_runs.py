@@ -8,17 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairstats.functions.numbers import parse_integer
 from pairstats.operators import cooccurrence
 from pairstats.operators.collocation import bigram_counts, min_llr
-from pairstats.operators.ordering import top_per_group, with_rank
+from pairstats.operators.ordering import with_rank
+from pairstats.operators.skew import join_lookup
 from pairstats.operators.tables import latest_per_key
 from pairstats.sources.sinks import saved_line
 from pairstats.sources.text import saved_score
-from pairstats.workspace import store
+from pairstats.workspace import materialize
 
 # The G2 that chance exceeds once in a thousand times.
 ONE_PERMILLE_LLR = 10.83
@@ -37,15 +38,18 @@ def rerank_runs(saved: DataFrame, llr: float = ONE_PERMILLE_LLR) -> DataFrame:
 
 def diff_latest_runs(saved: DataFrame) -> DataFrame:
     """The bigrams ``added``, ``dropped`` or ``changed`` between each scorer's two latest runs."""
-    runs = saved.select("scorer", "run_date").distinct()
-    latest = store(top_per_group(runs, ["scorer"], [F.desc("run_date")], 2))
+    runs = saved.groupBy("scorer", "run_date").agg(F.count("*").alias("lines"))
+    # The window holds one row per calendar day.
+    age = F.row_number().over(Window.partitionBy("scorer").orderBy(F.desc("run_date")))
+    aged = materialize(runs.withColumn("age", age))
     standing = "max_by(score, (written_at, line_id))"
     sides = (
-        saved.join(latest, ["scorer", "run_date"])
+        join_lookup(saved, aged, ["scorer", "run_date"], "lines")
+        .where("age <= 2")
         .groupBy("scorer", "source", "target")
         .agg(
-            F.expr(f"{standing} FILTER (WHERE rank = 2) AS old_score"),
-            F.expr(f"{standing} FILTER (WHERE rank = 1) AS new_score"),
+            F.expr(f"{standing} FILTER (WHERE age = 2) AS old_score"),
+            F.expr(f"{standing} FILTER (WHERE age = 1) AS new_score"),
         )
     )
     return sides.where("NOT old_score <=> new_score").selectExpr(

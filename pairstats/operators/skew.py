@@ -43,11 +43,11 @@ def join_lookup(
     weight: str,
     total_weight: Column | None = None,
 ) -> DataFrame:
-    """Give each of ``rows`` the other columns of its key's one row in ``lookup``.
+    """Give each of ``rows`` the other columns of its key's one row in ``lookup``, or nulls.
 
     The lookup's column ``weight`` grows with the number of rows that a key has; pass its sum as
     ``total_weight`` if that is at hand. Rows of hot keys are answered from a broadcast and then
-    scattered, so that they cross the shuffle join for the other keys evenly, matching nothing.
+    scattered by all their columns, so that they cross the shuffle join for the other keys evenly.
     """
     values = {name: f"_hot_{name}" for name in lookup.columns if name not in on}
     hot = hot_keys(lookup, F.col(weight), total_weight).withColumnsRenamed(values)

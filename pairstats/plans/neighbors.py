@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairstats.functions.evaluation import each
 from pairstats.jobs.cooccurrence import run_cooccurrence, run_rolling_cooccurrence
 from pairstats.operators import baskets, jaccard, patterns
 from pairstats.operators import cooccurrence as matrix
@@ -99,17 +98,15 @@ def parent_child_g2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whole_entry_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each word's top neighbors with a window as wide as the entry."""
-    entries = inputs.entries(spark, data_dir)
-    items = entries.select("line_id", each("children")).toDF("basket", "word")
-    lists = baskets.basket_neighbors(baskets.counted_members(items))
+    entries = inputs.entries(spark, data_dir).selectExpr("line_id AS basket", "children AS words")
+    lists = baskets.list_neighbors(entries)
     return lists.withColumnRenamed("basket_count", "line_count")
 
 
 def basket_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products most often ordered together with each product."""
     items = load_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey")
-    members = baskets.distinct_members(items.toDF("basket", "word"))
-    return baskets.basket_neighbors(members).selectExpr(
+    return baskets.set_neighbors(items.toDF("basket", "word")).selectExpr(
         "word AS part_key", "neighbor AS neighbor_key", "score AS order_count", "rank"
     )
 

@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+_STATE_STORES = "org.apache.spark.sql.execution.streaming.state"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -19,6 +21,9 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One pass of a loop or one streaming batch generates more classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The state of a stream grows with the data, so it must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STATE_STORES}.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # On one machine inputs are small: split them finely, and keep the fixed cost of a task low.

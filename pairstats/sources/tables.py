@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.sources.folders import Folder
 
-CASSANDRA_FORMAT = "org.apache.spark.sql.cassandra"
-
 # A Parquet row group cannot be split, and is usually up to this large.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 # Less compressed input than this is not worth a task of its own.
@@ -15,13 +13,12 @@ _TASK_BYTES = 192 * 1024
 
 
 def table_scan(spark: SparkSession, format: str, **options: str) -> DataFrame:
-    """Load a table of any Spark data source with the schema that the source reports."""
-    return spark.read.format(format).options(**options).load()
-
+    """Load a table of any Spark data source with the schema that the source reports.
 
-def cassandra_options(keyspace: str, table: str, host: str = "127.0.0.1") -> dict[str, str]:
-    """The options of :func:`table_scan` for :data:`CASSANDRA_FORMAT`, which needs its connector."""
-    return {"keyspace": keyspace, "table": table, "spark.cassandra.connection.host": host}
+    Files take the option ``path``. Cassandra, whose connector must be on the class path, has the
+    format ``org.apache.spark.sql.cassandra`` and the options ``keyspace`` and ``table``.
+    """
+    return spark.read.format(format).options(**options).load()
 
 
 def load_table(

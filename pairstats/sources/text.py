@@ -18,6 +18,7 @@ from typing import Literal, get_args
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairstats.functions.evaluation import once
 from pairstats.functions.numbers import parse_decimal, parse_integer
 from pairstats.functions.tokens import entry_children, entry_parent, field
 
@@ -71,15 +72,17 @@ def read_scored_pairs(lines: DataFrame, on_malformed: OnMalformed = "error") ->
 
 
 def saved_score(line: str = "line") -> Column:
-    """The third comma-separated field of a saved line, or null if it has none."""
-    return F.get(F.split(line, ",", 4), 2)
+    """The third comma-separated field of a saved line, which is empty if the line has none."""
+    return field(F.concat(line, F.lit(",,")), ",", 3)
 
 
 def _parse_saved(
     lines: DataFrame, names: tuple[str, str], score: Column, on_malformed: OnMalformed
 ) -> DataFrame:
     columns = {name: field("line", ",", number) for number, name in enumerate(names, 1)}
-    return _parse(lines, {**columns, "score": score}, score.isNotNull(), on_malformed)
+    columns["score"] = F.col("_score")
+    scored = lines.withColumn("_score", once(score))
+    return _parse(scored, columns, F.col("_score").isNotNull(), on_malformed).drop("_score")
 
 
 def _parse(

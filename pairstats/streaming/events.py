@@ -57,7 +57,7 @@ class SessionStream(StreamJob):
             self.late.append(batch_id, batch.where(is_late))
             batch = batch.where(~is_late)
 
-        pending = with_sessions(carried.drop("session_end").unionByName(batch), self.gap)
+        pending = with_sessions(carried.drop("session_end").unionByName(batch).distinct(), self.gap)
         events, times = materialize_measured(pending, newest=F.max("session_end"))
         is_closed = F.col("session_end") + micros(self.gap + self.disorder) < F.lit(times["newest"])
         self.sessions.append(batch_id, session_entries(events.where(is_closed)))

@@ -65,18 +65,18 @@ def test_baskets_are_exact_wherever_wide_begins(spark, narrow_width, threshold,
     contents = [rng.choices(words, k=rng.randint(1, 5)) for _ in range(80)]
     contents += [["hub", "twin", *rng.choices(words[:20], k=9)] for _ in range(40)]
     contents += [words, words[30:], words[50:] * 2, ["hub", *words[:60]]]
-    items = [(number, word) for number, basket in enumerate(contents) for word in [*basket, None]]
-    members = baskets.counted_members(spark.createDataFrame(items, "basket int, word string"))
+    numbered = [(number, [*basket, None]) for number, basket in enumerate(contents)] + [(-1, None)]
+    frame = spark.createDataFrame(numbered, "basket int, words array<string>")
 
     holding = Counter(pair for basket in contents for pair in brute.matrix([basket], 999))
     lists = brute.top_lists(brute.matrix(contents, 999), threshold, top)
     expected = [(a, b, score, holding[a, b], rank) for a, b, score, rank in lists]
-    found = baskets.basket_neighbors(members, threshold, top, narrow_width)
+    found = baskets.list_neighbors(frame, threshold, top, narrow_width)
     assert_same_rows(rows(found), expected)
 
 
 def test_huge_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
     items = spark.range(120_000).selectExpr("id % 2 AS basket", "id DIV 2 AS word")
-    lists = baskets.basket_neighbors(baskets.distinct_members(items), top=2)
+    lists = baskets.set_neighbors(items, top=2)
     per_neighbor = lists.groupBy("neighbor", "score").count()
     assert sorted(rows(per_neighbor)) == [(0, 2, 59_999), (1, 2, 59_999), (2, 2, 2)]
