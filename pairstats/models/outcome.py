@@ -29,7 +29,8 @@ _FEATURES = {
     "_region": "region",
     "_decade": "string(year DIV 10)",
 }
-_DECIMALS = 6
+# Coarse enough to hide the order in which the tasks of the fit were added up.
+_DECIMALS = 4
 
 
 def split_battles(battles: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -69,7 +70,7 @@ class OutcomeModel:
         return cls(PipelineModel.load(path))
 
     def predict(self, battles: DataFrame) -> DataFrame:
-        """Add ``win_probability``, rounded to 6 decimals and strictly between 0 and 1."""
+        """Add ``win_probability``, rounded to 4 decimals and strictly between 0 and 1."""
         margin = 10.0**-_DECIMALS
         chance = F.round(vector_to_array("probability")[1], _DECIMALS)
         bounded = F.greatest(F.least(chance, F.lit(1 - margin)), F.lit(margin))

@@ -32,7 +32,7 @@ def frequent_pairs(bigrams: DataFrame, share: float = 0.0005, error: float = 0.0
         f"spark_partition_id() % {_MERGE_GROUPS} AS part",
         "concat(length(source), ':', source, target) AS pair",
     )
-    # A null pair, which is not counted, gives even an empty input a sketch to merge.
+    # A null pair, which is left out below, gives even an empty input a sketch to merge.
     padded = keyed.union(bigrams.sparkSession.sql("SELECT 0, string(NULL)"))
     parts = padded.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.count("pair").alias("seen")
@@ -40,9 +40,9 @@ def frequent_pairs(bigrams: DataFrame, share: float = 0.0005, error: float = 0.0
     merged = parts.selectExpr(
         f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(seen) AS total"
     )
-    most = min(tracked, math.ceil(1 / (share - error)))
+    most = min(tracked, math.ceil(1 / (share - error)) + 1)
     listed = f"inline(approx_top_k_estimate(sketch, {most})) AS (pair, estimate)"
-    frequent = merged.selectExpr("total", listed).where(f"estimate >= {share}BD * total")
+    frequent = merged.selectExpr("total", listed).dropna().where(f"estimate >= {share}BD * total")
     start, length = "instr(pair, ':') + 1", "int(substring_index(pair, ':', 1))"
     return frequent.selectExpr(
         f"substr(pair, {start}, {length}) AS source",
