@@ -37,7 +37,8 @@ def frequent_pairs(bigrams: DataFrame, share: float = 0.0005, error: float = 0.0
     parts = padded.groupBy("part").agg(
         F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.count("pair").alias("seen")
     )
-    merged = parts.selectExpr(
+    # The few group sketches are brought together first, as combining fails on an empty partition.
+    merged = parts.repartition(1).selectExpr(
         f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(seen) AS total"
     )
     most = min(tracked, math.ceil(1 / (share - error)) + 1)

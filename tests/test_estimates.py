@@ -34,7 +34,7 @@ def assert_frequent_pairs(found, counts, total):
         assert 0 <= estimate - counts[pair] <= 0.0001 * total
 
 
-def test_frequent_pairs(spark, data_dir):
+def test_frequent_pairs(spark, data_dir, as_if_large):
     counts = brute.pair_counts(data_dir)
     found = rows(estimates.approx_frequent_pairs(spark, data_dir))
     assert_frequent_pairs(found, counts, sum(counts.values()))

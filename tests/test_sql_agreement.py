@@ -36,3 +36,8 @@ def test_agreement_on_odd_tables(spark, odd_dir, name):
 )
 def test_agreement_of_the_main_jobs_on_larger_tables(spark, medium_dir, name, as_if_large):
     assert_agreement(spark, name, medium_dir)
+
+
+def test_sessions_agree_without_adaptive_execution(spark, odd_dir, settings):
+    settings({"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"})
+    assert_agreement(spark, "stream_event_entries", odd_dir)
