@@ -141,7 +141,8 @@ def test_similar_words_miss_few(spark, data_dir):
     assert share_of_hits(found, exact_cosines(data_dir), slack=0.1) > 0.95
 
 
-def test_similar_words_without_slack_miss_none(spark, medium_dir):
+def test_similar_words_without_slack_miss_none(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr("pairstats.operators.similarity.PACKED_WIDTH", 40)
     matrix = cooccurrence_matrix(inputs.entries(spark, medium_dir), window=2)
     found = rows(similar_words(matrix, slack=0.0))
     assert share_of_hits(found, exact_cosines(medium_dir), slack=0.0) == 1
