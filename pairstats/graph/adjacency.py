@@ -17,14 +17,14 @@ SHARD_EDGES = 250_000
 class Adjacency:
     """Edges ``src, dst, ...``, partitioned and sorted once so that a pass only shuffles values.
 
-    The edges of a hub are salted into shards of about ``shard_edges``, and its value is copied to
+    The edges of a hub are salted into shards of about ``SHARD_EDGES``, and its value is copied to
     each. The cache rests on a reliable checkpoint, from which a lost executor's part is rebuilt.
     Use it in a ``with`` block, and materialize whatever must outlive the block.
     """
 
-    def __init__(self, edges: DataFrame, shard_edges: int = SHARD_EDGES):
+    def __init__(self, edges: DataFrame):
         self.edges, self.size = materialize_counted(edges)
-        self._hubs = self._find_hubs(max(shard_edges, self.size // MAX_HOT_KEYS))
+        self._hubs = self._find_hubs(max(SHARD_EDGES, self.size // MAX_HOT_KEYS))
         placed = self.edges
         self._keys = ["src"]
         if self._hubs is not None:
@@ -33,7 +33,7 @@ class Adjacency:
             self._keys.append("_shard")
         cores = edges.sparkSession.sparkContext.defaultParallelism
         self._shuffle_tasks = shuffle_partitions(edges)
-        self._tasks = min(self._shuffle_tasks, max(cores, self.size // shard_edges))
+        self._tasks = min(self._shuffle_tasks, max(cores, self.size // SHARD_EDGES))
         placed = placed.repartition(self._tasks, *self._keys).sortWithinPartitions(*self._keys)
         self._placed = placed.persist()
 

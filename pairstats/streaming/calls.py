@@ -23,7 +23,8 @@ class HourlyFrequencyStream(StreamJob):
 
     Calls without that time, or received over an hour after it, go to the table ``set_aside``.
     Copies of a call share its ``received_at``, so a watermark on that column bounds the state
-    that recognizes them. A call's first delivery must not lag the log by more than ``disorder``.
+    that recognizes them. A row that lags the log by more than ``disorder`` is taken for a copy and
+    not counted, so files must not land further out of order than that.
     """
 
     input_schema = CALL_SCHEMA

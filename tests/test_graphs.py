@@ -4,7 +4,6 @@ from itertools import combinations
 
 import numpy
 import pytest
-from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import Adjacency
 from pairstats.graph.communities import communities
@@ -26,10 +25,11 @@ def ring(prefix, length):
     return [*chain(prefix, length), (f"{prefix}{length - 1:03d}", f"{prefix}000")]
 
 
-def test_the_edges_of_a_hub_are_spread_over_tasks(spark, as_if_large):
+def test_the_edges_of_a_hub_are_spread_over_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr("pairstats.graph.adjacency.SHARD_EDGES", 50)
     edges = spark.range(6000).selectExpr("IF(id % 2 = 0, -1, id) AS src", "id AS dst")
     state = spark.range(-1, 6000).selectExpr("id AS node", "id AS value")
-    with Adjacency(edges, shard_edges=50) as graph:
+    with Adjacency(edges) as graph:
         messages = graph.send(state)
         assert sorted(rows(messages, "value", "node")) == sorted(rows(edges))
         assert largest_task_share(messages) < 0.2
@@ -67,6 +67,15 @@ def test_dependents_follow_the_shortest_chain_around_a_long_cycle(spark):
     assert_same_rows(rows(found), expected)
 
 
+def test_dependents_are_found_through_a_salted_hub(spark, monkeypatch):
+    monkeypatch.setattr("pairstats.graph.adjacency.SHARD_EDGES", 5)
+    callers = [f"caller{n}" for n in range(40)]
+    edges = [("hub", "store"), *((caller, "hub") for caller in callers)]
+    origins = spark.createDataFrame([("store",)], "origin string")
+    found = dependents(spark.createDataFrame(edges, "source string, target string"), origins)
+    assert dict(rows(found, "node", "hops")) == {"hub": 1, **dict.fromkeys(callers, 2)}
+
+
 def test_components_span_long_chains(spark):
     sizes = {"a": 600, "b": 40, "c": 2}
     links = [link for prefix, size in sizes.items() for link in chain(prefix, size)]
@@ -152,7 +161,7 @@ def test_communities_do_not_collapse_into_a_hub_and_ignore_row_order(spark):
 
     def partition(link_rows):
         frame = spark.createDataFrame(link_rows, f"{EDGES}, weight bigint")
-        return dict(rows(communities(frame), "node", F.col("group")))
+        return dict(rows(communities(frame), "node", "group"))
 
     found = partition(weighted)
     assert_good_partition(links, found, 0.01)
