@@ -13,6 +13,7 @@ from pairstats.jobs.cooccurrence import run_cooccurrence
 from pairstats.jobs.table_report import run_table_report
 from pairstats.operators.collocation import MIN_LLR, MIN_SUPPORT
 from pairstats.operators.cooccurrence import MIN_COUNT, TOP, WINDOW
+from pairstats.operators.tables import PREVIEW_ROWS
 from pairstats.plans.catalog import named_queries
 from pairstats.session import build_session
 from pairstats.sources.folders import require_separate
@@ -48,7 +49,9 @@ def _cooccurrence(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _table_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe, preview and rank the battles in a table of any Spark data source."""
-    run_table_report(spark, args.format, dict(args.option), args.output)
+    report = run_table_report(spark, args.format, dict(args.option), args.output)
+    summary = report.where("section != 'sentence'").orderBy("section", "position")
+    summary.show(3 * PREVIEW_ROWS, truncate=False)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:

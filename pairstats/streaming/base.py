@@ -51,11 +51,12 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """What the job has published so far."""
+        """What the job has published. To see what another process has added, open it anew."""
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the job with a Spark trigger, such as ``processingTime="1 minute"``."""
-        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        # By default Spark ignores a file whose modification time lags the newest by over a week.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.input_schema is None:

@@ -9,13 +9,14 @@ from tests.support.odd_tables import write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone whose clocks change within the logs, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = local_session(2, settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,6 @@
 """The streaming jobs give the batch result however they are cut and stopped."""
 
+import os
 from datetime import datetime, timedelta
 
 import pytest
@@ -101,6 +102,18 @@ def test_a_ranking_is_published_per_batch_and_bad_lines_are_kept(new_job, tmp_pa
     assert set_aside == [("one.txt", "alone"), ("two.txt", "alone")]
 
 
+def test_a_file_counts_however_old_it_is_when_it_lands(new_job, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "fresh.txt").write_text("p a b\n")
+    new_job(CooccurrenceStream).catch_up()
+    old = tmp_path / "in" / "old.txt"
+    old.write_text("p a b\n")
+    os.utime(old, (10**9, 10**9))
+    job = new_job(CooccurrenceStream)
+    job.catch_up()
+    assert sorted(rows(job.result())) == [("a", "b", 2, 1), ("b", "a", 2, 1)]
+
+
 def test_a_neighbor_outside_the_top_can_displace_another_later(feed):
     def hub_list(job):
         ranked = job.result().where("word = 'hub'").sort("rank")
