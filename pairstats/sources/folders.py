@@ -36,6 +36,12 @@ class Folder:
         """Create an empty file inside, unless it exists."""
         self._file_system.createNewFile(self._to_path(self._path, name))
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file that the caller has made inside this folder a name that is still free."""
+        old, new = (self._to_path(self._path, each) for each in (name, new_name))
+        if self._file_system.exists(new) or not self._file_system.rename(old, new):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.uri()}")
+
     def remove(self, name: str) -> None:
         """Remove a file or folder that the caller has made inside this one."""
         self._file_system.delete(self._to_path(self._path, name), True)

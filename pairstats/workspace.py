@@ -7,13 +7,19 @@ import re
 import shutil
 import tempfile
 import uuid
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairstats.sources.folders import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_open_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -70,8 +76,49 @@ def store(df: DataFrame) -> DataFrame:
     A checkpoint only inherits its plan's size estimate, whereas a table has a true size. Spark
     broadcasts a stored join side if that size is below its threshold, and otherwise shuffles both
     sides, which is the plan whose hot keys adaptive execution can split.
+
+    Inside a :class:`Scratch` block, the table lasts until the block ends.
     """
+    return _write_table(df, _open_scratch.get())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
+class Scratch:
+    """A ``with`` block that, when it ends, removes the tables that :func:`store` made inside it."""
+
+    def __enter__(self) -> Scratch:
+        self._outer = _open_scratch.get()
+        self._tables: list[tuple[Folder, str]] = []
+        _open_scratch.set(self)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        _open_scratch.set(self._outer)
+        for folder, name in self._tables:
+            folder.remove(name)
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """:func:`store` a result that must outlive this block."""
+        return _write_table(df, self._outer)
+
+
+def _write_table(df: DataFrame, owner: Scratch | None) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "table")
-    df.write.parquet(path)
+    if owner is not None:
+        parent, name = path.rsplit("/", 1)
+        owner._tables.append((Folder(spark, parent), name))
+    # Nothing reads the write's shuffle files again, so they need not wait for a garbage collection.
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
