@@ -20,47 +20,52 @@ from pairstats.llm.tokenization import SEQUENCE_TOKENS
 from pairstats.workspace import store
 
 SHARD_PIECES = 9000
+#: So many documents usually give no more pieces than a shard should have.
+SHARD_DOCUMENTS = 6000
 SEARCH_STEPS = 100_000
 
 
 def pack_pieces(
     pieces: DataFrame,
     sequence_tokens: int = SEQUENCE_TOKENS,
-    shard_pieces: int = SHARD_PIECES,
+    shards: int | None = None,
     search_steps: int = SEARCH_STEPS,
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id``, ``piece`` and ``length``.
 
     The pieces of a sequence lie side by side from offset 0, and take at most ``sequence_tokens``.
     A shard's search stops after ``search_steps``, with a packing at least as good as best fit.
+    Without a number of ``shards``, the pieces are first stored and counted to choose one.
 
     Every row is placed, whether its id is null or repeated, and pieces of equal length in the
     order of their ids. A piece whose length is null, below 1 or too large for a sequence gets null
     in both columns. Other columns are carried along, except that the two new ones replace their
     namesakes. No rows give no rows.
     """
-    pieces = store(pieces.drop("sequence_id", "offset"))
-    shards = 1 + pieces.count() // shard_pieces
+    pieces = pieces.drop("sequence_id", "offset")
+    if shards is None:
+        pieces = store(pieces)
+        shards = 1 + pieces.count() // SHARD_PIECES
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A shard is one batch, unless very many rows repeat a key. Then memory stays bounded.
+        # A shard is usually one batch. One that is far too large takes no more memory.
         used = 0
         for rows in batches:
             rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-            lengths = rows["length"].to_pylist()
-            sequences, offsets = _positions(pack_bins(lengths, sequence_tokens, search_steps))
-            numbers = pa.array(rows["sequence_id"].to_numpy() + (used + sequences) * shards)
-            used += sequences.max() + 1
-            numbered = rows.drop_columns("sequence_id").append_column("sequence_id", numbers)
-            yield numbered.append_column("offset", pa.array(offsets))
-
-    fits = F.col("length").between(1, sequence_tokens).eqNullSafe(True)
-    nowhere = F.lit(None).cast("bigint")
-    unplaced = pieces.where(~fits).withColumns({"sequence_id": nowhere, "offset": nowhere})
+            lengths = rows["length"].fill_null(0).to_numpy()
+            fits = (lengths >= 1) & (lengths <= sequence_tokens)
+            bins = pack_bins(lengths[fits].tolist(), sequence_tokens, search_steps)
+            numbers, offsets = np.zeros((2, len(rows)), np.int64)
+            numbers[fits], offsets[fits] = _positions(bins)
+            ids = pa.array(rows["sequence_id"].to_numpy() + (used + numbers) * shards, mask=~fits)
+            used += len(bins)
+            numbered = rows.drop_columns("sequence_id").append_column("sequence_id", ids)
+            yield numbered.append_column("offset", pa.array(offsets, mask=~fits))
+
     # A shard goes by the id of its first sequence, and counts on in steps of the number of shards.
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    dealt = pieces.where(fits).withColumn("sequence_id", shard)
-    return map_groups(dealt, ["sequence_id"], place, unplaced.schema.toDDL()).union(unplaced)
+    schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
+    return map_groups(pieces.withColumn("sequence_id", shard), ["sequence_id"], place, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -78,8 +83,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _positions(bins: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item and its offset there, for the items in order of size."""
-    sizes = np.concatenate(bins)
-    numbers, places = expand(np.array([len(items) for items in bins]))
+    sizes = np.array([size for items in bins for size in items], np.int64)
+    numbers, places = expand(np.array([len(items) for items in bins], np.int64))
     starts = offsets_of(sizes)[:-1]
     offsets = starts - starts[np.arange(len(sizes)) - places]
     order = np.argsort(sizes, kind="stable")

@@ -148,7 +148,10 @@ class TextCNN:
         for features, offsets in self._features(texts):
             ordered = (np.sort(features[:, a:b], axis=None) for a, b in pairwise(offsets))
             distinct.append(np.concatenate([each[run_offsets(each)[:-1]] for each in ordered]))
-        return np.unique_counts(np.concatenate(distinct))
+        distinct = np.concatenate(distinct)
+        distinct.sort()
+        offsets = run_offsets(distinct)
+        return distinct[offsets[:-1]], np.diff(offsets)
 
     def _initialize(
         self, features: np.ndarray, evidence: np.ndarray, random: np.random.Generator

@@ -115,7 +115,7 @@ def test_shards_and_repeated_keys_share_no_sequence(spark, settings):
     pieces = spark.range(3000).selectExpr(
         "greatest(id, 1000) AS doc_id", "0 AS piece", "1 + pmod(hash(doc_id), 90) AS length"
     )
-    packed = rows(pack_pieces(pieces, 100, shard_pieces=600), "sequence_id", "offset", "length")
+    packed = rows(pack_pieces(pieces, 100, shards=6), "sequence_id", "offset", "length")
     assert len(packed) == 3000
     assert count_sequences(packed, 100) < 1.1 * fewest_bins([row[2] for row in packed], 100)
 
