@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pairstats.llm.decontamination import drop_contaminated
 from pairstats.llm.exact_dedup import drop_exact_copies
 from pairstats.llm.near_dedup import drop_near_copies
-from pairstats.llm.packing import pack_pieces
+from pairstats.llm.packing import SHARD_DOCUMENTS, pack_pieces
 from pairstats.llm.queries import document_pieces, training_labels
 from pairstats.llm.toxicity import drop_toxic, fit_classifier
 from pairstats.plans.inputs import documents
@@ -46,7 +46,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each piece of a document its ids, their checksum and its place in a sequence."""
-    return pack_pieces(document_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    packed = pack_pieces(document_pieces(docs), shards=1 + docs.count() // SHARD_DOCUMENTS)
+    return packed.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
