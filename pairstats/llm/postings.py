@@ -6,12 +6,17 @@ each fit a task, and all the postings that a slice of text has for one range tra
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from pairstats.llm.arrays import from_blobs, run_offsets, to_blobs
+from pairstats.llm.tasks import map_groups
+from pairstats.session import shuffle_partitions
 
-POSTINGS = "range bigint, hashes binary, owners binary"
+POSTINGS = "range int, hashes binary, owners binary"
 #: The text that is hashed at a time, and about as much as has its postings in one range.
 RANGE_BYTES = 4 * 2**20
 
@@ -19,7 +24,7 @@ RANGE_BYTES = 4 * 2**20
 def pack_postings(ranges: np.ndarray, hashes: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
     """One row per range. Owners are kept as differences, which Spark's shuffle compresses well."""
     keys = np.sort(ranges.astype(np.int64) << 32 | np.arange(len(ranges)))
-    ranges, order = keys >> 32, keys & 0xFFFFFFFF
+    ranges, order = (keys >> 32).astype(np.int32), keys & 0xFFFFFFFF
     offsets = run_offsets(ranges)
     firsts, owners = offsets[:-1], owners[order].astype(np.int64, copy=False)
     steps = np.diff(owners, prepend=0)
@@ -35,3 +40,11 @@ def unpack_postings(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     owners, firsts = np.cumsum(steps), offsets[:-1]
     owners -= np.repeat(owners[firsts] - steps[firsts], np.diff(offsets))
     return hashes, owners
+
+
+def map_ranges(
+    postings: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``compute`` to each range's rows. Being few and large, ranges are dealt in turn."""
+    dealt = postings.repartitionById(shuffle_partitions(postings), "range")
+    return map_groups(dealt, ["range"], compute, schema)

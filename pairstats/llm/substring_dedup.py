@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import merge_intervals, mix, run_offsets, to_blobs
 from pairstats.llm.frames import ids_and_texts
-from pairstats.llm.postings import POSTINGS, RANGE_BYTES, pack_postings, unpack_postings
-from pairstats.llm.tasks import map_groups, map_slices, text_function
+from pairstats.llm.postings import POSTINGS, RANGE_BYTES, map_ranges, pack_postings, unpack_postings
+from pairstats.llm.tasks import map_slices, text_function
 from pairstats.llm.words import BASES, Words, rolling_hashes
 from pairstats.workspace import store
 
@@ -51,9 +51,8 @@ def remove_repeated_passages(
     named = texts.where("doc_id IS NOT NULL")
     ranges = 1 + (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes
     postings = map_slices(named, partial(_post_windows, window, ranges), POSTINGS, range_bytes)
-    repeats = store(map_groups(postings, ["range"], _repeats, "doc_id bigint, hashes binary"))
-    # Shuffled first, because a partial aggregation would only copy the bytes once more.
-    told = repeats.repartition("doc_id").groupBy("doc_id").agg(F.listagg("hashes").alias("hashes"))
+    repeats = map_ranges(postings, lambda rows: _post_repeats(ranges, rows), POSTINGS)
+    told = store(map_ranges(repeats, _gather_repeats, "doc_id bigint, hashes binary"))
 
     cut = text_function(docs.sparkSession, partial(_cut_repeats, window), _CUT)
     judged = texts.join(told, "doc_id", "left").withColumn("cut", cut("text", "hashes"))
@@ -74,11 +73,20 @@ def _first_and_later(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, n
     return first, later
 
 
+def _hash_range(routes: np.ndarray, ranges: int) -> np.ndarray:
+    return (routes >> 32) * ranges >> 32
+
+
+def _document_range(ids: np.ndarray, ranges: int) -> np.ndarray:
+    """Repeats are gathered in a second set of ranges, picked by their document."""
+    return ranges + _hash_range(mix(ids.view(np.uint64)), ranges)
+
+
 def _post_windows(window: int, ranges: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Send each distinct window of a slice once to an even range, however often it occurs.
+    """Send each distinct window of a slice once to the range of its hash, however often it occurs.
 
-    The occurrences that the slice itself shows to be repeats need no counting. They pass through
-    odd ranges, picked by their document, so that a passage found everywhere makes no range hot.
+    The occurrences that the slice itself shows to be repeats need no counting. They go straight to
+    the range of their document, so that a passage found everywhere makes no range hot.
     """
     words = Words(rows["text"])
     texts, starts, ends = words.windows(window)
@@ -86,18 +94,23 @@ def _post_windows(window: int, ranges: int, rows: pa.RecordBatch) -> Iterator[pa
     hashes, routes = (rolling_hashes(word_hashes, starts, ends, base) for base in BASES)
     ids = rows["doc_id"].to_numpy()[texts]
     first, later = _first_and_later(hashes, ids)
-    routes[later] = mix(ids[later].view(np.uint64))
+    targets = _hash_range(routes, ranges)
+    targets[later] = _document_range(ids[later], ranges)
     sent = first | later
-    targets = 2 * ((routes >> 32) * ranges >> 32) + later
     yield pack_postings(targets[sent], hashes[sent], ids[sent])
 
 
-def _repeats(rows: pa.Table) -> pa.Table:
-    """For each document, the hashes in one range that a document with a smaller id has too."""
+def _post_repeats(ranges: int, rows: pa.Table) -> pa.Table:
+    """Send on to their documents the postings whose hash a smaller id has too."""
+    if rows["range"][0].as_py() >= ranges:
+        return rows
+    hashes, ids = unpack_postings(rows)
+    _, later = _first_and_later(hashes, ids)
+    return pa.table(pack_postings(_document_range(ids[later], ranges), hashes[later], ids[later]))
+
+
+def _gather_repeats(rows: pa.Table) -> pa.Table:
     hashes, ids = unpack_postings(rows)
-    if rows["range"][0].as_py() % 2 == 0:
-        _, later = _first_and_later(hashes, ids)
-        hashes, ids = hashes[later], ids[later]
     order = np.argsort(ids)
     hashes, ids = hashes[order], ids[order]
     offsets = run_offsets(ids)
