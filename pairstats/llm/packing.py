@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import expand, offsets_of
 from pairstats.llm.bin_completion import pack_bins
-from pairstats.llm.tasks import map_groups
+from pairstats.llm.tasks import map_groups, release_memory
 from pairstats.llm.tokenization import SEQUENCE_TOKENS
 from pairstats.workspace import store
 
@@ -51,6 +51,7 @@ def pack_pieces(
         # A shard is usually one batch. One that is far too large takes no more memory.
         used = 0
         for rows in batches:
+            release_memory()
             rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
             lengths = rows["length"].fill_null(0).to_numpy()
             fits = (lengths >= 1) & (lengths <= sequence_tokens)

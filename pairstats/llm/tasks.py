@@ -42,6 +42,7 @@ def text_function(
     value_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*columns: pa.Array) -> pa.Array:
+        release_memory()
         parts = (compute(*(c[part] for c in columns)) for part in slices(columns[0], slice_bytes))
         return pa.array([value for part in parts for value in part], value_type)
 
@@ -60,6 +61,7 @@ def map_slices(
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            release_memory()
             for part in slices(batch.columns[-1], slice_bytes, row_bytes):
                 yield from compute(batch[part])
 
@@ -72,6 +74,16 @@ def map_groups(df: DataFrame, by: Sequence[str], compute: Callable, schema: str)
     return df.groupBy(*by).applyInArrow(compute, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    A worker is reused across stages, and Arrow and NumPy each keep what they once needed. Without
+    this, it would hold the sum of their peaks for good.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _share_package(spark: SparkSession) -> None:
     """Let Python workers also look for this package where this process found it."""
     environment = spark.sparkContext.environment

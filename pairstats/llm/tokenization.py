@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -47,10 +47,10 @@ def tokenize_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     if by_word and not _drops_white_space(Tokenizer.from_str(definition)):
         raise ValueError(f"{tokenizer_path} encodes white space, so it cannot be applied by word")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast(_Vocabulary(definition, by_word))
 
     def cut(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, offsets = _encoder(shared.value, by_word).encode(rows["text"])
+        ids, offsets = shared.value.encoder.encode(rows["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
         owners, pieces = expand(-(-sizes // piece_tokens))
         starts = pieces * piece_tokens
@@ -70,13 +70,18 @@ def _drops_white_space(tokenizer: Tokenizer) -> bool:
     return ids(probe) == [token for word in probe.split() for token in ids(word)]
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str, by_word: bool) -> TextEncoder | WordEncoder:
-    """A worker's encoder, which outlives its tasks."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordEncoder(tokenizer) if by_word else TextEncoder(tokenizer)
+class _Vocabulary:
+    """A tokenizer file to broadcast. A worker keeps its encoder as long as its tasks use this."""
+
+    def __init__(self, definition: str, by_word: bool):
+        self._definition, self._by_word = definition, by_word
+
+    @cached_property
+    def encoder(self) -> TextEncoder | WordEncoder:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return WordEncoder(tokenizer) if self._by_word else TextEncoder(tokenizer)
 
 
 class TextEncoder:

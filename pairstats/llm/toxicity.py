@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairstats.llm.frames import KeySet, ids_and_texts, look_up, or_empty
-from pairstats.llm.tasks import text_function
+from pairstats.llm.tasks import release_memory, text_function
 from pairstats.llm.text_cnn import Architecture, TextCNN
 from pairstats.workspace import store
 
@@ -55,7 +55,10 @@ def fit_classifier(
     fitting = sum(total <= sample_bytes for total in accumulate(size for _, size in sizes))
     last_draw = sizes[fitting - 1].draw if fitting else None
     sample = examples.where(F.col("draw") <= F.lit(last_draw)).toArrow().sort_by("draw")
-    return TextCNN(sample["text"].combine_chunks(), np.array(sample["toxic"].to_pylist()), shape)
+    model = TextCNN(sample["text"].combine_chunks(), np.array(sample["toxic"].to_pylist()), shape)
+    del sample
+    release_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, classifier: TextCNN) -> DataFrame:
