@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.operators.skew import MAX_HOT_KEYS, join_lookup
+from pairstats.operators.skew import MAX_HOT_KEYS, join_balanced, join_lookup
 from pairstats.session import shuffle_partitions
-from pairstats.workspace import materialize_counted
+from pairstats.workspace import materialize_counted, store
 
 SHARD_EDGES = 250_000
 
@@ -73,12 +73,13 @@ class Adjacency:
 
 
 def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Add ``src_label`` and ``dst_label`` from a materialized table of ``node, label``.
+    """Add ``src_label`` and ``dst_label`` from a table of ``node, label``.
 
     An edge is dropped if one of its ends has no label.
     """
+    labels = store(labels.select("node", "label"))
     for end in ("src", "dst"):
-        edges = edges.join(labels.selectExpr(f"node AS {end}", f"label AS {end}_label"), end)
+        edges = join_balanced(edges, labels.toDF(end, f"{end}_label"), [end])
     return edges
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.operators.cooccurrence import cooccurrence_matrix, parent_children
+from pairstats.operators.skew import join_balanced
 from pairstats.workspace import materialize, store
 
 
@@ -22,17 +23,18 @@ def learn_vectors(
     counts = parent_children(entries).groupBy(F.col("child").alias("word")).count()
     words = store(counts.where(F.col("count") >= min_occurrences).toDF("word", "occurrences"))
     # Square roots keep the neighbors that are common everywhere from drowning out the others.
-    links = cooccurrence_matrix(entries).join(words, "word", "semi")
+    links = join_balanced(cooccurrence_matrix(entries), words, ["word"], "occurrences")
+    links = links.select("word", "neighbor", "score")
     loops = words.select("word", "word", "occurrences")
     weights = materialize(links.union(loops).withColumn("score", F.sqrt("score")))
 
     axes = [f"axis_{axis}" for axis in range(size)]
     random_start = [f"xxhash64('{axis}', word) / {2.0**63}D AS {axis}" for axis in axes]
-    vectors = _unit_length(words.selectExpr("word", *random_start), axes)
+    vectors = store(_unit_length(words.selectExpr("word", *random_start), axes))
     for _ in range(passes):
-        neighbors = weights.join(vectors.withColumnRenamed("word", "neighbor"), "neighbor")
+        neighbors = join_balanced(weights, vectors.toDF("neighbor", *axes), ["neighbor"])
         sums = [F.expr(f"sum(score * {axis}) AS {axis}") for axis in axes]
-        vectors = materialize(_unit_length(neighbors.groupBy("word").agg(*sums), axes))
+        vectors = store(_unit_length(neighbors.groupBy("word").agg(*sums), axes))
     vector = f"array({', '.join(axes)}) AS vector"
     return words.join(vectors, "word").selectExpr("word", "occurrences", vector)
 

@@ -85,10 +85,14 @@ def contingency(counts: DataFrame, by: Sequence[str] = (), support: int = 1) ->
     per_source = heads.withColumnRenamed("head_count", "pair_count")
     everything = bigram_total(per_source).scalar()
     heads, tails = supported(heads, "head_count"), supported(tails, "tail_count")
+    if by:
+        # A group's total travels with its heads, which are far fewer than its pairs.
+        heads = with_total(heads, per_source, by)
     rows = supported(counts, "pair_count")
     rows = join_lookup(rows, heads, [*by, "source"], "head_count", everything)
     rows = join_lookup(rows, tails, [*by, "target"], "tail_count", everything)
-    return with_cells(with_total(rows, per_source, by))
+    total = F.col("total") if by else everything.alias("total")
+    return with_cells(rows.select(*counts.columns, "head_count", "tail_count", total))
 
 
 def with_cells(marginals: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def similar_parents(entries: DataFrame, threshold: float = 0.5, min_children: in
     as_smaller = as_larger.where(f"rank * {above + below} >= {2 * above} * size")
     enough = f"* {above + below} >= {above} * (size + other_size)"
     others = as_larger.toDF("child", "other", "other_size", "other_rank")
-    candidates = (
+    candidates = store(
         join_tiled(as_smaller, others, ["child"])
         .where("size < other_size OR (size = other_size AND parent < other)")
         .where(f"least(rank, other_rank) {enough}")
@@ -48,7 +48,7 @@ def similar_parents(entries: DataFrame, threshold: float = 0.5, min_children: in
         .distinct()
     )
     overlaps = (
-        candidates.join(members, "parent")
+        join_tiled(candidates, members, ["parent"])
         .join(members.toDF("other", "child"), ["other", "child"], "semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared"))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.session import shuffle_partitions
+from pairstats.workspace import fits_broadcast, store
 
 MAX_HOT_KEYS = 10_000
 TILE_ROWS = 1024
@@ -59,6 +60,24 @@ def join_lookup(
     return joined.select(*rows.columns, *found)
 
 
+def join_balanced(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], weight: str | None = None
+) -> DataFrame:
+    """An inner join with a stored table that has one row per key.
+
+    A small table is broadcast, and a larger one joined by :func:`join_lookup`. If it has no column
+    ``weight`` to tell the hot keys by, ``rows`` are read once more to count them.
+    """
+    on = list(on)
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), on)
+    if weight is None:
+        table = store(table.join(rows.groupBy(*on).agg(F.count("*").alias("_demand")), on))
+    else:
+        table = table.withColumn("_demand", F.col(weight))
+    return join_lookup(rows, table, on, "_demand").where("_demand IS NOT NULL").drop("_demand")
+
+
 def join_tiled(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

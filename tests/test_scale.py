@@ -7,8 +7,10 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from pairstats.graph.adjacency import label_ends
 from pairstats.operators import collocation, cooccurrence, documents, ordering, skew
 from pairstats.plans import battles, collocations, neighbors
+from pairstats.workspace import store
 from tests.support.frames import assert_same_rows, final_plan, largest_task_share, rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -92,8 +94,30 @@ def test_spark_splits_the_hot_key_of_a_join_with_a_stored_table(spark, settings)
     entries = spark.range(4000).selectExpr("string(id) AS parent", children)
     suggestions = cooccurrence.child_suggestions(entries, cooccurrence.cooccurrence(entries))
     assert "SortMergeJoin(skew=true)" in final_plan(suggestions)
+
+
+@pytest.mark.parametrize("weight", [None, "rows"])
+def test_a_balanced_join_spreads_a_hot_key_without_adaptive_execution(spark, settings, weight):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    many = spark.range(6000).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    table = store(spark.range(5000).selectExpr("id AS key", "IF(id = 0, 3000, 1) AS rows"))
+    joined = skew.join_balanced(many, table, ["key"], weight)
+    assert sorted(rows(joined)) == sorted(rows(many.join(table, "key")))
+    assert largest_task_share(joined) < 0.2
+
+
+def test_the_edges_into_a_hub_are_labelled_by_many_tasks(spark):
+    edges = spark.range(6000).selectExpr("id AS src", "IF(id % 2 = 0, 0, id) AS dst")
+    labelled = label_ends(edges, spark.range(6000).selectExpr("id AS node", "-id AS label"))
+    assert labelled.where("src_label = -src AND dst_label = -dst").count() == 6000
+    assert largest_task_share(labelled) < 0.2
+
+
+def test_a_hot_phrase_is_answered_from_a_broadcast(spark):
     texts = spark.range(400).selectExpr("id AS doc_id", "repeat('hot phrase ', 50) AS text")
-    assert "SortMergeJoin(skew=true)" in final_plan(documents.key_phrases(texts))
+    found = documents.key_phrases(texts)
+    assert "BroadcastHashJoin" in final_plan(found)
+    assert Counter(rows(found, "source", "occurrences")) == {("hot", 50): 400, ("phrase", 49): 400}
 
 
 def test_the_broadcast_of_hot_keys_is_bounded(spark):
