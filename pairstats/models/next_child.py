@@ -9,49 +9,54 @@ from pyspark.sql import functions as F
 
 from pairstats.functions.tokens import aligned
 from pairstats.operators.ordering import top_per_group
-from pairstats.operators.skew import join_lookup
+from pairstats.operators.skew import join_balanced, join_lookup
 from pairstats.sources.tables import write_table
-from pairstats.workspace import materialize
+from pairstats.workspace import store
 
 # What a prediction may look at. Tokens hold no white space, so a space keeps them apart.
-_CONTEXTS = """stack(4,
+_CONTEXTS = """stack(5,
+    'nothing', '',
     'previous', previous,
     'two previous', concat(earlier, ' ', previous),
     'parent and previous', concat(parent, ' ', previous),
     'parent', parent) AS (kind, context)"""
-_FALLBACK = "fallback"
+# The simpler kind of context that each further kind has to improve on.
+_SIMPLER = {"two previous": "previous", "parent and previous": "previous", "parent": "nothing"}
 
 
 @dataclass(frozen=True)
 class NextChildModel:
-    """A table of ``kind, context, child, vote``, which is joined to and never collected.
+    """A table of ``kind, context, child, vote, is_best``, which is joined to and never collected.
 
-    Each context of an entry votes for the children that followed it in training, by their share of
-    its occurrences. One imagined extra occurrence weakens the vote of a rare context.
+    Each context of an entry nominates the child that followed it most often in training, and votes
+    on all nominees by their share of its occurrences. One imagined extra occurrence weakens the
+    vote of a rare context, and a kind of context that explains nothing new has little say.
     """
 
     votes: DataFrame
 
     @classmethod
-    def fit(cls, entries: DataFrame, min_vote: float = 0.02) -> NextChildModel:
-        """Learn from ``parent, children``, leaving out the votes weaker than ``min_vote``."""
+    def fit(cls, entries: DataFrame) -> NextChildModel:
+        """Learn from ``parent, children``. Every observed step has its vote, however weak."""
         padded = entries.selectExpr("parent", "concat(array(NULL, NULL), children) AS children")
         steps = F.inline(aligned("children", 1, 2)).alias("earlier", "previous", "child")
         seen = padded.select("parent", steps).selectExpr(_CONTEXTS, "child").dropna()
-        counts = materialize(seen.groupBy("kind", "context", "child").count())
-        totals = counts.groupBy("kind", "context").agg(F.sum("count").alias("total"))
-        votes = join_lookup(counts, totals, ["kind", "context"], "total").selectExpr(
-            "kind", "context", "child", "count / (total + 1) AS vote"
+        counts = store(seen.groupBy("kind", "context", "child").count())
+        contexts = counts.groupBy("kind", "context").agg(
+            F.sum("count").alias("total"),
+            F.expr("sum(count * (count - 1D)) AS agreements"),
+            F.expr("min((-count AS rarity, child)).child AS best"),
         )
-        commonest = (
-            counts.where("kind = 'parent'")
-            .groupBy("child")
-            .agg(F.sum("count").alias("total"))
-            .orderBy(F.desc("total"), "child")
-            .limit(1)
+        contexts = store(contexts)
+        say = " ".join(f"WHEN '{kind}' THEN {share}D" for kind, share in _say(contexts).items())
+        votes = join_lookup(counts, contexts, ["kind", "context"], "total").selectExpr(
+            "kind",
+            "context",
+            "child",
+            f"CASE kind {say} ELSE 0 END * count / (total + 1) AS vote",
+            "child = best AS is_best",
         )
-        fallback = commonest.select(F.lit(_FALLBACK), F.lit(""), "child", F.lit(0.0))
-        return cls(votes.where(F.col("vote") >= min_vote).union(fallback))
+        return cls(votes)
 
     def save(self, path: str) -> NextChildModel:
         """Write the model, and return one that reads from there."""
@@ -66,23 +71,38 @@ class NextChildModel:
 
         An entry that has no known context gets the commonest child of the training.
         """
-        contexts = entries.selectExpr(
+        asked = entries.selectExpr(
             "line_id",
             "parent",
             "try_element_at(children, -2) AS earlier",
             "try_element_at(children, -1) AS previous",
-        ).selectExpr("line_id", _CONTEXTS)
+        )
+        best = store(self.votes.where("is_best").select("kind", "context", "child"))
+        nominated = join_balanced(asked.selectExpr("*", _CONTEXTS), best, ["kind", "context"])
+        nominees = store(nominated.select(*asked.columns, "child").distinct())
+        ballots = nominees.selectExpr("line_id", "child", _CONTEXTS)
         tallies = (
-            contexts.join(self.votes, ["kind", "context"])
+            join_balanced(ballots, self.votes, ["kind", "context", "child"])
             .groupBy("line_id", "child")
             # Whole numbers add up to the same in any order, so ties always fall the same way.
-            .agg(F.expr("sum(bigint(vote * 1e9)) AS tally"))
+            .agg(F.expr("sum(bigint(vote * 1e15)) AS tally"))
         )
         winners = top_per_group(tallies, ["line_id"], [F.desc("tally"), "child"], 1)
-        fallback = self.votes.where(F.col("kind") == _FALLBACK).select("child").scalar()
-        guesses = winners.selectExpr("line_id", "child AS predicted")
-        joined = entries.join(guesses, "line_id", "left")
-        return joined.withColumn("predicted", F.coalesce("predicted", fallback))
+        return entries.join(winners.selectExpr("line_id", "child AS predicted"), "line_id", "left")
+
+
+def _say(contexts: DataFrame) -> dict[str, float]:
+    """The weight of each kind's votes, from 0 to 1.
+
+    It goes by the odds that two steps with the same context lead to the same child. Where they are
+    no better than with the simpler kind, the votes are noise. Half again as good earns full weight.
+    """
+    agreement = F.expr("sum(agreements / (total - 1)) / sum(total)")
+    chances = dict(contexts.where("total > 1").groupBy("kind").agg(agreement).collect())
+    odds = {kind: (chance + 1e-9) / (1 - chance + 1e-9) for kind, chance in chances.items()}
+    gains = {kind: odds[kind] / odds[_SIMPLER[kind]] - 1 for kind in _SIMPLER if kind in odds}
+    say = {kind: round(min(max(2 * gain, 0), 1) ** 3, 4) for kind, gain in gains.items()}
+    return {"previous": 1, **say}
 
 
 def guess_last_children(model: NextChildModel, entries: DataFrame) -> DataFrame:

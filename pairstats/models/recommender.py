@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from pairstats.operators.cooccurrence import cooccurrence_matrix, parent_children
 from pairstats.operators.ordering import top_per_group, with_rank
-from pairstats.operators.skew import join_lookup
+from pairstats.operators.skew import join_balanced, join_lookup, join_tiled
 from pairstats.workspace import materialize, store
 
 _RANKS_PER_ROW = 1024
+_STEPS_PER_PAGE = 32
 
 
-def recommend_children(entries: DataFrame, top: int = 10, min_share: float = 0.01) -> DataFrame:
+def recommend_children(entries: DataFrame, top: int = 10) -> DataFrame:
     """``parent, rank, child``: the ``top`` known children that each non-empty parent never had.
 
     The model is a two-step walk: from a parent to a child by how often it calls it, and on to a
-    child that stands beside that one at least ``min_share`` of the time. Where the walk reaches
+    child by how often that stands beside the first. A new child scores by its likeliest walk. A
+    parent with n children can own only n of a child's neighbors, so its best walks all lie within
+    each child's first ``n + top``, and the rest of a hub's need not be read. Where the walks reach
     too few new children, those with the most parents complete the list.
     """
     calls = store(parent_children(entries).groupBy("parent", "child").count())
@@ -27,29 +30,35 @@ def recommend_children(entries: DataFrame, top: int = 10, min_share: float = 0.0
         new = offers.join(owned, ["parent", "child"], "anti")
         return top_per_group(new, ["parent"], [F.desc("score"), "child"], top)
 
+    wanting = store(owned.groupBy("parent").agg((F.count("*") + top).alias("depth")))
+    pages = F.expr(f"explode(sequence(0, depth DIV {_STEPS_PER_PAGE}))")
+    starts = join_balanced(owned, wanting, ["parent"], "depth")
+    steps = _next_steps(entries)
+    widths = store(steps.groupBy("child").agg(F.count("*").alias("width")))
+    starts = join_balanced(starts, widths, ["child"]).withColumn("depth", F.least("depth", "width"))
     walks = (
-        owned.join(_next_steps(entries, min_share), "child")
+        join_tiled(store(starts.withColumn("page", pages)), steps, ["child", "page"])
+        .where("rank <= depth")
         .groupBy("parent", F.col("neighbor").alias("child"))
-        # Whole numbers add up to the same in any order, so ties always fall the same way.
-        .agg(F.expr("sum(ceil(1e4 * count * share)) AS score"))
+        .agg(F.expr("max(count * share) AS score"))
     )
     walked = materialize(best_new(walks))
     served = walked.where(F.col("rank") == top)
-    wanting = owned.groupBy("parent").agg((F.count("*") + top).alias("depth"))
     popular = _popular_children(calls, wanting.join(served, "parent", "anti"))
     offers = walked.drop("rank").unionByName(popular)
     merged = offers.groupBy("parent", "child").agg(F.max("score").alias("score"))
     return best_new(merged).select("parent", "rank", "child")
 
 
-def _next_steps(entries: DataFrame, min_share: float) -> DataFrame:
-    """A stored table of ``child, neighbor, share``, with at most ``1 / min_share`` per child."""
+def _next_steps(entries: DataFrame) -> DataFrame:
+    """A stored table of ``child, neighbor, share``, with each child's likeliest at ``rank`` 1."""
     matrix = cooccurrence_matrix(entries).where("word != neighbor")
     totals = matrix.groupBy("word").agg(F.sum("score").alias("total"))
     shares = join_lookup(matrix, totals, ["word"], "total").selectExpr(
         "word AS child", "neighbor", "score / total AS share"
     )
-    return store(shares.where(F.col("share") >= min_share))
+    ranked = with_rank(shares, [F.desc("share"), "neighbor"], by=["child"])
+    return store(ranked.withColumn("page", F.expr(f"rank DIV {_STEPS_PER_PAGE}")))
 
 
 def _popular_children(calls: DataFrame, parents: DataFrame) -> DataFrame:
@@ -60,4 +69,4 @@ def _popular_children(calls: DataFrame, parents: DataFrame) -> DataFrame:
     ranks = starts.repartition("parent", "start").selectExpr(
         "parent", f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank"
     )
-    return ranks.join(ranking, "rank").selectExpr("parent", "child", "-rank AS score")
+    return join_balanced(ranks, ranking, ["rank"]).selectExpr("parent", "child", "-rank AS score")

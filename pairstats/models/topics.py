@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pairstats.functions.evaluation import each
 from pairstats.graph.adjacency import label_ends, name_groups
 from pairstats.graph.communities import community_labels
-from pairstats.operators.cooccurrence import cooccurrence_matrix
-from pairstats.operators.skew import join_lookup
+from pairstats.operators.cooccurrence import cooccurrence_matrix, with_children
+from pairstats.operators.skew import join_balanced
 from pairstats.sources.tables import write_table
 from pairstats.workspace import materialize
 
@@ -20,30 +20,24 @@ from pairstats.workspace import materialize
 class TopicModel:
     """A table of ``child, topic, affinity``, which is joined to and never collected.
 
-    The themes are the communities of children that repeatedly stand side by side, each named after
-    its lowest child. So their number follows the data and need not be chosen. A child's affinity to
-    a theme is the share of its neighbors that belong to it, each counting by how much it keeps to
-    that theme. A child can have several themes; one that is common everywhere has and lends none.
+    The themes are the communities of children that tend to stand side by side, each named after
+    its lowest child. So their number follows the data and need not be chosen. Every child with a
+    neighbor has one theme. Its affinity is the chance that two of its neighbors both belong to that
+    theme, so a child that is common everywhere weighs little.
     """
 
     affinities: DataFrame
 
     @classmethod
-    def fit(cls, entries: DataFrame, min_affinity: float = 0.15, levels: int = 2) -> TopicModel:
-        """Learn from ``children``. More ``levels`` of merging give fewer and broader themes."""
+    def fit(cls, entries: DataFrame) -> TopicModel:
+        """Learn from all adjacent ``children``, merging themes for as long as that helps."""
         matrix = cooccurrence_matrix(entries).where("word != neighbor")
         edges = materialize(matrix.toDF("src", "dst", "weight"))
-        labels = community_labels(edges.where("weight > 1"), max_levels=levels)
-        ties = materialize(
-            edges.join(materialize(_voters(edges, labels)), "src")
-            .groupBy(F.col("dst").alias("child"), "topic")
-            .agg(F.expr("sum(weight * loyalty) AS tie"))
-        )
-        totals = ties.groupBy("child").agg(F.sum("tie").alias("total"))
-        shares = join_lookup(ties, totals, ["child"], "total").selectExpr(
-            "child", "topic", "tie / total AS affinity"
-        )
-        return cls(shares.where(F.col("affinity") >= min_affinity))
+        themes = name_groups(community_labels(edges), ["label"]).withColumnRenamed("group", "label")
+        inner = "sum(IF(src_label = dst_label, weight, 0))"
+        members = label_ends(edges, themes).groupBy("src", "src_label")
+        affinities = members.agg(F.expr(f"pow({inner} / sum(weight), 2)"))
+        return cls(affinities.toDF("child", "topic", "affinity"))
 
     def save(self, path: str) -> TopicModel:
         """Write the model, and return one that reads from there."""
@@ -58,21 +52,13 @@ class TopicModel:
 
         An entry whose children have no theme has all its share in the topic null.
         """
+        children = entries.select("line_id", each("children").alias("child"))
         weights = (
-            entries.select("line_id", each("children").alias("child"))
-            .join(self.affinities, "child", "left")
+            join_balanced(children, self.affinities.where("affinity > 0"), ["child"])
             .groupBy("line_id", "topic")
             .agg(F.sum("affinity").alias("weight"))
             .withColumn("total", F.sum("weight").over(Window.partitionBy("line_id")))
         )
-        return weights.where("topic IS NOT NULL OR total IS NULL").selectExpr(
-            "line_id", "topic", "coalesce(round(weight / total, 12), 1) AS share"
-        )
-
-
-def _voters(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """``src, topic, loyalty``: each member's theme, and the percentage of its neighbors in it."""
-    inner = "sum(IF(src_label = dst_label, weight, 0))"
-    loyalty = F.expr(f"greatest(100 * {inner} DIV sum(weight), 1) AS loyalty")
-    names = name_groups(labels, ["label"]).selectExpr("node AS src", "group AS topic")
-    return label_ends(edges, labels).groupBy("src").agg(loyalty).join(names, "src")
+        mixes = with_children(entries).select("line_id").join(weights, "line_id", "left")
+        share = "coalesce(round(weight / total, 12), 1) AS share"
+        return mixes.selectExpr("line_id", "topic", share)

@@ -1,6 +1,7 @@
 """Every estimate stays within its stated error of the exact answer."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -12,7 +13,7 @@ from pairstats.operators.cooccurrence import cooccurrence_matrix
 from pairstats.operators.similarity import similar_words
 from pairstats.plans import estimates, inputs
 from tests.support import brute
-from tests.support.frames import rows
+from tests.support.frames import entries_of, rows
 
 
 @pytest.fixture(params=["medium_dir", "odd_dir"])
@@ -109,9 +110,9 @@ def test_a_sample_is_repeatable_symmetric_and_unbiased(spark, medium_dir):
     assert close and close.count(False) <= 4 + len(close) / 100
 
 
-def exact_cosines(data_dir):
+def exact_cosines(lists):
     """``{word: {other: cosine}}`` for the words whose counts sum to 20."""
-    counts = brute.matrix(sequences(data_dir), 2)
+    counts = brute.matrix(lists, 2)
     features = sorted({word for word, _ in counts})
     vectors = {word: [counts[word, feature] for feature in features] for word in features}
     words = [word for word in features if sum(vectors[word]) >= 20]
@@ -122,7 +123,7 @@ def exact_cosines(data_dir):
     }
 
 
-def share_of_hits(found, exact, slack):
+def share_of_hits(found, exact):
     returned = defaultdict(list)
     for word, other, cosine in found:
         assert cosine == pytest.approx(exact[word][other], abs=1e-12)
@@ -131,18 +132,27 @@ def share_of_hits(found, exact, slack):
     hits = 0
     for word, cosines in exact.items():
         best = sorted(cosines.values(), reverse=True)[:5]
-        assert sorted(returned[word], reverse=True) == pytest.approx(best, abs=slack + 1e-12)
+        assert sorted(returned[word], reverse=True) == pytest.approx(best, abs=1e-12)
         hits += sum(cosine >= best[-1] - 1e-12 for cosine in returned[word])
     return hits / len(found)
 
 
-def test_similar_words_miss_few(spark, data_dir):
+def test_similar_words_miss_none(spark, data_dir):
     found = rows(estimates.approx_similar_words(spark, data_dir))
-    assert share_of_hits(found, exact_cosines(data_dir), slack=0.1) > 0.95
+    assert share_of_hits(found, exact_cosines(sequences(data_dir))) == 1
 
 
-def test_similar_words_without_slack_miss_none(spark, medium_dir, monkeypatch):
+def test_wide_rows_miss_none_either(spark, medium_dir, monkeypatch):
     monkeypatch.setattr("pairstats.operators.similarity.PACKED_WIDTH", 40)
     matrix = cooccurrence_matrix(inputs.entries(spark, medium_dir), window=2)
-    found = rows(similar_words(matrix, slack=0.0))
-    assert share_of_hits(found, exact_cosines(medium_dir), slack=0.0) == 1
+    assert share_of_hits(rows(similar_words(matrix)), exact_cosines(sequences(medium_dir))) == 1
+
+
+def test_similar_words_are_found_where_hubs_dominate_every_row(spark):
+    rng, lists = random.Random(3), []
+    for word in range(320):
+        lists += [[f"w{word}", f"group{word // 8}"]] * 7
+        for hub in "xyz":
+            lists += [[f"w{word}", hub]] * rng.randint(18, 22)
+    matrix = cooccurrence_matrix(entries_of(spark, [("p", each) for each in lists]), window=2)
+    assert share_of_hits(rows(similar_words(matrix)), exact_cosines(lists)) == 1

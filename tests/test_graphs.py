@@ -166,3 +166,10 @@ def test_communities_do_not_collapse_into_a_hub_and_ignore_row_order(spark):
     found = partition(weighted)
     assert_good_partition(links, found, 0.01)
     assert partition(random.Random(2).sample(weighted, len(weighted))) == found
+
+
+def test_a_search_that_does_not_converge_fails(spark, monkeypatch):
+    monkeypatch.setattr("pairstats.graph.communities._MAX_LEVELS", 1)
+    links = spark.createDataFrame([("a", "b", 1), ("c", "d", 1)], f"{EDGES}, weight bigint")
+    with pytest.raises(RuntimeError, match="converge"):
+        communities(links)

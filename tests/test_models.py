@@ -9,7 +9,7 @@ from statistics import mean
 import numpy
 import pytest
 
-from pairstats.models.next_child import NextChildModel
+from pairstats.models.next_child import NextChildModel, guess_last_children
 from pairstats.models.outcome import OutcomeModel
 from pairstats.models.recommender import recommend_children
 from pairstats.models.topics import TopicModel
@@ -42,6 +42,29 @@ def test_a_saved_next_child_model_uses_context_and_falls_back(spark, tmp_path):
     assert rows(untrained.predict(asked), "predicted") == [(None,)] * 4
 
 
+def test_a_context_with_many_weak_followers_still_votes(spark):
+    def lines(first, end):
+        # Of 400 followers, the best has 1.4%. The parent says nothing.
+        follower = "IF(pmod(hash(id, 1), 1000) < 12, 0, pmod(hash(id, 2), 400))"
+        return spark.range(first, end).selectExpr(
+            "id AS line_id",
+            "string(pmod(hash(id, 3), 50)) AS parent",
+            f"array(string(id % 20), concat(id % 20, '-', {follower})) AS children",
+        )
+
+    model = NextChildModel.fit(lines(0, 200_000))
+    guesses = rows(guess_last_children(model, lines(200_000, 220_000)))
+    best_possible = sum(actual.endswith("-0") for _, actual, _ in guesses)
+    assert sum(actual == predicted for _, actual, predicted in guesses) >= best_possible > 200
+
+
+def test_a_child_with_evenly_spread_neighbors_still_leads_somewhere(spark):
+    lines = [("", ["spread", f"n{number:03d}"]) for number in range(300)] + [("p", ["spread"])]
+    lines += [(f"other{number}", ["popular"]) for number in range(5)]
+    found = recommend_children(entries_of(spark, lines), top=3).where("parent = 'p'")
+    assert sorted(rows(found, "rank", "child")) == [(1, "n000"), (2, "n001"), (3, "n002")]
+
+
 def test_recommendations_hit_more_than_the_popular_children(spark, medium_dir):
     training, held_out = brute.split_last_week(brute.entries(medium_dir))
     owned = {(e.parent, child) for e in training for child in e.children}
@@ -99,16 +122,23 @@ def test_planted_themes_are_found_in_new_entries_despite_a_hub(spark, tmp_path):
 
     training = [("p", ["hub", *children(theme)]) for theme in "abcdefgi" * 30]
     TopicModel.fit(entries_of(spark, training)).save(str(tmp_path))
-    unseen = [["hub", *children("c")], children("a") * 3 + children("b"), ["hub", "new"], []]
+    unseen = [["hub", *children("c")], children("a") * 3 + children("b"), ["new"], []]
     mixes = TopicModel.load(spark, str(tmp_path)).mixes(entries_of(spark, zip("pppp", unseen)))
-    assert sorted(rows(mixes, "line_id", "topic", "share")) == [
-        (0, "c0", 1.0),
+    found = sorted(rows(mixes, "line_id", "topic", "share"))
+    # The hub has a theme too, but next to no weight.
+    assert [row for row in found if row[2] > 0.01] == [
+        (0, "c0", pytest.approx(1, abs=0.01)),
         (1, "a0", pytest.approx(0.75, abs=0.03)),
         (1, "b0", pytest.approx(0.25, abs=0.03)),
         (2, None, 1.0),
     ]
 
 
+def test_children_that_met_only_once_have_a_theme(spark):
+    entries = entries_of(spark, [("p", ["a", "b"]), ("p", ["c", "d"])])
+    assert sorted(rows(TopicModel.fit(entries).mixes(entries))) == [(0, "a", 1.0), (1, "c", 1.0)]
+
+
 def test_every_entry_with_a_child_gets_a_whole_mix(spark, odd_dir):
     totals = Counter()
     for line_id, _, share in rows(models.entry_topics(spark, odd_dir)):
