@@ -8,10 +8,11 @@ Only *narrow* baskets are expanded into pairs, so the fan-out per word is bounde
 are never expanded word by word, and the result is still exact:
 
 1. Words with the same copies in the same wide baskets are of one *kind*. What the wide baskets add
-   to a pair depends only on its two kinds, so it is summed per pair of kinds.
+   to a pair depends only on its two kinds.
 2. A neighbor that shares no narrow basket with a word can be among its best only if it is among
-   its best by the wide baskets alone. Within a kind, only the lowest words can be.
-3. Those few candidates and the pairs of the narrow baskets look their wide share up by kind.
+   its best by the wide baskets alone. Within a kind, only the lowest words can be. These are found
+   by matrix products over tiles of kinds, each of which returns no more than the best few.
+3. Only for those candidates, and for the pairs of the narrow baskets, is the wide share summed.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from pairstats.functions.evaluation import once
 from pairstats.operators.cooccurrence import MIN_COUNT, TOP, min_count, mirror, top_neighbors
 from pairstats.operators.ordering import top_per_group
-from pairstats.operators.skew import join_lookup, join_tiled
+from pairstats.operators.products import best_products
+from pairstats.operators.skew import join_balanced, join_lookup, join_tiled
 from pairstats.workspace import materialize, materialize_counted, store
 
 NARROW_WIDTH = 128
@@ -112,20 +114,28 @@ def _kinds(wide: DataFrame) -> DataFrame:
 
 def _wide_shares(wide: DataFrame, narrow_pairs: DataFrame, top: int) -> DataFrame:
     """What the wide baskets add to every pair of different words that can reach the top."""
-    kinds = store(_kinds(wide))
-    other_kinds = kinds.toDF("neighbor", "other_kind")
-    contents = materialize(wide.join(kinds, "word").select("basket", "kind", "copies").distinct())
-    others = contents.toDF("basket", "other_kind", "other_copies")
-    meetings = join_tiled(contents, others, ["basket"])
-    shares = store(_sum_meetings(meetings, F.expr("copies * other_copies"), "kind", "other_kind"))
-
+    spreads = wide.groupBy("word").agg(F.count("*").alias("spread"), F.min("basket").alias("home"))
+    kinds = store(_kinds(wide).join(spreads, "word"))
     # One more than needed, because a word may find itself among the best of its kind.
-    lowest = store(top_per_group(other_kinds, ["other_kind"], ["neighbor"], top + 1).drop("rank"))
-    offers = shares.join(lowest, "other_kind")
-    best = top_per_group(offers, ["kind"], [F.desc("score"), "neighbor"], top + 1)
-    candidates = kinds.join(store(best.select("kind", "neighbor")), "kind")
+    lowest = top_per_group(kinds, ["kind"], ["word"], top + 1)
+    lowest = store(lowest.selectExpr("word", "kind", "home", "rank = 1 AS leads"))
+    leaders = lowest.where("leads").select("word", "kind")
+    best = store(best_products(wide, lowest, top + 1).join(leaders, "word").drop("word"))
+    candidates = join_tiled(kinds, best, ["kind"])
 
     pair = ["word", "neighbor"]
-    wanted = candidates.select(*pair).union(narrow_pairs.select(*pair)).distinct()
-    typed = wanted.where("word != neighbor").join(kinds, "word").join(other_kinds, "neighbor")
-    return typed.join(shares, ["kind", "other_kind"]).select(*pair, "score", "basket_count")
+    wanted = store(candidates.select(*pair).union(narrow_pairs.select(*pair)).distinct())
+    typed = wanted.where("word != neighbor")
+    for side in pair:
+        described = kinds.selectExpr(f"word AS {side}", f"(spread, kind) AS {side}_kind")
+        typed = join_balanced(typed, described, [side])
+    # Each basket of the rarer kind is looked up among those of the commoner.
+    rarer, commoner = (f"{pick}(word_kind, neighbor_kind).kind" for pick in ("least", "greatest"))
+    typed = store(typed.selectExpr(*pair, f"{rarer} AS kind", f"{commoner} AS other_kind"))
+    contents = store(wide.join(leaders, "word").select("basket", "kind", "copies"))
+    meetings = join_tiled(typed.drop(*pair).distinct(), contents, ["kind"]).join(
+        contents.toDF("basket", "other_kind", "other_copies"), ["basket", "other_kind"]
+    )
+    shares = store(_sum_meetings(meetings, F.expr("copies * other_copies"), "kind", "other_kind"))
+    scored = join_balanced(typed, shares, ["kind", "other_kind"])
+    return scored.select(*pair, "score", "basket_count")

@@ -10,8 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.operators.cooccurrence import with_children
+from pairstats.operators.skew import join_balanced, join_tiled
+from pairstats.session import shuffle_partitions
 from pairstats.workspace import materialize, materialize_measured, store
 
+# One row expands at most this many items into their pairs. An entry with more is *long*.
+STRIPE_ITEMS = 64
+
+_LONGER_PREFIX = "concat(prefix, item, ' ') AS prefix"
+
 
 def frequent_child_runs(
     entries: DataFrame, shortest: int = 3, longest: int = 5, min_lines: int = 5
@@ -46,6 +53,9 @@ def frequent_child_sets(
     Sets grow by one child per level. For every frequent ``prefix`` that it holds, an entry carries
     only the later children that proved frequent with that prefix, so it is never expanded into
     all its subsets. ``min_share`` bounds the number of frequent children whatever the input size.
+
+    The longest entries, as long as they are too few to make a set frequent by themselves, are not
+    expanded at all. They are only searched for the sets that the other entries bring up.
     """
     if largest < 2:
         raise ValueError(f"largest must be at least 2, not {largest}")
@@ -53,41 +63,74 @@ def frequent_child_sets(
         with_children(entries)
         .groupBy(F.sort_array(F.array_distinct("children")).alias("items"))
         .agg(F.count("*").alias("lines"))
-        .selectExpr("*", "monotonically_increasing_id() AS basket", "string(NULL) AS prefix")
+        .selectExpr("*", "monotonically_increasing_id() AS basket", "'' AS prefix")
     )
     holders, sums = materialize_measured(distinct_entries, lines=F.sum("lines"))
     total = sums["lines"] or 0
     needed = max(min_lines, math.ceil(total * Fraction(str(min_share))))
 
+    too_long = _length_to_set_aside(holders, needed)
+    is_long = F.size("items") >= too_long if too_long else F.lit(False)
+
+    def count(members: DataFrame) -> DataFrame:
+        return members.groupBy("prefix", "item").agg(F.sum("lines").alias("lines"))
+
+    def only(members: DataFrame, frequent: DataFrame) -> DataFrame:
+        kept = join_balanced(members, frequent, ["prefix", "item"], "line_count")
+        return kept.select(members.columns)
+
+    def frequent_of(counts: DataFrame) -> DataFrame:
+        return store(counts.where(F.col("lines") >= needed).toDF("prefix", "item", "line_count"))
+
+    frequent = frequent_of(count(_members(holders)))
+    grown, searched = _members(holders.where(~is_long)), _members(holders.where(is_long))
+    contents = searched.select("basket", "item")
     levels = []
-    for size in range(1, largest + 1):
-        grown = holders.selectExpr("basket", "lines", "prefix", "explode(items) AS item")
-        counts = grown.groupBy("prefix", "item").agg(F.sum("lines").alias("line_count"))
-        frequent = store(counts.where(F.col("line_count") >= needed))
+    for size in range(2, largest + 1):
+        grown = _members(_extend(only(grown, frequent)))
+        counts = count(grown)
+        if too_long:
+            counts = store(counts)
+            held = store(only(searched, frequent).selectExpr("basket", "lines", _LONGER_PREFIX))
+            wanted = join_tiled(held, counts.drop("lines"), ["prefix"])
+            searched = store(wanted.join(contents, ["basket", "item"], "semi"))
+            counts = count(counts.union(searched.select(counts.columns)))
+        frequent = frequent_of(counts)
         levels.append(frequent.withColumn("child_count", F.lit(size)))
-        if size < largest:
-            keys = ["prefix", "item"] if size > 1 else ["item"]
-            holders = _extend(grown.join(frequent, keys, "semi"))
-    return reduce(DataFrame.union, levels[1:]).selectExpr(
-        "concat_ws(' ', prefix, item) AS children",
+    return reduce(DataFrame.union, levels).selectExpr(
+        "concat(prefix, item) AS children",
         "child_count",
         "line_count",
         f"line_count / {total} AS support",
     )
 
 
+def _length_to_set_aside(holders: DataFrame, needed: int) -> int | None:
+    """The least length of a long entry such that fewer than ``needed`` entries reach it."""
+    long = holders.selectExpr("size(items) AS length", "lines").where(f"length > {STRIPE_ITEMS}")
+    lengths = long.groupBy("length").agg(F.sum("lines").alias("lines"))
+    reached = lengths.selectExpr("length", "sum(lines) OVER (ORDER BY length DESC) AS lines")
+    return reached.where(F.col("lines") < needed).agg(F.min("length")).first()[0]
+
+
+def _members(holders: DataFrame) -> DataFrame:
+    return holders.selectExpr("basket", "lines", "prefix", "explode(items) AS item")
+
+
 def _extend(frequent_members: DataFrame) -> DataFrame:
     """Move each frequent item into the prefix, keeping its later siblings as candidates."""
     siblings = frequent_members.groupBy("basket", "lines", "prefix").agg(
         F.sort_array(F.collect_list("item")).alias("items")
     )
+    starts = F.expr(f"explode(sequence(1, size(items) - 1, {STRIPE_ITEMS}))")
+    stripes = siblings.where("size(items) > 1").withColumn("start", starts)
     return (
-        materialize(siblings.where("size(items) > 1"))
-        .selectExpr("*", "posexplode(items) AS (place, item)")
+        materialize(stripes.repartition(shuffle_partitions(stripes), "basket", "prefix", "start"))
+        .selectExpr("*", f"posexplode(slice(items, start, {STRIPE_ITEMS})) AS (place, item)")
         .selectExpr(
             "basket",
             "lines",
-            "concat_ws(' ', prefix, item) AS prefix",
-            "slice(items, place + 2, size(items)) AS items",
+            _LONGER_PREFIX,
+            "slice(items, start + place + 1, size(items)) AS items",
         )
     )

@@ -80,3 +80,13 @@ def test_huge_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
     lists = baskets.set_neighbors(items, top=2)
     per_neighbor = lists.groupBy("neighbor", "score").count()
     assert sorted(rows(per_neighbor)) == [(0, 2, 59_999), (1, 2, 59_999), (2, 2, 2)]
+
+
+def test_wide_baskets_that_overlap_irregularly_are_exact_across_tiles(spark, monkeypatch):
+    monkeypatch.setattr("pairstats.operators.products.BLOCK_WORDS", 50)
+    monkeypatch.setattr("pairstats.operators.products._BASKETS_PER_STEP", 5)
+    rng = random.Random(8)
+    contents = [rng.sample(range(300), 150) for _ in range(16)]
+    frame = spark.createDataFrame(list(enumerate(contents)), "basket int, words array<int>")
+    found = rows(baskets.list_neighbors(frame).drop("basket_count"))
+    assert_same_rows(found, brute.top_lists(brute.matrix(contents, 999)))

@@ -14,7 +14,9 @@ from tests.support import brute
 from tests.support.frames import assert_same_rows, entries_of, rows
 
 
-def test_frequent_sets_respect_the_share_of_entries_with_children(spark):
+@pytest.mark.parametrize("stripe_items", [64, 2])
+def test_frequent_sets_respect_the_share_of_entries_with_children(spark, monkeypatch, stripe_items):
+    monkeypatch.setattr("pairstats.operators.patterns.STRIPE_ITEMS", stripe_items)
     rng = random.Random(5)
     lists = [rng.choices("aaabbcdefg", k=rng.randint(1, 9)) for _ in range(99)]
     lists.append([*"abcdefg", *(f"rare{n}" for n in range(5000))])
@@ -29,6 +31,14 @@ def test_frequent_sets_respect_the_share_of_entries_with_children(spark):
     assert_same_rows(rows(frequent_child_sets(entries, min_lines=2, min_share=0.07)), expected)
 
 
+def test_a_long_entry_of_frequent_children_counts_without_being_expanded(spark):
+    children = [f"c{number}" for number in range(20_000)]
+    lists = [[child] for child in children] + [children, ["c1", "c2", "c3"]]
+    entries = entries_of(spark, [("p", each) for each in lists])
+    found = rows(frequent_child_sets(entries, min_lines=2, min_share=0), "children", "line_count")
+    assert sorted(found) == [("c1 c2", 2), ("c1 c2 c3", 2), ("c1 c3", 2), ("c2 c3", 2)]
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 1.0])
 def test_no_similar_parents_are_missed(spark, threshold):
     rng = random.Random(11)
