@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -12,7 +13,10 @@ from pyspark.sql.types import StructType
 
 from pairstats.sources.folders import Folder
 
-FOLDERS_BEFORE_FOLDING = 32
+FOLDERS_BEFORE_FOLDING = 16
+VERSIONS_KEPT = 2
+#: A table with a column of this name has a subfolder for each value, so filters on it skip files.
+PART = "part"
 
 
 class Commit(NamedTuple):
@@ -24,6 +28,13 @@ class Commit(NamedTuple):
     def folder(self) -> str:
         return f"batch-{self.batch_id:010d}"
 
+    @property
+    def since(self) -> int:
+        """The first batch whose folder this one stands in for."""
+        if self.mode == "fold":
+            return int(self.label)
+        return 0 if self.mode == "replace" else self.batch_id
+
     @property
     def marker(self) -> str:
         return f"{self.batch_id:010d}-{self.mode}-{quote(self.label, safe='')}"
@@ -40,26 +51,40 @@ class BatchTable:
     A batch is written to a folder of its own, and counts from the moment its empty marker file
     appears in ``_commits``. So a stopped writer leaves nothing half visible, and writing a
     committed batch again does nothing. An instance sees its own commits and those made before it
-    was created.
+    was created. It removes the folders that it wrote itself once none of the last ``versions_kept``
+    states needs them. Those of earlier instances are only listed, by :meth:`outdated`.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        versions_kept: int = VERSIONS_KEPT,
+    ):
+        if versions_kept < 2:
+            raise ValueError("A batch is resumed from the state before it, so keep at least two")
+        self._versions_kept = versions_kept
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._markers = Folder(spark, f"{path}/_commits")
-        self._written: list[Commit] = []
+        self._written: set[str] = set()
         self.commits = [Commit.from_marker(name) for name in self._markers.names()]
 
     @property
     def next_batch_id(self) -> int:
         return self.commits[-1].batch_id + 1 if self.commits else 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the batch numbered ``before``."""
-        folders = [f"{self._path}/{commit.folder}" for commit in self._visible(before)]
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The table now or before the batch ``before``, from the folders of batch ``since`` on."""
+        commits = [commit for commit in self.visible(before) if commit.batch_id >= since]
+        folders = [f"{self._path}/{commit.folder}" for commit in commits]
+        reader = self._spark.read.schema(self._schema)
+        if folders and PART in self._schema.names:
+            return reduce(DataFrame.unionByName, map(reader.parquet, folders))
         if folders:
-            return self._spark.read.schema(self._schema).parquet(*folders)
+            return reader.parquet(*folders)
         columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
         return self._spark.range(1).select(*columns).where("false")
 
@@ -70,50 +95,72 @@ class BatchTable:
     def replace(self, batch_id: int, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table, recording ``label`` with the commit."""
         self._commit(Commit(batch_id, "replace", label), rows)
-        self._prune(self._visible(before=batch_id))
+
+    def replace_since(self, since: int, batch_id: int, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all the batches from ``since`` on."""
+        self._commit(Commit(batch_id, "fold", str(since)), rows)
 
     def folder_count(self) -> int:
         """How many batch folders a read has to open."""
-        return len(self._visible())
-
-    def _visible(self, before: int | None = None) -> list[Commit]:
-        commits = [commit for commit in self.commits if before is None or commit.batch_id < before]
-        replaced = [place for place, commit in enumerate(commits) if commit.mode == "replace"]
-        return commits[max(replaced, default=0) :]
+        return len(self.visible())
+
+    def visible(self, before: int | None = None) -> list[Commit]:
+        """The commits whose folders make up the table, now or before a batch."""
+        found: list[Commit] = []
+        for commit in reversed(self.commits):
+            if before is None or commit.batch_id < before:
+                found.append(commit)
+                before = commit.since
+        return found[::-1]
+
+    def outdated(self) -> list[str]:
+        """The names of the batch folders that no kept version needs. They may be deleted."""
+        kept = self.commits[-self._versions_kept :]
+        needed = {commit for last in kept for commit in self.visible(last.batch_id + 1)}
+        return [commit.folder for commit in self.commits if commit not in needed]
 
     def _commit(self, commit: Commit, rows: DataFrame) -> None:
         if commit.batch_id < self.next_batch_id:
             return
-        writer = rows.select(*self._schema.names).write.mode("overwrite")
+        rows = rows.select(*self._schema.names)
+        writer = rows.write
+        if PART in rows.columns:
+            writer = rows.hint("rebalance", PART).write.partitionBy(PART)
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(f"{self._path}/{commit.folder}")
         self._markers.touch(commit.marker)
         self.commits.append(commit)
-        self._written.append(commit)
-
-    def _prune(self, previous: list[Commit]) -> None:
-        """Remove what this instance wrote before the ``previous`` state, which readers may use."""
-        while previous and self._written and self._written[0].batch_id < previous[0].batch_id:
-            Folder(self._spark, self._path).remove(self._written.pop(0).folder)
+        self._written.add(commit.folder)
+        if commit.mode != "append":
+            for name in self._written.intersection(self.outdated()):
+                Folder(self._spark, self._path).remove(name)
+                self._written.remove(name)
 
 
 class ChangeLog:
     """A table to which a batch writes only its changes.
 
     ``fold`` turns changes into current rows, say by summing them or keeping the newest, and must
-    accept its own result as changes again. It is applied on reading, and whenever many batches
-    have gathered they are folded into one.
+    accept its own result as changes again. It is applied on reading. Whenever many folders have
+    gathered, the recent ones are folded into one. An older folder joins them only once they span as
+    many batches as it does, so old rows are seldom written again.
     """
 
-    def __init__(self, table: BatchTable, fold: Callable[[DataFrame], DataFrame]):
+    def __init__(self, table: BatchTable, fold: Callable[[DataFrame], DataFrame] = lambda df: df):
         self._table = table
         self._fold = fold
 
     def add(self, batch_id: int, changes: DataFrame) -> None:
-        if self._table.folder_count() < FOLDERS_BEFORE_FOLDING:
+        folders = self._table.visible(before=batch_id)
+        if len(folders) < FOLDERS_BEFORE_FOLDING:
             self._table.append(batch_id, changes)
-        else:
-            stored = self._table.read(before=batch_id)
-            self._table.replace(batch_id, self._fold(stored.union(changes.select(stored.columns))))
+            return
+        since = folders.pop().since
+        while folders and since - folders[-1].since <= batch_id + 1 - since:
+            since = folders.pop().since
+        recent = self._table.read(batch_id, since)
+        folded = self._fold(recent.union(changes.select(recent.columns)))
+        self._table.replace_since(since, batch_id, folded)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows as they are now, or as they were before the batch numbered ``before``."""

@@ -8,9 +8,10 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pairstats.sources.batch_table import BatchTable
+from pairstats.sources.batch_table import VERSIONS_KEPT, BatchTable
 from pairstats.sources.folders import require_separate
 from pairstats.sources.text import name_lines
+from pairstats.workspace import Scratch
 
 
 class StreamJob(ABC):
@@ -23,6 +24,8 @@ class StreamJob(ABC):
 
     # The schema of the landing Parquet files, or None if they are text.
     input_schema: ClassVar[str | None] = None
+    # How many states of each table stay readable. Raise it if readers outlast a batch.
+    versions_kept = VERSIONS_KEPT
 
     def __init__(
         self,
@@ -31,7 +34,7 @@ class StreamJob(ABC):
         output_path: str,
         files_per_batch: int | None = None,
     ):
-        require_separate(spark, input_path, output_path)
+        require_separate(spark, [input_path], output_path)
         self.spark = spark
         self.input_path = input_path
         self.output_path = output_path
@@ -39,7 +42,7 @@ class StreamJob(ABC):
 
     def table(self, name: str, schema: str) -> BatchTable:
         """One of the job's tables."""
-        return BatchTable(self.spark, f"{self.output_path}/{name}", schema)
+        return BatchTable(self.spark, f"{self.output_path}/{name}", schema, self.versions_kept)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The streaming part of the job, which may keep state."""
@@ -67,10 +70,14 @@ class StreamJob(ABC):
             self.prepare(arrivals)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.output_path}/checkpoint")
-            .foreachBatch(self.apply)
+            .foreachBatch(self._apply_and_tidy)
         )
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process every file that has landed, then stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with Scratch():
+            self.apply(batch, batch_id)

@@ -7,24 +7,26 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.functions.times import epoch_micros, hour_start
+from pairstats.functions.times import hour_start
 from pairstats.operators.calls import CALL_ORDER, CALL_SCHEMA, SEQUENCE, successive_targets
 from pairstats.operators.collocation import bigram_counts, relative_frequency, valid_bigrams
 from pairstats.operators.cooccurrence import lower_word_first, min_count, mirror
-from pairstats.operators.ordering import top_per_group
 from pairstats.operators.tables import net_sums
-from pairstats.sources.batch_table import BatchTable, ChangeLog
+from pairstats.sources.batch_table import PART, BatchTable, ChangeLog
 from pairstats.streaming.base import StreamJob
 from pairstats.workspace import materialize, materialize_measured
 
+# Calls are stored by runs of this many request ids, which take turns at this many parts.
+PART_REQUESTS = 2**20
+_REQUEST_PARTS = 4096
+
 
 class HourlyFrequencyStream(StreamJob):
     """Counts the valid call pairs per clock hour of ``called_at``.
 
     Calls without that time, or received over an hour after it, go to the table ``set_aside``.
-    Copies of a call share its ``received_at``, so a watermark on that column bounds the state
-    that recognizes them. A row that lags the log by more than ``disorder`` is taken for a copy and
-    not counted, so files must not land further out of order than that.
+    Copies of a call share its ``received_at``, so the ids seen are stored by that day, and a
+    batch looks for copies only among the days that it brings. Files may land in any order.
     """
 
     input_schema = CALL_SCHEMA
@@ -39,21 +41,18 @@ class HourlyFrequencyStream(StreamJob):
     def set_aside(self) -> BatchTable:
         return self.table("set_aside", CALL_SCHEMA)
 
+    @cached_property
+    def seen(self) -> ChangeLog:
+        return ChangeLog(self.table("seen", f"call_id bigint, {PART} int"))
+
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        # A watermark needs a zoned timestamp, and starts out at the beginning of 1970.
-        arrival = F.timestamp_micros(F.greatest(epoch_micros("received_at"), F.lit(1000)))
-        return (
-            valid_bigrams(arrivals)
-            .withColumn("_arrival", arrival)
-            .withWatermark("_arrival", self.disorder)
-            .dropDuplicates(["call_id", "_arrival"])
-            .drop("_arrival")
-        )
+        return valid_bigrams(arrivals).withColumn(PART, F.expr("unix_date(date(received_at))"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        calls = materialize(batch)
-        if calls.isEmpty():
-            return
+        arrived, touched = materialize_measured(batch.distinct(), days=F.collect_set(PART))
+        known = self.seen.read(before=batch_id).where(F.col(PART).isin(touched["days"]))
+        calls = materialize(arrived.join(known, "call_id", "anti"))
+        self.seen.add(batch_id, calls)
         on_time = F.expr("coalesce(received_at <= called_at + INTERVAL 1 HOUR, false)")
         self.set_aside.append(batch_id, calls.where(~on_time))
         counted = calls.where(on_time).withColumn("hour_start", hour_start("called_at"))
@@ -67,8 +66,9 @@ class HourlyFrequencyStream(StreamJob):
 class CallNeighborStream(StreamJob):
     """Counts which services are called one after the other within a sequence.
 
-    A call may arrive however late, so all calls are kept. A batch takes back the pairs that its
-    sequences had before and adds those that they have now; other sequences are not recomputed.
+    A call may arrive however late, so all calls are kept, in parts by their request. A batch reads
+    only the parts that it touches. It takes back the pairs that its sequences had before and adds
+    those that they have now; other sequences are not recomputed.
     """
 
     input_schema = CALL_SCHEMA
@@ -76,7 +76,7 @@ class CallNeighborStream(StreamJob):
     @cached_property
     def calls(self) -> ChangeLog:
         schema = "request_id bigint, source string, called_at timestamp_ntz, call_id bigint"
-        return ChangeLog(self.table("calls", f"{schema}, target string"), lambda rows: rows)
+        return ChangeLog(self.table("calls", f"{schema}, target string, {PART} bigint"))
 
     @cached_property
     def counts(self) -> ChangeLog:
@@ -85,17 +85,14 @@ class CallNeighborStream(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         placed = arrivals.dropna(subset=[*SEQUENCE, "called_at"])
-        return placed.select(*SEQUENCE, *CALL_ORDER, "target")
+        part = f"pmod(request_id DIV {PART_REQUESTS}, {_REQUEST_PARTS}) AS {PART}"
+        return placed.selectExpr(*SEQUENCE, *CALL_ORDER, "target", part)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        sequences, ids = materialize_measured(
-            batch.select(*SEQUENCE).distinct(),
-            lowest=F.min("request_id"),
-            highest=F.max("request_id"),
+        sequences, touched = materialize_measured(
+            batch.select(*SEQUENCE, PART).distinct(), parts=F.collect_set(PART)
         )
-        # The range lets Parquet skip the files of long finished requests.
-        nearby = F.col("request_id").between(F.lit(ids["lowest"]), F.lit(ids["highest"]))
-        history = self.calls.read(before=batch_id).where(nearby)
+        history = self.calls.read(before=batch_id).where(F.col(PART).isin(touched["parts"]))
         known = materialize(history.join(sequences, SEQUENCE, "semi"))
         new = materialize(batch.distinct().join(known, "call_id", "anti"))
         self.calls.add(batch_id, new)
@@ -112,7 +109,7 @@ class CallNeighborStream(StreamJob):
 class NewPairStream(StreamJob):
     """Announces each valid pair of services once, with the first call that showed it.
 
-    The announcements are their own memory, so a pair is never forgotten.
+    Spark's state store remembers every pair for good, so a batch looks up only its own.
     """
 
     input_schema = CALL_SCHEMA
@@ -123,13 +120,17 @@ class NewPairStream(StreamJob):
         return self.table("announcements", schema)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return valid_bigrams(arrivals).select("source", "target", "call_id", "received_at")
+        # The current time is that of the batch, and stays the same if the batch is repeated.
+        stamped = valid_bigrams(arrivals).withColumn("batch_time", F.current_timestamp())
+        pairs = stamped.groupBy("source", "target").agg(
+            F.min(F.struct("received_at", "call_id")).alias("first"),
+            F.expr("min(batch_time) = max(batch_time) AS is_new"),
+        )
+        return pairs.where("is_new").select("source", "target", "first.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pair = ["source", "target"]
-        first_calls = top_per_group(batch, pair, ["received_at", "call_id"], 1)
-        announced = self.announcements.read(before=batch_id)
-        self.announcements.append(batch_id, first_calls.join(announced, pair, "anti"))
+        # Computed even if the table has this batch already, because that is what saves the state.
+        self.announcements.append(batch_id, materialize(batch))
 
     def result(self) -> DataFrame:
         return self.announcements.read()

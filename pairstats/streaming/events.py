@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.functions.times import epoch_micros, micros
 from pairstats.operators.events import (
     EVENT_SCHEMA,
     SESSION_GAP,
@@ -16,54 +14,64 @@ from pairstats.operators.events import (
     session_entries,
     with_sessions,
 )
-from pairstats.sources.batch_table import BatchTable
+from pairstats.operators.skew import join_balanced
+from pairstats.operators.tables import net_sums
+from pairstats.sources.batch_table import PART, ChangeLog
 from pairstats.streaming.base import StreamJob
-from pairstats.workspace import materialize_measured
+from pairstats.workspace import materialize, store
 
 
 class SessionStream(StreamJob):
-    """Stores each user's session once, when no event can extend it any more.
+    """Keeps each user's sessions, whatever the order in which events arrive.
 
-    Only the events of open sessions are carried from batch to batch. Events may lag the newest one
-    of earlier batches by ``disorder``; older ones go to the table ``late``.
+    Events and sessions are stored by day. A batch reopens a user's sessions from the first one that
+    its events can touch, takes them back, and adds them as they are now. So a late event extends or
+    joins old sessions, and events that are on time cause only recent days to be read.
     """
 
     input_schema = EVENT_SCHEMA
     gap = SESSION_GAP
-    disorder = timedelta(hours=1)
 
     @cached_property
-    def open_events(self) -> BatchTable:
-        return self.table("open_events", f"{EVENT_SCHEMA}, session_end bigint")
+    def events(self) -> ChangeLog:
+        return ChangeLog(self.table("events", f"{EVENT_SCHEMA}, {PART} int"))
 
     @cached_property
-    def sessions(self) -> BatchTable:
+    def sessions(self) -> ChangeLog:
         times = "started_at timestamp_ntz, ended_at timestamp_ntz"
         schema = f"user_id bigint, {times}, child_count bigint, children string"
-        return self.table("sessions", schema)
-
-    @cached_property
-    def late(self) -> BatchTable:
-        return self.table("late", EVENT_SCHEMA)
+        table = self.table("sessions", f"{schema}, change bigint, {PART} int")
+        return ChangeLog(table, lambda rows: net_sums(rows, "change"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return complete_events(arrivals)
+        return _by_day(complete_events(arrivals), "ts")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        carried = self.open_events.read(before=batch_id)
-        newest_carried = carried.agg(F.max("session_end")).first()[0]
-        if newest_carried is not None:
-            is_late = epoch_micros("ts") < newest_carried - micros(self.disorder)
-            self.late.append(batch_id, batch.where(is_late))
-            batch = batch.where(~is_late)
-
-        pending = with_sessions(carried.drop("session_end").unionByName(batch).distinct(), self.gap)
-        events, times = materialize_measured(pending, newest=F.max("session_end"))
-        is_closed = F.col("session_end") + micros(self.gap + self.disorder) < F.lit(times["newest"])
-        self.sessions.append(batch_id, session_entries(events.where(is_closed)))
-        self.open_events.replace(batch_id, events.where(~is_closed))
+        arrived = materialize(batch.distinct())
+        reach = arrived.groupBy("user_id").agg((F.min("ts") - F.lit(self.gap)).alias("since"))
+        reopened = materialize(_since(self.sessions.read(before=batch_id), "ended_at", reach))
+        starts = reopened.groupBy("user_id").agg(F.min("started_at").alias("since"))
+        known = _since(self.events.read(before=batch_id), "ts", starts)
+
+        events = materialize(with_sessions(known.unionByName(arrived), self.gap))
+        current = _by_day(session_entries(events), "ended_at")
+        undone = reopened.withColumn("change", -F.col("change"))
+        changes = undone.unionByName(current.withColumn("change", F.lit(1)))
+        self.events.add(batch_id, arrived)
+        self.sessions.add(batch_id, net_sums(changes, "change"))
 
     def result(self) -> DataFrame:
-        """The closed sessions, and those still open as they stand."""
-        closed = self.sessions.read(before=self.open_events.next_batch_id)
-        return closed.unionByName(session_entries(self.open_events.read()))
+        """Every session once, including those that later events may still extend."""
+        return self.sessions.read().drop("change", PART)
+
+
+def _by_day(rows: DataFrame, moment: str) -> DataFrame:
+    return rows.withColumn(PART, F.expr(f"unix_date(date({moment}))"))
+
+
+def _since(stored: DataFrame, moment: str, users: DataFrame) -> DataFrame:
+    """The rows of these users whose ``moment`` is not before the user's ``since``."""
+    users = store(users)
+    first_day = _by_day(users, "since").agg(F.min(PART)).first()[0]
+    recent = stored.where(F.col(PART) >= F.lit(first_day))
+    return join_balanced(recent, users, ["user_id"]).where(f"{moment} >= since").drop("since")

@@ -1,8 +1,11 @@
 """The shared folder and the tables that change batch by batch."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from pairstats import workspace
 from pairstats.operators.tables import net_sums
@@ -65,3 +68,33 @@ def test_folding_a_change_log_keeps_its_rows(spark, tmp_path, monkeypatch):
         sums.add(batch_id, spark.createDataFrame([("a", 1), ("b", change)], "key string, n bigint"))
     assert table.folder_count() == 2
     assert rows(sums.read()) == [("a", 4)]
+
+
+def test_a_long_history_is_read_from_few_files_and_seldom_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batch_table, "FOLDERS_BEFORE_FOLDING", 5)
+    table = BatchTable(spark, str(tmp_path), "id bigint, part bigint")
+    history = ChangeLog(table)
+    for batch_id in range(40):
+        history.add(batch_id, spark.range(batch_id, batch_id + 1).selectExpr("id", "id DIV 8 part"))
+        assert table.folder_count() <= 5
+    assert sorted(rows(history.read(), "id")) == [(number,) for number in range(40)]
+    assert len(set(rows(history.read().where("part = 1"), F.input_file_name()))) <= 2
+    assert sum(commit.batch_id + 1 - commit.since for commit in table.commits) < 4 * 40
+
+
+def test_more_versions_can_be_kept(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint", versions_kept=3)
+    for batch_id in range(4):
+        table.replace(batch_id, spark.range(batch_id))
+    assert table.outdated() == ["batch-0000000000"]
+    assert rows(table.read(before=2)) == [(0,)]
+
+
+def test_a_scratch_block_removes_only_its_own_tables(spark):
+    earlier = workspace.store(spark.range(1))
+    with workspace.Scratch() as scratch:
+        inner = workspace.store(spark.range(2))
+        files = [Path(urlparse(name).path) for name in inner.inputFiles()]
+        kept = scratch.keep(inner)
+    assert files and not any(path.exists() for path in files)
+    assert (earlier.count(), kept.count()) == (1, 2)

@@ -28,7 +28,7 @@ CASES = {
     HourlyFrequencyStream: ("service_calls", "received_at", "counts", sql.STREAM_HOURLY_FREQUENCY),
     CallNeighborStream: ("service_calls", "received_at", "counts", sql.STREAM_CALL_NEIGHBORS),
     NewPairStream: ("service_calls", "received_at", "announcements", sql.STREAM_NEW_PAIRS),
-    SessionStream: ("events", "ts", "open_events", sql.STREAM_EVENT_ENTRIES),
+    SessionStream: ("events", "ts", "sessions", sql.STREAM_EVENT_ENTRIES),
     KingRankingStream: ("battle_csv_lines", "landed_at", "counts", sql.STREAM_KING_RANKINGS),
 }
 
@@ -149,7 +149,23 @@ def test_a_session_spans_batches_and_is_stored_once(feed):
     straggler = (2, at(1), 9, "y")
     later = [(1, at(6), 5, "c"), (1, at(6), 4, "b"), (1, at(20), 6, "d"), straggler]
     job = feed(SessionStream, later, EVENT_SCHEMA)
-    closed = [(1, at(0), at(6), 3, "a b c"), (2, at(0), at(0), 1, "x")]
-    assert sorted(rows(job.sessions.read())) == closed
-    assert_same_rows(rows(job.result()), [*closed, (1, at(20), at(20), 1, "d")])
-    assert rows(job.late.read()) == [straggler]
+    first, other = (1, at(0), at(6), 3, "a b c"), (2, at(0), at(1), 2, "x y")
+    assert_same_rows(rows(job.result()), [first, other, (1, at(20), at(20), 1, "d")])
+    job = feed(SessionStream, [(1, at(10), 7, "e"), (1, at(14), 8, "f")], EVENT_SCHEMA)
+    assert_same_rows(rows(job.result()), [(1, at(0), at(20), 6, "a b c e f d"), other])
+
+
+def test_a_call_counts_once_however_far_out_of_order_its_file_lands(feed):
+    old, new = (1, 1, "a", "b", at(0), at(0)), (2, 1, "a", "b", at(216), at(216))
+    for landing in ([new], [old], [old]):
+        job = feed(HourlyFrequencyStream, landing, CALL_SCHEMA)
+    assert sorted(rows(job.result(), "hour_start", "pair_count")) == [(at(0), 1), (at(216), 1)]
+
+
+def test_new_pairs_are_found_without_reading_the_announcements(feed, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.delattr(batch_table.BatchTable, "read")
+        feed(NewPairStream, [(5, 1, "a", "b", None, at(5))], CALL_SCHEMA)
+        later = [(number, 1, "a", target, None, at(number)) for number, target in enumerate("bcc")]
+        job = feed(NewPairStream, later, CALL_SCHEMA)
+    assert sorted(rows(job.result())) == [("a", "b", 5, at(5)), ("a", "c", 1, at(1))]
