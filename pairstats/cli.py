@@ -22,6 +22,7 @@ from pairstats.streaming.battles import KingRankingStream
 from pairstats.streaming.calls import CallNeighborStream, HourlyFrequencyStream, NewPairStream
 from pairstats.streaming.events import SessionStream
 from pairstats.streaming.lines import CollocationStream, CooccurrenceStream
+from pairstats.workspace import Scratch
 
 STREAMS = {
     "collocations": CollocationStream,
@@ -56,7 +57,7 @@ def _table_report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables, and store its rows in OUTPUT/result."""
-    require_separate(spark, args.data_dir, args.output)
+    require_separate(spark, [args.data_dir], args.output)
     query = named_queries()[args.name]
     publishes = "output" in inspect.signature(query).parameters
     options = {"output": f"{args.output}/published"} if publishes else {}
@@ -97,14 +98,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("-s", "--min-support", type=int, default=MIN_SUPPORT, help="least count of a pair")
     add("-ml", "--min-llr", type=float, default=MIN_LLR, help="least score of a pair")
     add("--skip-malformed", action="store_true", help="skip bad lines instead of failing")
-    add("input", help="a file, folder or glob")
+    add("input", help="files, folders or globs, separated by commas")
     add("output", help="the folder to replace")
 
     add = command("cooccurrence", _cooccurrence)
     add("-n", "--window", type=int, default=WINDOW, help="positions to look to either side")
     add("-min", "--min-count", type=int, default=MIN_COUNT, help="count that a pair must exceed")
     add("-top", "--top", type=int, default=TOP, help="neighbors to keep per word")
-    add("input", help="a file, folder or glob")
+    add("input", help="files, folders or globs, separated by commas")
     add("output", help="the folder to replace")
 
     add = command("table-report", _table_report)
@@ -137,4 +138,5 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:27} {inspect.getdoc(query)}")
     else:
         spark = SparkSession.getActiveSession() or build_session(args.command, dict(args.conf))
-        args.action(spark, args)
+        with Scratch():
+            args.action(spark, args)

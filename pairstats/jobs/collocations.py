@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,25 +11,27 @@ from pyspark.sql import functions as F
 from pairstats.functions.times import timestamp, week_start
 from pairstats.operators import collocation
 from pairstats.operators.collocation import MIN_LLR, MIN_SUPPORT
+from pairstats.operators.skew import join_balanced
 from pairstats.sources.batch_table import BatchTable
 from pairstats.sources.folders import require_separate
 from pairstats.sources.sinks import write_scored_bigrams
+from pairstats.sources.tables import write_table
 from pairstats.sources.text import OnMalformed, read_pairs, text_scan
-from pairstats.workspace import materialize
+from pairstats.workspace import materialize, store
 
 SCORERS = ("g_2", "freq")
 
 
 def run_collocations(
     spark: SparkSession,
-    input_path: str,
+    input_path: str | Sequence[str],
     output_path: str,
     scorer: str,
     min_support: int = MIN_SUPPORT,
     min_llr: float = MIN_LLR,
     on_malformed: OnMalformed = "error",
 ) -> DataFrame:
-    """Rank the pair lines of a file, folder or glob, and replace ``output_path`` with the ranking.
+    """Replace ``output_path`` with the ranking of the pair lines in files, folders or globs.
 
     ``scorer`` is ``"g_2"``, or ``"freq"``, which ignores both thresholds. The ranking is complete
     before the old output is touched, so bad input leaves it as it was. Returns the
@@ -50,8 +53,10 @@ class PairCountStore:
     """The counts and dates of all pairs so far, so that old files need never be read again."""
 
     _SCHEMA = "source string, target string, pair_count bigint, first_date date, last_date date"
+    _FILE_COLUMNS = ("landed_at", "log_date", "feed", "file_name")
 
     def __init__(self, spark: SparkSession, path: str):
+        self._path = path
         self._table = BatchTable(spark, path, self._SCHEMA)
 
     @property
@@ -86,12 +91,28 @@ class PairCountStore:
         self._table.replace(self._table.next_batch_id, merged, label=batch)
 
     def merge_weeks(self, lines: DataFrame) -> None:
-        """Merge one batch per calendar week of ``landed_at``. Each week must be complete."""
-        landed = F.col("landed_at")
-        weeks = lines.select(week_start("landed_at")).distinct().collect()
-        for monday in sorted(row[0] for row in weeks):
+        """Merge the files that are new to the store, in one batch per week of ``landed_at``.
+
+        A file is the lines with one ``landed_at``, ``log_date`` and, if given, ``feed`` and
+        ``file_name``. Each batch records its files, so a week may be offered again as it fills up.
+        """
+        key = [name for name in self._FILE_COLUMNS if name in lines.columns]
+        files = lines.groupBy(*key).count()
+        records = [self._record(batch) for batch in self.batches if batch.startswith("files-")]
+        if records:
+            merged = lines.sparkSession.read.schema(files.schema).parquet(*records)
+            files = files.join(merged, key, "anti")
+        files = store(files)
+        for (monday,) in sorted(files.select(week_start("landed_at")).distinct().collect()):
             start, end = timestamp(monday), timestamp(monday + timedelta(days=7))
-            self.merge(f"week-{monday}", lines.where((landed >= start) & (landed < end)))
+            in_week = (F.col("landed_at") >= start) & (F.col("landed_at") < end)
+            # The record counts only once the batch of its name is committed.
+            batch = f"files-{self._table.next_batch_id}-week-{monday}"
+            record = write_table(files.where(in_week), self._record(batch))
+            self.merge(batch, join_balanced(lines.where(in_week), record, key, "count"))
+
+    def _record(self, batch: str) -> str:
+        return f"{self._path}/merged/{batch}"
 
     def collocations(self, min_support: int = MIN_SUPPORT, min_llr: float = MIN_LLR) -> DataFrame:
         """The stored pairs that pass both thresholds, with their G2 ``score``."""

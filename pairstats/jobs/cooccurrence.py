@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +24,13 @@ from pairstats.workspace import materialize, materialize_measured
 
 def run_cooccurrence(
     spark: SparkSession,
-    input_path: str,
+    input_path: str | Sequence[str],
     output_path: str,
     window: int = WINDOW,
     min_count: int = MIN_COUNT,
     top: int = TOP,
 ) -> DataFrame:
-    """Replace ``output_path`` with the top neighbors in the entry lines of a file, folder or glob.
+    """Replace ``output_path`` with the top neighbors in the entry lines of files, folders or globs.
 
     A pair must be counted more than ``min_count`` times. A ``window`` or ``top`` below 1 gives an
     empty result. Returns the ``word, neighbor, score`` rows that were written.

@@ -14,16 +14,16 @@ from pairstats.operators.calls import call_entries, fits_entry
 from pairstats.operators.cooccurrence import with_children
 from pairstats.sources.sinks import quarantine_malformed, write_lines
 from pairstats.sources.tables import write_table
-from pairstats.sources.text import OnMalformed, read_entries, read_pairs
-from pairstats.workspace import materialize
+from pairstats.sources.text import OnMalformed, or_fail, read_entries, read_pairs
+from pairstats.workspace import materialize, store
 
 
 def load_pairs(
     lines: DataFrame, output_path: str, names: tuple[str, str] = ("source", "target")
 ) -> DataFrame:
     """Write the well-formed lines to the table ``pairs``. Returns all lines, flagged."""
-    flagged = read_pairs(lines, names, on_malformed="flag")
-    write_table(read_pairs(lines, names, on_malformed="drop"), f"{output_path}/pairs")
+    flagged = store(read_pairs(lines, names, on_malformed="flag"))
+    write_table(flagged.where("NOT malformed").drop("line", "malformed"), f"{output_path}/pairs")
     quarantine_malformed(flagged, f"{output_path}/quarantine")
     return flagged
 
@@ -68,8 +68,9 @@ def load_saved_results(
     ``parser`` is ``read_scored_bigrams`` or ``read_scored_pairs``. If ``strict``, a malformed line
     fails the job.
     """
-    flagged = parser(lines, "flag")
-    write_table(parser(lines, "error" if strict else "drop"), f"{output_path}/results")
+    flagged = store(parser(lines, "flag"))
+    usable = or_fail(~F.col("malformed")) if strict else ~F.col("malformed")
+    write_table(flagged.where(usable).drop("line", "malformed"), f"{output_path}/results")
     quarantine_malformed(flagged, f"{output_path}/quarantine")
     return flagged
 

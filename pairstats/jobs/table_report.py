@@ -6,8 +6,16 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pairstats.operators.tables import format_rows, preview, typed_projection, value_counts
+from pairstats.operators.ordering import top_per_group
+from pairstats.operators.tables import (
+    PREVIEW_ROWS,
+    cell_counts,
+    format_rows,
+    preview,
+    typed_projection,
+)
 from pairstats.sources.folders import require_separate
 from pairstats.sources.tables import table_scan, write_table
 
@@ -22,10 +30,12 @@ def describe_battles(battles: DataFrame) -> DataFrame:
     return format_rows(records, SENTENCE, "battle_number", "defender_king")
 
 
-def _king_ranking(battles: DataFrame, section: str, column: str) -> DataFrame:
-    commonest = preview(value_counts(battles, column))
-    position = f"row_number() OVER (ORDER BY row_count DESC, {column})"
-    return commonest.selectExpr(f"'{section}'", position, column, "row_count")
+def _king_rankings(battles: DataFrame) -> DataFrame:
+    """The commonest kings of both sides, from one scan."""
+    kings = battles.selectExpr("attacker_king AS attackers", "defender_king AS defenders")
+    order = [F.desc("row_count"), "column_value"]
+    ranked = top_per_group(cell_counts(kings, kings.columns), ["column_name"], order, PREVIEW_ROWS)
+    return ranked.select("column_name", "rank", "column_value", "row_count")
 
 
 def run_table_report(
@@ -38,7 +48,7 @@ def run_table_report(
     battle, the names in the ``preview``, and the 20 commonest ``attackers`` and ``defenders``.
     """
     if "path" in options:
-        require_separate(spark, options["path"], output_path)
+        require_separate(spark, [options["path"]], output_path)
     battles = table_scan(spark, format, **options)
     first = write_table(preview(battles, order_by=["battle_number"]), f"{output_path}/preview")
     sections = [
@@ -49,7 +59,6 @@ def run_table_report(
             "bigint(NULL) AS battle_count",
         ),
         first.selectExpr("'preview'", "battle_number", "name", "NULL"),
-        _king_ranking(battles, "attackers", "attacker_king"),
-        _king_ranking(battles, "defenders", "defender_king"),
+        _king_rankings(battles),
     ]
     return write_table(reduce(DataFrame.union, sections), f"{output_path}/report")

@@ -41,7 +41,7 @@ def value_counts(table: DataFrame, column: str) -> DataFrame:
     return counts.orderBy(F.desc("row_count"), _column(column))
 
 
-def _cell_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+def cell_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, column_value, row_count`` for several columns in one scan, values as text."""
     as_text = table.select(*(_column(name).cast("string").alias(name) for name in columns))
     cells = as_text.unpivot([], None, "column_name", "column_value")
@@ -51,7 +51,7 @@ def _cell_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 def ranked_value_counts(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``column_name, column_value, row_count, rank`` for every value of several columns."""
     order = [F.desc("row_count"), "column_value"]
-    return with_rank(_cell_counts(table, columns), order, by=["column_name"])
+    return with_rank(cell_counts(table, columns), order, by=["column_name"])
 
 
 def table_profile(table: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def table_profile(table: DataFrame) -> DataFrame:
     )
     present = "FILTER (WHERE column_value IS NOT NULL)"
     profile = (
-        _cell_counts(table, table.columns)
+        cell_counts(table, table.columns)
         .union(blank)
         .groupBy("column_name")
         .agg(

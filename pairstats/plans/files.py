@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.jobs import loading
+from pairstats.jobs.input_audit import audit_archive
 from pairstats.operators import saved_runs
 from pairstats.operators.collocation import collocations_g2
 from pairstats.operators.cooccurrence import cooccurrence
@@ -31,6 +32,11 @@ def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.malformed_line_report(load_table(spark, data_dir, "pair_lines"))
 
 
+def multi_path_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each pair file of a run over all days contributes, and which files were sent again."""
+    return audit_archive(load_table(spark, data_dir, "pair_lines"), new_folder(spark, "pair_files"))
+
+
 def read_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the entry lines that have children into a table of parents and ordered children."""
     lines = inputs.entry_lines(spark, data_dir)
@@ -58,11 +64,11 @@ def read_scored_pairs(spark: SparkSession, data_dir: str, output: str | None = N
 def write_scored_bigrams(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Save the G2 collocations as text, and return what a reader of those files gets back."""
+    """Save the G2 collocations as text, and return each line with what a reader makes of it."""
     output = output or new_folder(spark, "write_scored_bigrams")
     sinks.write_scored_bigrams(collocations_g2(inputs.bigrams(spark, data_dir)), output)
-    saved = text.read_scored_bigrams(text.text_scan(spark, output), on_malformed="drop")
-    return saved.select("source", "target", "score")
+    saved = text.read_scored_bigrams(text.text_scan(spark, output), on_malformed="flag")
+    return saved.select("line", "source", "target", "score", "malformed")
 
 
 def write_scored_pairs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

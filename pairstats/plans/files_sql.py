@@ -69,7 +69,7 @@ READ_SCORED_PAIRS = statement(
 )
 
 WRITE_SCORED_BIGRAMS = statement(
-    "SELECT source, target, score FROM saved WHERE NOT malformed",
+    "SELECT line, source, target, score, malformed FROM saved",
     PAIRS,
     SCORED,
     f"written AS (SELECT concat_ws(',', source, target, score) AS line FROM scored WHERE {STRONG})",

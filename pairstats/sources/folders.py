@@ -5,6 +5,8 @@ They go through Hadoop, so they work on every file system that the session can r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -47,9 +49,32 @@ class Folder:
         self._file_system.delete(self._to_path(self._path, name), True)
 
 
-def require_separate(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """Refuse an output folder that would erase the input, or be read as input by the next run."""
-    source = Folder(spark, input_path).uri().rstrip("/") + "/"
-    target = Folder(spark, output_path).uri().rstrip("/") + "/"
-    if source.startswith(target) or target.startswith(source):
-        raise ValueError(f"The output {output_path} overlaps the input {input_path}")
+def split_paths(paths: str | Sequence[str]) -> list[str]:
+    """The files, folders or globs of a list. In text, commas outside braces separate them."""
+    if not isinstance(paths, str):
+        return list(paths)
+    found, depth = [""], 0
+    for char in paths:
+        depth += (char == "{") - (char == "}")
+        if char == "," and depth == 0:
+            found.append("")
+        else:
+            found[-1] += char
+    return found
+
+
+def require_separate(spark: SparkSession, inputs: str | Sequence[str], output_path: str) -> None:
+    """Refuse an output folder that would erase an input, or be read as input by the next run."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+
+    def steps(path: str) -> list[str]:
+        return [name for name in Folder(spark, path).uri().split("/") if name]
+
+    def fits(glob: str, name: str) -> bool:
+        return glob == name or hadoop.GlobPattern(glob).matches(name)
+
+    for path in split_paths(inputs):
+        for glob in hadoop.GlobExpander.expand(path):
+            # One lies within the other if they agree for as many steps as the shorter has.
+            if all(map(fits, steps(glob), steps(output_path))):
+                raise ValueError(f"The output {output_path} overlaps the input {path}")

@@ -36,6 +36,15 @@ def unpack_lines(archive: DataFrame, path: str) -> str:
     return path
 
 
+def unpack_folders(archive: DataFrame, path: str, folders: Sequence[str]) -> None:
+    """:func:`unpack_lines` into one subfolder per value of the ``folders`` columns."""
+    # Any line may come to open a file here, so one with a byte order mark gets a file to itself.
+    at_risk = F.col("line").startswith(_BYTE_ORDER_MARK)
+    line = F.concat(F.when(at_risk, _BYTE_ORDER_MARK).otherwise(""), "line")
+    lines = archive.withColumns({"line": line, "piece": F.when(at_risk, F.col("line_id"))})
+    write_lines(lines.hint("rebalance", *folders), path, [*folders, "piece"])
+
+
 def write_scored_bigrams(scored: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write ``source,target,score`` lines.
 

@@ -13,6 +13,7 @@ passes all other columns through. ``on_malformed`` says what a line that cannot
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,13 +22,17 @@ from pyspark.sql import functions as F
 from pairstats.functions.evaluation import once
 from pairstats.functions.numbers import parse_decimal, parse_integer
 from pairstats.functions.tokens import entry_children, entry_parent, field
+from pairstats.sources.folders import split_paths
 
 OnMalformed = Literal["error", "drop", "flag"]
 
 
-def text_scan(spark: SparkSession, path: str) -> DataFrame:
-    """One row of ``file_name, line`` per line of a file, a folder tree or a glob."""
-    return name_lines(spark.read.text(path, recursiveFileLookup=True))
+def text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """One row of ``file_name, line`` per line of some files, folder trees or globs.
+
+    ``paths`` is a list, or text with commas between them. One that matches nothing is an error.
+    """
+    return name_lines(spark.read.text(split_paths(paths), recursiveFileLookup=True))
 
 
 def name_lines(text: DataFrame) -> DataFrame:
@@ -76,6 +81,12 @@ def saved_score(line: str = "line") -> Column:
     return field(F.concat(line, F.lit(",,")), ",", 3)
 
 
+def or_fail(well_formed: Column) -> Column:
+    """True where the condition holds. Any other row fails the job, which names its ``line``."""
+    failure = F.raise_error(F.format_string("Malformed line: '%s'", "line"))
+    return F.when(well_formed, True).otherwise(failure)
+
+
 def _parse_saved(
     lines: DataFrame, names: tuple[str, str], score: Column, on_malformed: OnMalformed
 ) -> DataFrame:
@@ -95,6 +106,5 @@ def _parse(
         parsed = [F.when(~F.col("malformed"), value).alias(name) for name, value in columns.items()]
         return flagged.select(*lines.columns, *parsed, "malformed")
     if on_malformed == "error":
-        failure = F.raise_error(F.format_string("Malformed line: '%s'", "line"))
-        well_formed = F.when(well_formed, True).otherwise(failure)
+        well_formed = or_fail(well_formed)
     return lines.where(well_formed).withColumns(columns).drop("line")

@@ -1,6 +1,6 @@
 """The entry points: what they write, and how they behave when run again or stopped."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from pairstats.jobs import loading
 from pairstats.jobs.battle_exports import load_exports, merge_exports, merged_battles
 from pairstats.jobs.collocations import PairCountStore, run_collocations
 from pairstats.jobs.cooccurrence import run_cooccurrence, run_rolling_cooccurrence
+from pairstats.jobs.input_audit import audit_archive
 from pairstats.plans import files
 from pairstats.sources.tables import load_table
 from pairstats.sources.text import read_scored_pairs
@@ -70,6 +71,52 @@ def test_an_output_that_overlaps_the_input_is_refused(spark, pairs, tmp_path):
     assert pairs.exists()
 
 
+@pytest.mark.parametrize("source", ["03-*", "03-0[12]/*.txt", "{x/y,03-01}", "x,{logs}/03-01"])
+def test_an_output_that_a_glob_or_list_reaches_is_refused(spark, tmp_path, source):
+    (tmp_path / "03-01").mkdir()
+    (tmp_path / "03-01" / "pairs.txt").write_text("a b\n")
+    paths = f"{tmp_path}/{source}".replace("{logs}", str(tmp_path))
+    with pytest.raises(ValueError, match="overlaps"):
+        run("collocations", "--algo", "freq", paths, tmp_path / "03-01")
+    assert (tmp_path / "03-01" / "pairs.txt").exists()
+
+
+def test_several_input_paths_are_read_and_each_must_match(spark, pairs, tmp_path):
+    (tmp_path / "more.txt").write_text("red fox\n")
+    run("collocations", "--algo", "freq", f"{pairs},{tmp_path}/{{more,x}}.*", tmp_path / "out")
+    assert saved_lines(tmp_path / "out")[0] == "red,fox,0.6"
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        run_cooccurrence(spark, [str(pairs), f"{tmp_path}/missing*"], str(tmp_path / "out"))
+
+
+def test_files_that_were_sent_again_are_found(spark, tmp_path):
+    contents = {"late": "a b|x|a b", "a, first": "x|a b|a b", "fewer": "a b|x|x", "z": "a b|a b|x"}
+    archive = [
+        ("feed", date(2025, 3, 3), name, datetime(2025, 3, 5 if name == "late" else 4), line)
+        for name, text in contents.items()
+        for line in [*text.split("|"), "\ufeff", ""]
+    ]
+    schema = "feed string, log_date date, file_name string, landed_at timestamp_ntz, line string"
+    lines = spark.createDataFrame(archive, schema).withColumn("line_id", F.hash("file_name"))
+    assert sorted(rows(audit_archive(lines, str(tmp_path)).drop("feed", "log_date"))) == [
+        ("a, first", 5, 2, None),
+        ("fewer", 5, 1, None),
+        ("late", 5, 2, "a, first"),
+        ("z", 5, 2, "a, first"),
+    ]
+
+
+def test_a_week_can_be_offered_again_as_it_fills_up(spark, tmp_path):
+    day = date(2025, 3, 1)
+    landings = [(3, "a b"), (3, "c d"), (5, "a b"), (4, "a b")]
+    lines = [(day, line, datetime(2025, 3, landed)) for landed, line in landings]
+    for count in (2, 3, 4, 4):
+        offered = spark.createDataFrame(lines[:count], f"{DATED_LINES}, landed_at timestamp_ntz")
+        PairCountStore(spark, str(tmp_path)).merge_weeks(offered)
+    ranking = PairCountStore(spark, str(tmp_path)).collocations()
+    assert rows(ranking) == [("a", "b", 3, day, day, 4.49868116)]
+
+
 def test_the_cooccurrence_command(spark, tmp_path):
     entries, output = tmp_path / "entries.txt", tmp_path / "out"
     entries.write_text("p tea cup pot\nq tea lid pot\nchildless\n")
