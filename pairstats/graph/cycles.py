@@ -1,4 +1,4 @@
-"""Strongly connected components."""
+"""Strongly connected components, and the order among them."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import label_ends, name_groups
 from pairstats.graph.propagation import lowest_values, random_ids
+from pairstats.operators.skew import join_balanced
 from pairstats.workspace import materialize, store
 
 
@@ -37,6 +38,25 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     return name_groups(reduce(DataFrame.union, found), ["search", "label"]).where("size > 1")
 
 
+def start_waves(nodes: DataFrame, dependencies: DataFrame) -> DataFrame:
+    """``node, group, wave``: an order in which every ``src`` starts after each of its ``dst``.
+
+    The nodes of a cycle group start together, and any other node is a group alone. A group's wave
+    is the length of the longest chain of other groups that it depends on.
+    """
+    edges = store(dependencies.select("src", "dst").distinct())
+    members = nodes.join(cycle_groups(edges), "node", "left")
+    members = store(members.selectExpr("node", "coalesce(`group`, node) AS label"))
+    between = label_ends(edges, members).where("src_label != dst_label")
+    # Groups form no cycles, so at a cost of -1 per step the lowest value marks the longest chain.
+    steps = between.selectExpr("dst_label AS src", "src_label AS dst", "-1 AS cost")
+    starts = steps.selectExpr("src AS node", "0 AS value").distinct()
+    depths = lowest_values(steps, starts).toDF("label", "value")
+    waves = members.groupBy("label").count().join(depths, "label", "left")
+    placed = join_balanced(members, store(waves), ["label"], "count")
+    return placed.selectExpr("node", "label AS group", "coalesce(-value, 0) AS wave")
+
+
 def _passable_nodes(edges: DataFrame) -> DataFrame:
     """The nodes that have both a way in and a way out."""
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, leaves)")

@@ -10,8 +10,10 @@ from pairstats.functions.scores import expected_count
 from pairstats.functions.tokens import listed_names
 from pairstats.operators import collocation
 from pairstats.operators.baskets import list_neighbors
+from pairstats.operators.ordering import with_previous, with_rank
 from pairstats.operators.tables import latest_per_key
 from pairstats.sources.csv_records import read_csv_records
+from pairstats.workspace import store
 
 BATTLE_KEY = "battle_number"
 BATTLE_SCHEMA = StructType(
@@ -55,6 +57,35 @@ def newest_records(records: DataFrame) -> DataFrame:
     return latest_per_key(records.where("status = 'ok'"), [BATTLE_KEY], EXPORT_VERSION)
 
 
+def battle_versions(battles: DataFrame, records: DataFrame) -> DataFrame:
+    """Every state that each battle has had, from the stored table and :func:`read_exports`.
+
+    Of a battle's valid records at one ``exported_at`` the last line counts, and it opens a
+    ``version`` if it changes anything. Beside the battle columns, a version has ``line_id``,
+    ``valid_from`` (both null for a stored row), ``valid_to`` and its ``changed_columns``.
+    """
+    names, key = BATTLE_SCHEMA.names, [BATTLE_KEY]
+    state = F.struct(*names).alias("state")
+    exported = latest_per_key(records.where("status = 'ok'"), [*key, "exported_at"], ["line_id"])
+    timeline = exported.select(*key, state, "line_id", F.col("exported_at").alias("valid_from"))
+    timeline = timeline.unionByName(battles.select(*key, state), allowMissingColumns=True)
+
+    differing = (F.expr(f"IF(state.{name} <=> previous.{name}, NULL, '{name}')") for name in names)
+    changes = F.when(F.isnotnull("previous"), F.concat_ws(",", *differing))
+    compared = with_previous(store(timeline), key, ["valid_from"], "state")
+    changed = compared.where("NOT state <=> previous").withColumn("changed_columns", changes)
+    versions = store(changed.drop("previous"))
+    closed = with_previous(versions, key, [F.desc("valid_from")], "valid_from")
+    return with_rank(closed, ["valid_from"], by=key).selectExpr(
+        "state.*",
+        "int(rank) AS version",
+        "line_id",
+        "valid_from",
+        "previous AS valid_to",
+        "changed_columns",
+    )
+
+
 def king_ledger(battles: DataFrame) -> DataFrame:
     """Each king's attacks, defences, wins, losses, distinct opponents and active years."""
     roles = battles.selectExpr(

@@ -84,5 +84,13 @@ def battle_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     return merge_exports(table_scan(spark, data_dir), _export_lines(spark, data_dir), output)
 
 
+def battle_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every version of every battle, so that a report can be repeated as of any time."""
+    records = battles.read_exports(_export_lines(spark, data_dir))
+    versions = battles.battle_versions(table_scan(spark, data_dir), records)
+    stored = sources.write_table(versions, output or new_folder(spark, "battle_history"))
+    return stored.drop(*battles.BATTLE_SCHEMA.names[1:])
+
+
 def _export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.load_table(spark, data_dir, "battle_csv_lines", spread_by="line_id")

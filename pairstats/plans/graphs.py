@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pairstats.graph import reach
 from pairstats.graph.communities import communities
 from pairstats.graph.components import connected_components
-from pairstats.graph.cycles import cycle_groups
+from pairstats.graph.cycles import cycle_groups, start_waves
 from pairstats.graph.pagerank import pagerank
+from pairstats.graph.triangles import triangle_counts
 from pairstats.operators.calls import call_counts
 from pairstats.operators.cooccurrence import half_matrix, min_count, parent_children
 from pairstats.plans import inputs
@@ -32,6 +33,19 @@ def call_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
     return cycle_groups(edges).toDF("service", "cycle_group", "group_size")
 
 
+def service_start_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start-up waves in which each service follows its dependencies, and cycles start together."""
+    entries = inputs.entries(spark, data_dir).where("parent != ''")
+    services = entries.selectExpr("explode(array_append(children, parent)) AS node").distinct()
+    waves = start_waves(services, parent_children(entries).toDF("src", "dst"))
+    return waves.toDF("service", "start_group", "wave")
+
+
+def neighbor_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word's triangles, which tell the words inside a tight group from hubs between groups."""
+    return triangle_counts(_links(spark, data_dir)).withColumnRenamed("node", "word")
+
+
 def neighbor_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of words that some chain of repeated neighbors connects."""
     components = connected_components(_links(spark, data_dir))

@@ -1,4 +1,4 @@
-"""Every query that has a DuckDB statement returns the same rows as that statement."""
+"""Every query returns the rows of its DuckDB statement, and of its plain Python definition."""
 
 import importlib
 import importlib.util
@@ -6,6 +6,7 @@ import importlib.util
 import pytest
 
 from pairstats.plans.catalog import named_queries
+from tests.support import definitions
 from tests.support.frames import assert_same_rows, rows, run_sql
 
 QUERIES = named_queries()
@@ -23,7 +24,10 @@ def assert_agreement(spark, name, data_dir):
     assert expected, "the tables should give the query something to return"
     result = QUERIES[name](spark, data_dir)
     assert result.columns == columns
-    assert_same_rows(rows(result), expected)
+    found = rows(result)
+    assert_same_rows(found, expected)
+    if hasattr(definitions, name):
+        assert_same_rows(found, getattr(definitions, name)(data_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if statement_of(name)])
@@ -38,6 +42,17 @@ def test_agreement_of_the_main_jobs_on_larger_tables(spark, medium_dir, name, as
     assert_agreement(spark, name, medium_dir)
 
 
+@pytest.mark.parametrize("tables", ["odd_dir", "small_dir"])
+@pytest.mark.parametrize(
+    "name", [name for name in QUERIES if hasattr(definitions, name) and not statement_of(name)]
+)
+def test_queries_without_a_statement_match_their_definitions(spark, request, name, tables):
+    data_dir = request.getfixturevalue(tables)
+    expected = list(getattr(definitions, name)(data_dir))
+    assert expected
+    assert_same_rows(rows(QUERIES[name](spark, data_dir)), expected)
+
+
 def test_sessions_agree_without_adaptive_execution(spark, odd_dir, settings):
     settings({"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"})
     assert_agreement(spark, "stream_event_entries", odd_dir)
