@@ -71,7 +71,8 @@ def _move_nodes(edges: DataFrame, tolerance: float, volume: int, level: int) ->
     with Adjacency(edges.where("src != dst").join(degrees, "dst").unionByName(loops)) as graph:
         for sweep in count():
             seed = sweep * _MAX_LEVELS + level
-            wishes = materialize(_wishes(graph, state, volume, seed))
+            # Stored, because the size estimates of checkpoints would multiply from sweep to sweep.
+            wishes = store(_wishes(graph, state, volume, seed))
             gain, crowds = _demand(wishes, volume)
             if gain <= tolerance or (sweep >= _PATIENCE and gain > gains[-_PATIENCE] / 2):
                 break
