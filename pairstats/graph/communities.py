@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import Adjacency, label_ends
 from pairstats.graph.components import connected_components
 from pairstats.operators.ordering import top_per_group
-from pairstats.operators.skew import join_balanced, join_lookup
+from pairstats.operators.skew import join_lookup
 from pairstats.workspace import materialize, store
 
-# A level has stalled when this many sweeps have not halved the gain that is still to be had.
-_PATIENCE = 3
+_SWEEPS_PER_LEVEL = 3
 _MAX_LEVELS = 100
 # One node in this many sits out each sweep, so that neighbors cannot swap places forever.
 _IDLE_ONE_IN = 6
@@ -37,10 +34,10 @@ def communities(links: DataFrame) -> DataFrame:
 def community_labels(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """``node, label`` for materialized ``src, dst, weight`` edges, each given in both directions.
 
-    This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. When the
-    sweeps settle, the communities become the nodes of the next level, until all possible moves
-    together promise less modularity than ``tolerance``. A search that does not get there fails.
-    Every arbitrary choice is a hash of names, so the same edges give the same result.
+    This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. After a few
+    sweeps the communities become the nodes of the next level, until all possible moves together
+    promise less modularity than ``tolerance``. Every arbitrary choice is a hash of names, so the
+    same edges give the same result. A search that does not converge fails.
     """
     volume = edges.agg(F.sum("weight")).first()[0]
     membership = None
@@ -51,8 +48,8 @@ def community_labels(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
         if membership is None:
             membership = labels
         else:
-            joined = join_balanced(membership, store(labels.toDF("label", "coarser")), ["label"])
-            membership = store(joined.selectExpr("node", "coarser AS label"))
+            joined = membership.join(labels.toDF("label", "coarser"), "label")
+            membership = joined.selectExpr("node", "coarser AS label")
         merged = label_ends(edges, labels).groupBy("src_label", "dst_label").sum("weight")
         edges = store(merged.toDF("src", "dst", "weight"))
     else:
@@ -63,20 +60,18 @@ def community_labels(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
 
 
 def _move_nodes(edges: DataFrame, tolerance: float, volume: int, level: int) -> DataFrame | None:
-    """``node, label`` after sweeping from singletons, or None if no move is worthwhile."""
+    """``node, label`` after some sweeps from singletons, or None if no move is worthwhile."""
     degrees = materialize(edges.groupBy("dst").agg(F.sum("weight").alias("degree")))
     loops = degrees.selectExpr("dst", "dst AS src", "0 AS weight", "degree")
     state = degrees.selectExpr("dst AS node", "dst AS label", "degree AS volume", "1L AS size")
-    labels, gains = None, []
+    labels = None
     with Adjacency(edges.where("src != dst").join(degrees, "dst").unionByName(loops)) as graph:
-        for sweep in count():
-            seed = sweep * _MAX_LEVELS + level
-            # Stored, because the size estimates of checkpoints would multiply from sweep to sweep.
-            wishes = store(_wishes(graph, state, volume, seed))
+        for sweep in range(_SWEEPS_PER_LEVEL):
+            seed = level * _SWEEPS_PER_LEVEL + sweep
+            wishes = materialize(_wishes(graph, state, volume, seed))
             gain, crowds = _demand(wishes, volume)
-            if gain <= tolerance or (sweep >= _PATIENCE and gain > gains[-_PATIENCE] / 2):
+            if gain <= tolerance:
                 break
-            gains.append(gain)
             moved = _admit(wishes, crowds, volume, seed)
             labels = moved.select("node", "label")
             totals = moved.groupBy("label").agg(
