@@ -13,7 +13,7 @@ from pairstats.graph.communities import community_labels
 from pairstats.operators.cooccurrence import cooccurrence_matrix, with_children
 from pairstats.operators.skew import join_balanced
 from pairstats.sources.tables import write_table
-from pairstats.workspace import materialize
+from pairstats.workspace import materialize, store
 
 
 @dataclass(frozen=True)
@@ -23,7 +23,8 @@ class TopicModel:
     The themes are the communities of children that tend to stand side by side, each named after
     its lowest child. So their number follows the data and need not be chosen. Every child with a
     neighbor has one theme. Its affinity is the chance that two of its neighbors both belong to that
-    theme, so a child that is common everywhere weighs little.
+    theme, so a child that is common everywhere weighs little. Such a child also counts for little
+    as a neighbor, or the one theme that happens to hold it would outweigh all the others.
     """
 
     affinities: DataFrame
@@ -34,10 +35,10 @@ class TopicModel:
         matrix = cooccurrence_matrix(entries).where("word != neighbor")
         edges = materialize(matrix.toDF("src", "dst", "weight"))
         themes = name_groups(community_labels(edges), ["label"]).withColumnRenamed("group", "label")
-        inner = "sum(IF(src_label = dst_label, weight, 0))"
-        members = label_ends(edges, themes).groupBy("src", "src_label")
-        affinities = members.agg(F.expr(f"pow({inner} / sum(weight), 2)"))
-        return cls(affinities.toDF("child", "topic", "affinity"))
+        ties = label_ends(edges, themes)
+        plain = store(_affinities(ties).selectExpr("child AS dst", "affinity"))
+        telling = join_balanced(ties, plain, ["dst"])
+        return cls(_affinities(telling.withColumn("weight", F.expr("weight * affinity"))))
 
     def save(self, path: str) -> TopicModel:
         """Write the model, and return one that reads from there."""
@@ -62,3 +63,10 @@ class TopicModel:
         mixes = with_children(entries).select("line_id").join(weights, "line_id", "left")
         share = "coalesce(round(weight / total, 12), 1) AS share"
         return mixes.selectExpr("line_id", "topic", share)
+
+
+def _affinities(ties: DataFrame) -> DataFrame:
+    """``child, topic, affinity`` from weighted edges with the theme of either end."""
+    inner = "zeroifnull(try_divide(sum(IF(src_label = dst_label, weight, 0)), sum(weight)))"
+    members = ties.groupBy("src", "src_label").agg(F.expr(f"pow({inner}, 2)"))
+    return members.toDF("child", "topic", "affinity")
