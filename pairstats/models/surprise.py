@@ -5,29 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.operators.collocation import bigram_counts
 from pairstats.operators.documents import adjacent_bigrams
+from pairstats.operators.skew import join_balanced
 from pairstats.workspace import store
 
+_STEP = ["source", "target"]
 
-def entry_surprise(training: DataFrame, entries: DataFrame) -> DataFrame:
-    """``line_id, step_count, mean_surprise, max_surprise`` for the entries that have a step.
 
-    A step from child a to the next child b surprises by -ln((c + 1) / (h + V)). In ``training``, c
-    counts that step and h all steps from a, and V is the number of distinct children plus 1.
-    """
-    # A closing step to null makes every child a source, so one pass also yields the vocabulary.
-    closed = training.selectExpr("concat(children, array(NULL)) AS children")
-    steps = store(bigram_counts(adjacent_bigrams(closed)))
-    leaving = F.expr("sum(pair_count) FILTER (WHERE target IS NOT NULL) AS head_count")
-    heads = store(steps.groupBy("source").agg(leaving))
-    vocabulary = heads.selectExpr("count(*) + 1").scalar()
-    surprise = F.ln((F.zeroifnull("head_count") + vocabulary) / (F.zeroifnull("pair_count") + 1))
+def entry_surprise(training: DataFrame, entries: DataFrame) -> DataFrame:
+    """``line_id, step_count, mean_surprise, max_surprise`` for the entries that have a step."""
     return (
-        adjacent_bigrams(entries, ["line_id"])
-        .join(steps, ["source", "target"], "left")
-        .join(heads, "source", "left")
-        .select("line_id", surprise.alias("surprise"))
+        step_surprise(training, entries)
         .groupBy("line_id")
         .agg(
             F.count("*").alias("step_count"),
@@ -35,3 +23,31 @@ def entry_surprise(training: DataFrame, entries: DataFrame) -> DataFrame:
             F.max("surprise").alias("max_surprise"),
         )
     )
+
+
+def step_surprise(training: DataFrame, entries: DataFrame) -> DataFrame:
+    """``line_id, source, target, surprise`` for every step of ``entries``.
+
+    A step from child a to the next child b surprises by -ln((c + 1) / (h + V)). In ``training``, c
+    counts that step and h all steps from a, and V is the number of distinct children plus 1.
+
+    Both inputs are counted together, so a hot step is spread over tasks even if it is new.
+    """
+    # A closing step to null makes every child a source, so one pass also yields the vocabulary.
+    closed = training.selectExpr("concat(children, array(NULL)) AS children", "true AS trains")
+    both = closed.union(entries.selectExpr("children", "false"))
+    counts = F.expr("count_if(trains) AS pair_count"), F.expr("count_if(NOT trains) AS asked")
+    steps = store(adjacent_bigrams(both, ["trains"]).groupBy(*_STEP).agg(*counts))
+    heads = store(
+        steps.groupBy("source").agg(
+            F.expr("sum(IF(target IS NULL, 0, pair_count)) AS head_count"),
+            F.expr("max(pair_count) > 0 AS is_known"),
+            F.count("*").alias("targets"),
+        )
+    )
+    vocabulary = heads.selectExpr("count_if(is_known) + 1").scalar()
+    surprise = F.ln((F.col("head_count") + vocabulary) / (F.col("pair_count") + 1))
+    asked = join_balanced(steps.where("asked > 0"), heads, ["source"], "targets")
+    scored = store(asked.select(*_STEP, "asked", surprise.alias("surprise")))
+    taken = join_balanced(adjacent_bigrams(entries, ["line_id"]), scored, _STEP, "asked")
+    return taken.select("line_id", *_STEP, "surprise")

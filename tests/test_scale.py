@@ -1,5 +1,6 @@
 """Plans and task sizes: what keeps the operators working on large, skewed input."""
 
+import math
 import random
 import re
 from collections import Counter, defaultdict
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import label_ends
+from pairstats.models.surprise import step_surprise
 from pairstats.operators import collocation, cooccurrence, documents, ordering, skew
 from pairstats.plans import battles, collocations, neighbors
 from pairstats.workspace import store
@@ -120,6 +122,15 @@ def test_a_hot_phrase_is_answered_from_a_broadcast(spark):
     assert Counter(rows(found, "source", "occurrences")) == {("hot", 50): 400, ("phrase", 49): 400}
 
 
+def test_a_hot_step_that_training_never_saw_is_scored_by_many_tasks(spark):
+    training = spark.range(10).selectExpr("array('a', 'b') AS children")
+    children = "IF(id % 2 = 0, array('new', 'hot'), array('a', string(id))) AS children"
+    steps = step_surprise(training, spark.range(6000).selectExpr("id AS line_id", children))
+    assert largest_task_share(steps) < 0.2
+    odds = Counter((source, round(math.exp(value))) for _, source, _, value in rows(steps))
+    assert odds == {("new", 3): 3000, ("a", 13): 3000}
+
+
 def test_the_broadcast_of_hot_keys_is_bounded(spark):
     keys = spark.range(3 * skew.MAX_HOT_KEYS).selectExpr("id", "1000000000L AS weight")
     assert skew.hot_keys(keys, F.col("weight")).isEmpty()
