@@ -16,6 +16,8 @@ from pairstats.workspace import store
 BLOCK_WORDS = 2048
 
 _BASKETS_PER_STEP = 512
+# A strip stands for up to a block of words, so far fewer of them than of plain rows fill a task.
+_STRIPS_PER_TASK = 16
 
 
 def best_products(cells: DataFrame, words: DataFrame, top: int) -> DataFrame:
@@ -24,28 +26,30 @@ def best_products(cells: DataFrame, words: DataFrame, top: int) -> DataFrame:
     ``cells`` has ``basket, word, copies``. ``words`` lists each possible neighbor as ``word``, with
     one of its baskets as ``home``, and with ``leads`` set if its own neighbors are wanted. Words
     are cut into blocks by their home, and a tile is two blocks with the baskets that they share.
+    A basket's cells within one block travel to their tiles as a single row, a *strip*.
     """
     ranked = with_rank(words.select("word", "home", "leads"), ["home", "word"])
     blocks = store(ranked.selectExpr("word", "leads", f"rank DIV {BLOCK_WORDS} AS block"))
     baskets = cells.groupBy("basket").count().withColumn("number", F.monotonically_increasing_id())
     numbered = join_balanced(cells, store(baskets), ["basket"], "count")
     numbered = numbered.selectExpr("number AS basket", "word", "copies")
-    placed = store(join_balanced(numbered, blocks, ["word"]))
-    present = store(placed.selectExpr("basket", "block AS other").distinct())
-    tiles = join_tiled(placed, present, ["basket"]).selectExpr(
+    placed = join_balanced(numbered, blocks, ["word"]).groupBy("basket", "block")
+    strips = store(placed.agg(F.expr("collect_list((word, copies, leads)) AS cells")))
+    present = strips.selectExpr("basket", "block AS other")
+    tiles = join_tiled(strips, present, ["basket"], _STRIPS_PER_TASK).selectExpr(
         "basket",
-        "word",
-        "copies",
-        "leads",
-        "stack(2, true, block, other, false, other, block) AS (asks, row_block, column_block)",
+        """stack(2, true, block, other, filter(cells, cell -> cell.leads),
+            false, other, block, cells) AS (asks, row_block, column_block, cells)""",
     )
 
     def multiply(tile: pa.Table) -> pa.Table:
+        packed = tile["cells"].combine_chunks()
+        strip, flat = packed.value_parent_indices().to_numpy(), packed.flatten()
         _, shared = np.unique(tile["basket"].to_numpy(), return_inverse=True)
-        step, place = np.divmod(shared, _BASKETS_PER_STEP)
-        asks, copies = tile["asks"].to_numpy(), tile["copies"].to_numpy()
-        names = [pc.unique(tile["word"].filter(side)).sort() for side in (asks, ~asks)]
-        numbers = [pc.index_in(tile["word"], each).fill_null(0).to_numpy() for each in names]
+        step, place = np.divmod(shared[strip], _BASKETS_PER_STEP)
+        asks, copies = tile["asks"].to_numpy()[strip], flat.field("copies").to_numpy()
+        names = [pc.unique(flat.field("word").filter(side)).sort() for side in (asks, ~asks)]
+        numbers = [pc.index_in(flat.field("word"), each).fill_null(0).to_numpy() for each in names]
 
         def dense(side: int, chosen: np.ndarray) -> np.ndarray:
             matrix = np.zeros((len(names[side]), place.max() + 1))
@@ -66,7 +70,7 @@ def best_products(cells: DataFrame, words: DataFrame, top: int) -> DataFrame:
     schema = words.selectExpr("word", "word AS neighbor", "double(NULL) AS score").schema
     # A tile is small but much work, so tasks must not be merged by their input size.
     tile = ["row_block", "column_block"]
-    dealt = tiles.where("leads OR NOT asks").repartition(shuffle_partitions(tiles), *tile)
+    dealt = tiles.where("size(cells) > 0").repartition(shuffle_partitions(tiles), *tile)
     offers = dealt.groupBy(*tile).applyInArrow(multiply, schema.toNullable())
     best = top_per_group(offers, ["word"], [F.desc("score"), "neighbor"], top)
     return best.select("word", "neighbor")
