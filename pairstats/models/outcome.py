@@ -60,7 +60,11 @@ class OutcomeModel:
         examples, rows = materialize_counted(labelled.unionByName(prior, allowMissingColumns=True))
         hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=buckets)
         learner = LogisticRegression(regParam=shrinkage / rows, standardization=False, tol=1e-4)
-        return cls(Pipeline(stages=[hasher, learner]).fit(examples))
+        fitted = Pipeline(stages=[hasher, learner]).fit(examples)
+        # The training summary drags the session into every task that saves or applies the model,
+        # and in Spark 4.1 a session that has used an Observation cannot be serialized.
+        fitted.stages[-1]._java_obj.setSummary(battles.sparkSession._jvm.scala.Option.empty())
+        return cls(fitted)
 
     def save(self, path: str) -> None:
         self.stages.write().overwrite().save(path)

@@ -8,6 +8,8 @@ from statistics import mean
 
 import numpy
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from pairstats.models.next_child import NextChildModel, guess_last_children
 from pairstats.models.outcome import OutcomeModel
@@ -168,3 +170,9 @@ def test_odd_battles_get_a_probability_whatever_the_training(spark, odd_dir, tra
     chances = rows(OutcomeModel.fit(battles.where(training)).predict(battles), "win_probability")
     assert len(chances) == battles.count()
     assert all(0 < chance < 1 for (chance,) in chances)
+
+
+def test_an_outcome_model_works_in_a_session_that_has_observed_a_query(spark, odd_dir):
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+    chances = rows(models.battle_outcome_model(spark, odd_dir), "win_probability")
+    assert chances and all(0 < chance < 1 for (chance,) in chances)
