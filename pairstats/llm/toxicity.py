@@ -2,14 +2,18 @@
 
 A convolutional classifier is fitted on a bounded sample of the labelled texts, and broadcast to
 score every whole text. A score depends on the text alone. The thresholds are then calibrated on the
-scores of all labelled documents.
+scores of all labelled documents. A network is far too sure of the texts that it was fitted on, so
+for that purpose each of those is scored by a network that was fitted without it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,24 +26,63 @@ CLASS_EXAMPLES = 4000
 SAMPLE_BYTES = 32 * 2**20
 DEFAULT_THRESHOLD = 0.5
 CALIBRATION_EXAMPLES = 20
+CALIBRATION_FOLDS = 3
 
 _THRESHOLD_STEPS = 100
 
 
+@dataclass(frozen=True)
+class Classifier:
+    """A network, and by ``text_hash`` the out-of-fold scores of the texts that it was fitted on."""
+
+    network: TextCNN
+    fold_scores: Mapping[int, float] = field(default_factory=dict)
+
+
 def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
     class_examples: int = CLASS_EXAMPLES,
     sample_bytes: int = SAMPLE_BYTES,
     shape: Architecture = Architecture(),
-) -> TextCNN:
-    """Train on a repeatable sample of the documents that ``labels`` marks by ``doc_id, toxic``.
+    folds: int = CALIBRATION_FOLDS,
+) -> Classifier:
+    """Train on the :func:`training_sample`, and once more without each of its ``folds``.
+
+    Without any labelled document, the classifier scores every text 0.
+    """
+    sample = training_sample(docs, labels, class_examples, sample_bytes)
+    texts, marks = sample["text"].combine_chunks(), np.array(sample["toxic"].to_pylist())
+    hashes = sample["text_hash"].to_numpy()
+    del sample
+    # The texts of either label are dealt out in turn, so that all folds have the same mix.
+    fold_of = np.argsort(np.argsort(marks, kind="stable")) % folds
+    fold_scores = {}
+    for fold in np.unique(fold_of):
+        out = fold_of == fold
+        release_memory()
+        scores = TextCNN(texts.filter(~out), marks[~out], shape).score(texts.filter(out))
+        fold_scores.update(zip(hashes[out].tolist(), scores.tolist()))
+    release_memory()
+    network = TextCNN(texts, marks, shape)
+    del texts
+    release_memory()
+    return Classifier(network, fold_scores)
+
+
+def training_sample(
+    docs: DataFrame,
+    labels: DataFrame,
+    class_examples: int = CLASS_EXAMPLES,
+    sample_bytes: int = SAMPLE_BYTES,
+) -> pa.Table:
+    """``text, toxic, text_hash``: a repeatable sample of what ``labels`` marks by ``doc_id``.
 
     The sample has at most ``class_examples`` documents of either label, and of their whole texts
     at most ``sample_bytes`` together. Equal texts count once, and a null text is empty.
 
     A label without an id, or other than 0 or 1, is ignored. Where labels of one id or one text
-    disagree, 1 holds. Without any labelled document, the classifier scores every text 0.
+    disagree, 1 holds.
     """
     clean, toxic = (
         _usable(labels).where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"))
@@ -55,13 +98,10 @@ def fit_classifier(
     fitting = sum(total <= sample_bytes for total in accumulate(size for _, size in sizes))
     last_draw = sizes[fitting - 1].draw if fitting else None
     sample = examples.where(F.col("draw") <= F.lit(last_draw)).toArrow().sort_by("draw")
-    model = TextCNN(sample["text"].combine_chunks(), np.array(sample["toxic"].to_pylist()), shape)
-    del sample
-    release_memory()
-    return model
+    return sample.rename_columns({"draw": "text_hash"})
 
 
-def score_toxicity(docs: DataFrame, classifier: TextCNN) -> DataFrame:
+def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """``doc_id, lang, text_hash, score`` for every row, with scores from 0 to 1.
 
     A null text scores as the empty one, and a long one is read whole. Each row is scored alone,
@@ -69,7 +109,7 @@ def score_toxicity(docs: DataFrame, classifier: TextCNN) -> DataFrame:
     rows.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(classifier)
+    shared = spark.sparkContext.broadcast(classifier.network)
     score = text_function(spark, lambda texts: shared.value.score(texts).tolist(), "double")
     return docs.select("doc_id", "lang", _text_hash(), score("text").alias("score"))
 
@@ -77,10 +117,11 @@ def score_toxicity(docs: DataFrame, classifier: TextCNN) -> DataFrame:
 def language_thresholds(
     scores: DataFrame, labels: DataFrame, min_examples: int = CALIBRATION_EXAMPLES
 ) -> DataFrame:
-    """``lang, threshold, documents``: for each language, null too, the threshold with the best F1.
+    """``lang, threshold, documents``: for each language, null too, the threshold that errs least.
 
-    Of equally good hundredths, the one nearest to the default wins. A language with fewer than
-    ``min_examples`` documents of either label keeps the default.
+    Of equally good hundredths, the one nearest to the default wins. A language keeps the default if
+    it has fewer than ``min_examples`` documents of either label, or if no threshold rejects more
+    toxic documents than clean ones.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     counts = (
@@ -96,32 +137,45 @@ def language_thresholds(
     lowest = F.coalesce(F.lead("step").over(from_top) + 1, F.lit(0))
     default = F.lit(round(DEFAULT_THRESHOLD * _THRESHOLD_STEPS))
     nearest = F.greatest(lowest, F.least("step", default))
+    is_founded = (F.least(toxic, clean) >= min_examples) & (caught > wronged)
     candidates = counts.select(
         "lang",
         "n",
-        F.try_divide(2 * caught, caught + wronged + toxic).alias("f1"),
-        F.when(F.least(toxic, clean) >= min_examples, nearest).otherwise(default).alias("cut"),
+        (caught - wronged).alias("gain"),
+        F.when(is_founded, nearest).otherwise(default).alias("cut"),
     )
-    best = F.max_by("cut", F.struct("f1", -F.abs(F.col("cut") - default), "cut"))
+    best = F.max_by("cut", F.struct("gain", -F.abs(F.col("cut") - default), "cut"))
     return candidates.groupBy("lang").agg(
         (best / _THRESHOLD_STEPS).alias("threshold"), F.sum("n").alias("documents")
     )
 
 
-def judge_toxicity(docs: DataFrame, labels: DataFrame, classifier: TextCNN) -> DataFrame:
+def judge_toxicity(docs: DataFrame, labels: DataFrame, classifier: Classifier) -> DataFrame:
     """:func:`score_toxicity`, with the language's ``threshold`` and the verdict ``rejected``."""
     scores = store(score_toxicity(docs, classifier))
-    judged = look_up(scores, language_thresholds(scores, labels), ["lang"], "documents")
+    thresholds = language_thresholds(_as_if_unseen(scores, classifier), labels)
+    judged = look_up(scores, thresholds, ["lang"], "documents")
     return judged.drop("documents").withColumn("rejected", F.expr("score >= threshold"))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame, classifier: TextCNN) -> DataFrame:
+def drop_toxic(docs: DataFrame, labels: DataFrame, classifier: Classifier) -> DataFrame:
     """The rows that :func:`judge_toxicity` does not reject, unchanged."""
     rejected = judge_toxicity(docs, labels, classifier).where("rejected")
     keys = KeySet(rejected.select("doc_id", "lang", "text_hash"))
     return keys.split(docs, text_hash=_text_hash())[1]
 
 
+def _as_if_unseen(scores: DataFrame, classifier: Classifier) -> DataFrame:
+    """Put in the out-of-fold scores, of which there are no more than the sample has texts."""
+    known = {
+        "text_hash": pa.array(classifier.fold_scores.keys(), pa.int64()),
+        "fold_score": pa.array(classifier.fold_scores.values(), pa.float64()),
+    }
+    fitted = F.broadcast(scores.sparkSession.createDataFrame(pa.table(known)))
+    both = scores.join(fitted, "text_hash", "left")
+    return both.select("doc_id", "lang", F.coalesce("fold_score", "score").alias("score"))
+
+
 def _text_hash() -> Column:
     return F.xxhash64(or_empty("text")).alias("text_hash")
 

@@ -3,10 +3,18 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from pairstats.llm import toxicity
 from pairstats.llm.text_cnn import Architecture, TextCNN
-from pairstats.llm.toxicity import drop_toxic, fit_classifier, language_thresholds, score_toxicity
+from pairstats.llm.toxicity import (
+    Classifier,
+    drop_toxic,
+    fit_classifier,
+    judge_toxicity,
+    language_thresholds,
+    score_toxicity,
+    training_sample,
+)
 from tests.llm.samples import LONG, ODD_ROWS, docs_of, prose
 from tests.support.frames import assert_same_rows, rows
 
@@ -25,7 +33,7 @@ def labels_of(spark, labels):
 
 @pytest.fixture(scope="module")
 def classifier():
-    return TextCNN(*examples(range(200)), SMALL)
+    return Classifier(TextCNN(*examples(range(200)), SMALL))
 
 
 def test_wide_filters_learn_the_order_of_words():
@@ -57,9 +65,9 @@ def test_gradients_match_finite_differences():
 
 def test_one_word_anywhere_in_a_long_text_counts(classifier):
     texts = pa.array([LONG, f"ZORK, {LONG}", f"{LONG} zork!", "", None])
-    scores = classifier.score(texts)
+    scores = classifier.network.score(texts)
     assert (scores >= 0.5).tolist() == [False, True, True, False, False]
-    assert scores[3] == scores[4] == classifier.score(texts[3:4])[0]
+    assert scores[3] == scores[4] == classifier.network.score(texts[3:4])[0]
 
 
 def test_only_toxic_rows_are_dropped(spark, classifier, any_size):
@@ -70,14 +78,13 @@ def test_only_toxic_rows_are_dropped(spark, classifier, any_size):
     assert_same_rows(rows(kept, "doc_id", "text"), ODD_ROWS)
 
 
-def test_the_sample_is_bounded_and_its_texts_are_whole(spark, monkeypatch):
-    monkeypatch.setattr(toxicity, "TextCNN", lambda texts, labels, _: (texts.to_pylist(), labels))
+def test_the_sample_is_bounded_and_its_texts_are_whole(spark):
     docs = [(number, f"{number:0100}") for number in range(100)]
     tables = docs_of(spark, docs), labels_of(spark, [(n, int(n < 8)) for n in range(100)])
-    texts, labels = fit_classifier(*tables, class_examples=10)
-    assert (len(texts), labels.sum()) == (18, 8)
-    assert [int(text) < 8 for text in texts] == labels.tolist()
-    texts, _ = fit_classifier(*tables, sample_bytes=550)
+    texts, labels, _ = training_sample(*tables, class_examples=10).to_pydict().values()
+    assert (len(texts), sum(labels)) == (18, 8)
+    assert [int(text) < 8 for text in texts] == labels
+    texts = training_sample(*tables, sample_bytes=550)["text"].to_pylist()
     assert list(map(len, texts)) == [100] * 5
 
 
@@ -87,6 +94,31 @@ def test_without_labels_every_score_is_zero(spark, odd_docs, no_docs):
     assert rows(score_toxicity(no_docs, untrained)) == []
 
 
+def test_fold_scores_know_nothing_of_labels_that_can_only_be_memorized(spark):
+    texts, labels = examples(range(120), toxic="same", clean="same")
+    docs = docs_of(spark, list(enumerate(texts.to_pylist())))
+    tables = docs, labels_of(spark, list(enumerate(labels.tolist())))
+    fitted, sample = fit_classifier(*tables, shape=SMALL), training_sample(*tables).to_pylist()
+    assert ((fitted.network.score(texts) >= 0.5) == labels).mean() > 0.9
+    right = [(fitted.fold_scores[row["text_hash"]] >= 0.5) == row["toxic"] for row in sample]
+    assert len(right) == 120 and np.mean(right) < 0.7
+
+
+def test_thresholds_go_by_fold_scores_and_verdicts_by_the_network(spark, classifier):
+    texts, labels = examples(range(40))
+    docs = docs_of(spark, list(enumerate(texts.to_pylist())))
+    hashes = rows(docs, "doc_id", F.xxhash64("text"))
+    unsure = Classifier(classifier.network, {key: (0.1, 0.305)[n % 2] for n, key in hashes})
+    judged = judge_toxicity(docs, labels_of(spark, list(enumerate(labels.tolist()))), unsure)
+    verdicts = sorted(rows(judged, "doc_id", "threshold", "rejected", F.col("score") > 0.5))
+    assert verdicts == [(n, 0.3, n % 2 == 1, n % 2 == 1) for n in range(40)]
+
+
+def test_scores_that_tell_nothing_do_not_reject_a_whole_language(spark):
+    table = spark.range(100).selectExpr("id doc_id", "'xx' lang", "0D score", "int(id < 30) toxic")
+    assert rows(language_thresholds(table.drop("toxic"), table), "threshold") == [(0.5,)]
+
+
 def test_each_language_gets_the_threshold_that_separates_it_best(spark):
     cases = {"low": (0.1, 0.305), None: (0.705, 1.0), "even": (0.1, 0.9), "rare": (0.1, 0.2)}
     scored = [
