@@ -83,6 +83,12 @@ def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return edges
 
 
+def relabel(labels: DataFrame, coarser: DataFrame) -> DataFrame:
+    """Follow each ``node, label`` into a contracted graph, whose nodes are these labels."""
+    renamed = store(coarser.selectExpr("node AS label", "label AS coarser"))
+    return join_balanced(labels, renamed, ["label"]).selectExpr("node", "coarser AS label")
+
+
 def name_groups(members: DataFrame, by: Sequence[str]) -> DataFrame:
     """``node, group, size``, naming each group of ``by`` after its lowest node."""
     groups = members.groupBy(*by).agg(F.min("node").alias("group"), F.count("*").alias("size"))

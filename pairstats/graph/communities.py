@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.graph.adjacency import Adjacency, label_ends
+from pairstats.graph.adjacency import Adjacency, label_ends, relabel
 from pairstats.graph.components import connected_components
 from pairstats.operators.ordering import top_per_group
 from pairstats.operators.skew import join_lookup
@@ -45,11 +45,7 @@ def community_labels(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
         labels = _move_nodes(edges, tolerance, volume, level) if volume else None
         if labels is None:
             break
-        if membership is None:
-            membership = labels
-        else:
-            joined = membership.join(labels.toDF("label", "coarser"), "label")
-            membership = joined.selectExpr("node", "coarser AS label")
+        membership = labels if membership is None else store(relabel(membership, labels))
         merged = label_ends(edges, labels).groupBy("src_label", "dst_label").sum("weight")
         edges = store(merged.toDF("src", "dst", "weight"))
     else:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pairstats.graph.adjacency import Adjacency, label_ends, name_groups
+from pairstats.graph.adjacency import Adjacency, label_ends, name_groups, relabel
 from pairstats.graph.propagation import random_ids, spread, with_loops
 from pairstats.workspace import materialize, store
 
@@ -33,7 +33,8 @@ def _component_labels(links: DataFrame, contracted: bool = False) -> DataFrame:
 
     crossing = label_ends(graph.edges, labels).where("src_label < dst_label")
     bridges = store(crossing.selectExpr("src_label AS src", "dst_label AS dst").distinct())
-    merged = _component_labels(bridges, contracted=True).toDF("label", "merged")
+    merged = _component_labels(bridges, contracted=True)
     # A finished component takes the id that it would have had in the contracted graph.
-    relabelled = labels.join(merged, "label", "left")
-    return materialize(relabelled.selectExpr("node", "coalesce(merged, xxhash64(label)) AS label"))
+    groups = labels.selectExpr("label AS node").distinct().join(merged, "node", "left")
+    coarser = groups.selectExpr("node", "coalesce(label, xxhash64(node)) AS label")
+    return materialize(relabel(labels, coarser))

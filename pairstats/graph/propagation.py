@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import Adjacency
 from pairstats.operators.ordering import top_per_group
+from pairstats.operators.skew import join_many
 from pairstats.workspace import materialize, materialize_measured, store
 
 _STEPS_PER_CHECKPOINT = 7
@@ -74,6 +75,7 @@ def _few_per_node(paths: DataFrame) -> DataFrame:
 
 
 def _doubled(paths: DataFrame, longest: int) -> DataFrame:
-    both = paths.toDF("src", "middle", "there").join(paths.toDF("middle", "dst", "on"), "middle")
+    first, second = paths.toDF("src", "middle", "there"), paths.toDF("middle", "dst", "on")
+    both = join_many(first, second, ["middle"])
     joined = both.select("src", "dst", F.try_add("there", "on").alias("cost"))
     return _few_per_node(joined.where(F.col("cost") <= longest))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pairstats.functions.evaluation import each
 from pairstats.functions.tokens import aligned
 from pairstats.operators.ordering import top_per_group, with_rank
+from pairstats.operators.skew import join_many
 from pairstats.workspace import store
 
 WINDOW = 1
@@ -213,19 +214,20 @@ def window_sweep(
     )
 
 
+def child_offers(owned: DataFrame, lists: DataFrame) -> DataFrame:
+    """Give each stored ``parent, child`` every ``suggestion, score`` in that child's list."""
+    listed = store(lists.selectExpr("word AS child", "neighbor AS suggestion", "score"))
+    return join_many(owned, listed, ["child"]).where("suggestion != parent")
+
+
 def child_suggestions(entries: DataFrame, lists: DataFrame, top: int = TOP) -> DataFrame:
     """``parent, suggestion, score, rank``: what the lists of a parent's children point to.
 
     A suggestion is neither the parent nor one of its children, and scores the sum of its counts
     in those lists.
     """
-    owned = parent_children(entries.where("parent != ''")).distinct()
-    offers = store(lists.selectExpr("word AS child", "neighbor AS suggestion", "score"))
-    scored = (
-        owned.join(offers, "child")
-        .where("suggestion != parent")
-        .groupBy("parent", "suggestion")
-        .agg(F.sum("score").alias("score"))
-    )
+    owned = store(parent_children(entries.where("parent != ''")).distinct())
+    offers = child_offers(owned, lists).groupBy("parent", "suggestion")
+    scored = offers.agg(F.sum("score").alias("score"))
     new = scored.join(owned.toDF("parent", "suggestion"), ["parent", "suggestion"], "anti")
     return top_per_group(new, ["parent"], [F.desc("score"), "suggestion"], top)

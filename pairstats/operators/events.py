@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pairstats.functions.times import epoch_micros, micros
 from pairstats.operators.ordering import join_pieces, ordered_pieces, with_previous
-from pairstats.workspace import materialize
+from pairstats.operators.skew import join_balanced
+from pairstats.workspace import store
 
 EVENT_SCHEMA = "user_id bigint, ts timestamp_ntz, event_id bigint, event_type string"
 EVENT_ORDER = ["ts", "event_id", "event_type"]
@@ -37,13 +38,14 @@ def with_sessions(events: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     timed = events.withColumn("_at", epoch_micros("ts"))
     timed = timed.withColumn("_period", F.expr(f"_at - pmod(_at, {micros(gap)})"))
     spans = timed.groupBy("user_id", "_period").agg(
-        F.min("_at").alias("_first"), F.max("_at").alias("_last")
+        F.min("_at").alias("_first"), F.max("_at").alias("_last"), F.count("*").alias("_events")
     )
     backward = Window.partitionBy("user_id").orderBy(F.desc("_period"))
     goes_on = F.lag("_first").over(backward) - F.col("_last") <= micros(gap)
     ends = spans.withColumn("_end", F.when(goes_on, None).otherwise(F.col("_last")))
-    sessions = ends.select("user_id", "_period", F.min("_end").over(backward).alias("session_end"))
-    placed = timed.join(materialize(sessions), ["user_id", "_period"])
+    session_end = F.min("_end").over(backward).alias("session_end")
+    sessions = store(ends.select("user_id", "_period", "_events", session_end))
+    placed = join_balanced(timed, sessions, ["user_id", "_period"], "_events")
     return placed.select(*events.columns, "session_end")
 
 

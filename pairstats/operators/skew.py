@@ -78,6 +78,16 @@ def join_balanced(
     return join_lookup(rows, table, on, "_demand").where("_demand IS NOT NULL").drop("_demand")
 
 
+def join_many(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join with a stored table that has a few rows per key.
+
+    A small table is broadcast, and a larger one joined by :func:`join_tiled`.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(on))
+    return join_tiled(rows, table, on)
+
+
 def join_tiled(
     left: DataFrame, right: DataFrame, on: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:

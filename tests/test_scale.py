@@ -8,9 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from pairstats.graph.adjacency import label_ends
+from pairstats.graph.adjacency import label_ends, relabel
 from pairstats.models.surprise import step_surprise
-from pairstats.operators import collocation, cooccurrence, documents, ordering, skew
+from pairstats.operators import collocation, cooccurrence, documents, events, ordering, skew
 from pairstats.plans import battles, collocations, neighbors
 from pairstats.workspace import store
 from tests.support.frames import assert_same_rows, final_plan, largest_task_share, rows
@@ -84,18 +84,29 @@ def test_a_hot_token_does_not_gather_in_one_task(spark):
     assert marginals == {(10_000, 1): 10_000, (1, 10_000): 10_000, (1, 1): 10_000}
 
 
-def test_spark_splits_the_hot_key_of_a_join_with_a_stored_table(spark, settings):
-    settings(
-        {
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        }
+def test_the_list_of_a_child_that_all_parents_have_is_offered_by_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    owned = store(spark.range(60_000).selectExpr("string(id) AS parent", "'hub' AS child"))
+    lists = spark.range(2).selectExpr("'hub' AS word", "string(id) AS neighbor", "id + 5 AS score")
+    offers = cooccurrence.child_offers(owned, lists)
+    assert dict(rows(offers.groupBy("score").count())) == {5: 59_999, 6: 59_999}
+    assert largest_task_share(offers) < 0.25
+
+
+def test_a_burst_of_one_user_is_given_its_session_by_many_tasks(spark):
+    burst = spark.range(6000).selectExpr(
+        "IF(id % 2 = 0, 0, id) AS user_id", "timestamp_ntz '2025-03-03' AS ts", "id AS event_id"
     )
-    children = "array('hub', string(id % 2)) AS children"
-    entries = spark.range(4000).selectExpr("string(id) AS parent", children)
-    suggestions = cooccurrence.child_suggestions(entries, cooccurrence.cooccurrence(entries))
-    assert "SortMergeJoin(skew=true)" in final_plan(suggestions)
+    sessioned = events.with_sessions(burst)
+    assert rows(sessioned.groupBy("session_end").count(), "count") == [(6000,)]
+    assert largest_task_share(sessioned) < 0.2
+
+
+def test_a_giant_group_is_relabelled_by_many_tasks(spark):
+    labels = spark.range(6000).selectExpr("id AS node", "IF(id % 2 = 0, 0, id) AS label")
+    merged = relabel(labels, spark.range(6000).selectExpr("id AS node", "-id AS label"))
+    assert sorted(rows(merged)) == [(node, -node * (node % 2)) for node in range(6000)]
+    assert largest_task_share(merged) < 0.2
 
 
 @pytest.mark.parametrize("weight", [None, "rows"])
