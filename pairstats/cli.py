@@ -16,7 +16,7 @@ from pairstats.operators.cooccurrence import MIN_COUNT, TOP, WINDOW
 from pairstats.operators.tables import PREVIEW_ROWS
 from pairstats.plans.catalog import named_queries
 from pairstats.session import build_session
-from pairstats.sources.folders import require_separate
+from pairstats.sources.folders import require_empty, require_separate
 from pairstats.sources.tables import write_table
 from pairstats.streaming.battles import KingRankingStream
 from pairstats.streaming.calls import CallNeighborStream, HourlyFrequencyStream, NewPairStream
@@ -58,9 +58,10 @@ def _table_report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables, and store its rows in OUTPUT/result."""
     require_separate(spark, [args.data_dir], args.output)
+    require_empty(spark, f"{args.output}/result")
     query = named_queries()[args.name]
     publishes = "output" in inspect.signature(query).parameters
-    options = {"output": f"{args.output}/published"} if publishes else {}
+    options = {"output": args.publish_to or f"{args.output}/published"} if publishes else {}
     write_table(query(spark, args.data_dir, **options), f"{args.output}/result")
 
 
@@ -99,14 +100,14 @@ def build_parser() -> argparse.ArgumentParser:
     add("-ml", "--min-llr", type=float, default=MIN_LLR, help="least score of a pair")
     add("--skip-malformed", action="store_true", help="skip bad lines instead of failing")
     add("input", help="files, folders or globs, separated by commas")
-    add("output", help="the folder to replace")
+    add("output", help="a new or empty folder")
 
     add = command("cooccurrence", _cooccurrence)
     add("-n", "--window", type=int, default=WINDOW, help="positions to look to either side")
     add("-min", "--min-count", type=int, default=MIN_COUNT, help="count that a pair must exceed")
     add("-top", "--top", type=int, default=TOP, help="neighbors to keep per word")
     add("input", help="files, folders or globs, separated by commas")
-    add("output", help="the folder to replace")
+    add("output", help="a new or empty folder")
 
     add = command("table-report", _table_report)
     add("--format", default="parquet", help="the Spark data source")
@@ -114,6 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("output")
 
     add = command("query", _query)
+    add("--publish-to", metavar="PATH", help="where an incremental query keeps its tables")
     add("name", choices=named_queries(), metavar="name", help="see the command 'list'")
     add("data_dir")
     add("output")

@@ -12,11 +12,8 @@ from pairstats.sources.tables import write_table
 from pairstats.workspace import materialize
 
 
-def _validate(lines: DataFrame, output_path: str) -> DataFrame:
-    records = materialize(read_exports(lines))
-    rejected = records.where("status != 'ok'").select("line_id", "file_name", "line", "status")
-    write_table(rejected, f"{output_path}/quarantine")
-    return records
+def _rejected(records: DataFrame) -> DataFrame:
+    return records.where("status != 'ok'").select("line_id", "file_name", "line", "status")
 
 
 def load_exports(lines: DataFrame, output_path: str) -> DataFrame:
@@ -24,7 +21,8 @@ def load_exports(lines: DataFrame, output_path: str) -> DataFrame:
 
     Returns ``line_id``, ``status`` and the battle columns for both.
     """
-    records = _validate(lines, output_path)
+    records = materialize(read_exports(lines))
+    write_table(_rejected(records), f"{output_path}/quarantine")
     write_table(records.where("status = 'ok'").drop("line", "status"), f"{output_path}/records")
     return records.select("line_id", "status", *BATTLE_SCHEMA.names)
 
@@ -35,14 +33,22 @@ def merged_battles(spark: SparkSession, output_path: str) -> BatchTable:
     return BatchTable(spark, f"{output_path}/battles", schema)
 
 
+def rejected_exports(spark: SparkSession, output_path: str) -> BatchTable:
+    """The invalid lines of the latest :func:`merge_exports`."""
+    schema = "line_id bigint, file_name string, line string, status string"
+    return BatchTable(spark, f"{output_path}/quarantine", schema)
+
+
 def merge_exports(battles: DataFrame, lines: DataFrame, output_path: str) -> DataFrame:
     """Publish ``battles`` with each battle's newest valid record applied, and return the result.
 
     The result becomes the next version of :func:`merged_battles` only once it is complete, so the
-    previous version can serve as ``battles``. Invalid lines go to ``<output_path>/quarantine``.
+    previous version can serve as ``battles``. Invalid lines go to :func:`rejected_exports`.
     """
-    changes = newest_records(_validate(lines, output_path))
+    records = materialize(read_exports(lines))
+    quarantine = rejected_exports(battles.sparkSession, output_path)
+    quarantine.replace(quarantine.next_batch_id, _rejected(records))
     table = merged_battles(battles.sparkSession, output_path)
-    merged = upsert(battles.select(*BATTLE_SCHEMA.names), changes, [BATTLE_KEY])
+    merged = upsert(battles.select(*BATTLE_SCHEMA.names), newest_records(records), [BATTLE_KEY])
     table.replace(table.next_batch_id, merged)
     return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -13,7 +14,7 @@ from pairstats.operators import collocation
 from pairstats.operators.collocation import MIN_LLR, MIN_SUPPORT
 from pairstats.operators.skew import join_balanced
 from pairstats.sources.batch_table import BatchTable
-from pairstats.sources.folders import require_separate
+from pairstats.sources.folders import require_empty, require_separate
 from pairstats.sources.sinks import write_scored_bigrams
 from pairstats.sources.tables import write_table
 from pairstats.sources.text import OnMalformed, read_pairs, text_scan
@@ -31,15 +32,16 @@ def run_collocations(
     min_llr: float = MIN_LLR,
     on_malformed: OnMalformed = "error",
 ) -> DataFrame:
-    """Replace ``output_path`` with the ranking of the pair lines in files, folders or globs.
+    """Rank the pair lines of files, folders or globs into the new or empty ``output_path``.
 
     ``scorer`` is ``"g_2"``, or ``"freq"``, which ignores both thresholds. The ranking is complete
-    before the old output is touched, so bad input leaves it as it was. Returns the
+    before anything is written, so a run that fails on bad input can simply be repeated. Returns the
     ``source, target, score`` rows that were written.
     """
     if scorer not in SCORERS:
         raise ValueError(f"scorer must be one of {SCORERS}, not {scorer!r}")
     require_separate(spark, input_path, output_path)
+    require_empty(spark, output_path)
     bigrams = read_pairs(text_scan(spark, input_path), on_malformed=on_malformed)
     if scorer == "freq":
         ranking = materialize(collocation.collocations_freq(bigrams))
@@ -107,7 +109,7 @@ class PairCountStore:
             start, end = timestamp(monday), timestamp(monday + timedelta(days=7))
             in_week = (F.col("landed_at") >= start) & (F.col("landed_at") < end)
             # The record counts only once the batch of its name is committed.
-            batch = f"files-{self._table.next_batch_id}-week-{monday}"
+            batch = f"files-week-{monday}-{uuid.uuid4().hex}"
             record = write_table(files.where(in_week), self._record(batch))
             self.merge(batch, join_balanced(lines.where(in_week), record, key, "count"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
@@ -15,11 +16,12 @@ from pairstats.operators.cooccurrence import (
     cooccurrence,
     rolling_cooccurrence,
 )
-from pairstats.sources.folders import require_separate
+from pairstats.sources.folders import Folder, require_empty, require_separate
 from pairstats.sources.sinks import write_scored_pairs
-from pairstats.sources.tables import write_table
 from pairstats.sources.text import read_entries, text_scan
-from pairstats.workspace import materialize, materialize_measured
+from pairstats.workspace import materialize
+
+_DAILY_LISTS = "word string, neighbor string, score bigint, rank int, end_date date, run string"
 
 
 def run_cooccurrence(
@@ -30,12 +32,13 @@ def run_cooccurrence(
     min_count: int = MIN_COUNT,
     top: int = TOP,
 ) -> DataFrame:
-    """Replace ``output_path`` with the top neighbors in the entry lines of files, folders or globs.
+    """Write the top neighbors in entry files, folders or globs to the new or empty ``output_path``.
 
     A pair must be counted more than ``min_count`` times. A ``window`` or ``top`` below 1 gives an
     empty result. Returns the ``word, neighbor, score`` rows that were written.
     """
     require_separate(spark, input_path, output_path)
+    require_empty(spark, output_path)
     entries = read_entries(text_scan(spark, input_path))
     lists = materialize(cooccurrence(entries, window, min_count, top).drop("rank"))
     write_scored_pairs(lists, output_path)
@@ -47,20 +50,32 @@ def run_rolling_cooccurrence(
 ) -> DataFrame:
     """Publish the top neighbors over the ``days`` ending on each date, one folder per ``end_date``.
 
-    ``lines`` has ``log_date, line``, and ``end_dates`` defaults to all its dates. Only the folders
-    of those dates are replaced, and only the lines that they need are read.
+    ``lines`` has ``log_date, line``, and ``end_dates`` defaults to all its dates. Only the lines
+    that those dates need are read. A run adds a version to each of their folders, which takes the
+    place of the earlier ones in :func:`published_lists` once it is whole.
     """
     if end_dates is None:
         end_dates = [row.log_date for row in lines.select("log_date").distinct().collect()]
     if end_dates:
         first_day = min(end_dates) - timedelta(days=days - 1)
         lines = lines.where(F.col("log_date").between(first_day, max(end_dates)))
-    lists, filled = materialize_measured(
-        rolling_cooccurrence(read_entries(lines), end_dates, days), dates=F.collect_set("end_date")
-    )
-    writer = lists.hint("rebalance", "end_date").write.partitionBy("end_date")
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(output_path)
-    # A date without rows is not written above, and would keep what an earlier run left.
-    for day in set(end_dates) - set(filled["dates"]):
-        write_table(lists.drop("end_date").limit(0), f"{output_path}/end_date={day}")
+    lists = materialize(rolling_cooccurrence(read_entries(lines), end_dates, days))
+    markers = _markers(lines.sparkSession, output_path)
+    run = f"{len(markers.names()):010d}-{uuid.uuid4().hex}"
+    version = lists.hint("rebalance", "end_date").withColumn("run", F.lit(run))
+    version.write.partitionBy("end_date", "run").mode("append").parquet(output_path)
+    # A date without rows is marked too, or it would keep what an earlier run published.
+    for day in end_dates:
+        markers.touch(f"{day}_{run}")
     return lists
+
+
+def published_lists(spark: SparkSession, output_path: str) -> DataFrame:
+    """The newest lists that :func:`run_rolling_cooccurrence` has published for each date."""
+    newest = {name.partition("_")[0]: name for name in _markers(spark, output_path).names()}
+    versions = spark.read.schema(_DAILY_LISTS).parquet(output_path)
+    return versions.where(F.concat_ws("_", "end_date", "run").isin(*newest.values())).drop("run")
+
+
+def _markers(spark: SparkSession, output_path: str) -> Folder:
+    return Folder(spark, f"{output_path}/_commits")

@@ -67,7 +67,8 @@ class OutcomeModel:
         return cls(fitted)
 
     def save(self, path: str) -> None:
-        self.stages.write().overwrite().save(path)
+        """Write the model to a folder that does not exist yet."""
+        self.stages.save(path)
 
     @classmethod
     def load(cls, path: str) -> OutcomeModel:

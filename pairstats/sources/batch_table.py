@@ -23,10 +23,16 @@ class Commit(NamedTuple):
     batch_id: int
     mode: str
     label: str = ""
+    #: How many writers had begun this batch before, and were stopped.
+    attempt: int = 0
+
+    @property
+    def number(self) -> str:
+        return f"{self.batch_id:010d}" + (f".{self.attempt}" if self.attempt else "")
 
     @property
     def folder(self) -> str:
-        return f"batch-{self.batch_id:010d}"
+        return f"batch-{self.number}"
 
     @property
     def since(self) -> int:
@@ -37,12 +43,13 @@ class Commit(NamedTuple):
 
     @property
     def marker(self) -> str:
-        return f"{self.batch_id:010d}-{self.mode}-{quote(self.label, safe='')}"
+        return f"{self.number}-{self.mode}-{quote(self.label, safe='')}"
 
     @classmethod
     def from_marker(cls, marker: str) -> Commit:
-        batch_id, mode, label = marker.split("-", 2)
-        return cls(int(batch_id), mode, unquote(label))
+        number, mode, label = marker.split("-", 2)
+        batch_id, _, attempt = number.partition(".")
+        return cls(int(batch_id), mode, unquote(label), int(attempt or 0))
 
 
 class BatchTable:
@@ -52,7 +59,8 @@ class BatchTable:
     appears in ``_commits``. So a stopped writer leaves nothing half visible, and writing a
     committed batch again does nothing. An instance sees its own commits and those made before it
     was created. It removes the folders that it wrote itself once none of the last ``versions_kept``
-    states needs them. Those of earlier instances are only listed, by :meth:`outdated`.
+    states needs them. Those of earlier instances, and those that a stop left unfinished, are only
+    listed, by :meth:`outdated`.
     """
 
     def __init__(
@@ -117,23 +125,26 @@ class BatchTable:
         """The names of the batch folders that no kept version needs. They may be deleted."""
         kept = self.commits[-self._versions_kept :]
         needed = {commit for last in kept for commit in self.visible(last.batch_id + 1)}
-        return [commit.folder for commit in self.commits if commit not in needed]
+        begun = (c._replace(attempt=n) for c in self.commits for n in range(c.attempt + 1))
+        return [commit.folder for commit in begun if commit not in needed]
 
     def _commit(self, commit: Commit, rows: DataFrame) -> None:
         if commit.batch_id < self.next_batch_id:
             return
+        table = Folder(self._spark, self._path)
+        while table.holds(commit.folder):
+            commit = commit._replace(attempt=commit.attempt + 1)
         rows = rows.select(*self._schema.names)
         writer = rows.write
         if PART in rows.columns:
             writer = rows.hint("rebalance", PART).write.partitionBy(PART)
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
         writer.parquet(f"{self._path}/{commit.folder}")
         self._markers.touch(commit.marker)
         self.commits.append(commit)
         self._written.add(commit.folder)
         if commit.mode != "append":
             for name in self._written.intersection(self.outdated()):
-                Folder(self._spark, self._path).remove(name)
+                table.remove(name)
                 self._written.remove(name)
 
 

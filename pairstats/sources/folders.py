@@ -25,6 +25,10 @@ class Folder:
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name lies directly inside."""
+        return self._file_system.exists(self._to_path(self._path, name))
+
     def uri(self) -> str:
         """The absolute, normalized location."""
         return self._file_system.makeQualified(self._path).toString()
@@ -63,8 +67,14 @@ def split_paths(paths: str | Sequence[str]) -> list[str]:
     return found
 
 
+def require_empty(spark: SparkSession, output_path: str) -> None:
+    """Refuse an output folder that already holds something, which is not ours to delete."""
+    if Folder(spark, output_path).names():
+        raise FileExistsError(f"The output {output_path} is not empty. Clear it, or name another.")
+
+
 def require_separate(spark: SparkSession, inputs: str | Sequence[str], output_path: str) -> None:
-    """Refuse an output folder that would erase an input, or be read as input by the next run."""
+    """Refuse an output folder that holds an input, or would be read as input by the next run."""
     hadoop = spark._jvm.org.apache.hadoop.fs
 
     def steps(path: str) -> list[str]:

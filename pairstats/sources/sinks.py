@@ -1,4 +1,4 @@
-"""Writing the text formats. Every writer replaces its whole output folder.
+"""Writing the text formats. Every writer takes a new or empty output folder.
 
 Saved results have no header and no quoting, so a token that holds a comma cannot be read back.
 Store such results with :func:`pairstats.sources.tables.write_table` instead.
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.session import shuffle_partitions
+from pairstats.sources.folders import require_empty
 from pairstats.sources.tables import write_table
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -21,8 +22,8 @@ _MAX_ORDERED_FILES = 100_000
 
 def write_lines(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write the ``line`` column as text, in one subfolder per value of the ``folders`` columns."""
-    writer = lines.select(*folders, "line").write.partitionBy(*folders)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(path)
+    require_empty(lines.sparkSession, path)
+    lines.select(*folders, "line").write.partitionBy(*folders).mode("append").text(path)
 
 
 def unpack_lines(archive: DataFrame, path: str) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pairstats.sources.folders import Folder
+from pairstats.sources.folders import Folder, require_empty
 
 # A Parquet row group cannot be split, and is usually up to this large.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -40,6 +40,7 @@ def load_table(
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the folder at ``path`` with a Parquet table, and return a scan of that table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a Parquet table to the new or empty folder ``path``, and return a scan of it."""
+    require_empty(df.sparkSession, path)
+    df.write.mode("append").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from pairstats.cli import main
 from pairstats.jobs import loading
-from pairstats.jobs.battle_exports import load_exports, merge_exports, merged_battles
+from pairstats.jobs.battle_exports import (
+    load_exports,
+    merge_exports,
+    merged_battles,
+    rejected_exports,
+)
 from pairstats.jobs.collocations import PairCountStore, run_collocations
-from pairstats.jobs.cooccurrence import run_cooccurrence, run_rolling_cooccurrence
+from pairstats.jobs.cooccurrence import published_lists, run_cooccurrence, run_rolling_cooccurrence
 from pairstats.jobs.input_audit import audit_archive
 from pairstats.plans import files
-from pairstats.sources.tables import load_table
+from pairstats.sources.sinks import write_lines
+from pairstats.sources.tables import load_table, write_table
 from pairstats.sources.text import read_scored_pairs
-from tests.support.frames import assert_same_rows, rows, saved_lines
+from tests.support.frames import assert_same_rows, lines_of, rows, saved_lines
 
 DATED_LINES = "log_date date, line string"
 
@@ -35,24 +41,36 @@ def pairs(tmp_path):
     return path
 
 
-def test_each_collocation_run_replaces_the_output(spark, pairs, tmp_path):
-    output = tmp_path / "out"
-    (output / "_temporary").mkdir(parents=True)
-    (output / "part-99999").write_text("left,over,1.0\n")
-    run("collocations", "--algo", "g_2", "-s", 1, "-ml", 1.5, pairs, output)
-    assert saved_lines(output) == ["blue,jay,4.49868116", "red,fox,1.72609243"]
-    run("collocations", "--algo", "freq", "-s", 99, "-ml", 99, pairs, output)
-    assert saved_lines(output) == ["red,fox,0.5", "blue,jay,0.25", "red,hen,0.25"]
+def test_the_collocations_command(spark, pairs, tmp_path):
+    run("collocations", "--algo", "g_2", "-s", 1, "-ml", 1.5, pairs, tmp_path / "g_2")
+    assert saved_lines(tmp_path / "g_2") == ["blue,jay,4.49868116", "red,fox,1.72609243"]
+    run("collocations", "--algo", "freq", "-s", 99, "-ml", 99, pairs, tmp_path / "freq")
+    assert saved_lines(tmp_path / "freq") == ["red,fox,0.5", "blue,jay,0.25", "red,hen,0.25"]
 
 
-def test_a_malformed_line_fails_the_run_and_keeps_the_old_output(spark, pairs, tmp_path):
+def test_an_output_that_holds_files_is_refused_and_left_as_it_was(spark, pairs, tmp_path):
     output = tmp_path / "out"
     output.mkdir()
     (output / "part-00000").write_text("old,result,1.0\n")
+    writers = [
+        lambda: run("collocations", "--algo", "freq", pairs, output),
+        lambda: run("cooccurrence", pairs, output),
+        lambda: write_lines(lines_of(spark, "new"), str(output)),
+        lambda: write_table(spark.range(1), str(output)),
+        lambda: write_table(spark.range(1), str(output / "part-00000")),
+    ]
+    for write in writers:
+        with pytest.raises(FileExistsError, match="not empty"):
+            write()
+    assert [path.read_text() for path in output.iterdir()] == ["old,result,1.0\n"]
+
+
+def test_a_malformed_line_fails_the_run_before_anything_is_written(spark, pairs, tmp_path):
+    output = tmp_path / "out"
     pairs.write_text("a b\nalone\n")
     with pytest.raises(Exception, match="Malformed line: 'alone'"):
         run("collocations", "--algo", "freq", pairs, output)
-    assert saved_lines(output) == ["old,result,1.0"]
+    assert not output.exists()
     run("collocations", "--algo", "freq", "--skip-malformed", pairs, output)
     assert saved_lines(output) == ["a,b,1.0"]
 
@@ -86,7 +104,7 @@ def test_several_input_paths_are_read_and_each_must_match(spark, pairs, tmp_path
     run("collocations", "--algo", "freq", f"{pairs},{tmp_path}/{{more,x}}.*", tmp_path / "out")
     assert saved_lines(tmp_path / "out")[0] == "red,fox,0.6"
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
-        run_cooccurrence(spark, [str(pairs), f"{tmp_path}/missing*"], str(tmp_path / "out"))
+        run_cooccurrence(spark, [str(pairs), f"{tmp_path}/missing*"], str(tmp_path / "other"))
 
 
 def test_files_that_were_sent_again_are_found(spark, tmp_path):
@@ -122,8 +140,8 @@ def test_the_cooccurrence_command(spark, tmp_path):
     entries.write_text("p tea cup pot\nq tea lid pot\nchildless\n")
     run("cooccurrence", "-n", 2, "-min", 1, "-top", 5, entries, output)
     assert sorted(saved_lines(output)) == ["pot,tea,2", "tea,pot,2"]
-    run("cooccurrence", "-n", 0, "-min", 0, entries, output)
-    assert saved_lines(output) == []
+    run("cooccurrence", "-n", 0, "-min", 0, entries, tmp_path / "none")
+    assert (tmp_path / "none" / "_SUCCESS").exists() and saved_lines(tmp_path / "none") == []
 
 
 def test_the_table_report_reads_any_format(spark, tmp_path):
@@ -156,6 +174,15 @@ def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     assert_same_rows(rows(spark.read.parquet(str(tmp_path / "result"))), published)
 
 
+def test_an_incremental_query_goes_on_from_an_earlier_run(spark, odd_dir, tmp_path):
+    store, results = tmp_path / "store", []
+    for output in (tmp_path / "first", tmp_path / "second"):
+        run("query", "--publish-to", store, "incremental_collocations", odd_dir, output)
+        ranking = sorted(rows(spark.read.parquet(str(output / "result"))))
+        results.append((PairCountStore(spark, str(store)).batches, ranking))
+    assert all(results[0]) and results[0] == results[1]
+
+
 def test_loading_pairs_loses_no_line(spark, odd_dir, tmp_path):
     lines = load_table(spark, odd_dir, "pair_lines")
     flagged = loading.load_pairs(lines, str(tmp_path), ("word", "neighbor"))
@@ -193,15 +220,22 @@ def test_every_call_is_in_an_entry_file_or_in_quarantine(spark, small_dir, tmp_p
 def test_a_rolling_rerun_replaces_only_its_own_days(spark, tmp_path):
     days = [date(2025, 3, day) for day in (1, 7, 8, 20)]
 
+    def published():
+        return published_lists(spark, str(tmp_path))
+
     def publish(texts, end_dates=None):
         lines = spark.createDataFrame(list(zip(days, texts)), DATED_LINES)
         run_rolling_cooccurrence(lines, str(tmp_path), end_dates)
-        return sorted(rows(spark.read.parquet(str(tmp_path)), F.day("end_date"), "word", "score"))
+        return sorted(rows(published(), F.day("end_date"), "word", "score"))
 
     assert publish(["p a a"] * 4) == [(1, "a", 2), (7, "a", 4), (8, "a", 4), (20, "a", 2)]
     corrected = publish(["p b b", "p b b", "p", "p"], days[2:])
     assert corrected == [(1, "a", 2), (7, "a", 4), (8, "b", 2)]
 
+    # What a run leaves that is stopped before it has marked its dates.
+    published().drop("end_date").write.parquet(f"{tmp_path}/end_date={days[0]}/run=9999999999-0")
+    assert published().count() == len(corrected)
+
 
 def test_a_batch_is_merged_once_even_after_a_stop(spark, tmp_path):
     early, late = date(2025, 3, 1), date(2025, 3, 9)
@@ -238,3 +272,5 @@ def test_merging_exports_is_repeatable_and_never_half_done(spark, odd_dir, tmp_p
     assert_same_rows(rows(merged_battles(spark, str(tmp_path)).read()), rows(once))
     twice = merge_exports(once, lines, str(tmp_path))
     assert_same_rows(rows(twice.drop("origin")), rows(once.drop("origin")))
+    rejected = rejected_exports(spark, str(tmp_path)).read()
+    assert 0 < rejected.count() == rejected.select("line_id").distinct().count()

@@ -154,13 +154,14 @@ def test_outcomes_are_predicted_better_than_by_the_share_of_wins(spark, medium_d
     training = {n for n, outcome in outcomes.items() if outcome in ("won", "lost") and n % 5}
     share = mean(outcomes[number] == "won" for number in training)
 
-    found = rows(models.battle_outcome_model(spark, medium_dir, str(tmp_path)))
+    found = rows(models.battle_outcome_model(spark, medium_dir, f"{tmp_path}/model"))
     assert sorted(row[0] for row in found) == sorted(outcomes.keys() - training)
     decided = [(row[1] == "won", row[2]) for row in found if row[1] in ("won", "lost")]
     loss = mean(-math.log(chance if won else 1 - chance) for won, chance in decided)
     assert loss < 0.9 * mean(-math.log(share if won else 1 - share) for won, _ in decided)
 
-    again = OutcomeModel.load(str(tmp_path)).predict(load_table(spark, medium_dir, "battles"))
+    saved = OutcomeModel.load(f"{tmp_path}/model")
+    again = saved.predict(load_table(spark, medium_dir, "battles"))
     assert {row[::2] for row in found} <= set(rows(again, "battle_number", "win_probability"))
 
 

@@ -52,6 +52,18 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path):
     assert sorted(rows(resumed.read())) == [(2,), (3,)]
 
 
+def test_what_a_stopped_writer_left_is_listed_and_not_deleted(spark, tmp_path):
+    unfinished = ["batch-0000000000", "batch-0000000000.1"]
+    for name in unfinished:
+        spark.range(70, 80).write.parquet(str(tmp_path / name))
+    BatchTable(spark, str(tmp_path), "id bigint").replace(0, spark.range(1), label="a-1.b")
+
+    reopened = BatchTable(spark, str(tmp_path), "id bigint")
+    assert (rows(reopened.read()), reopened.commits[0].label) == ([(0,)], "a-1.b")
+    assert reopened.outdated() == unfinished
+    assert spark.read.parquet(*(str(tmp_path / name) for name in unfinished)).count() == 20
+
+
 def test_a_writer_prunes_only_its_own_outdated_batches(spark, tmp_path):
     BatchTable(spark, str(tmp_path), "id bigint").replace(0, spark.range(1))
     table = BatchTable(spark, str(tmp_path), "id bigint")
