@@ -2,6 +2,7 @@
 
 Pieces are dealt by a hash into shards of some thousands. Each shard is thus a fair sample of all
 lengths, and is packed on its own by bin completion. Sharding costs about half a sequence per shard.
+Only ids and lengths go to the search. The tokens wait in a table, to which the places are joined.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ from pairstats.llm.tokenization import SEQUENCE_TOKENS
 from pairstats.workspace import store
 
 SHARD_PIECES = 9000
-#: So many documents usually give no more pieces than a shard should have.
-SHARD_DOCUMENTS = 6000
 SEARCH_STEPS = 100_000
 
 
@@ -35,16 +34,16 @@ def pack_pieces(
 
     The pieces of a sequence lie side by side from offset 0, and take at most ``sequence_tokens``.
     A shard's search stops after ``search_steps``, with a packing at least as good as best fit.
-    Without a number of ``shards``, the pieces are first stored and counted to choose one.
+    Without a number of ``shards``, the pieces are counted to choose one.
 
     Every row is placed, whether its id is null or repeated, and pieces of equal length in the
     order of their ids. A piece whose length is null, below 1 or too large for a sequence gets null
     in both columns. Other columns are carried along, except that the two new ones replace their
     namesakes. No rows give no rows.
     """
-    pieces = pieces.drop("sequence_id", "offset")
+    whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    pieces = store(whole.withColumn("key", F.monotonically_increasing_id()))
     if shards is None:
-        pieces = store(pieces)
         shards = 1 + pieces.count() // SHARD_PIECES
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,13 +59,15 @@ def pack_pieces(
             numbers[fits], offsets[fits] = _positions(bins)
             ids = pa.array(rows["sequence_id"].to_numpy() + (used + numbers) * shards, mask=~fits)
             used += len(bins)
-            numbered = rows.drop_columns("sequence_id").append_column("sequence_id", ids)
-            yield numbered.append_column("offset", pa.array(offsets, mask=~fits))
+            offsets = pa.array(offsets, mask=~fits)
+            yield pa.record_batch({"key": rows["key"], "sequence_id": ids, "offset": offsets})
 
     # A shard goes by the id of its first sequence, and counts on in steps of the number of shards.
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    schema = f"{pieces.schema.toDDL()}, sequence_id bigint, offset bigint"
-    return map_groups(pieces.withColumn("sequence_id", shard), ["sequence_id"], place, schema)
+    sizes = pieces.select("key", "row.doc_id", "row.piece", "row.length")
+    schema = "key bigint, sequence_id bigint, offset bigint"
+    places = map_groups(sizes.withColumn("sequence_id", shard), ["sequence_id"], place, schema)
+    return pieces.join(store(places), "key").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
