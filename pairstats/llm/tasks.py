@@ -19,6 +19,7 @@ import pairstats
 from pairstats.llm.arrays import run_offsets
 
 SLICE_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES, row_bytes: int = 0) -> Iterator[slice]:
@@ -38,7 +39,7 @@ def text_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[..., Column]:
     """A column function. ``compute`` takes Arrow arrays, texts first, and gives a value per row."""
-    _share_package(spark)
+    _prepare_workers(spark)
     value_type = to_arrow_type(DataType.fromDDL(returns))
 
     def apply(*columns: pa.Array) -> pa.Array:
@@ -57,7 +58,7 @@ def map_slices(
     row_bytes: int = 0,
 ) -> DataFrame:
     """The batches that ``compute`` yields for slices of the rows, sized by their last column."""
-    _share_package(df.sparkSession)
+    _prepare_workers(df.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,7 +71,7 @@ def map_slices(
 
 def map_groups(df: DataFrame, by: Sequence[str], compute: Callable, schema: str) -> DataFrame:
     """``applyInArrow`` over groups whose size the caller has bounded."""
-    _share_package(df.sparkSession)
+    _prepare_workers(df.sparkSession)
     return df.groupBy(*by).applyInArrow(compute, schema)
 
 
@@ -84,6 +85,21 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def _prepare_workers(spark: SparkSession) -> None:
+    _limit_batches(spark)
+    _share_package(spark)
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    """Lower the size of the session's Arrow batches to ``BATCH_BYTES``.
+
+    A task holds several copies of a batch, all outside the heap, and gains nothing from one that is
+    larger than its slices. The setting must last, since it is read only when a result is computed.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > BATCH_BYTES:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _share_package(spark: SparkSession) -> None:
     """Let Python workers also look for this package where this process found it."""
     environment = spark.sparkContext.environment
