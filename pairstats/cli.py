@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -16,7 +17,8 @@ from pairstats.operators.cooccurrence import MIN_COUNT, TOP, WINDOW
 from pairstats.operators.tables import PREVIEW_ROWS
 from pairstats.plans.catalog import named_queries
 from pairstats.session import build_session
-from pairstats.sources.folders import require_empty, require_separate
+from pairstats.sources.folders import require_separate
+from pairstats.sources.outputs import Output, publishing
 from pairstats.sources.tables import write_table
 from pairstats.streaming.battles import KingRankingStream
 from pairstats.streaming.calls import CallNeighborStream, HourlyFrequencyStream, NewPairStream
@@ -38,19 +40,19 @@ STREAMS = {
 def _collocations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank the pairs in text files of 'source target' lines."""
     on_malformed = "drop" if args.skip_malformed else "error"
-    run_collocations(
-        spark, args.input, args.output, args.algo, args.min_support, args.min_llr, on_malformed
-    )
+    scoring = args.algo, args.min_support, args.min_llr
+    run_collocations(spark, args.input, args.output, *scoring, on_malformed, args.plain)
 
 
 def _cooccurrence(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find each child's top neighbors in text files of 'parent child child ...' lines."""
-    run_cooccurrence(spark, args.input, args.output, args.window, args.min_count, args.top)
+    limits = args.window, args.min_count, args.top
+    run_cooccurrence(spark, args.input, args.output, *limits, args.plain)
 
 
 def _table_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Describe, preview and rank the battles in a table of any Spark data source."""
-    report = run_table_report(spark, args.format, dict(args.option), args.output)
+    report = run_table_report(spark, args.format, dict(args.option), args.output, args.plain)
     summary = report.where("section != 'sentence'").orderBy("section", "position")
     summary.show(3 * PREVIEW_ROWS, truncate=False)
 
@@ -58,11 +60,42 @@ def _table_report(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of tables, and store its rows in OUTPUT/result."""
     require_separate(spark, [args.data_dir], args.output)
-    require_empty(spark, f"{args.output}/result")
     query = named_queries()[args.name]
     publishes = "output" in inspect.signature(query).parameters
-    options = {"output": args.publish_to or f"{args.output}/published"} if publishes else {}
-    write_table(query(spark, args.data_dir, **options), f"{args.output}/result")
+    details = dict(job="query", name=args.name, input=args.data_dir)
+    with publishing(spark, args.output, details, args.plain) as folder:
+        options = {"output": args.publish_to or f"{folder}/published"} if publishes else {}
+        write_table(query(spark, args.data_dir, **options), f"{folder}/result")
+
+
+def _current(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that hold an output's current result, for other tools to read."""
+    print(*_published(spark, args.output).current(), sep="\n")
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the runs of an output, newest first, as one line of JSON each."""
+    for run in _published(spark, args.output).runs():
+        print(json.dumps(run._asdict()))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Make the result of an earlier run current again."""
+    _published(spark, args.output).restore(args.number)
+
+
+def _outdated(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders of an output that are no longer needed. Nothing is deleted."""
+    output = Output(spark, args.output)
+    for folder in output.unfinished() if args.unfinished else output.outdated(args.keep):
+        print(folder)
+
+
+def _published(spark: SparkSession, path: str) -> Output:
+    output = Output(spark, path)
+    if not output.is_published():
+        raise FileNotFoundError(f"No run has been published to {path}")
+    return output
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,30 +127,46 @@ def build_parser() -> argparse.ArgumentParser:
         subparser.set_defaults(action=action)
         return subparser.add_argument
 
+    def add_output(add: Callable[..., argparse.Action]) -> None:
+        add("--plain", action="store_true", help="write straight into a new or empty folder")
+        add("output", help="the folder whose result this run replaces")
+
     add = command("collocations", _collocations)
     add("--algo", required=True, choices=SCORERS, help="the scorer; freq ignores the thresholds")
     add("-s", "--min-support", type=int, default=MIN_SUPPORT, help="least count of a pair")
     add("-ml", "--min-llr", type=float, default=MIN_LLR, help="least score of a pair")
     add("--skip-malformed", action="store_true", help="skip bad lines instead of failing")
     add("input", help="files, folders or globs, separated by commas")
-    add("output", help="a new or empty folder")
+    add_output(add)
 
     add = command("cooccurrence", _cooccurrence)
     add("-n", "--window", type=int, default=WINDOW, help="positions to look to either side")
     add("-min", "--min-count", type=int, default=MIN_COUNT, help="count that a pair must exceed")
     add("-top", "--top", type=int, default=TOP, help="neighbors to keep per word")
     add("input", help="files, folders or globs, separated by commas")
-    add("output", help="a new or empty folder")
+    add_output(add)
 
     add = command("table-report", _table_report)
     add("--format", default="parquet", help="the Spark data source")
     add("--option", help="an option of the source, such as its path", **repeatable)
-    add("output")
+    add_output(add)
 
     add = command("query", _query)
     add("--publish-to", metavar="PATH", help="where an incremental query keeps its tables")
     add("name", choices=named_queries(), metavar="name", help="see the command 'list'")
     add("data_dir")
+    add_output(add)
+
+    command("current", _current)("output")
+    command("history", _history)("output")
+
+    add = command("restore", _restore)
+    add("output")
+    add("number", type=int, help="see the command 'history'")
+
+    add = command("outdated", _outdated)
+    add("--keep", type=int, default=2, help="the latest results that must stay readable")
+    add("--unfinished", action="store_true", help="list runs that were killed, or are under way")
     add("output")
 
     add = command("stream", _stream)

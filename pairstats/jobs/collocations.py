@@ -31,23 +31,27 @@ def run_collocations(
     min_support: int = MIN_SUPPORT,
     min_llr: float = MIN_LLR,
     on_malformed: OnMalformed = "error",
+    plain: bool = False,
 ) -> DataFrame:
-    """Rank the pair lines of files, folders or globs into the new or empty ``output_path``.
+    """Rank the pair lines of files, folders or globs, and make that the result of ``output_path``.
 
-    ``scorer`` is ``"g_2"``, or ``"freq"``, which ignores both thresholds. The ranking is complete
-    before anything is written, so a run that fails on bad input can simply be repeated. Returns the
-    ``source, target, score`` rows that were written.
+    ``scorer`` is ``"g_2"``, or ``"freq"``, which ignores both thresholds. A run that fails or is
+    stopped leaves the earlier result in place, and can simply be repeated. With ``plain`` the files
+    go straight into a new or empty folder. Returns the ``source, target, score`` rows written.
     """
     if scorer not in SCORERS:
         raise ValueError(f"scorer must be one of {SCORERS}, not {scorer!r}")
     require_separate(spark, input_path, output_path)
-    require_empty(spark, output_path)
+    if plain:
+        require_empty(spark, output_path)
     bigrams = read_pairs(text_scan(spark, input_path), on_malformed=on_malformed)
+    details = dict(job="collocations", input=input_path, scorer=scorer, on_malformed=on_malformed)
     if scorer == "freq":
         ranking = materialize(collocation.collocations_freq(bigrams))
     else:
         ranking = materialize(collocation.collocations_g2(bigrams, min_support, min_llr))
-    write_scored_bigrams(ranking, output_path)
+        details.update(min_support=min_support, min_llr=min_llr)
+    write_scored_bigrams(ranking, output_path, details=details, plain=plain)
     return ranking
 
 

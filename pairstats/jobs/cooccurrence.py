@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection, Sequence
 from datetime import date, timedelta
 
@@ -16,12 +15,13 @@ from pairstats.operators.cooccurrence import (
     cooccurrence,
     rolling_cooccurrence,
 )
-from pairstats.sources.folders import Folder, require_empty, require_separate
+from pairstats.sources.folders import escape_glob, require_empty, require_separate
+from pairstats.sources.outputs import Output
 from pairstats.sources.sinks import write_scored_pairs
 from pairstats.sources.text import read_entries, text_scan
 from pairstats.workspace import materialize
 
-_DAILY_LISTS = "word string, neighbor string, score bigint, rank int, end_date date, run string"
+_DAILY_LISTS = "word string, neighbor string, score bigint, rank int"
 
 
 def run_cooccurrence(
@@ -31,17 +31,23 @@ def run_cooccurrence(
     window: int = WINDOW,
     min_count: int = MIN_COUNT,
     top: int = TOP,
+    plain: bool = False,
 ) -> DataFrame:
-    """Write the top neighbors in entry files, folders or globs to the new or empty ``output_path``.
+    """Make the top neighbors in entry files, folders or globs the result of ``output_path``.
 
     A pair must be counted more than ``min_count`` times. A ``window`` or ``top`` below 1 gives an
-    empty result. Returns the ``word, neighbor, score`` rows that were written.
+    empty result. A run that fails or is stopped leaves the earlier result in place, and can simply
+    be repeated. With ``plain`` the files go straight into a new or empty folder. Returns the
+    ``word, neighbor, score`` rows that were written.
     """
     require_separate(spark, input_path, output_path)
-    require_empty(spark, output_path)
+    if plain:
+        require_empty(spark, output_path)
     entries = read_entries(text_scan(spark, input_path))
     lists = materialize(cooccurrence(entries, window, min_count, top).drop("rank"))
-    write_scored_pairs(lists, output_path)
+    limits = dict(window=window, min_count=min_count, top=top)
+    details = dict(job="cooccurrence", input=input_path, **limits)
+    write_scored_pairs(lists, output_path, details, plain)
     return lists
 
 
@@ -51,8 +57,8 @@ def run_rolling_cooccurrence(
     """Publish the top neighbors over the ``days`` ending on each date, one folder per ``end_date``.
 
     ``lines`` has ``log_date, line``, and ``end_dates`` defaults to all its dates. Only the lines
-    that those dates need are read. A run adds a version to each of their folders, which takes the
-    place of the earlier ones in :func:`published_lists` once it is whole.
+    that those dates need are read. A run replaces the folders of all its dates at once, also where
+    a date has no rows, and no others. So runs for different dates may overlap in time.
     """
     if end_dates is None:
         end_dates = [row.log_date for row in lines.select("log_date").distinct().collect()]
@@ -60,22 +66,21 @@ def run_rolling_cooccurrence(
         first_day = min(end_dates) - timedelta(days=days - 1)
         lines = lines.where(F.col("log_date").between(first_day, max(end_dates)))
     lists = materialize(rolling_cooccurrence(read_entries(lines), end_dates, days))
-    markers = _markers(lines.sparkSession, output_path)
-    run = f"{len(markers.names()):010d}-{uuid.uuid4().hex}"
-    version = lists.hint("rebalance", "end_date").withColumn("run", F.lit(run))
-    version.write.partitionBy("end_date", "run").mode("append").parquet(output_path)
-    # A date without rows is marked too, or it would keep what an earlier run published.
-    for day in end_dates:
-        markers.touch(f"{day}_{run}")
+    details = dict(job="rolling_cooccurrence", days=days)
+    with Output(lines.sparkSession, output_path).new_run(details, _parts(end_dates)) as folder:
+        lists.hint("rebalance", "end_date").write.parquet(folder, "append", "end_date")
     return lists
 
 
-def published_lists(spark: SparkSession, output_path: str) -> DataFrame:
-    """The newest lists that :func:`run_rolling_cooccurrence` has published for each date."""
-    newest = {name.partition("_")[0]: name for name in _markers(spark, output_path).names()}
-    versions = spark.read.schema(_DAILY_LISTS).parquet(output_path)
-    return versions.where(F.concat_ws("_", "end_date", "run").isin(*newest.values())).drop("run")
+def published_lists(
+    spark: SparkSession, output_path: str, end_dates: Collection[date] | None = None
+) -> DataFrame:
+    """The current lists of :func:`run_rolling_cooccurrence`, for some dates or for all."""
+    folders = Output(spark, output_path).current(None if end_dates is None else _parts(end_dates))
+    lists = spark.read.schema(_DAILY_LISTS).parquet(*map(escape_glob, folders))
+    end_date = F.regexp_extract("_metadata.file_path", "end_date=([^/]+)/[^/]+$", 1)
+    return lists.withColumn("end_date", end_date.cast("date"))
 
 
-def _markers(spark: SparkSession, output_path: str) -> Folder:
-    return Folder(spark, f"{output_path}/_commits")
+def _parts(end_dates: Collection[date]) -> set[str]:
+    return {f"end_date={day}" for day in end_dates}

@@ -17,6 +17,7 @@ from pairstats.operators.tables import (
     typed_projection,
 )
 from pairstats.sources.folders import require_separate
+from pairstats.sources.outputs import publishing
 from pairstats.sources.tables import table_scan, write_table
 
 BATTLE_RECORD = "battle_number bigint, year int, attacker_king string, defender_king string"
@@ -38,27 +39,39 @@ def _king_rankings(battles: DataFrame) -> DataFrame:
     return ranked.select("column_name", "rank", "column_value", "row_count")
 
 
+def _report(battles: DataFrame, first: DataFrame) -> DataFrame:
+    sections = [
+        describe_battles(battles).selectExpr(
+            "'sentence' AS section",
+            "battle_number AS position",
+            "message AS label",
+            "bigint(NULL) AS battle_count",
+        ),
+        first.selectExpr("'preview'", "battle_number", "name", "NULL"),
+        _king_rankings(battles),
+    ]
+    return reduce(DataFrame.union, sections)
+
+
 def run_table_report(
-    spark: SparkSession, format: str, options: Mapping[str, str], output_path: str
+    spark: SparkSession,
+    format: str,
+    options: Mapping[str, str],
+    output_path: str,
+    plain: bool = False,
 ) -> DataFrame:
     """Report on the battle table of any Spark data source, and return the report.
 
     ``<output_path>/preview`` gets the first 20 battles with all their columns.
     ``<output_path>/report`` gets ``section, position, label, battle_count``: a ``sentence`` per
     battle, the names in the ``preview``, and the 20 commonest ``attackers`` and ``defenders``.
+    A rerun replaces both at once; :func:`pairstats.sources.tables.read_table` reads them. With
+    ``plain`` they go straight into a new or empty folder.
     """
     if "path" in options:
         require_separate(spark, [options["path"]], output_path)
     battles = table_scan(spark, format, **options)
-    first = write_table(preview(battles, order_by=["battle_number"]), f"{output_path}/preview")
-    sections = [
-        describe_battles(battles).selectExpr(
-            "'sentence' AS section",
-            "battle_number AS position",
-            "message AS label",
-            "bigint(NULL) AS battle_count",
-        ),
-        first.selectExpr("'preview'", "battle_number", "name", "NULL"),
-        _king_rankings(battles),
-    ]
-    return write_table(reduce(DataFrame.union, sections), f"{output_path}/report")
+    # The options are not recorded, since those of a database may hold a password.
+    with publishing(spark, output_path, dict(job="table_report", format=format), plain) as folder:
+        first = write_table(preview(battles, order_by=["battle_number"]), f"{folder}/preview")
+        return write_table(_report(battles, first), f"{folder}/report")

@@ -5,7 +5,9 @@ They go through Hadoop, so they work on every file system that the session can r
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +20,27 @@ class Folder:
         self._path = self._to_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def make(self) -> Folder:
+        """Create the folder and those above it, unless they exist."""
+        if not self._file_system.mkdirs(self._path):
+            raise OSError(f"Cannot create the folder {self.uri()}")
+        return self
+
+    def matches(self) -> list[str]:
+        """The locations of all that the path matches, if it is read as a glob."""
+        found = self._file_system.globStatus(self._path) or []
+        return [entry.getPath().toString() for entry in found]
+
+    def has_match(self) -> bool:
+        """Whether there are any :meth:`matches`."""
+        return bool(self._file_system.globStatus(self._path))
+
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
-        if not self._file_system.exists(self._path):
+        if not self.exists():
             return []
         entries = self._file_system.listStatus(self._path)
         return sorted(entry.getPath().getName() for entry in entries)
@@ -42,6 +62,16 @@ class Folder:
         """Create an empty file inside, unless it exists."""
         self._file_system.createNewFile(self._to_path(self._path, name))
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file inside, under a name that is still free."""
+        with closing(self._file_system.create(self._to_path(self._path, name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file inside."""
+        with closing(self._file_system.open(self._to_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file that the caller has made inside this folder a name that is still free."""
         old, new = (self._to_path(self._path, each) for each in (name, new_name))
@@ -53,6 +83,11 @@ class Folder:
         self._file_system.delete(self._to_path(self._path, name), True)
 
 
+def escape_glob(path: str) -> str:
+    """A glob that matches only this path."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def split_paths(paths: str | Sequence[str]) -> list[str]:
     """The files, folders or globs of a list. In text, commas outside braces separate them."""
     if not isinstance(paths, str):

@@ -1,4 +1,8 @@
-"""Writing the text formats. Every writer takes a new or empty output folder.
+"""Writing the text formats.
+
+The writers of scored rows replace the result of their folder at once, and delete nothing: see
+:mod:`pairstats.sources.outputs`. With ``plain`` they write straight into a new or empty folder, as
+the other writers do.
 
 Saved results have no header and no quoting, so a token that holds a comma cannot be read back.
 Store such results with :func:`pairstats.sources.tables.write_table` instead.
@@ -6,13 +10,15 @@ Store such results with :func:`pairstats.sources.tables.write_table` instead.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.session import shuffle_partitions
 from pairstats.sources.folders import require_empty
+from pairstats.sources.outputs import publishing
 from pairstats.sources.tables import write_table
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -23,18 +29,24 @@ _MAX_ORDERED_FILES = 100_000
 def write_lines(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write the ``line`` column as text, in one subfolder per value of the ``folders`` columns."""
     require_empty(lines.sparkSession, path)
-    lines.select(*folders, "line").write.partitionBy(*folders).mode("append").text(path)
+    # A task's further files are numbered with three digits, and would not sort by name for long.
+    writer = lines.select(*folders, "line").write.option("maxRecordsPerFile", 0)
+    writer.partitionBy(*folders).mode("append").text(path)
 
 
 def unpack_lines(archive: DataFrame, path: str) -> str:
     """Turn a table of archived lines back into text files that read as exactly those lines."""
-    # Text readers swallow a byte order mark that opens a file, so such a line gets a second one.
+    write_lines(_guard_first_lines(archive.select("line")), path)
+    return path
+
+
+def _guard_first_lines(lines: DataFrame) -> DataFrame:
+    """Text readers swallow a byte order mark that opens a file, so such a line gets a second."""
     first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
-    marked = archive.select("line", (F.monotonically_increasing_id() == first_id).alias("first"))
-    at_risk = F.col("first") & F.col("line").startswith(_BYTE_ORDER_MARK)
+    marked = lines.withColumn("_first", F.monotonically_increasing_id() == first_id)
+    at_risk = F.col("_first") & F.col("line").startswith(_BYTE_ORDER_MARK)
     prefix = F.when(at_risk, _BYTE_ORDER_MARK).otherwise("")
-    write_lines(marked.select(F.concat(prefix, "line").alias("line")), path)
-    return path
+    return marked.withColumn("line", F.concat(prefix, "line"))
 
 
 def unpack_folders(archive: DataFrame, path: str, folders: Sequence[str]) -> None:
@@ -46,26 +58,40 @@ def unpack_folders(archive: DataFrame, path: str, folders: Sequence[str]) -> Non
     write_lines(lines.hint("rebalance", *folders), path, [*folders, "piece"])
 
 
-def write_scored_bigrams(scored: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Write ``source,target,score`` lines.
+def write_scored_bigrams(
+    scored: DataFrame,
+    path: str,
+    folders: Sequence[str] = (),
+    details: Mapping[str, Any] | None = None,
+    plain: bool = False,
+) -> None:
+    """Make ``source,target,score`` lines the result of ``path``, recording ``details`` with them.
 
     Read in name order, the files of a folder run by descending score, then source and target.
+    ``scored`` may itself come from the result that it replaces.
     """
     order = [*folders, F.desc("score"), "source", "target"]
     if shuffle_partitions(scored) > _MAX_ORDERED_FILES:
         ranked = scored.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
     else:
         ranked = scored.orderBy(*order)
-    write_lines(ranked.withColumn("line", saved_line("source", "target", "score")), path, folders)
+    lines = _guard_first_lines(ranked.withColumn("line", saved_line("source", "target", "score")))
+    with publishing(scored.sparkSession, path, details, plain) as folder:
+        write_lines(lines, folder, folders)
 
 
-def write_scored_pairs(scored: DataFrame, path: str) -> None:
-    """Write ``word,neighbor,count`` lines, each word's together in one file and best first.
+def write_scored_pairs(
+    scored: DataFrame, path: str, details: Mapping[str, Any] | None = None, plain: bool = False
+) -> None:
+    """Make ``word,neighbor,count`` lines the result of ``path``, recording ``details`` with them.
 
-    One task writes a word's lines, so this is meant for top lists rather than a whole matrix.
+    Each word's lines stand together in one file, best first. One task writes them, so this is meant
+    for top lists rather than a whole matrix.
     """
     grouped = scored.repartition("word").sortWithinPartitions("word", F.desc("score"), "neighbor")
-    write_lines(grouped.withColumn("line", saved_line("word", "neighbor", "score")), path)
+    lines = _guard_first_lines(grouped.withColumn("line", saved_line("word", "neighbor", "score")))
+    with publishing(scored.sparkSession, path, details, plain) as folder:
+        write_lines(lines, folder)
 
 
 def saved_line(first: str, second: str, score: str) -> Column:

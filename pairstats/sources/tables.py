@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.sources.folders import Folder, require_empty
+from pairstats.sources.outputs import locate
 
 # A Parquet row group cannot be split, and is usually up to this large.
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -39,6 +40,11 @@ def load_table(
     return table.repartition(tasks, spread_by) if tasks >= 2 * row_groups else table
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """Load a Parquet table, which may be the current result of a job's output or a part of it."""
+    return spark.read.parquet(*locate(spark, path))
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table to the new or empty folder ``path``, and return a scan of it."""
     require_empty(df.sparkSession, path)

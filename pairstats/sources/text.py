@@ -23,6 +23,7 @@ from pairstats.functions.evaluation import once
 from pairstats.functions.numbers import parse_decimal, parse_integer
 from pairstats.functions.tokens import entry_children, entry_parent, field
 from pairstats.sources.folders import split_paths
+from pairstats.sources.outputs import locate
 
 OnMalformed = Literal["error", "drop", "flag"]
 
@@ -31,8 +32,10 @@ def text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row of ``file_name, line`` per line of some files, folder trees or globs.
 
     ``paths`` is a list, or text with commas between them. One that matches nothing is an error.
+    The output folder of a job gives the result that is current now, whatever is published later.
     """
-    return name_lines(spark.read.text(split_paths(paths), recursiveFileLookup=True))
+    places = [place for path in split_paths(paths) for place in locate(spark, path)]
+    return name_lines(spark.read.text(places, recursiveFileLookup=True))
 
 
 def name_lines(text: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from pairstats.sources.outputs import locate
+
 
 def lines_of(spark, *lines):
     return spark.createDataFrame(list(enumerate(lines)), "line_id bigint, line string")
@@ -47,9 +50,15 @@ def run_sql(data_dir, statement):
         return result.columns, result.fetchall()
 
 
+def part_files(folder):
+    """The part files of a folder, or of its current result, in name order."""
+    (place,) = locate(SparkSession.getActiveSession(), str(folder))
+    return sorted(Path(place.removeprefix("file:")).glob("part-*"))
+
+
 def saved_lines(folder):
-    """The lines of a folder's part files, in name order."""
-    texts = (path.read_text(encoding="utf-8") for path in sorted(Path(folder).glob("part-*")))
+    """The lines of the :func:`part_files`."""
+    texts = (path.read_text(encoding="utf-8") for path in part_files(folder))
     return [line for text in texts for line in text.split("\n")[:-1]]
 
 

@@ -17,8 +17,9 @@ from pairstats.jobs.collocations import PairCountStore, run_collocations
 from pairstats.jobs.cooccurrence import published_lists, run_cooccurrence, run_rolling_cooccurrence
 from pairstats.jobs.input_audit import audit_archive
 from pairstats.plans import files
+from pairstats.sources.outputs import Output
 from pairstats.sources.sinks import write_lines
-from pairstats.sources.tables import load_table, write_table
+from pairstats.sources.tables import load_table, read_table, write_table
 from pairstats.sources.text import read_scored_pairs
 from tests.support.frames import assert_same_rows, lines_of, rows, saved_lines
 
@@ -48,13 +49,13 @@ def test_the_collocations_command(spark, pairs, tmp_path):
     assert saved_lines(tmp_path / "freq") == ["red,fox,0.5", "blue,jay,0.25", "red,hen,0.25"]
 
 
-def test_an_output_that_holds_files_is_refused_and_left_as_it_was(spark, pairs, tmp_path):
+def test_a_plain_output_that_holds_files_is_refused_and_left_as_it_was(spark, pairs, tmp_path):
     output = tmp_path / "out"
     output.mkdir()
     (output / "part-00000").write_text("old,result,1.0\n")
     writers = [
-        lambda: run("collocations", "--algo", "freq", pairs, output),
-        lambda: run("cooccurrence", pairs, output),
+        lambda: run("collocations", "--algo", "freq", "--plain", pairs, output),
+        lambda: run("cooccurrence", "--plain", pairs, output),
         lambda: write_lines(lines_of(spark, "new"), str(output)),
         lambda: write_table(spark.range(1), str(output)),
         lambda: write_table(spark.range(1), str(output / "part-00000")),
@@ -140,7 +141,7 @@ def test_the_cooccurrence_command(spark, tmp_path):
     entries.write_text("p tea cup pot\nq tea lid pot\nchildless\n")
     run("cooccurrence", "-n", 2, "-min", 1, "-top", 5, entries, output)
     assert sorted(saved_lines(output)) == ["pot,tea,2", "tea,pot,2"]
-    run("cooccurrence", "-n", 0, "-min", 0, entries, tmp_path / "none")
+    run("cooccurrence", "-n", 0, "-min", 0, "--plain", entries, tmp_path / "none")
     assert (tmp_path / "none" / "_SUCCESS").exists() and saved_lines(tmp_path / "none") == []
 
 
@@ -152,7 +153,7 @@ def test_the_table_report_reads_any_format(spark, tmp_path):
     )
     options = [f"path={table}", "header=true", "inferSchema=true", 'escape="']
     run("table-report", "--format", "csv", *(f"--option={o}" for o in options), tmp_path / "out")
-    assert sorted(rows(spark.read.parquet(str(tmp_path / "out" / "report")))) == [
+    assert sorted(rows(read_table(spark, str(tmp_path / "out" / "report")))) == [
         ("attackers", 1, "Ash", 1),
         ("attackers", 2, "Birch", 1),
         ("defenders", 1, None, 1),
@@ -162,14 +163,14 @@ def test_the_table_report_reads_any_format(spark, tmp_path):
         ("sentence", 9, "Battle Number 9 was defended by Ash.", None),
         ("sentence", 10, "Battle Number 10 was defended by null.", None),
     ]
-    preview = spark.read.parquet(str(tmp_path / "out" / "preview"))
+    preview = read_table(spark, str(tmp_path / "out" / "preview"))
     assert rows(preview, "note") == [(None,), ('the "long" day',)]
 
 
 def test_queries_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
     run("list")
     assert "pair_counts" in capsys.readouterr().out
-    run("query", "pair_counts", odd_dir, tmp_path)
+    run("query", "--plain", "pair_counts", odd_dir, tmp_path)
     published = rows(spark.read.parquet(str(tmp_path / "published")))
     assert_same_rows(rows(spark.read.parquet(str(tmp_path / "result"))), published)
 
@@ -178,7 +179,7 @@ def test_an_incremental_query_goes_on_from_an_earlier_run(spark, odd_dir, tmp_pa
     store, results = tmp_path / "store", []
     for output in (tmp_path / "first", tmp_path / "second"):
         run("query", "--publish-to", store, "incremental_collocations", odd_dir, output)
-        ranking = sorted(rows(spark.read.parquet(str(output / "result"))))
+        ranking = sorted(rows(read_table(spark, str(output / "result"))))
         results.append((PairCountStore(spark, str(store)).batches, ranking))
     assert all(results[0]) and results[0] == results[1]
 
@@ -201,7 +202,8 @@ def test_strict_loading_fails_on_a_malformed_line(spark, odd_dir, tmp_path):
 
 def test_each_reranked_run_gets_its_own_ordered_folder(spark, small_dir, tmp_path, as_if_large):
     ranked = files.saved_bigrams_rerank(spark, small_dir, str(tmp_path)).orderBy("rank").collect()
-    assert len(list(tmp_path.glob("run_date=*"))) == len({row.run_date for row in ranked}) > 1
+    folders = list(tmp_path.glob("_runs/*/run_date=*"))
+    assert len(folders) == len({row.run_date for row in ranked}) > 1
     for day in {row.run_date for row in ranked}:
         written = [line.split(",")[:2] for line in saved_lines(tmp_path / f"run_date={day}")]
         assert written == [[row.source, row.target] for row in ranked if row.run_date == day]
@@ -232,9 +234,14 @@ def test_a_rolling_rerun_replaces_only_its_own_days(spark, tmp_path):
     corrected = publish(["p b b", "p b b", "p", "p"], days[2:])
     assert corrected == [(1, "a", 2), (7, "a", 4), (8, "b", 2)]
 
-    # What a run leaves that is stopped before it has marked its dates.
-    published().drop("end_date").write.parquet(f"{tmp_path}/end_date={days[0]}/run=9999999999-0")
+    with pytest.raises(SystemExit), Output(spark, str(tmp_path)).new_run() as folder:
+        published().write.partitionBy("end_date").mode("append").parquet(folder)
+        raise SystemExit("stopped before the run is published")
     assert published().count() == len(corrected)
+    assert rows(published_lists(spark, str(tmp_path), days[2:]), "word") == [("b",)]
+    assert published_lists(spark, str(tmp_path), [date(2025, 1, 1)]).isEmpty()
+    unaware = spark.read.schema("word string").parquet(str(tmp_path), recursiveFileLookup=True)
+    assert unaware.isEmpty()
 
 
 def test_a_batch_is_merged_once_even_after_a_stop(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from pairstats.sources import sinks, text
 from pairstats.sources.csv_records import read_csv_records
 from tests.support import brute
-from tests.support.frames import assert_same_rows, lines_of, rows, saved_lines
+from tests.support.frames import assert_same_rows, lines_of, part_files, rows, saved_lines
 
 
 def test_pairs_are_the_first_two_fields(spark):
@@ -106,7 +106,7 @@ def test_saved_bigrams_are_ordered_across_files_and_read_back(spark, tmp_path, a
     scored = [(f's"{n % 7}', f"t{n}", (n % 13) / 7e5) for n in range(300)]
     frame = spark.createDataFrame(scored, "source string, target string, score double")
     sinks.write_scored_bigrams(frame, str(tmp_path))
-    assert len(list(tmp_path.glob("part-*"))) > 1
+    assert len(part_files(tmp_path)) > 1
     written = [line.split(",") for line in saved_lines(tmp_path)]
     in_order = sorted(scored, key=lambda row: (-row[2], row[0], row[1]))
     assert [(source, target, float(score)) for source, target, score in written] == in_order
