@@ -10,8 +10,9 @@ from pairstats.functions.scores import expected_count
 from pairstats.functions.tokens import listed_names
 from pairstats.operators import collocation
 from pairstats.operators.baskets import list_neighbors
-from pairstats.operators.ordering import with_previous, with_rank
-from pairstats.operators.tables import latest_per_key
+from pairstats.operators.ordering import exact_median, with_previous, with_rank
+from pairstats.operators.skew import join_null_safe
+from pairstats.operators.tables import latest_per_key, subtotals
 from pairstats.sources.csv_records import read_csv_records
 from pairstats.workspace import store
 
@@ -45,6 +46,7 @@ EXPORT_SCHEMA = StructType(
 )
 # Of two exported records of a battle, the higher in these columns stands.
 EXPORT_VERSION = ["exported_at", "line_id"]
+CUBE_DIMENSIONS = ("attacker_king", "region", "year", "battle_type")
 
 
 def read_exports(lines: DataFrame) -> DataFrame:
@@ -110,6 +112,29 @@ def king_ledger(battles: DataFrame) -> DataFrame:
     )
 
 
+def battle_cube(battles: DataFrame) -> DataFrame:
+    """Every subtotal of the battles by attacking king, region, year and type.
+
+    A row has ``battle_count``, the attackers' ``wins``, the distinct ``defenders``, and the sum
+    (``troops``) and exact ``median_size`` of the known attacker sizes, or null without any.
+    """
+    cell, battle_count = ["grouped_by", *CUBE_DIMENSIONS], F.count("*").alias("battle_count")
+    totals = subtotals(
+        battles,
+        CUBE_DIMENSIONS,
+        battle_count,
+        F.expr("count_if(attacker_outcome = 'won') AS wins"),
+        F.expr("count(DISTINCT defender_king) AS defenders"),
+        F.expr("sum(attacker_size) AS troops"),
+    )
+    sized = battles.where("attacker_size IS NOT NULL")
+    sizes = subtotals(sized, CUBE_DIMENSIONS, battle_count, within=["attacker_size"])
+    medians = exact_median(sizes, cell, "attacker_size", "battle_count")
+    return join_null_safe(totals, medians, cell, "left").selectExpr(
+        *cell, "battle_count", "wins", "defenders", "troops", "median AS median_size"
+    )
+
+
 def king_rivalries(battles: DataFrame) -> DataFrame:
     """The attackers and defenders that meet more or less often than chance predicts, by G2."""
     meetings = battles.selectExpr("attacker_king AS source", "defender_king AS target")

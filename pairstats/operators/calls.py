@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pairstats.functions.evaluation import each
 from pairstats.functions.tokens import is_token
 from pairstats.operators.collocation import bigram_counts, valid_bigrams
 from pairstats.operators.ordering import join_pieces, ordered_pieces, with_previous
@@ -28,6 +29,34 @@ def call_counts(calls: DataFrame) -> DataFrame:
     return bigram_counts(valid_bigrams(calls).select("call_id", "source", "target").distinct())
 
 
+def dependency_catalog(entries: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each ``parent, child`` that dated entries or the log have seen, and which of them knows it.
+
+    Returns the sightings in either as ``entry_count`` and ``call_count``, a ``status`` of ``both``,
+    ``entries_only`` or ``calls_only``, and their ``first_date``, ``last_date`` and ``active_days``.
+    Entries without a parent and calls with a blank side are left out. Undated calls count.
+    """
+    listed = entries.where("parent != ''").select(
+        "parent", each("children").alias("child"), "log_date", F.lit(True).alias("listed")
+    )
+    named = calls.where("trim(source) != '' AND trim(target) != ''")
+    logged = named.selectExpr("call_id", "source", "target", "date(called_at)", "false").distinct()
+    catalog = (
+        listed.union(logged.drop("call_id"))
+        .groupBy("parent", "child")
+        .agg(
+            F.expr("count_if(listed) AS entry_count"),
+            F.expr("count_if(NOT listed) AS call_count"),
+            F.expr("min(log_date) AS first_date"),
+            F.expr("max(log_date) AS last_date"),
+            F.expr("count(DISTINCT log_date) AS active_days"),
+        )
+    )
+    status = """CASE WHEN call_count = 0 THEN 'entries_only' WHEN entry_count = 0 THEN 'calls_only'
+        ELSE 'both' END AS status"""
+    return catalog.selectExpr(*catalog.columns[:4], status, *catalog.columns[4:])
+
+
 def fits_entry() -> Column:
     """Whether a call has a place in a sequence, and names that survive in a line. Never null."""
     placed = F.expr("request_id IS NOT NULL AND called_at IS NOT NULL")

@@ -19,6 +19,7 @@ Order = Sequence[Column | str]
 
 _TOP_STRIPES = 256
 _BLOCK_ROWS = 128
+_PAGE_BITS = 16
 
 
 def top_per_group(df: DataFrame, by: Sequence[str], order_by: Order, top: int) -> DataFrame:
@@ -76,6 +77,27 @@ def with_previous(df: DataFrame, by: Sequence[str], order_by: Order, column: str
     return linked.select(*df.columns, previous.alias("previous"))
 
 
+def exact_median(counts: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Each group's ``median``, from how often (``weight``) it has each 32-bit integer ``value``.
+
+    Nulls are ignored, and an even number of values gives the mean of the middle two. The middle is
+    first found among the pages of values that share their high bits, and then within its page. So
+    no window holds over 65,536 rows, however many different values a group has.
+    """
+
+    def middle(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+        passed = F.sum(weight).over(Window.partitionBy(*group).orderBy(order)) - F.col(weight)
+        placed = rows.withColumn("_before", F.col("_before") + passed)
+        return placed.where(f"_total BETWEEN 2 * _before AND 2 * (_before + `{weight}`)")
+
+    page = [*by, "_page"]
+    values = counts.dropna(subset=[value]).withColumn("_page", F.shiftright(value, _PAGE_BITS))
+    pages = values.groupBy(*page).agg(F.sum(weight).alias(weight), F.lit(0).alias("_before"))
+    pages = pages.withColumn("_total", F.sum(weight).over(Window.partitionBy(*by)))
+    near = join_null_safe(values, middle(pages, by, "_page").drop(weight), page)
+    return middle(near, page, value).groupBy(*by).agg(F.avg(value).alias("median"))
+
+
 def ordered_pieces(
     df: DataFrame, by: Sequence[str], order_by: Sequence[str], column: str
 ) -> DataFrame:

@@ -73,6 +73,18 @@ def merge_neighbor_runs(saved: DataFrame) -> DataFrame:
     return cooccurrence.top_neighbors(cooccurrence.min_count(merged))
 
 
+def tally_lines(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``pair, line_count, score`` for saved lines, of which those with one pair are summed.
+
+    The pair is all the text before the last comma, so tokens that hold commas lose nothing.
+    """
+    number = F.substring_index("line", ",", -1)
+    pair = F.left("line", F.length("line") - F.length(number) - 1)
+    return lines.groupBy(*by, pair.alias("pair")).agg(
+        F.count("*").alias("line_count"), F.sum(number.cast("double")).alias("score")
+    )
+
+
 def format_audit(bigrams: DataFrame) -> DataFrame:
     """The counted pairs that the saved format cannot hold, because a token has a comma.
 

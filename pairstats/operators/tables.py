@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,6 +85,21 @@ def table_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def subtotals(
+    table: DataFrame, dimensions: Sequence[str], *measures: Column, within: Sequence[str] = ()
+) -> DataFrame:
+    """The ``measures`` for every subset of ``dimensions``, each also grouped by ``within``.
+
+    ``grouped_by`` lists a row's subset, which tells a subtotal from the group of a null value. An
+    empty table has no rows, not even a grand total.
+    """
+    sizes = range(len(dimensions) + 1)
+    sets = [[*chosen, *within] for size in sizes for chosen in combinations(dimensions, size)]
+    grouped = (F.when(F.grouping(name) == 0, name) for name in dimensions)
+    grouped_by = F.concat_ws(",", *grouped).alias("grouped_by")
+    return table.groupingSets(sets, *dimensions, *within).agg(grouped_by, *measures)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's one row with the highest ``version`` columns. A null version is the oldest."""
     return top_per_group(rows, keys, [F.desc(name) for name in version], 1).drop("rank")

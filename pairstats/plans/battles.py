@@ -62,6 +62,12 @@ def king_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return battles.king_ledger(table_scan(spark, data_dir))
 
 
+def battle_cube(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every subtotal by attacking king, region, year and type, for drill-down reports."""
+    cube = battles.battle_cube(table_scan(spark, data_dir))
+    return sources.write_table(cube, output or new_folder(spark, "battle_cube"))
+
+
 def king_rivalries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attackers meet which defenders more or less often than chance predicts."""
     return battles.king_rivalries(table_scan(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pairstats.operators.battles import BATTLE_SCHEMA, EXPORT_SCHEMA
+from pairstats.operators.battles import BATTLE_SCHEMA, CUBE_DIMENSIONS, EXPORT_SCHEMA
 from pairstats.plans.battles import COUNTED_COLUMNS
 from pairstats.plans.sql_parts import MATRIX, SCORED, STRONG, statement, top_five
 
@@ -106,6 +106,15 @@ KING_LEDGER = """
     FROM (SELECT *, unnest(list_distinct([attacker_king, defender_king])) AS king FROM battles)
     GROUP BY king"""
 
+_DIMENSIONS = ", ".join(CUBE_DIMENSIONS)
+_GROUPED = ", ".join(f"if(grouping({name}) = 0, '{name}', NULL)" for name in CUBE_DIMENSIONS)
+
+BATTLE_CUBE = f"""
+SELECT concat_ws(',', {_GROUPED}) AS grouped_by, {_DIMENSIONS}, count(*) AS battle_count,
+    count(*) FILTER (attacker_outcome = 'won') AS wins, count(DISTINCT defender_king) AS defenders,
+    sum(attacker_size)::BIGINT AS troops, median(attacker_size)::DOUBLE AS median_size
+FROM battles GROUP BY CUBE ({_DIMENSIONS}) HAVING count(*) > 0"""
+
 KING_RIVALRIES = statement(
     f"""SELECT source AS attacker_king, target AS defender_king, c AS battle_count,
         h::DOUBLE * t / n AS expected, score

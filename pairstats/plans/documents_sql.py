@@ -47,3 +47,34 @@ DOCUMENT_KEY_PHRASES = statement(
 DOCUMENT_COOCCURRENCE = statement(
     "SELECT * FROM lists", DOCUMENT_TOKENS, neighbors_within(2), MATRIX, top_five("matrix")
 )
+
+# A word with a hole is the word with one code point replaced by a question mark, or with one added.
+SPELLING_SUGGESTIONS = statement(
+    """SELECT doc_id, position, token, suggestion,
+        coalesce(before.c, 0) + coalesce(after.c, 0) AS support
+    FROM candidates JOIN placed USING (token)
+        LEFT JOIN pairs before ON (before.source, before.target) = (previous, suggestion)
+        LEFT JOIN pairs after ON (after.source, after.target) = (suggestion, next)
+    WHERE support >= 2
+    QUALIFY row_number() OVER (PARTITION BY token ORDER BY support DESC, suggestion) = 1""",
+    r"""tokens AS (
+        SELECT doc_id, lower(unnest(runs)) AS token, generate_subscripts(runs, 1) AS position
+        FROM (SELECT doc_id, regexp_extract_all(text, '[\p{L}\p{M}]+') AS runs FROM documents))""",
+    """placed AS (
+        SELECT *, lag(token) OVER running AS previous, lead(token) OVER running AS next
+        FROM tokens WINDOW running AS (PARTITION BY doc_id ORDER BY position))""",
+    "pairs AS (SELECT token AS source, next AS target, count(next) AS c FROM placed GROUP BY ALL)",
+    """cuts AS (
+        SELECT token, seen, token[:place] || '?' || token[place + 1:] AS widened,
+            token[:place] || '?' || token[place + 2:] AS holed, place < length(token) AS has_hole
+        FROM (
+            SELECT token, count(*) AS seen, unnest(range(length(token) + 1)) AS place
+            FROM tokens GROUP BY token))""",
+    """shapes AS (
+        SELECT token, seen, widened AS shape, true AS is_wider FROM cuts
+        UNION ALL SELECT token, seen, holed, false FROM cuts WHERE has_hole)""",
+    """candidates AS (
+        SELECT DISTINCT rare.token, common.token AS suggestion
+        FROM shapes rare JOIN shapes common USING (shape)
+        WHERE rare.seen = 1 AND common.seen >= 10 AND NOT (rare.is_wider AND common.is_wider))""",
+)

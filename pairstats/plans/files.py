@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairstats.jobs import loading
+from pairstats.jobs.collocations import run_collocations
+from pairstats.jobs.cooccurrence import run_cooccurrence
 from pairstats.jobs.input_audit import audit_archive
+from pairstats.jobs.schedule import weekly_results
 from pairstats.operators import saved_runs
 from pairstats.operators.collocation import collocations_g2
 from pairstats.operators.cooccurrence import cooccurrence
@@ -78,6 +83,16 @@ def write_scored_pairs(spark: SparkSession, data_dir: str, output: str | None =
     return text.text_scan(spark, output).select("line")
 
 
+def scheduled_reruns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run both text jobs each week into the same folders, and show what a reader then finds."""
+    output = output or new_folder(spark, "scheduled_reruns")
+    rank_pairs = partial(run_collocations, scorer="freq", on_malformed="drop")
+    pairs, entries = (load_table(spark, data_dir, name) for name in ("pair_lines", "entry_lines"))
+    rankings = weekly_results(pairs, rank_pairs, f"{output}/freq")
+    lists = weekly_results(entries, run_cooccurrence, f"{output}/cooccur")
+    return rankings.selectExpr("'freq' AS job", "*").union(lists.selectExpr("'cooccur'", "*"))
+
+
 def saved_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted pairs that would not survive being saved as text and read back."""
     return saved_runs.format_audit(inputs.bigrams(spark, data_dir))

@@ -2,14 +2,17 @@
 
 from pairstats.plans.sql_parts import (
     ENTRIES,
+    ENTRY_TOKENS,
     PAIRS,
     SCORED,
     STRONG,
     TOP_LISTS,
+    neighbors_within,
     statement,
     top_five,
 )
 
+_WEEK_START = "date_trunc('week', log_date)::DATE AS week_start"
 _THIRD = "split_part(line, ',', 3)"
 _INTEGER = f"if(regexp_full_match({_THIRD}, '[+-]?[0-9]+'), try_cast({_THIRD} AS BIGINT), NULL)"
 _DECIMAL = rf"""if(
@@ -80,6 +83,24 @@ WRITE_SCORED_PAIRS = statement(
     "SELECT concat_ws(',', word, neighbor, score) AS line FROM lists", TOP_LISTS
 )
 
+SCHEDULED_RERUNS = statement(
+    """SELECT job, week_start, pair, count(*) AS line_count, sum(score) AS score FROM (
+        SELECT 'freq' AS job, week_start, source || ',' || target AS pair, score FROM shares
+        UNION ALL SELECT 'cooccur', week_start, word || ',' || neighbor, score FROM lists)
+    GROUP BY ALL""",
+    PAIRS,
+    f"""shares AS (
+        SELECT week_start, source, target,
+            count(*) / sum(count(*)) OVER (PARTITION BY week_start) AS score
+        FROM (SELECT *, {_WEEK_START} FROM pairs) GROUP BY week_start, source, target)""",
+    ENTRY_TOKENS,
+    neighbors_within(1),
+    f"""weekly AS (
+        SELECT {_WEEK_START}, word, neighbor, count(*) AS score
+        FROM neighbors JOIN entries ON line_id = id GROUP BY ALL)""",
+    top_five("weekly", "week_start, word"),
+)
+
 SAVED_FORMAT_AUDIT = statement(
     f"""SELECT source, target, pair_count, line AS saved_line,
         if({_INTEGER} IS NULL, 'unreadable', 'misread') AS outcome

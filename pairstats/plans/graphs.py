@@ -10,10 +10,19 @@ from pairstats.graph.components import connected_components
 from pairstats.graph.cycles import cycle_groups, start_waves
 from pairstats.graph.pagerank import pagerank
 from pairstats.graph.triangles import triangle_counts
+from pairstats.operators import calls
 from pairstats.operators.calls import call_counts
 from pairstats.operators.cooccurrence import half_matrix, min_count, parent_children
 from pairstats.plans import inputs
-from pairstats.sources.tables import load_table
+from pairstats.sources.tables import load_table, write_table
+from pairstats.workspace import new_folder
+
+
+def dependency_catalog(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store every dependency that the entry files or the call log show, and which of them does."""
+    log = load_table(spark, data_dir, "service_calls")
+    catalog = calls.dependency_catalog(inputs.entries(spark, data_dir), log)
+    return write_table(catalog, output or new_folder(spark, "dependency_catalog"))
 
 
 def service_rank(spark: SparkSession, data_dir: str) -> DataFrame:

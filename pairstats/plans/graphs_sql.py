@@ -6,6 +6,21 @@ _CLOSURE = """closure AS (
     SELECT src, dst FROM edges
     UNION SELECT closure.src, edges.dst FROM closure JOIN edges ON edges.src = closure.dst)"""
 
+DEPENDENCY_CATALOG = statement(
+    """SELECT parent, child, count(*) FILTER (listed) AS entry_count,
+        count(*) FILTER (NOT listed) AS call_count,
+        CASE WHEN bool_and(listed) THEN 'entries_only' WHEN bool_or(listed) THEN 'both'
+            ELSE 'calls_only' END AS status,
+        min(day) AS first_date, max(day) AS last_date, count(DISTINCT day) AS active_days
+    FROM sightings GROUP BY parent, child""",
+    ENTRY_TOKENS,
+    """sightings (parent, child, day, listed) AS (
+        SELECT parent, token, log_date, true FROM tokens WHERE parent != ''
+        UNION ALL
+        SELECT source, target, called_at::DATE, false FROM (SELECT DISTINCT * FROM service_calls)
+        WHERE trim(source, ' ') != '' AND trim(target, ' ') != '')""",
+)
+
 OUTAGE_REACH = statement(
     "SELECT failed, unnest(frontier) AS service, hops FROM levels WHERE hops > 0",
     VALID_CALLS,

@@ -4,6 +4,7 @@ import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 from functools import cache
+from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow.parquet as parquet
@@ -109,3 +110,10 @@ def distances(edges, start):
         frontier = {dst for src, dst in edges if src in frontier} - found.keys()
         found.update(dict.fromkeys(frontier, hops))
     return found
+
+
+def one_edit(first, second):
+    """Whether inserting, deleting or replacing one code point turns one text into the other."""
+    shared = len(commonprefix([first, second]))
+    first, second = first[shared:], second[shared:]
+    return first != second and (first[1:] in (second, second[1:]) or first == second[1:])

@@ -8,8 +8,9 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import accumulate, combinations, pairwise, permutations
-from statistics import fmean
+from itertools import accumulate, combinations, groupby, pairwise, permutations, product
+from statistics import fmean, median
+from unicodedata import category
 
 from tests.support import brute
 
@@ -331,3 +332,65 @@ def battle_history(folder):
             before = battle
         for version, (this, following) in enumerate(pairwise([*versions, (None, None)]), 1):
             yield number, version, *this[:2], following[1], this[2]
+
+
+def scheduled_reruns(folder):
+    def by_week(dated):
+        return _grouped((day - timedelta(day.weekday()), item) for day, item in dated).items()
+
+    written = []
+    for monday, pairs in by_week(brute.dated_pairs(folder)):
+        written += [("freq", monday, *pair, n / len(pairs)) for pair, n in Counter(pairs).items()]
+    for monday, lists in by_week((e.log_date, e.children) for e in brute.entries(folder)):
+        best = brute.top_lists(brute.matrix(lists, 1))
+        written += [("cooccur", monday, *row[:3]) for row in best]
+    found = _grouped(((job, monday, f"{a},{b}"), score) for job, monday, a, b, score in written)
+    return [(*key, len(scores), float(sum(scores))) for key, scores in found.items()]
+
+
+def dependency_catalog(folder):
+    entries = [entry for entry in brute.entries(folder) if entry.parent]
+    listed = _grouped(((e.parent, child), e.log_date) for e in entries for child in e.children)
+    logged = _grouped(
+        ((call["source"], call["target"]), call["called_at"] and call["called_at"].date())
+        for call in {row["call_id"]: row for row in brute.table(folder, "service_calls")}.values()
+        if all((call[side] or "").strip(" ") for side in ("source", "target"))
+    )
+    for pair in listed.keys() | logged.keys():
+        counts = len(listed[pair]), len(logged[pair])
+        status = "both" if all(counts) else "entries_only" if counts[0] else "calls_only"
+        days = {*listed[pair], *logged[pair]} - {None}
+        yield *pair, *counts, status, min(days, default=None), max(days, default=None), len(days)
+
+
+def battle_cube(folder):
+    dimensions = "attacker_king", "region", "year", "battle_type"
+    table = brute.table(folder, "battles")
+    for chosen in product(*((name, None) for name in dimensions)):
+        for values, battles in _grouped((tuple(map(b.get, chosen)), b) for b in table).items():
+            sizes = [b["attacker_size"] for b in battles if b["attacker_size"] is not None]
+            yield (
+                ",".join(filter(None, chosen)),
+                *values,
+                len(battles),
+                sum(b["attacker_outcome"] == "won" for b in battles),
+                len({b["defender_king"] for b in battles} - {None}),
+                *((sum(sizes), float(median(sizes))) if sizes else (None, None)),
+            )
+
+
+def spelling_suggestions(folder):
+    texts = {}
+    for row in brute.table(folder, "documents"):
+        runs = groupby(row["text"] or "", lambda char: category(char)[0] in "LM")
+        texts[row["doc_id"]] = ["".join(run).lower() for is_word, run in runs if is_word]
+    seen = Counter(word for words in texts.values() for word in words)
+    pairs = Counter(pair for words in texts.values() for pair in pairwise(words))
+    common = [word for word, count in seen.items() if count >= 10]
+    for doc_id, words in texts.items():
+        placed = zip([None, *words], words, [*words[1:], None])
+        for position, (before, word, after) in enumerate(placed, 1):
+            alike = [other for other in common if seen[word] == 1 and brute.one_edit(word, other)]
+            ranked = sorted((-pairs[before, other] - pairs[other, after], other) for other in alike)
+            if ranked and ranked[0][0] <= -2:
+                yield doc_id, position, word, ranked[0][1], -ranked[0][0]

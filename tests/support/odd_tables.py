@@ -17,6 +17,7 @@ ODD_TOKENS = ["null", "A", "1,000", "7,8,9", '"q"', "\\", "é", "e\u0301", "\uff
 TOKENS = ["hub"] * 12 + list("abcdefghij") + ODD_TOKENS + ["no\u00a0break", "end\u2028"]
 NAMES = TOKENS + [None, "", " ", "  ", " a", "a\tb"]
 BROKEN_LINES = ["\ufeffa b", "", " ", "   ", "a", "a ", "a\tb", " a b", "a  b", "  a", "a b  "]
+SLIPS = "Tu be, or nt to bee! To b\U00010400 or no\u0301t to hb hub: zzz ho"
 # The night on which the clocks of the tests' time zone skip an hour.
 START = datetime(2025, 3, 9, 1, 30)
 
@@ -127,7 +128,7 @@ def _documents(rng):
     return [
         {"doc_id": number, "text": text, "lang": rng.choice(langs), "source": "test"}
         for number, text in enumerate(texts + texts[:8])
-    ]
+    ] + [{"doc_id": -1, "text": SLIPS, "lang": "en", "source": "test"}]
 
 
 def _events(rng):

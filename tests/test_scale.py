@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -179,3 +180,15 @@ def test_a_hot_group_is_put_in_order_piece_by_piece(grouped, grouped_frame):
     assert max(rows(pieces, "item_count"))[0] < 60
     expected = [(g[0][0], " ".join(row[2] for row in g if row[2])) for g in in_order(grouped)]
     assert_same_rows(rows(ordering.join_pieces(pieces, ["group"]), "group", "text"), expected)
+
+
+def test_medians_are_exact_across_pages_of_values(spark):
+    rng = random.Random(4)
+    groups = {None: [-(2**31), 2**31 - 1], "one": [7], "edge": [65_535, 65_536] * 3}
+    for size in (500, 501):
+        groups[str(size)] = [rng.randrange(-(2**19), 2**19) // 999 * 999 for _ in range(size)]
+    counted = [(g, *item) for g, values in groups.items() for item in Counter(values).items()]
+    counted += [("one", None, 9), ("unknown", None, 1)]
+    counts = spark.createDataFrame(counted, "group string, value int, times bigint")
+    medians = dict(rows(ordering.exact_median(counts, ["group"], "value", "times")))
+    assert medians == {group: statistics.median(values) for group, values in groups.items()}
