@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from pairstats.llm.chat import format_chats
 from pairstats.llm.decontamination import find_contamination
 from pairstats.llm.exact_dedup import find_exact_copies
+from pairstats.llm.filter_audit import audit_filters
 from pairstats.llm.frames import single_spaced
+from pairstats.llm.mixing import Mix, cyclic_weights
 from pairstats.llm.near_dedup import find_near_copies
 from pairstats.llm.packing import pack_pieces
 from pairstats.llm.pii import find_personal_data
+from pairstats.llm.source_divergence import audit_sources
 from pairstats.llm.substring_dedup import remove_repeated_passages
 from pairstats.llm.tokenization import tokenize_pieces
 from pairstats.llm.toxicity import DEFAULT_THRESHOLD, fit_classifier, judge_toxicity
@@ -29,6 +32,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 #: The kinds of personal data that are known by their shape alone.
 BASE_KINDS = ("email", "ip", "card", "phone")
+#: The weights that the sources take in turn, in the order of their names.
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,6 +119,22 @@ def rendered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     return chats.withColumn("loss_spans", F.array_join(spans, ","))
 
 
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix as large as the corpus takes, repeats counted."""
+    weights = cyclic_weights(load_table(spark, data_dir, "documents"), SOURCE_WEIGHTS)
+    return Mix(documents(spark, data_dir), weights).usage()
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and which terms set it apart."""
+    return audit_sources(documents(spark, data_dir))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from each language, at every step of every order."""
+    return audit_filters(documents(spark, data_dir), load_table(spark, data_dir, "labels"))
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize with the standard vocabulary, from ``tokenizer_dir`` or else ``$TOKENIZER_DIR``."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

@@ -73,3 +73,73 @@ SELECT conv_id, part, count(*) AS n_turns, copies, string_agg(line, '' ORDER BY
 FROM placed JOIN maximal USING (conv_id)
 GROUP BY conv_id, part, copies
 """
+
+SOURCE_DIVERGENCES = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+           translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), uses AS (
+    SELECT id, lang, source,
+           unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), kept AS (
+    SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT id) >= 30
+), sources AS (
+    SELECT DISTINCT lang, source FROM texts
+), counts AS (
+    SELECT lang, source, term, count(id)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), odds AS (
+    SELECT *, 5 * count(*) OVER own AS prior,
+           1 + 1000000000 * (n + 5) // (sum(n) OVER own + prior) AS p,
+           1 + 1000000000 * (sum(n) OVER (PARTITION BY lang, term) + 5)
+               // (sum(n) OVER (PARTITION BY lang) + prior) AS q
+    FROM counts WINDOW own AS (PARTITION BY lang, source)
+), distances AS (
+    SELECT lang, a.source, b.source AS item, sum(abs(a.p - b.p)) AS value
+    FROM odds a JOIN odds b USING (lang, term) GROUP BY ALL
+), findings AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+        LEFT JOIN distances USING (lang, source, item)
+    WHERE source != item
+    UNION ALL SELECT lang, source, 'term', term, p - q FROM odds WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+       (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM findings QUALIFY part = 'pair' OR rank <= 50
+"""
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE orders (filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) AS filters (letter)
+    WHERE NOT contains(filter_order, letter)
+), texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts
+), replayed AS (
+    SELECT *, filter_order[step] AS letter, coalesce(list_min(
+        [place FOR place IN range(1, 6) IF contains(failed, filter_order[place])]), 6) AS removed_at
+    FROM judged LEFT JOIN labels USING (doc_id), orders, range(1, 6) AS steps (step)
+    WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step, count(*) FILTER (removed_at > step) AS kept,
+       count(*) FILTER (removed_at = step) AS removed,
+       count(*) FILTER (removed_at < step AND contains(failed, letter)) AS redundant,
+       count(*) FILTER (failed = letter) AS unique_fails,
+       count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+       count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost,
+       (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley
+FROM replayed GROUP BY part, filter_order, step, letter
+"""

@@ -20,6 +20,9 @@ from pairstats.llm.arrays import run_offsets
 
 SLICE_BYTES = 2**20
 BATCH_BYTES = 4 * 2**20
+COMBINE_BYTES = 48 * 2**20
+
+_RESULT_ROWS = 2**15
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES, row_bytes: int = 0) -> Iterator[slice]:
@@ -58,13 +61,50 @@ def map_slices(
     row_bytes: int = 0,
 ) -> DataFrame:
     """The batches that ``compute`` yields for slices of the rows, sized by their last column."""
+
+    def by_slice(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for part in slices(batch.columns[-1], slice_bytes, row_bytes):
+            yield from compute(batch[part])
+
+    return map_batches(df, by_slice, schema)
+
+
+def map_batches(
+    df: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The batches that ``compute`` yields for each batch of the rows."""
     _prepare_workers(df.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             release_memory()
-            for part in slices(batch.columns[-1], slice_bytes, row_bytes):
-                yield from compute(batch[part])
+            yield from compute(batch)
+
+    return df.mapInArrow(apply, schema)
+
+
+def combine_slices(
+    df: DataFrame,
+    compute: Callable[[pa.RecordBatch], Iterable[pa.Table]],
+    combine: Callable[[pa.Table], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """:func:`map_slices`, with ``combine`` applied to about ``COMBINE_BYTES`` of results at a time.
+
+    Aggregating there spares Spark the many rows that it would only add up.
+    """
+    _prepare_workers(df.sparkSession)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[part] for batch in batches for part in slices(batch.columns[-1]))
+        tables = (table for part in parts for table in compute(part))
+        for first in tables:
+            pending, size = [first], first.nbytes
+            while size < COMBINE_BYTES and (table := next(tables, None)) is not None:
+                pending.append(table)
+                size += table.nbytes
+            yield from combine(pa.concat_tables(pending)).to_batches(_RESULT_ROWS)
+            release_memory()
 
     return df.mapInArrow(apply, schema)
 

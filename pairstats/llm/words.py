@@ -18,6 +18,8 @@ VERBATIM = bytes(_SPACE if bytes([code]).isspace() else code for code in range(2
 ALPHANUMERIC = bytes(
     code if code > 127 or bytes([code]).isalnum() else _SPACE for code in range(256)
 ).lower()
+#: The same without the digits.
+ALPHABETIC = ALPHANUMERIC.translate(bytes.maketrans(b"0123456789", b" " * 10))
 
 #: Two unrelated odd bases for polynomial hashes modulo 2**64.
 BASES = 0xD1342543DE82EF95, 0xAF251AF3B0F025B5

@@ -10,6 +10,7 @@ CLASHING = (
     "row group rank count key _key _block _word_0 order_0 node cell length prefix text_hash kept"
     " keep_id text_sha256 class_id score threshold rejected found contaminated spans cut hashes ids"
     " piece offset sequence_id host path rule verdict listed payload digest first part chat a.b"
+    " hash words failed salt member term luck size stream begin block shard weight target taken"
 ).split()
 
 
