@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import Adjacency, label_ends, relabel
 from pairstats.graph.components import connected_components
 from pairstats.operators.ordering import top_per_group
-from pairstats.operators.skew import join_lookup
-from pairstats.workspace import materialize, store
+from pairstats.operators.skew import join_balanced, join_lookup
+from pairstats.workspace import Scratch, fits_broadcast, materialize, store
 
-_SWEEPS_PER_LEVEL = 3
 _MAX_LEVELS = 100
-# One node in this many sits out each sweep, so that neighbors cannot swap places forever.
-_IDLE_ONE_IN = 6
+# Only this share of the nodes moves in a sweep, so that neighbors cannot swap places forever.
+_ACTIVE_SHARE = 5 / 6
+# Lone nodes gather for as long as a sweep adds this share of what they have gained so far.
+_GATHERING_SHARE = 0.1
+# A change of the modularity below this is a rounding error.
+_NOISE = 1e-12
 # A community is crowded if over 1 / this of all volume wants in, so fewer than this many are.
 _MAX_CROWDS = 200
 
@@ -34,57 +41,129 @@ def communities(links: DataFrame) -> DataFrame:
 def community_labels(edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """``node, label`` for materialized ``src, dst, weight`` edges, each given in both directions.
 
-    This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. After a few
-    sweeps the communities become the nodes of the next level, until all possible moves together
-    promise less modularity than ``tolerance``. Every arbitrary choice is a hash of names, so the
-    same edges give the same result. A search that does not converge fails.
+    This is the Louvain method (Blondel et al., 2008) with all nodes moving at once. They move until
+    the measured modularity stalls, and their communities then become the nodes of the next level.
+    That goes on until no merging could add more than ``tolerance``. Then the single nodes move
+    again, which undoes early mistakes, and if that gains more than ``tolerance``, all is repeated.
+
+    Every arbitrary choice is a hash of names, so the same edges give the same result. A search that
+    does not converge fails.
     """
     volume = edges.agg(F.sum("weight")).first()[0]
-    membership = None
-    for level in range(_MAX_LEVELS):
-        labels = _move_nodes(edges, tolerance, volume, level) if volume else None
-        if labels is None:
-            break
-        membership = labels if membership is None else store(relabel(membership, labels))
-        merged = label_ends(edges, labels).groupBy("src_label", "dst_label").sum("weight")
-        edges = store(merged.toDF("src", "dst", "weight"))
-    else:
-        raise RuntimeError(f"The communities did not converge within {_MAX_LEVELS} levels")
-    if membership is None:
-        membership = edges.selectExpr("src AS node", "src AS label").distinct()
-    return materialize(membership)
-
-
-def _move_nodes(edges: DataFrame, tolerance: float, volume: int, level: int) -> DataFrame | None:
-    """``node, label`` after some sweeps from singletons, or None if no move is worthwhile."""
-    degrees = materialize(edges.groupBy("dst").agg(F.sum("weight").alias("degree")))
-    loops = degrees.selectExpr("dst", "dst AS src", "0 AS weight", "degree")
-    state = degrees.selectExpr("dst AS node", "dst AS label", "degree AS volume", "1L AS size")
-    labels = None
-    with Adjacency(edges.where("src != dst").join(degrees, "dst").unionByName(loops)) as graph:
-        for sweep in range(_SWEEPS_PER_LEVEL):
-            seed = level * _SWEEPS_PER_LEVEL + sweep
-            wishes = materialize(_wishes(graph, state, volume, seed))
-            gain, crowds = _demand(wishes, volume)
+    if not volume:
+        return materialize(edges.selectExpr("src AS node", "src AS label").distinct())
+    seeds = count()
+    with Scratch() as scratch, _Level(edges, volume, tolerance, seeds) as finest:
+        membership, _ = finest.settle()
+        coarse, has_merged = _contract(edges, membership), False
+        for _ in range(1, _MAX_LEVELS):
+            if _room_to_merge(coarse, volume) > tolerance:
+                with _Level(coarse, volume, tolerance, seeds) as level:
+                    labels, _ = level.settle()
+                membership = store(relabel(membership, labels))
+                coarse, has_merged = _contract(coarse, labels), True
+                continue
+            membership, gain = finest.settle(membership) if has_merged else (membership, 0)
             if gain <= tolerance:
+                return scratch.keep(membership)
+            coarse, has_merged = _contract(edges, membership), False
+    raise RuntimeError(f"The communities did not converge within {_MAX_LEVELS} levels")
+
+
+def _contract(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    merged = label_ends(edges, labels).groupBy("src_label", "dst_label").sum("weight")
+    return store(merged.toDF("src", "dst", "weight"))
+
+
+def _room_to_merge(edges: DataFrame, volume: int) -> float:
+    """An upper bound on what merging nodes can add: the excess of every link over chance."""
+    ends = label_ends(edges, edges.groupBy("dst").sum("weight").toDF("node", "label"))
+    excess = f"greatest(weight - double(src_label) * dst_label / {volume}, 0)"
+    return ends.where("src != dst").selectExpr(f"nvl(sum({excess}), 0)").collect()[0][0] / volume
+
+
+class _Survey(NamedTuple):
+    """A partition, and what its nodes would like to change."""
+
+    wishes: DataFrame
+    nodes: int
+    #: The modularity, but for a term that is the same for all partitions of a level.
+    quality: float
+    #: What all wishes would add to it, if none got in the way of another.
+    promise: float
+    #: The volume that wants into each crowded community, by the hash of its label.
+    crowds: dict[int, float]
+
+
+class _Level(Adjacency):
+    """A graph whose nodes move between communities."""
+
+    def __init__(self, edges: DataFrame, volume: int, tolerance: float, seeds: Iterator[int]):
+        self._volume, self._tolerance, self._seeds = volume, tolerance, seeds
+        degrees = store(edges.groupBy("dst").agg(F.sum("weight").alias("degree")))
+        self._degrees = degrees.toDF("node", "degree")
+        links = join_balanced(edges.where("src != dst"), degrees, ["dst"], "degree")
+        loops = degrees.selectExpr("dst", "dst AS src", "0 AS weight", "degree")
+        super().__init__(links.unionByName(loops))
+
+    def settle(self, labels: DataFrame | None = None) -> tuple[DataFrame, float]:
+        """Sweep from ``labels``, or from lone nodes. Returns the best labels, and their gain."""
+        if labels is None:
+            start = self._survey(self._degrees.withColumn("label", F.col("node")))
+        else:
+            start = self._survey(self._degrees.join(labels, "node"))
+        best, active = start, _ACTIVE_SHARE
+
+        def worthwhile(gain: float) -> bool:
+            # Lone nodes with many links gain next to nothing at first, and ever more after that.
+            so_far = _GATHERING_SHARE * (best.quality - start.quality) + _NOISE
+            return gain > (min(self._tolerance, so_far) if labels is None else self._tolerance)
+
+        while worthwhile(best.promise * active):
+            trial = self._survey(_admit(best, active, self._volume, next(self._seeds)))
+            gain = trial.quality - best.quality
+            if gain > _NOISE:
+                best = trial
+            if best is start:
+                # The moves undid each other. A single one cannot, so fewer are tried.
+                active = max(active / 2, 1 / (1 + start.nodes))
+            elif not worthwhile(gain):
                 break
-            moved = _admit(wishes, crowds, volume, seed)
-            labels = moved.select("node", "label")
-            totals = moved.groupBy("label").agg(
-                F.sum("degree").alias("volume"), F.count("*").alias("size")
-            )
-            state = join_lookup(labels, totals, ["label"], "volume", F.lit(volume))
-    return labels
+        return best.wishes.selectExpr("node", "home AS label"), best.quality - start.quality
+
+    def _survey(self, members: DataFrame) -> _Survey:
+        """Judge the partition of a ``node, degree, label`` table."""
+        totals = members.groupBy("label").agg(
+            F.sum("degree").alias("volume"), F.count("*").alias("size")
+        )
+        labels = members.select("node", "label")
+        # There are no more communities than nodes.
+        if fits_broadcast(self._degrees):
+            state = labels.join(F.broadcast(totals), "label")
+        else:
+            state = join_lookup(labels, totals, ["label"], "volume", F.lit(self._volume))
+        wishes = store(_wishes(self.send(state), self._volume))
+
+        per_label = wishes.groupBy(F.xxhash64("wants").alias("key")).agg(
+            F.expr("(count(*) AS nodes, sum(worth) AS worth, sum(gain) AS gain) AS sums"),
+            F.expr("sum(degree) FILTER (WHERE wants != home) AS inflow"),
+        )
+        is_crowded = f"inflow > {self._volume} / {_MAX_CROWDS}"
+        nodes, worth, gain, crowds = per_label.selectExpr(
+            *(f"sum(sums.{name})" for name in ("nodes", "worth", "gain")),
+            f"collect_list((key, inflow)) FILTER (WHERE {is_crowded})",
+        ).collect()[0]
+        shares = worth / self._volume, 2 * gain / self._volume
+        return _Survey(wishes, nodes, *shares, dict(map(tuple, crowds)))
 
 
-def _wishes(graph: Adjacency, state: DataFrame, volume: int, seed: int) -> DataFrame:
+def _wishes(messages: DataFrame, volume: int) -> DataFrame:
     """Each node's ``home``, the community that it ``wants``, and its ``fallback``.
 
-    ``gain`` is what the wanted one is worth over the home, and ``lead`` over the next best.
+    The home has a ``worth``. The wanted one has ``gain`` more, and ``lead`` over the next best.
     """
     options = (
-        graph.send(state)
-        .groupBy("node", "degree", "label", "volume", "size")
+        messages.groupBy("node", "degree", "label", "volume", "size")
         .agg(F.sum("weight").alias("tie"), F.max("own").alias("own"))
         .selectExpr(
             "node",
@@ -105,8 +184,7 @@ def _wishes(graph: Adjacency, state: DataFrame, volume: int, seed: int) -> DataF
 
     def move_to(choice: str) -> str:
         # Of two lone nodes that want each other, only the junior moves.
-        stays = f"""pmod(xxhash64('idle', {seed}, node), {_IDLE_ONE_IN}) = 0 OR (
-            {choice}.size = 1 AND present.size = 1 AND {choice}.seniority < present.seniority)"""
+        stays = f"{choice}.size = 1 AND present.size = 1 AND {choice}.seniority < present.seniority"
         return f"IF({stays}, present.label, {choice}.label)"
 
     return choices.selectExpr(
@@ -115,30 +193,25 @@ def _wishes(graph: Adjacency, state: DataFrame, volume: int, seed: int) -> DataF
         "present.label AS home",
         f"{move_to('best')} AS wants",
         f"{move_to('next_best')} AS fallback",
+        "present.worth",
         "best.worth - present.worth AS gain",
         "best.worth - next_best.worth AS lead",
     )
 
 
-def _demand(wishes: DataFrame, volume: int) -> tuple[float, dict[int, float]]:
-    """The modularity that all wishes promise, and the volume that wants into each crowded label."""
-    per_label = wishes.groupBy(F.xxhash64("wants").alias("key")).agg(
-        F.sum("gain").alias("gain"), F.expr("sum(degree) FILTER (WHERE wants != home) AS inflow")
-    )
-    crowded = f"collect_list((key, inflow)) FILTER (WHERE inflow > {volume} / {_MAX_CROWDS})"
-    gain, crowds = per_label.selectExpr("sum(gain)", crowded).collect()[0]
-    return 2 * gain / volume, dict(map(tuple, crowds))
-
-
-def _admit(wishes: DataFrame, crowds: dict[int, float], volume: int, seed: int) -> DataFrame:
-    """``node, degree, label`` after the moves.
+def _admit(survey: _Survey, active: float, volume: int, seed: int) -> DataFrame:
+    """``node, degree, label`` after a random ``active`` share of the nodes has moved.
 
     A community loses its lead for a node once it has grown by a certain volume. If more than that
     wants in, the node gets in only with a matching chance, and else takes its fallback. Otherwise
     all neighbors of a hub would join it at once.
     """
-    entries = ", ".join(f"bigint('{key}'), double({inflow})" for key, inflow in crowds.items())
-    inflow = f"try_element_at(map({entries}), xxhash64(wants))" if crowds else "NULL"
-    luck = f"pmod(xxhash64('admit', {seed}, node), 1000000) / 1000000"
-    refused = f"{luck} * {inflow} > degree + lead * {volume} / degree"
-    return wishes.selectExpr("node", "degree", f"IF({refused}, fallback, wants) AS label")
+
+    def luck(purpose: str) -> str:
+        return f"pmod(xxhash64('{purpose} {seed}', node), 1000000007) / 1000000007"
+
+    crowds = ", ".join(f"bigint('{key}'), double({size})" for key, size in survey.crowds.items())
+    inflow = f"try_element_at(map({crowds}), xxhash64(wants))" if crowds else "NULL"
+    refused = f"{luck('admit')} * {inflow} * {active}D > degree + lead * {volume} / degree"
+    label = f"CASE WHEN {luck('idle')} >= {active}D THEN home WHEN {refused} THEN fallback"
+    return survey.wishes.selectExpr("node", "degree", f"{label} ELSE wants END AS label")
