@@ -9,22 +9,30 @@ from pyspark.sql import functions as F
 
 from pairstats.operators.skew import MAX_HOT_KEYS, join_balanced, join_lookup
 from pairstats.session import shuffle_partitions
-from pairstats.workspace import materialize_counted, store
+from pairstats.workspace import materialize, store
 
 SHARD_EDGES = 250_000
 
+_MIN_SHARD_EDGES = 64
+
 
 class Adjacency:
     """Edges ``src, dst, ...``, partitioned and sorted once so that a pass only shuffles values.
 
-    The edges of a hub are salted into shards of about ``SHARD_EDGES``, and its value is copied to
-    each. The cache rests on a reliable checkpoint, from which a lost executor's part is rebuilt.
-    Use it in a ``with`` block, and materialize whatever must outlive the block.
+    A hub has more edges than a task's share of all, or than ``SHARD_EDGES``. They are salted into
+    shards of about that size, and its value is copied to each. The cache rests on a reliable
+    checkpoint, from which a lost executor's part is rebuilt. Use it in a ``with`` block, and
+    materialize whatever must outlive the block.
     """
 
     def __init__(self, edges: DataFrame):
-        self.edges, self.size = materialize_counted(edges)
-        self._hubs = self._find_hubs(max(SHARD_EDGES, self.size // MAX_HOT_KEYS))
+        self.edges = materialize(edges)
+        self._shuffle_tasks = shuffle_partitions(edges)
+        degrees = self.edges.groupBy("src").count()
+        self.size, most = degrees.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+        share = max(self.size // self._shuffle_tasks, _MIN_SHARD_EDGES)
+        limit = max(min(share, SHARD_EDGES), self.size // MAX_HOT_KEYS)
+        self._hubs = _find_hubs(degrees, limit) if most > limit else None
         placed = self.edges
         self._keys = ["src"]
         if self._hubs is not None:
@@ -32,7 +40,6 @@ class Adjacency:
             placed = placed.join(self._hubs, "src", "left").selectExpr(*edges.columns, shard)
             self._keys.append("_shard")
         cores = edges.sparkSession.sparkContext.defaultParallelism
-        self._shuffle_tasks = shuffle_partitions(edges)
         self._tasks = min(self._shuffle_tasks, max(cores, self.size // SHARD_EDGES))
         placed = placed.repartition(self._tasks, *self._keys).sortWithinPartitions(*self._keys)
         self._placed = placed.persist()
@@ -43,14 +50,6 @@ class Adjacency:
     def __exit__(self, *_: object) -> None:
         self._placed.unpersist()
 
-    def _find_hubs(self, limit: int) -> DataFrame | None:
-        """Broadcast the nodes with over ``limit`` edges: at most ``size / limit`` of them."""
-        if self.size <= limit:
-            return None
-        shards = self.edges.groupBy("src").agg(F.expr(f"ceil(count(*) / {limit}) AS _shards"))
-        hubs, count = materialize_counted(shards.where("_shards > 1"))
-        return F.broadcast(hubs) if count else None
-
     def send(self, state: DataFrame) -> DataFrame:
         """Join each ``node``'s row of ``state`` to its edges, where ``node`` becomes the receiver.
 
@@ -72,6 +71,12 @@ class Adjacency:
         return self.edges.where("src = dst").selectExpr("src AS node")
 
 
+def _find_hubs(degrees: DataFrame, limit: int) -> DataFrame:
+    """Broadcast the nodes with over ``limit`` edges: at most one per ``limit`` of all edges."""
+    shards = degrees.selectExpr("src", f"ceil(count / {limit}) AS _shards")
+    return F.broadcast(materialize(shards.where("_shards > 1")))
+
+
 def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``src_label`` and ``dst_label`` from a table of ``node, label``.
 
