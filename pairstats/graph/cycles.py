@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import label_ends, name_groups
-from pairstats.graph.propagation import lowest_values, random_ids
+from pairstats.graph.propagation import longest_chains, lowest_values, random_ids
 from pairstats.operators.skew import join_balanced
 from pairstats.workspace import materialize, store
 
@@ -48,13 +48,11 @@ def start_waves(nodes: DataFrame, dependencies: DataFrame) -> DataFrame:
     members = nodes.join(cycle_groups(edges), "node", "left")
     members = store(members.selectExpr("node", "coalesce(`group`, node) AS label"))
     between = label_ends(edges, members).where("src_label != dst_label")
-    # Groups form no cycles, so at a cost of -1 per step the lowest value marks the longest chain.
-    steps = between.selectExpr("dst_label AS src", "src_label AS dst", "-1 AS cost")
-    starts = steps.selectExpr("src AS node", "0 AS value").distinct()
-    depths = lowest_values(steps, starts).toDF("label", "value")
+    steps = between.selectExpr("dst_label AS src", "src_label AS dst")
+    depths = longest_chains(steps).toDF("label", "depth")
     waves = members.groupBy("label").count().join(depths, "label", "left")
     placed = join_balanced(members, store(waves), ["label"], "count")
-    return placed.selectExpr("node", "label AS group", "coalesce(-value, 0) AS wave")
+    return placed.selectExpr("node", "label AS group", "coalesce(depth, 0) AS wave")
 
 
 def _passable_nodes(edges: DataFrame) -> DataFrame:

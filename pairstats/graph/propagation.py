@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import Adjacency
 from pairstats.operators.ordering import top_per_group
-from pairstats.operators.skew import join_many
-from pairstats.workspace import materialize, materialize_measured, store
+from pairstats.operators.skew import join_balanced, join_many
+from pairstats.workspace import Scratch, materialize, materialize_measured, store
 
 _STEPS_PER_CHECKPOINT = 7
 # Shortcuts cost joins, so they start only once the graph has shown that it has long chains.
 _CHECKPOINTS_WITHOUT_SHORTCUTS = 3
 _SHORTCUTS_PER_NODE = 3
+_JUMPS_PER_TABLE = 4
 
 
 def random_ids(nodes: DataFrame) -> DataFrame:
@@ -68,6 +69,40 @@ def lowest_values(edges: DataFrame, state: DataFrame, by: Sequence[str] = ()) ->
         edges = graph.edges.unionByName(shortcuts)
 
 
+def longest_chains(edges: DataFrame) -> DataFrame:
+    """``node, depth``: the most edges on any path to each node, for ``src, dst`` without cycles.
+
+    After a few steps, every node picks its deepest sender. Those edges form a forest, whose depths
+    are found in a logarithmic number of jumps, and the steps go on from there (policy iteration).
+    So the work does not grow in step with the longest chain, even where other edges hide it.
+    """
+    # At a cost of -1 per edge, the lowest value marks the longest chain.
+    costs = with_loops(edges.withColumn("cost", F.lit(-1)))
+    with Scratch() as scratch, Adjacency(costs) as graph:
+        state, is_final = spread(graph, graph.nodes().withColumn("value", F.lit(0)))
+        while not is_final:
+            offers = graph.send(state.withColumn("sender", F.col("node"))).groupBy("node")
+            deepest = "min_by(sender, (value, hash(sender, node, value))) FILTER (WHERE NOT own)"
+            depths = _forest_depths(offers.agg(F.expr(deepest).alias("ahead")))
+            state, is_final = spread(graph, depths.selectExpr("node", "-hops AS value"))
+        return scratch.keep(state.selectExpr("node", "-value AS depth"))
+
+
+def _forest_depths(parents: DataFrame) -> DataFrame:
+    """Each ``node``'s ``hops`` to its root, given the node ``ahead`` of it or null for a root."""
+    paths = store(parents.withColumn("hops", F.isnotnull("ahead").cast("int")))
+    while not paths.where("ahead IS NOT NULL").isEmpty():
+        onward = paths.toDF("next", "further", "more")
+        for _ in range(_JUMPS_PER_TABLE):
+            # A node that has arrived looks itself up, so that null does not become a hot key.
+            asking = paths.withColumn("next", F.coalesce("ahead", "node"))
+            paths = join_balanced(asking, onward, ["next"]).selectExpr(
+                "node", "nvl2(ahead, further, NULL) AS ahead", "hops + nvl2(ahead, more, 0) AS hops"
+            )
+        paths = store(paths)
+    return paths
+
+
 def _few_per_node(paths: DataFrame) -> DataFrame:
     leaving = paths.where("src != dst").groupBy("src", "dst").agg(F.min("cost").alias("cost"))
     chosen = top_per_group(leaving, ["src"], [F.xxhash64("dst")], _SHORTCUTS_PER_NODE)

@@ -6,9 +6,10 @@ import numpy
 import pytest
 
 from pairstats.graph.adjacency import Adjacency
-from pairstats.graph.communities import communities
+from pairstats.graph.communities import communities, community_labels
 from pairstats.graph.components import connected_components
 from pairstats.graph.cycles import cycle_groups
+from pairstats.graph.propagation import longest_chains
 from pairstats.graph.reach import dependents
 from pairstats.plans import graphs
 from tests.support import brute
@@ -100,6 +101,15 @@ def test_cycle_groups_are_told_apart_from_the_chains_between_them(spark):
     assert_same_rows(rows(cycle_groups(spark.createDataFrame(edges, EDGES))), expected)
 
 
+def test_a_hidden_long_chain_takes_far_fewer_steps_than_it_has_edges(spark, monkeypatch):
+    rng, steps, send = random.Random(0), [], Adjacency.send
+    monkeypatch.setattr(Adjacency, "send", lambda *arguments: steps.append(1) or send(*arguments))
+    edges = [(a, b) for b in range(1, 400) for a in [b - 1, *rng.choices(range(b), k=8)]]
+    depths = longest_chains(spark.createDataFrame([*edges, (-1, 7)], "src int, dst int"))
+    assert dict(rows(depths)) == {-1: 0} | {node: node for node in range(400)}
+    assert len(steps) < 100
+
+
 def modularity(links, community):
     total, volumes = sum(links.values()), Counter()
     for link, weight in links.items():
@@ -168,6 +178,25 @@ def test_communities_do_not_collapse_into_a_hub_and_ignore_row_order(spark):
     assert partition(random.Random(2).sample(weighted, len(weighted))) == found
 
 
+def test_faint_communities_are_found_however_many_sweeps_they_take(spark):
+    rng, links = random.Random(1), {}
+    for node in list(range(1200)) * 12:
+        other = rng.randrange(node % 4, 1200, 4) if rng.random() < 0.5 else rng.randrange(1200)
+        if other != node:
+            links[min(node, other), max(node, other)] = 2
+    edges = [(*ends, weight) for link, weight in links.items() for ends in (link, link[::-1])]
+    frame = spark.createDataFrame(edges, "src int, dst int, weight bigint").checkpoint()
+    planted = modularity(links, {node: node % 4 for node in range(1200)})
+    assert modularity(links, dict(rows(community_labels(frame)))) > planted - 0.03
+
+
+def test_communities_form_where_all_moves_together_undo_each_other(spark, as_if_large):
+    halves = [(f"{part}{a}", f"{part}{b}") for part in "xy" for a in "abc" for b in "def"]
+    edges = [(*ends, 1) for link in halves for ends in (link, link[::-1])]
+    labels = community_labels(spark.createDataFrame(edges, f"{EDGES}, weight bigint").checkpoint())
+    assert modularity(dict.fromkeys(halves, 1), dict(rows(labels))) == 0.5
+
+
 def test_a_search_that_does_not_converge_fails(spark, monkeypatch):
     monkeypatch.setattr("pairstats.graph.communities._MAX_LEVELS", 1)
     links = spark.createDataFrame([("a", "b", 1), ("c", "d", 1)], f"{EDGES}, weight bigint")
