@@ -5,8 +5,8 @@ exchange longer each time. A rolling hash over the turns gives every prefix of e
 a 128-bit key. A conversation whose last key is an inner key of another is such a snapshot, and an
 anti-join removes it before anything is rendered.
 
-Only digests are ranked and joined, and each text is shuffled once. A long conversation is hashed
-and rendered in parts, so none has to fit one task.
+Only digests are ranked and joined. A long conversation is sorted, hashed and rendered in parts,
+over many tasks, and only its finished text meets in the one row that it is.
 """
 
 from __future__ import annotations
@@ -37,13 +37,17 @@ class Template:
 
 
 def format_chats(
-    log: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS
+    log: DataFrame,
+    template: Template = Template(),
+    part_turns: int = PART_TURNS,
+    split: bool = False,
 ) -> DataFrame:
     """Render the maximal conversations of a log of ``conv_id, turn, role, text``.
 
     A conversation is left out if its roles and texts, in order, begin a longer one. Of equal ones
-    the smallest id stays, and ``copies`` counts them. The result has ``conv_id, part, n_turns,
-    copies, text, loss_spans``, with one row, numbered from 0, for each ``part_turns`` turns.
+    the smallest id stays, and ``copies`` counts them. The result has ``conv_id, n_turns, copies,
+    text, loss_spans``, with each conversation whole in one row, which Spark limits to 2 GB. With
+    ``split`` there is a row for every ``part_turns`` turns instead, numbered from 0 in ``part``.
     ``loss_spans`` mark what the trained role says, with its end marker, in code points from 0 and
     with the end excluded. A marker inside a role or text is broken by a space, so that no one can
     forge a turn.
@@ -67,8 +71,9 @@ def format_chats(
     wanted = store(_maximal(_prefixes(placed)).select("chat", every_part, "copies"))
 
     in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "text"))).alias("turns")
-    parts = _with_parts(turns, placed).groupBy("chat", "part").agg(in_order)
-    return _render(parts.join(wanted, ["chat", "part"]), template)
+    gathered = (rows.groupBy("chat", "part").agg(in_order) for rows in _with_parts(turns, placed))
+    long, short = (_render(parts.join(wanted, ["chat", "part"]), template) for parts in gathered)
+    return short.union(long) if split else short.drop("part").union(_join_parts(long))
 
 
 def _prefixes(placed: DataFrame) -> DataFrame:
@@ -105,11 +110,25 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     return whole.join(continued, key, "anti")
 
 
-def _with_parts(turns: DataFrame, placed: DataFrame) -> DataFrame:
-    """Add ``part``. Only the turns of long conversations need a join to learn it."""
+def _with_parts(turns: DataFrame, placed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Add ``part`` to the turns of long conversations, which takes a join, and to the others."""
     long, short = KeySet(placed.where("part > 0").select("chat")).split(turns)
     numbered = join_null_safe(long.distinct(), placed.drop("rank"), ["chat", *_TURN_ORDER])
-    return numbered.unionByName(short.withColumn("part", F.lit(0)))
+    return numbered, short.withColumn("part", F.lit(0).cast("bigint"))
+
+
+def _join_parts(parts: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy("conv_id").orderBy("part")
+    shift = F.sum(F.length("text")).over(earlier) - F.length("text")
+    spans = "transform(loss_spans, it -> (it.start + shift AS start, it.end + shift AS end))"
+    placed = parts.withColumn("shift", shift).withColumn("loss_spans", F.expr(spans))
+    in_order = F.sort_array(F.collect_list(F.struct("part", "text", "loss_spans")))
+    return placed.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.max("copies").alias("copies"),
+        F.array_join(in_order["text"], "").alias("text"),
+        F.flatten(in_order["loss_spans"]).alias("loss_spans"),
+    )
 
 
 def _render(parts: DataFrame, template: Template) -> DataFrame:

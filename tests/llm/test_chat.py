@@ -31,7 +31,7 @@ def test_maximal_conversations_match_brute_force(spark, any_size):
         if not any(len(other) > len(chat) and other[: len(chat)] == chat for other in chats)
         for start in range(0, len(chat), 2)
     ]
-    result = format_chats(log_of(spark, turns), PLAIN, part_turns=2)
+    result = format_chats(log_of(spark, turns), PLAIN, part_turns=2, split=True)
     assert_same_rows(rows(result.drop("loss_spans")), expected)
 
 
@@ -59,11 +59,21 @@ def test_odd_rows_and_loss_spans(spark):
     assert result[None].loss_spans == []
 
 
+def test_a_long_conversation_comes_out_whole(spark):
+    chat = [("system", "be brief"), *[("user", "how? 😀"), ("assistant", "so")] * 300]
+    turns = [(conv_id, n, *turn) for conv_id in (1, 2) for n, turn in enumerate(chat)]
+    turns += [(None, n, *turn) for n, turn in enumerate(chat[1:])] + [(3, 0, *chat[0])]
+    unnamed, whole = format_chats(log_of(spark, turns), PLAIN).orderBy("conv_id").collect()
+    assert whole[:4] == (1, 601, 2, rendered(chat)) and unnamed.text == rendered(chat[1:])
+    assert [whole.text[start:end] for start, end in whole.loss_spans] == ["so<e>"] * 300
+    assert whole.loss_spans[-1].end == len(whole.text) - 1
+
+
 def test_a_huge_conversation_is_spread_over_tasks(spark, as_if_large):
     log = spark.range(4000).selectExpr(
         "0L AS conv_id", "id % 2 AS turn", "'user' AS role", "string(id) AS text"
     )
-    assert largest_task_share(format_chats(log, part_turns=10)) < 0.25
+    assert largest_task_share(format_chats(log, part_turns=10, split=True)) < 0.25
 
 
 def test_no_rows_give_no_rows(spark):
