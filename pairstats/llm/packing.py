@@ -1,13 +1,16 @@
 """Packing pieces of documents into training sequences of a fixed size, without cutting them.
 
-Pieces are dealt by a hash into shards of some thousands. Each shard is thus a fair sample of all
-lengths, and is packed on its own by bin completion. Sharding costs about half a sequence per shard.
+Pieces are sorted by length and dealt in turn into shards of some thousands, so that all shards have
+the same mix of lengths. Each is packed by bin completion. The emptiest sequences of several shards
+are then opened and packed again together, level by level until one shard is left. So the room that
+each shard has to spare is used, and no task sees more pieces than a shard has.
+
 Only ids and lengths go to the search. The tokens wait in a table, to which the places are joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +21,19 @@ from pairstats.llm.arrays import expand, offsets_of
 from pairstats.llm.bin_completion import pack_bins
 from pairstats.llm.tasks import map_groups, release_memory
 from pairstats.llm.tokenization import SEQUENCE_TOKENS
+from pairstats.operators.ordering import with_rank
 from pairstats.workspace import store
 
 SHARD_PIECES = 9000
 SEARCH_STEPS = 100_000
 
+# This many shards pool their emptiest sequences, so each may open only its share of a shard.
+_POOLED_SHARDS = 4
+_PLACES = (
+    "key bigint, rank bigint, length bigint, shard bigint, sequence_id bigint, offset bigint,"
+    " is_open boolean"
+)
+
 
 def pack_pieces(
     pieces: DataFrame,
@@ -34,7 +45,8 @@ def pack_pieces(
 
     The pieces of a sequence lie side by side from offset 0, and take at most ``sequence_tokens``.
     A shard's search stops after ``search_steps``, with a packing at least as good as best fit.
-    Without a number of ``shards``, the pieces are counted to choose one.
+    Without a number of ``shards``, the pieces are counted to choose one. Neither the partitioning
+    nor any setting of the session changes the result.
 
     Every row is placed, whether its id is null or repeated, and pieces of equal length in the
     order of their ids. A piece whose length is null, below 1 or too large for a sequence gets null
@@ -43,35 +55,34 @@ def pack_pieces(
     """
     whole = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     pieces = store(whole.withColumn("key", F.monotonically_increasing_id()))
+    sizes = pieces.select("key", "row.doc_id", "row.piece", F.expr("bigint(row.length) AS length"))
+    sizes = sizes.where(F.col("length").between(1, sequence_tokens))
     if shards is None:
         shards = 1 + pieces.count() // SHARD_PIECES
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A shard is usually one batch. One that is far too large takes no more memory.
-        used = 0
-        for rows in batches:
-            release_memory()
-            rows = rows.sort_by([(name, "ascending") for name in ("length", "doc_id", "piece")])
-            lengths = rows["length"].fill_null(0).to_numpy()
-            fits = (lengths >= 1) & (lengths <= sequence_tokens)
-            bins = pack_bins(lengths[fits].tolist(), sequence_tokens, search_steps)
-            numbers, offsets = np.zeros((2, len(rows)), np.int64)
-            numbers[fits], offsets[fits] = _positions(bins)
-            ids = pa.array(rows["sequence_id"].to_numpy() + (used + numbers) * shards, mask=~fits)
-            used += len(bins)
-            offsets = pa.array(offsets, mask=~fits)
-            yield pa.record_batch({"key": rows["key"], "sequence_id": ids, "offset": offsets})
-
-    # A shard goes by the id of its first sequence, and counts on in steps of the number of shards.
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    sizes = pieces.select("key", "row.doc_id", "row.piece", "row.length")
-    schema = "key bigint, sequence_id bigint, offset bigint"
-    places = map_groups(sizes.withColumn("sequence_id", shard), ["sequence_id"], place, schema)
-    return pieces.join(store(places), "key").select("row.*", "sequence_id", "offset")
+    def repack(shard: pa.Table) -> pa.Table:
+        return _repack(shard, sequence_tokens, search_steps)
+
+    # At first every piece is a sequence of its own.
+    alone = f"rank % {shards} AS shard", "rank - 1 AS sequence_id", "0L AS offset"
+    ranked = with_rank(sizes, ["length", "doc_id", "piece", "key"])
+    unsettled, settled = ranked.selectExpr("key", "rank", "length", *alone), []
+    while shards > 1:
+        packed = store(map_groups(unsettled, ["shard"], repack, _PLACES))
+        settled.append(packed.where("NOT is_open"))
+        shards = -(-shards // _POOLED_SHARDS)
+        unsettled = packed.where("is_open").withColumn("shard", F.col("shard") % shards)
+    places = reduce(DataFrame.union, settled, map_groups(unsettled, ["shard"], repack, _PLACES))
+    places = store(places.select("key", "sequence_id", "offset"))
+    return pieces.join(places, "key", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """``sequence_id, doc_ids, offsets, ids``: each sequence's pieces, joined in order."""
+    """``sequence_id, doc_ids, offsets, ids``: each sequence's pieces, joined in order.
+
+    Pieces without a sequence are left out, and null or repeated document ids are listed as they
+    are. Other columns are ignored, and no rows give no rows.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
     sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id").agg(in_order)
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda done, piece: F.concat(done, piece))
@@ -83,6 +94,30 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _repack(shard: pa.Table, capacity: int, steps: int) -> pa.Table:
+    """Pack a shard anew, unless it came in fewer sequences, and open its emptiest ones.
+
+    A sequence is named after the lowest rank in it, so no two shards can choose the same name.
+    """
+    release_memory()
+    shard = shard.sort_by("rank")
+    ranks, lengths, ids, offsets = (
+        shard[name].to_numpy() for name in ("rank", "length", "sequence_id", "offset")
+    )
+    bins = pack_bins(lengths.tolist(), capacity, steps)
+    if len(bins) <= len(np.unique(ids)):
+        ids, offsets = _positions(bins)
+    _, firsts, numbers = np.unique(ids, return_index=True, return_inverse=True)
+
+    loads, counts = np.bincount(numbers, lengths), np.bincount(numbers)
+    emptiest = np.argsort(loads, kind="stable")
+    is_open = loads < capacity
+    is_open[emptiest[np.cumsum(counts[emptiest]) > SHARD_PIECES // _POOLED_SHARDS]] = False
+    placed = {"sequence_id": ranks[firsts][numbers] - 1, "offset": offsets}
+    kept = {name: shard[name] for name in ("key", "rank", "length", "shard")}
+    return pa.table(kept | placed | {"is_open": is_open[numbers]})
+
+
 def _positions(bins: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """The bin of each item and its offset there, for the items in order of size."""
     sizes = np.array([size for items in bins for size in items], np.int64)

@@ -120,9 +120,21 @@ def test_shards_and_repeated_keys_share_no_sequence(spark, settings):
     assert count_sequences(packed, 100) < 1.1 * fewest_bins([row[2] for row in packed], 100)
 
 
+def test_many_shards_do_no_worse_than_best_fit_whatever_the_batches(spark, settings):
+    pieces = spark.range(3000).selectExpr(
+        "id AS doc_id", "0 AS piece", "int(pow(1.0076, pmod(hash(id), 1000))) AS length"
+    )
+    packed = sorted(rows(pack_pieces(pieces, shards=20)))
+    plain = best_fit_decreasing([row[2] for row in packed], 2048)
+    assert count_sequences([(*row[3:], row[2]) for row in packed], 2048) <= len(plain)
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert sorted(rows(pack_pieces(pieces.repartition(5), shards=20))) == packed
+
+
 def test_pieces_that_fit_no_sequence_and_empty_tables(spark, no_docs):
     odd = [(1, 0, None, "x"), (2, 0, 0, "x"), (3, 0, 11, "x"), (None, None, 10, "x")]
     pieces = spark.createDataFrame(odd, "doc_id bigint, piece int, length bigint, offset string")
     expected = [(*row[:3], None, None) for row in odd[:3]] + [(None, None, 10, 0, 0)]
     assert_same_rows(rows(pack_pieces(pieces, 10)), expected)
-    assert rows(pack_pieces(tokenize_pieces(no_docs, tokenizer_path(), 0))) == []
+    nothing = pack_pieces(tokenize_pieces(no_docs, tokenizer_path(), 0))
+    assert rows(nothing) == rows(assemble_sequences(nothing)) == []
