@@ -4,34 +4,37 @@ Each task cuts its documents into shards, builds an FM-index of each, and search
 benchmark's phrases. The corpus is not shuffled. Words that the benchmark lacks can be part of no
 match, so the index holds one separator for each run of them.
 
-The benchmark is broadcast in blocks of bounded size. Each block beyond the first takes one more
-pass over the corpus, which adds to the findings of the earlier ones.
+The benchmark is broadcast in blocks of bounded size, and a shard's index is built once for all the
+blocks that a worker may hold together. Only a benchmark beyond that takes further passes over the
+corpus. Between those, the findings of the texts that were hit are stored, and never a text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import expand, merge_intervals, offsets_of, run_offsets
 from pairstats.llm.fm_index import FMIndex
-from pairstats.llm.frames import or_empty
+from pairstats.llm.frames import look_up, or_empty
 from pairstats.llm.tasks import text_function
 from pairstats.llm.words import ALPHANUMERIC, Words
-from pairstats.workspace import store
 
 WINDOW = 13
 MIN_SHARE = 0.05
 SHARD_BYTES = 4 * 2**20
 BLOCK_CHARS = 4 * 2**20
+#: A worker holds this many blocks, at about one byte per character.
+PASS_BLOCKS = 32
 
 _SEPARATOR, _FIRST_WORD = 1, 2
 _FINDINGS = (
@@ -89,18 +92,30 @@ def _search(
     block_chars: int,
 ) -> DataFrame:
     """Each whole ``row`` with what was ``found`` in it, and whether it is ``contaminated``."""
-    spark = docs.sparkSession
-    rows = docs.select(F.struct("*").alias("row"), F.lit(None).cast(_FINDINGS).alias("found"))
-    for number, items in enumerate(_blocks(benchmark, block_chars)):
-        if number:
-            rows = store(rows)
-        phrases = spark.sparkContext.broadcast(_Phrases(items, window))
-        search = text_function(spark, partial(_search_shard, phrases), _FINDINGS, shard_bytes)
+    spark, texts = docs.sparkSession, docs.select(F.struct("*").alias("row"))
+    blocks = _blocks(benchmark, block_chars)
+    shared = (spark.sparkContext.broadcast(_Phrases(items, window)) for items in blocks)
+    rows, held = texts.withColumn("found", F.lit(None).cast(_FINDINGS)), []
+    for first in shared:
+        if held:
+            rows = _with_stored_findings(texts, rows)
+            for block in held:
+                block.destroy()
+        held = [first, *islice(shared, PASS_BLOCKS - 1)]
+        search = text_function(spark, partial(_search_shard, held), _FINDINGS, shard_bytes)
         rows = rows.withColumn("found", search("row.text", "found.spans", "found.item_ids"))
     share = F.try_divide("found.n_hit", "found.n_words")
     return rows.withColumn("contaminated", (F.col("found.n_hit") > 0) & (share >= min_share))
 
 
+def _with_stored_findings(texts: DataFrame, searched: DataFrame) -> DataFrame:
+    """Run a pass now, and give each ``row`` what it ``found`` in that text, or null."""
+    digest = F.sha2("row.text", 256).alias("digest")
+    so_far = F.any_value(F.struct("found.spans", "found.item_ids")).alias("found")
+    hits = searched.where("found.n_hit > 0").groupBy(digest).agg(so_far, F.count("*").alias("rows"))
+    return look_up(texts.select("row", digest), hits, ["digest"], "rows").select("row", "found")
+
+
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str, str]]]:
     """At least one list of items. Only a single item can make a list exceed ``block_chars``."""
     items = benchmark.select(or_empty(F.col("item_id").cast("string")), or_empty("text"))
@@ -116,64 +131,77 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str,
 
 
 class _Phrases:
-    """The distinct phrases of some items, as rows of word symbols."""
+    """The phrases of some items, held as the items' words by their place in a ``vocabulary``."""
 
     def __init__(self, items: list[tuple[str, str]], window: int):
         words = Words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
         encoded = words.strings().dictionary_encode()
         self.vocabulary = encoded.dictionary
-        symbols = encoded.indices.to_numpy() + _FIRST_WORD
-
-        owners, starts, ends = words.windows(window, short=True)
-        rows = np.zeros((len(owners), window), np.int32)
-        for place in range(window):
-            filled = starts + place < ends
-            rows[filled, place] = symbols[starts[filled] + place]
-        self.rows, phrases = np.unique(rows[starts < ends], axis=0, return_inverse=True)
-        self.lengths = np.count_nonzero(self.rows, axis=1)
-
-        self._item_ids = [item_id for item_id, _ in items]
-        self._owners = owners[starts < ends][np.argsort(phrases)]
-        self._owner_offsets = offsets_of(np.bincount(phrases))
-
-    def item_ids(self, phrases: np.ndarray) -> set[str]:
-        """The items that have any of these phrases."""
-        phrases = np.unique(phrases)
-        firsts = self._owner_offsets[phrases]
-        runs, places = expand(self._owner_offsets[phrases + 1] - firsts)
-        return {self._item_ids[item] for item in np.unique(self._owners[firsts[runs] + places])}
-
-
-def _occurrences(words: Words, phrases: _Phrases) -> tuple[np.ndarray, np.ndarray]:
-    """The phrase and first word of every occurrence in a shard, in the order of the words."""
-    codes = pc.index_in(words.strings(), phrases.vocabulary).fill_null(-1).to_numpy()
-    known = np.flatnonzero(codes >= 0)
-    follows_break = np.append(True, codes < 0)
-    follows_break[words.offsets] = True
-    places = np.arange(len(known)) + np.cumsum(follows_break[known])
-    symbols = np.full(places.max(initial=0) + 1, _SEPARATOR, np.int32)
-    symbols[places] = codes[known] + _FIRST_WORD
-
-    found, starts = FMIndex(symbols, len(phrases.vocabulary) + _FIRST_WORD).find(phrases.rows)
-    order = np.argsort(starts)
-    return found[order], known[np.searchsorted(places, starts[order])]
+        self.item_ids = np.array([item_id for item_id, _ in items], object)
+        self._codes, self._counts, self._window = encoded.indices.to_numpy(), words.counts, window
+
+    def spell(self, alphabet: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The phrases whose words are all in ``alphabet``, as rows of symbols, and their items."""
+        in_alphabet = pc.index_in(self.vocabulary, alphabet).fill_null(-_FIRST_WORD).to_numpy()
+        symbols = in_alphabet[self._codes] + _FIRST_WORD
+        items, places = expand(np.maximum(self._counts - self._window + 1, self._counts > 0))
+        starts = offsets_of(self._counts)[items] + places
+        lengths, unknown = np.minimum(self._counts, self._window)[items], offsets_of(symbols == 0)
+        possible = np.flatnonzero(unknown[starts] == unknown[starts + lengths])
+        runs = sliding_window_view(np.pad(symbols, (0, self._window)), self._window)
+        is_inside = np.arange(self._window) < lengths[possible, None]
+        return runs[starts[possible]] * is_inside, items[possible]
+
+
+class _Shard:
+    """The FM-index of some texts, over those of their words that any block has."""
+
+    def __init__(self, words: Words, blocks: list[_Phrases]):
+        encoded = words.strings().dictionary_encode()
+        in_blocks = (pc.is_in(encoded.dictionary, block.vocabulary) for block in blocks)
+        is_shared = reduce(pc.or_, in_blocks).to_numpy(zero_copy_only=False)
+        self._alphabet, self._offsets = encoded.dictionary.filter(is_shared), words.offsets
+        codes = np.where(is_shared, np.cumsum(is_shared) - 1, -1)[encoded.indices.to_numpy()]
+
+        self._known = np.flatnonzero(codes >= 0)
+        follows_break = np.append(True, codes < 0)
+        follows_break[words.offsets] = True
+        self._places = np.arange(len(self._known)) + np.cumsum(follows_break[self._known])
+        symbols = np.full(self._places.max(initial=0) + 1, _SEPARATOR, np.int32)
+        symbols[self._places] = codes[self._known] + _FIRST_WORD
+        self._index = FMIndex(symbols, len(self._alphabet) + _FIRST_WORD)
+
+    def search(self, block: _Phrases) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each text that is hit, with the intervals of words that are, and the items' ids."""
+        rows, items = block.spell(self._alphabet)
+        order = np.lexsort(rows.T)
+        owners = run_offsets(*rows[order].T)
+        phrases, items = rows[order[owners[:-1]]], items[order]
+
+        found, places = self._index.find(phrases)
+        order = np.argsort(places)
+        found, starts = found[order], self._known[np.searchsorted(self._places, places[order])]
+        texts = np.searchsorted(self._offsets, starts, side="right") - 1
+        starts = starts - self._offsets[texts]
+        intervals = np.column_stack([starts, starts + np.count_nonzero(phrases, axis=1)[found]])
+        for first, end in pairwise(run_offsets(texts)):
+            seen = np.unique(found[first:end])
+            runs, steps = expand(owners[seen + 1] - owners[seen])
+            item_ids = block.item_ids[np.unique(items[owners[seen][runs] + steps])]
+            yield texts[first], intervals[first:end], item_ids
 
 
 def _search_shard(
-    shared: Broadcast, texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array
+    held: list[Broadcast], texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array
 ) -> Iterator[tuple]:
-    phrases, words = shared.value, Words(texts, ALPHANUMERIC)
-    found, starts = _occurrences(words, phrases)
-    owners = np.searchsorted(words.offsets, starts, side="right") - 1
-    starts = starts - words.offsets[owners]
-    intervals = np.column_stack([starts, starts + phrases.lengths[found]])
-    hits = {owners[first]: slice(first, end) for first, end in pairwise(run_offsets(owners))}
-
-    earlier = zip(words.counts.tolist(), earlier_spans.to_pylist(), earlier_items.to_pylist())
-    for text, (count, spans, items) in enumerate(earlier):
-        spans, items = [(span["start"], span["end"]) for span in spans or ()], items or []
-        if text in hits:
-            spans = merge_intervals(*np.vstack([intervals[hits[text]], *spans]).T)
-            items = sorted(phrases.item_ids(found[hits[text]]).union(items))
-        hit = sum(end - start for start, end in spans)
-        yield count, hit, items, spans, words.cut_out(text, spans) if spans else None
+    blocks, words = [block.value for block in held], Words(texts, ALPHANUMERIC)
+    spans = [[(s["start"], s["end"]) for s in found or ()] for found in earlier_spans.to_pylist()]
+    items = [set(found or ()) for found in earlier_items.to_pylist()]
+    shard = _Shard(words, blocks)
+    for block in blocks:
+        for text, intervals, item_ids in shard.search(block):
+            spans[text] = merge_intervals(*np.vstack([intervals, *spans[text]]).T)
+            items[text].update(item_ids)
+    for text, (count, cuts) in enumerate(zip(words.counts.tolist(), spans)):
+        hit = sum(end - start for start, end in cuts)
+        yield count, hit, sorted(items[text]), cuts, words.cut_out(text, cuts) if cuts else None

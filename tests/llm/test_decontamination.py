@@ -1,11 +1,14 @@
 import re
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pairstats.llm import decontamination
 from pairstats.llm.decontamination import find_contamination
 from pairstats.llm.fm_index import FMIndex, suffix_array
 from tests.llm.samples import LONG, ODD_ROWS, docs_of, prose, with_clashes
@@ -72,13 +75,25 @@ def test_odd_rows_and_items_match_brute_force(spark, odd_docs):
     assert "Exchange" not in final_plan(result)
 
 
-def test_small_shards_and_blocks_match_brute_force(spark):
+@pytest.mark.parametrize("pass_blocks", [1, 2, 32])
+def test_small_shards_and_blocks_match_brute_force(spark, monkeypatch, pass_blocks):
+    monkeypatch.setattr(decontamination, "PASS_BLOCKS", pass_blocks)
     docs = [(number, prose(number, number, vocabulary=6)) for number in range(60)]
     items = [(number % 7, prose(-number, 2 + number, vocabulary=6)) for number in range(12)]
     result = find_contamination(
         docs_of(spark, docs), benchmark_of(spark, items), 4, shard_bytes=500, block_chars=120
     )
     assert_same_rows(rows(result, *COLUMNS), brute_force(docs, items, 4))
+    assert ("Scan parquet" in final_plan(result)) == (pass_blocks < 32)
+
+
+def test_a_shard_is_indexed_once_for_all_blocks(monkeypatch):
+    built = []
+    monkeypatch.setattr(decontamination, "FMIndex", lambda *made: built.append(1) or FMIndex(*made))
+    blocks = [decontamination._Phrases([(name, f"{name} z")], 13) for name in "abcd"]
+    held = [SimpleNamespace(value=block) for block in blocks]
+    (found,) = decontamination._search_shard(held, pa.array(["a z x d z"]), *[pa.nulls(1)] * 2)
+    assert (found[:4], built) == ((5, 4, ["a", "d"], [(0, 2), (3, 5)]), [1])
 
 
 def test_spans_and_the_contamination_rule(spark):
