@@ -26,7 +26,7 @@ from pairstats.graph.components import connected_components
 from pairstats.llm.arrays import run_offsets
 from pairstats.llm.dart_minhash import band_keys, signatures
 from pairstats.llm.frames import KeySet, first_rows, ids_and_texts, look_up, or_empty
-from pairstats.llm.postings import POSTINGS, RANGE_BYTES, pack_postings, unpack_postings
+from pairstats.llm.postings import POSTINGS, RANGE_BYTES, Route, unpack_postings
 from pairstats.llm.shingles import first_connected, occurrences, similarities, weighted_shingles
 from pairstats.llm.tasks import map_groups, map_slices
 from pairstats.workspace import Scratch, store
@@ -173,11 +173,12 @@ def _may_link(members: DataFrame, texts: DataFrame, options: NearDedup) -> DataF
     """The members that share enough shingles with the others to be similar to one of them."""
     nodes = members.select("node", "shingles").distinct()
     ranges = 1 + nodes.agg(F.sum("shingles")).first()[0] // options.tile_shingles
+    route = Route.to(ranges)
 
     def post(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         holders, hashes = occurrences(rows["text"], options.shingle_words)
         hashes, owners = _sole_owners(hashes, rows["node"].to_numpy()[holders])
-        yield pack_postings(hashes % ranges, hashes, owners)
+        yield route.pack(hashes % ranges, hashes, owners)
 
     def count_private(rows: pa.Table) -> pa.Table:
         _, owners = _sole_owners(*unpack_postings(rows))
@@ -185,7 +186,7 @@ def _may_link(members: DataFrame, texts: DataFrame, options: NearDedup) -> DataF
         return pa.table({"node": owners, "private": counts})
 
     postings = map_slices(texts.join(nodes, "node", "semi"), post, POSTINGS, RANGE_BYTES)
-    counts = map_groups(postings, ["range"], count_private, "node bigint, private bigint")
+    counts = route.deliver(postings, count_private, "node bigint, private bigint")
     private = counts.groupBy("node").agg(F.sum("private").alias("private"))
     # At best, the cell's shortest text holds every shingle that this one shares with any text.
     overlap = F.col("shingles") - F.coalesce("private", F.lit(0))

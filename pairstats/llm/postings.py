@@ -2,39 +2,76 @@
 
 A *posting* is a 64-bit hash with the id of its owner. The hash space is cut into ``range``s that
 each fit a task, and all the postings that a slice of text has for one range travel as one row.
+
+Both slices and ranges grow with the corpus, so such a row would come to hold a single posting.
+Beyond ``DIRECT_RANGES`` the postings therefore travel in two hops, first to a *bundle* of ranges
+and then to their own. The fan-out of each hop is the square root of the number of ranges.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import from_blobs, run_offsets, to_blobs
 from pairstats.llm.tasks import map_groups
 from pairstats.session import shuffle_partitions
 
-POSTINGS = "range int, hashes binary, owners binary"
+POSTINGS = "range int, hashes binary, owners binary, onward binary"
 #: The text that is hashed at a time, and about as much as has its postings in one range.
 RANGE_BYTES = 4 * 2**20
+#: With this many ranges, a slice still has some dozens of postings for each.
+DIRECT_RANGES = 2**14
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to the ranges, of which a bundle has ``bundle_ranges``."""
+
+    bundle_ranges: int = 1
+
+    @classmethod
+    def to(cls, ranges: int) -> Route:
+        return cls() if ranges <= DIRECT_RANGES else cls(isqrt(ranges) + 1)
+
+    def pack(self, ranges: np.ndarray, hashes: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
+        """One row per bundle, named by its first range. ``onward`` has the way from there.
 
+        Owners are kept as differences, which Spark's shuffle compresses well.
+        """
+        keys = np.sort(ranges.astype(np.int64) // self.bundle_ranges << 32 | np.arange(len(ranges)))
+        bundles, order = (keys >> 32).astype(np.int32) * self.bundle_ranges, keys & 0xFFFFFFFF
+        offsets = run_offsets(bundles)
+        firsts, owners = offsets[:-1], owners[order].astype(np.int64, copy=False)
+        steps = np.diff(owners, prepend=0)
+        steps[firsts] = owners[firsts]
+        onward = pa.nulls(len(firsts), pa.binary())
+        if self.bundle_ranges > 1:
+            onward = to_blobs((ranges[order] % self.bundle_ranges).astype(np.uint16), offsets)
+        blobs = {"hashes": to_blobs(hashes[order], offsets), "owners": to_blobs(steps, offsets)}
+        return pa.record_batch({"range": bundles[firsts], **blobs, "onward": onward})
 
-def pack_postings(ranges: np.ndarray, hashes: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-    """One row per range. Owners are kept as differences, which Spark's shuffle compresses well."""
-    keys = np.sort(ranges.astype(np.int64) << 32 | np.arange(len(ranges)))
-    ranges, order = (keys >> 32).astype(np.int32), keys & 0xFFFFFFFF
-    offsets = run_offsets(ranges)
-    firsts, owners = offsets[:-1], owners[order].astype(np.int64, copy=False)
-    steps = np.diff(owners, prepend=0)
-    steps[firsts] = owners[firsts]
-    columns = [ranges[firsts], to_blobs(hashes[order], offsets), to_blobs(steps, offsets)]
-    return pa.record_batch(columns, names=["range", "hashes", "owners"])
+    def deliver(
+        self, postings: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str
+    ) -> DataFrame:
+        """Apply ``compute`` to each range's rows. Being few and large, ranges are dealt in turn."""
+        if self.bundle_ranges > 1:
+            # A bundle is sorted in as many shares as it has ranges, so each is as large as a range.
+            share = F.pmod(F.xxhash64("hashes", "owners"), F.lit(self.bundle_ranges))
+            shares = postings.withColumn("share", share)
+            postings = map_groups(shares, ["range", "share"], _forward, POSTINGS)
+        dealt = postings.repartitionById(shuffle_partitions(postings), "range")
+        return map_groups(dealt, ["range"], compute, schema)
 
 
 def unpack_postings(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes and owners in rows of :func:`pack_postings`."""
+    """The hashes and owners in rows of :meth:`Route.pack`."""
     hashes, offsets = from_blobs(rows["hashes"], np.uint64)
     steps, _ = from_blobs(rows["owners"], np.int64)
     owners, firsts = np.cumsum(steps), offsets[:-1]
@@ -42,9 +79,7 @@ def unpack_postings(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return hashes, owners
 
 
-def map_ranges(
-    postings: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``compute`` to each range's rows. Being few and large, ranges are dealt in turn."""
-    dealt = postings.repartitionById(shuffle_partitions(postings), "range")
-    return map_groups(dealt, ["range"], compute, schema)
+def _forward(rows: pa.Table) -> pa.Table:
+    onward, _ = from_blobs(rows["onward"], np.uint16)
+    ranges = onward.astype(np.int64) + rows["range"][0].as_py()
+    return pa.table(Route().pack(ranges, *unpack_postings(rows)))

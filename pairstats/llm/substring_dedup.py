@@ -2,7 +2,7 @@
 
 Every window of consecutive words gets a Rabin-Karp hash, and Spark brings equal hashes together to
 find the first document that has each. Every later document is told its repeated hashes, and merges
-the windows that have them into maximal intervals.
+the windows that have them into maximal intervals. Only the texts of those documents are shuffled.
 
 A second Rabin-Karp hash picks a window's range. The number of ranges grows with the corpus, so a
 window is only ever compared with about a million others, and its chance of a false match stays
@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.llm.arrays import merge_intervals, mix, run_offsets, to_blobs
+from pairstats.llm.bloom import BloomFilter
 from pairstats.llm.frames import ids_and_texts
-from pairstats.llm.postings import POSTINGS, RANGE_BYTES, map_ranges, pack_postings, unpack_postings
+from pairstats.llm.postings import POSTINGS, RANGE_BYTES, Route, unpack_postings
 from pairstats.llm.tasks import map_slices, text_function
 from pairstats.llm.words import BASES, Words, rolling_hashes
 from pairstats.workspace import store
@@ -50,12 +51,16 @@ def remove_repeated_passages(
     texts = ids_and_texts(docs)
     named = texts.where("doc_id IS NOT NULL")
     ranges = 1 + (named.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes
-    postings = map_slices(named, partial(_post_windows, window, ranges), POSTINGS, range_bytes)
-    repeats = map_ranges(postings, lambda rows: _post_repeats(ranges, rows), POSTINGS)
-    told = store(map_ranges(repeats, _gather_repeats, "doc_id bigint, hashes binary"))
-
+    route = Route.to(ranges)
+    post = partial(_post_windows, window, ranges, route)
+    postings = map_slices(named, post, POSTINGS, range_bytes)
+    repeats = route.deliver(postings, lambda rows: _post_repeats(ranges, route, rows), POSTINGS)
+    told = store(route.deliver(repeats, _gather_repeats, "doc_id bigint, hashes binary"))
+
+    suspects, clean = BloomFilter(told.select("doc_id")).screen(texts, F.col("doc_id"))
+    informed = suspects.join(told, "doc_id", "left").unionByName(clean, allowMissingColumns=True)
     cut = text_function(docs.sparkSession, partial(_cut_repeats, window), _CUT)
-    judged = texts.join(told, "doc_id", "left").withColumn("cut", cut("text", "hashes"))
+    judged = informed.withColumn("cut", cut("text", "hashes"))
     remainder = F.coalesce("cut.text", "text").alias("text")
     return judged.select("doc_id", "cut.n_words", "cut.n_removed", "cut.spans", remainder)
 
@@ -82,7 +87,9 @@ def _document_range(ids: np.ndarray, ranges: int) -> np.ndarray:
     return ranges + _hash_range(mix(ids.view(np.uint64)), ranges)
 
 
-def _post_windows(window: int, ranges: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _post_windows(
+    window: int, ranges: int, route: Route, rows: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     """Send each distinct window of a slice once to the range of its hash, however often it occurs.
 
     The occurrences that the slice itself shows to be repeats need no counting. They go straight to
@@ -97,16 +104,16 @@ def _post_windows(window: int, ranges: int, rows: pa.RecordBatch) -> Iterator[pa
     targets = _hash_range(routes, ranges)
     targets[later] = _document_range(ids[later], ranges)
     sent = first | later
-    yield pack_postings(targets[sent], hashes[sent], ids[sent])
+    yield route.pack(targets[sent], hashes[sent], ids[sent])
 
 
-def _post_repeats(ranges: int, rows: pa.Table) -> pa.Table:
+def _post_repeats(ranges: int, route: Route, rows: pa.Table) -> pa.Table:
     """Send on to their documents the postings whose hash a smaller id has too."""
-    if rows["range"][0].as_py() >= ranges:
-        return rows
     hashes, ids = unpack_postings(rows)
-    _, later = _first_and_later(hashes, ids)
-    return pa.table(pack_postings(_document_range(ids[later], ranges), hashes[later], ids[later]))
+    if rows["range"][0].as_py() < ranges:
+        _, later = _first_and_later(hashes, ids)
+        hashes, ids = hashes[later], ids[later]
+    return pa.table(route.pack(_document_range(ids, ranges), hashes, ids))
 
 
 def _gather_repeats(rows: pa.Table) -> pa.Table:

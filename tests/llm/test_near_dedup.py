@@ -97,3 +97,7 @@ def test_crowded_cells_lose_no_link(spark, as_if_large, monkeypatch):
     assert_same_rows(rows(result, "doc_id", "class_id", "class_size"), brute_force(docs))
     # The strangers without a twin are ruled out before any pairs of tiles are formed.
     assert 0 < counts[0] <= len(docs) - 45
+
+
+def test_no_rows_give_no_rows(no_docs):
+    assert rows(find_near_copies(no_docs)) == []

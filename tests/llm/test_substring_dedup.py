@@ -2,6 +2,7 @@ import pyarrow as pa
 import pytest
 
 from pairstats.llm import substring_dedup
+from pairstats.llm.postings import Route
 from pairstats.llm.substring_dedup import remove_repeated_passages
 from tests.llm.samples import ODD_ROWS, docs_of, prose, words_of
 from tests.support.frames import assert_same_rows, rows
@@ -32,8 +33,9 @@ def test_odd_rows_match_brute_force(odd_docs, any_size):
     assert_same_rows(summary(remove_repeated_passages(odd_docs)), brute_force(ODD_ROWS, 13))
 
 
-@pytest.mark.parametrize("range_bytes", [300, 10**6])
-def test_dense_repeats_match_brute_force(spark, range_bytes):
+@pytest.mark.parametrize("range_bytes", [100, 300, 10**6])
+def test_dense_repeats_match_brute_force(spark, range_bytes, monkeypatch):
+    monkeypatch.setattr("pairstats.llm.postings.DIRECT_RANGES", 50)
     docs = [(number * 37 % 101, prose(number, number, vocabulary=5)) for number in range(80)]
     result = remove_repeated_passages(docs_of(spark, docs), window=5, range_bytes=range_bytes)
     assert_same_rows(summary(result), brute_force(docs, 5))
@@ -50,11 +52,18 @@ def test_windows_merge_and_the_rest_keeps_its_layout(spark):
 
 def test_a_window_found_everywhere_makes_no_range_hot():
     batch = pa.record_batch({"doc_id": range(2000), "text": ["same " * 20] * 2000})
-    (postings,) = substring_dedup._post_windows(13, 50, batch)
+    (postings,) = substring_dedup._post_windows(13, 50, Route(), batch)
     sizes = [len(blob) for blob in postings["hashes"].to_pylist()]
     assert max(sizes) < sum(sizes) / 20
 
 
+@pytest.mark.parametrize("ranges", [100_000, 30_000_000])
+def test_rows_stay_full_however_many_ranges_there_are(ranges):
+    batch = pa.record_batch({"doc_id": [1], "text": [prose(1, 700_000)]})
+    (postings,) = substring_dedup._post_windows(13, ranges, Route.to(ranges), batch)
+    assert 700_000 / len(postings) > 100
+
+
 def test_tables_without_windows(spark, no_docs):
     assert rows(remove_repeated_passages(no_docs)) == []
     short = remove_repeated_passages(docs_of(spark, [(1, None), (2, "a b")]))
