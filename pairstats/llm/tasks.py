@@ -73,14 +73,19 @@ def map_batches(
     df: DataFrame, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """The batches that ``compute`` yields for each batch of the rows."""
-    _prepare_workers(df.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             release_memory()
             yield from compute(batch)
 
-    return df.mapInArrow(apply, schema)
+    return map_partitions(df, apply, schema)
+
+
+def map_partitions(df: DataFrame, compute: Callable, schema: str) -> DataFrame:
+    """``mapInArrow``, for a function that carries something over from one batch to the next."""
+    _prepare_workers(df.sparkSession)
+    return df.mapInArrow(compute, schema)
 
 
 def combine_slices(
@@ -93,7 +98,6 @@ def combine_slices(
 
     Aggregating there spares Spark the many rows that it would only add up.
     """
-    _prepare_workers(df.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch[part] for batch in batches for part in slices(batch.columns[-1]))
@@ -106,7 +110,7 @@ def combine_slices(
             yield from combine(pa.concat_tables(pending)).to_batches(_RESULT_ROWS)
             release_memory()
 
-    return df.mapInArrow(apply, schema)
+    return map_partitions(df, apply, schema)
 
 
 def map_groups(df: DataFrame, by: Sequence[str], compute: Callable, schema: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Writing pages into WARC archives, and reading archives back even where they are damaged.
 
-All files go through Spark's own readers and writers. So they can lie in any store that the session
-reaches, and a task that is lost or repeated leaves no partial archive behind.
+Files are written by Spark's own writer. So they can lie in any store that the session reaches, and
+a task that is lost or repeated leaves no partial archive behind.
 """
 
 from __future__ import annotations
@@ -9,7 +9,8 @@ from __future__ import annotations
 import gzip
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import partial
 from urllib.parse import quote
@@ -20,13 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from pairstats.llm.frames import look_up, or_empty
-from pairstats.llm.tasks import map_slices, text_function
-from pairstats.llm.warc_format import MAX_MEMBER_BYTES, encode_record, payload_of, salvage
+from pairstats.llm.tasks import map_batches, map_partitions
+from pairstats.llm.warc_format import MAX_RECORD_BYTES, encode_record, payload_of, salvage
 from pairstats.sources.folders import Folder
+from pairstats.sources.tables import write_table
 from pairstats.workspace import store
 
 MIN_REVISIT_BYTES = 100
 ARCHIVE_RECORDS = 10_000
+ARCHIVE_BYTES = 128 * 2**20
+
+#: Opens an archive in a task, given its whole URI.
+Opener = Callable[[str], pa.NativeFile]
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = (
@@ -47,6 +53,8 @@ _ENTRY = pa.struct(
     | {"payload": pa.binary()}
 )
 _BATCH_BYTES = 4 * 2**20
+_READ_AHEAD_BYTES = 2**20
+_RENAMES_AT_ONCE = 32
 
 
 def write_archives(
@@ -55,12 +63,14 @@ def write_archives(
     captured_at: datetime | None = None,
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
     archive_records: int = ARCHIVE_RECORDS,
+    archive_bytes: int = ARCHIVE_BYTES,
 ) -> None:
     """Write one record per ``page_id, url, html`` into ``.warc.gz`` files in a new folder.
 
     Each record is a gzip member, with the HTML in UTF-8 as its payload and the id in a ``Page-ID``
     header. Of equal payloads of at least ``min_revisit_bytes``, only the smallest id's is stored,
-    as a ``response``. The others get a ``revisit`` record that refers to it.
+    as a ``response``. The others get a ``revisit`` record that refers to it. A file has at most
+    ``archive_records``, and only a single record can make it exceed ``archive_bytes``.
 
     Null HTML is empty, and long HTML is stored whole. A null or empty URL is ``about:blank``, and
     what a header cannot hold is percent-encoded. A null id comes after all others, and has no
@@ -77,46 +87,56 @@ def write_archives(
     rows = look_up(rows, groups.where("copies > 1"), ["digest"], "copies")
 
     moment = (captured_at or datetime.now()).astimezone(timezone.utc)
-    encode = text_function(spark, partial(_members, f"{moment:%Y-%m-%dT%H:%M:%SZ}"), "binary")
-    members = rows.select(encode("payload", "digest", "page_id", "url", "first").cast("string"))
-    members.write.option("maxRecordsPerFile", archive_records).text(path, "none", lineSep="\0")
-    folder = Folder(spark, path)
-    for name in folder.names():
-        if name.startswith("part-"):
-            folder.rename(name, name.removesuffix(".txt") + ".warc.gz")
+    encode = partial(_fill_archives, f"{moment:%Y-%m-%dT%H:%M:%SZ}", archive_bytes)
+    rows = rows.select("payload", "digest", "page_id", "url", "first")
+    members = map_partitions(rows, encode, "member binary, roll int")
+    writer = members.selectExpr("string(member)", "roll").write.partitionBy("roll")
+    writer.option("maxRecordsPerFile", archive_records).text(path, "none", lineSep="\0")
+    _name_archives(spark, path)
 
 
 def read_archives(
-    spark: SparkSession, path: str | list[str], max_member_bytes: int = MAX_MEMBER_BYTES
+    spark: SparkSession,
+    path: str | list[str],
+    max_record_bytes: int = MAX_RECORD_BYTES,
+    open_file: Opener | None = None,
 ) -> DataFrame:
     """One row for each sound record of these files, and one for each gap of damaged bytes.
 
     Every row has the ``archive``, ``offset`` and ``length`` of its bytes. A record has null as its
     ``damage``, then ``record_type, record_id, date, url, refers_to_id, page_id`` from its headers,
     null where one is absent, and its ``payload``. A gap names the check that failed as its
-    ``damage``, and quarantines the skipped bytes as its ``payload``. A member that inflates beyond
-    ``max_member_bytes`` is taken for a decompression bomb, and is quarantined too.
+    ``damage``, and quarantines the skipped bytes as its ``payload``. A single record of more than
+    ``max_record_bytes`` cannot be a row, and is a gap too.
 
-    A task holds one whole archive in memory, and Spark refuses a file of over 2 GB. An empty file
-    gives no rows, and repeated records are all returned.
+    Files of any size are streamed if they are mounted, or if ``open_file`` can open them. Otherwise
+    only Spark reaches the store, and hands over whole files of up to 2 GB. An empty file gives no
+    rows, and repeated records are all returned.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    paths = [path] if isinstance(path, str) else path
+    if open_file is None and all(Folder(spark, each).uri().startswith("file:") for each in paths):
+        open_file = _open_mounted
+    files = spark.read.format("binaryFile").load(paths)
+    files = files.select("path") if open_file else files.select("path", "content")
     schema = from_arrow_type(_ENTRY).toDDL()
-    entries = map_slices(files, partial(_read_files, max_member_bytes), schema)
+    entries = map_batches(files, partial(_read_files, open_file, max_record_bytes), schema)
     return entries.withColumn("page_id", F.col("page_id").try_cast("bigint"))
 
 
-def index_captures(entries: DataFrame) -> DataFrame:
+def index_captures(entries: DataFrame, quarantine: str | None = None) -> DataFrame:
     """Describe each response and revisit of :func:`read_archives` by its full payload.
 
     A row has ``page_id, payload_bytes, payload_digest, record_type, refers_to``, and ``url,
     archive, offset, length`` to find the record by. A revisit takes the size and SHA-256 from its
-    response, whose page is ``refers_to``. All three are null if that response was lost.
+    response, whose page is ``refers_to``. All three are null if that response was lost. The gaps
+    are stored in the new table ``quarantine``, in the same pass over the archives.
     """
-    captures = entries.where("record_type IN ('response', 'revisit')").withColumns(
-        {"size": F.length("payload").cast("bigint"), "digest": F.sha2("payload", 256)}
-    )
-    captures = store(captures.drop("payload", "date", "damage"))
+    measured = {"size": F.length("payload").cast("bigint"), "digest": F.sha2("payload", 256)}
+    damaged = {"payload": F.when(F.isnotnull("damage"), F.col("payload"))}
+    captures = store(entries.withColumns(measured | damaged).drop("date"))
+    if quarantine is not None:
+        gaps = captures.where("damage IS NOT NULL")
+        write_table(gaps.select("archive", "offset", "length", "damage", "payload"), quarantine)
     own = F.struct("size", "digest", "page_id")
     responses = captures.where("record_type = 'response'")
     revisits = captures.where("record_type = 'revisit'")
@@ -137,6 +157,37 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id}/{digest}')}>"
 
 
+def _fill_archives(
+    date: str, archive_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each row's ``member``, with a ``roll`` that counts up whenever a task's archive is full."""
+    roll, size = 0, 0
+    for batch in batches:
+        members, rolls = list(_members(date, *batch.columns)), []
+        for member in members:
+            if size + len(member) >= archive_bytes:
+                roll, size = roll + 1, 0
+            size += len(member) + 1
+            rolls.append(roll)
+        columns = pa.array(members, pa.binary()), pa.array(rolls, pa.int32())
+        yield pa.record_batch(list(columns), names=["member", "roll"])
+
+
+def _name_archives(spark: SparkSession, path: str) -> None:
+    """Lift the part files that were just written out of their rolls, and name them as archives."""
+    folder = Folder(spark, path)
+
+    def lift(roll: str, name: str) -> None:
+        archive = f"{name.removesuffix('.txt')}-{roll.removeprefix('roll=')}.warc.gz"
+        folder.rename(f"{roll}/{name}", archive)
+
+    # An object store copies what it renames, so many files are under way at once.
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        for roll in (name for name in folder.names() if name.startswith("roll=")):
+            list(pool.map(partial(lift, roll), Folder(spark, f"{path}/{roll}").names()))
+            folder.remove(roll)
+
+
 def _members(date: str, *columns: pa.Array) -> Iterator[bytes]:
     """Each row's gzip member, less the zero byte that ends it, which the text writer puts back."""
     for payload, digest, page_id, url, first in zip(*(column.to_pylist() for column in columns)):
@@ -160,15 +211,41 @@ def _members(date: str, *columns: pa.Array) -> Iterator[bytes]:
         yield member[:-1]
 
 
-def _read_files(max_member_bytes: int, files: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _open_mounted(uri: str) -> pa.NativeFile:
+    return pa.OSFile(uri.removeprefix("file:"))
+
+
+class _FileBytes:
+    """A file that is read by slicing, a little ahead of what is asked for."""
+
+    def __init__(self, file: pa.NativeFile):
+        self._file, self._size = file, file.size()
+        self._held, self._held_from = b"", 0
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop = min(span.start, self._size), min(span.stop, self._size)
+        if start < self._held_from or stop > self._held_from + len(self._held):
+            size = min(stop + _READ_AHEAD_BYTES, self._size) - start
+            self._held, self._held_from = self._file.read_at(size, start), start
+        return self._held[start - self._held_from : stop - self._held_from]
+
+
+def _read_files(
+    open_file: Opener | None, max_record_bytes: int, files: pa.RecordBatch
+) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for path, content in zip(files["path"].to_pylist(), files["content"]):
-        for entry in salvage(content.as_py(), max_member_bytes):
-            headers = map(entry.headers.get, _HEADERS.values())
-            place = path, entry.offset, entry.length
-            rows.append((*place, entry.damage, *headers, payload_of(entry)))
-            size += entry.length + len(entry.block)
-            if size >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY))
-                rows, size = [], 0
+    for number, path in enumerate(files["path"].to_pylist()):
+        if open_file:
+            file = open_file(path)
+        else:
+            file = pa.BufferReader(files["content"][number].as_buffer())
+        with file:
+            for entry in salvage(_FileBytes(file), max_record_bytes):
+                headers = map(entry.headers.get, _HEADERS.values())
+                place = path, entry.offset, entry.length
+                rows.append((*place, entry.damage, *headers, payload_of(entry)))
+                size += len(entry.block) + sum(map(len, entry.headers.values())) + len(path)
+                if size >= _BATCH_BYTES:
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY))
+                    rows, size = [], 0
     yield pa.RecordBatch.from_struct_array(pa.array(rows, _ENTRY))

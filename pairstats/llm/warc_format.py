@@ -1,4 +1,8 @@
-"""WARC records (ISO 28500) as bytes: writing them, and reading them past any damage."""
+"""WARC records (ISO 28500) as bytes: writing them, and reading them past any damage.
+
+An archive, and the content of each of its gzip members, is read as a stream. Only one record at a
+time has to fit in memory.
+"""
 
 from __future__ import annotations
 
@@ -6,18 +10,32 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
+from itertools import chain, islice
+from typing import NamedTuple, Protocol
 
-MAX_MEMBER_BYTES = 2**30
+#: Spark cannot hold a value of 2 GB.
+MAX_RECORD_BYTES = 2**30
+#: A gap has its whole extent, but a copy of only this many of its bytes.
+QUARANTINED_BYTES = 2**24
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
+_MEMBER = re.compile(_GZIP_MAGIC)
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RESTART = re.compile(_GZIP_MAGIC + b"|" + _VERSION_LINE.pattern)
 _HEADER_LINE = re.compile(rb"([!-9;-~]+):([^\r\n]*(?:\r\n[ \t][^\r\n]*)*)\r\n")
 _MANDATORY = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _BLANK_LINE = b"\r\n\r\n"
-_INFLATE_BYTES = 2**14
+_HEAD_BYTES = 2**10
+_PIECE_BYTES = 2**14
+# A member with more content than this is inflated twice: to find its end, and to read it.
+_SMALL_MEMBER_BYTES = 2**22
+
+
+class Bytes(Protocol):
+    """Bytes that are read by slicing. A slice is cut short at their end."""
+
+    def __getitem__(self, span: slice, /) -> bytes: ...
 
 
 class Entry(NamedTuple):
@@ -49,79 +67,154 @@ def payload_of(entry: Entry) -> bytes:
     return entry.block
 
 
-def salvage(data: bytes, max_member_bytes: int = MAX_MEMBER_BYTES) -> Iterator[Entry]:
+def salvage(data: Bytes, max_record_bytes: int = MAX_RECORD_BYTES) -> Iterator[Entry]:
     """The sound records of an archive, plain or gzipped, and the gaps between them.
 
     When a check fails, reading goes on at the next gzip member or version line that passes all
     checks. A gap holds the skipped bytes as its block, and names the first check that failed. So
-    every byte is accounted for. What a member holds is reported at the member's place. Header names
-    are lower-cased.
+    every byte is accounted for. Header names are lower-cased.
+
+    What a member holds is reported at the member's place, and may be of any size. A damaged member
+    of several records gives those whose own length and digest hold, followed by a gap. One of a
+    single record is a gap as a whole, because the damage may lie in that record's headers.
     """
-    return _entries(data, _RESTART, max_member_bytes)
+    return _entries(data, _RESTART, max_record_bytes)
 
 
-def _entries(data: bytes, restart: re.Pattern, max_member_bytes: int | None) -> Iterator[Entry]:
-    """Without ``max_member_bytes``, the data is itself a member's content and holds no members."""
-    place, gap_start, damage = 0, 0, None
-    while place < len(data):
+def _entries(data: Bytes, restart: re.Pattern, limit: int) -> Iterator[Entry]:
+    """Only an archive holds members. The content of a member restarts at version lines alone."""
+    place, gap_start, skipped, damage = 0, 0, bytearray(), None
+    while opening := data[place : place + len(_GZIP_MAGIC)]:
         try:
-            if max_member_bytes and data.startswith(_GZIP_MAGIC, place):
-                content, end = _inflate(data, place, max_member_bytes)
-                inner = _entries(content, _VERSION_LINE, None)
-                found = (entry._replace(offset=place, length=end - place) for entry in inner)
+            if opening == _GZIP_MAGIC and restart is _RESTART:
+                found, end = _open_member(data, place, limit)
             else:
-                found = [_parse_record(data, place)]
+                found = [_parse_record(data, place, limit)]
                 end = place + found[0].length
         except _Damaged as failure:
             damage = damage or str(failure)
-            candidate = restart.search(data, place + 1)
-            place = candidate.start() if candidate else len(data)
+            for piece in _pieces_before(restart, data, place):
+                skipped += piece[: QUARANTINED_BYTES - len(skipped)]
+                place += len(piece)
             continue
         if damage:
-            yield Entry(gap_start, place - gap_start, {}, data[gap_start:place], damage)
+            yield Entry(gap_start, place - gap_start, {}, bytes(skipped), damage)
         yield from found
-        place, gap_start, damage = end, end, None
+        place, gap_start, skipped, damage = end, end, bytearray(), None
     if damage:
-        yield Entry(gap_start, len(data) - gap_start, {}, data[gap_start:], damage)
-
+        yield Entry(gap_start, place - gap_start, {}, bytes(skipped), damage)
+
+
+def _pieces_before(pattern: re.Pattern, data: Bytes, start: int) -> Iterator[bytes]:
+    """The bytes from ``start`` up to the next later match of a short pattern, or to the end."""
+    place = start
+    while piece := data[place : place + 2 * _PIECE_BYTES]:
+        if match := pattern.search(piece, int(place == start)):
+            yield piece[: match.start()]
+            return
+        yield piece[:_PIECE_BYTES]
+        place += _PIECE_BYTES
+
+
+def _open_member(data: Bytes, start: int, limit: int) -> tuple[Iterable[Entry], int]:
+    """The entries of the gzip member at ``start``, and where reading goes on."""
+    member = _Member(data, start)
+    content = member[0:_SMALL_MEMBER_BYTES]
+    end = member.skip_to_end()
+
+    def inner() -> Iterator[Entry]:
+        is_whole = not member.damage and len(content) < _SMALL_MEMBER_BYTES
+        stream = content if is_whole else _Member(data, start, member.end)
+        return _entries(stream, _VERSION_LINE, limit)
+
+    entries = inner()
+    if member.damage:
+        if len(list(islice((entry for entry in inner() if not entry.damage), 2))) < 2:
+            raise _Damaged(member.damage)
+        entries = chain(entries, [Entry(0, 0, {}, b"", member.damage)])
+        # The inflater may have run on into the member that follows a cut one.
+        following = start + sum(map(len, _pieces_before(_MEMBER, data, start)))
+        end = min(following, _Member(data, start, member.end).skip_to_end())
+    return (entry._replace(offset=start, length=end - start) for entry in entries), end
+
+
+class _Member:
+    """The content of a gzip member, inflated as it is sliced. Slices must never start earlier.
+
+    ``end`` is how far the archive has been read, and ``damage`` what stopped the reading.
+    """
 
-def _inflate(data: bytes, start: int, room: int) -> tuple[bytes, int]:
-    """The content of the gzip member at ``start``, and where the member ends."""
-    inflater, pieces, place = zlib.decompressobj(16 + zlib.MAX_WBITS), [], start
-    while not inflater.eof:
-        piece = data[place : place + _INFLATE_BYTES]
-        if not piece:
-            raise _Damaged("truncated member")
+    def __init__(self, data: Bytes, start: int, careful_from: float = float("inf")):
+        self._data, self._careful_from = data, careful_from
+        self._inflater = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        self._held, self._held_from = bytearray(), 0
+        self.end, self.damage = start, None
+
+    def __getitem__(self, span: slice) -> bytes:
+        while True:
+            passed = min(span.start - self._held_from, len(self._held))
+            del self._held[:passed]
+            self._held_from += passed
+            if self._held_from + len(self._held) >= span.stop or self._is_over():
+                return bytes(self._held[: span.stop - span.start])
+            self._held += self._inflate()
+
+    def skip_to_end(self) -> int:
+        while not self._is_over():
+            self._inflate()
+        return self.end
+
+    def _is_over(self) -> bool:
+        return self._inflater.eof or self.damage is not None
+
+    def _inflate(self) -> bytes:
+        # A piece that fails gives nothing, so the last one before known damage is fed by the byte.
+        size = 1 if self.end >= self._careful_from else _PIECE_BYTES
+        piece = self._data[self.end : self.end + size]
         try:
-            pieces.append(inflater.decompress(piece))
+            content = self._inflater.decompress(piece)
         except zlib.error:
-            raise _Damaged("corrupt member") from None
-        place, room = place + len(piece), room - len(pieces[-1])
-        if room < 0:
-            raise _Damaged("oversized member")
-    return b"".join(pieces), place - len(inflater.unused_data)
+            self.damage = "corrupt member"
+            return b""
+        self.end += len(piece) - len(self._inflater.unused_data)
+        self.damage = None if piece else "truncated member"
+        return content
 
 
-def _parse_record(data: bytes, start: int) -> Entry:
-    if not (line := _VERSION_LINE.match(data, start)):
+def _parse_record(data: Bytes, start: int, limit: int) -> Entry:
+    headers, block_start = _parse_head(data, start, limit)
+    if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
+        raise _Damaged("wrong length")
+    block_end = block_start + int(headers["content-length"])
+    if block_end > limit:
+        raise _Damaged("oversized record")
+    record = data[start : start + block_end + len(_BLANK_LINE)]
+    if not record.startswith(_BLANK_LINE, block_end):
+        raise _Damaged("wrong length")
+    block = record[block_start:block_end]
+    if not _has_digest(block, headers.get("warc-block-digest", "")):
+        raise _Damaged("wrong digest")
+    return Entry(start, len(record), headers, block)
+
+
+def _parse_head(
+    data: Bytes, start: int, limit: int, size: int = _HEAD_BYTES
+) -> tuple[dict[str, str], int]:
+    """A record's headers, and how many bytes precede its block."""
+    head = data[start : start + size]
+    if not (line := _VERSION_LINE.match(head)):
         raise _Damaged("no version line")
     headers, place = {}, line.end()
-    while line := _HEADER_LINE.match(data, place):
+    while line := _HEADER_LINE.match(head, place):
         name, place = line[1].decode().lower(), line.end()
         if name in headers and name in _MANDATORY:
             raise _Damaged("malformed header")
         headers[name] = b" ".join(line[2].split()).decode(errors="replace")
-    if not data.startswith(b"\r\n", place) or not _MANDATORY <= headers.keys():
+    if len(head) == size < limit and head.find(b"\n", place) < 0:
+        return _parse_head(data, start, limit, 4 * size)
+    if not head.startswith(b"\r\n", place) or not _MANDATORY <= headers.keys():
         raise _Damaged("malformed header")
-    if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
-        raise _Damaged("wrong length")
-    end = place + 2 + int(headers["content-length"])
-    if not data.startswith(_BLANK_LINE, end):
-        raise _Damaged("wrong length")
-    block = data[place + 2 : end]
-    if not _has_digest(block, headers.get("warc-block-digest", "")):
-        raise _Damaged("wrong digest")
-    return Entry(start, end + len(_BLANK_LINE) - start, headers, block)
+    return headers, place + 2
 
 
 def _has_digest(block: bytes, declared: str) -> bool:

@@ -3,9 +3,12 @@
 import base64
 import gzip
 import hashlib
+import random
+import tracemalloc
 
 import pytest
 
+from pairstats.llm import queries
 from pairstats.llm.warc import index_captures, read_archives, write_archives
 from pairstats.llm.warc_format import encode_record, salvage
 from tests.llm.samples import prose, with_clashes
@@ -55,10 +58,10 @@ def test_gaps_name_the_first_failed_check():
         "wrong length": good.replace(b"Length: 4", b"Length: 40"),
         "wrong digest": good.replace(b"text", b"next"),
         "corrupt member": gzip.compress(good)[:-8] + bytes(8),
-        "oversized member": gzip.compress(record(bytes(5000))),
+        "oversized record": record(bytes(5000)),
         "truncated member": gzip.compress(good)[:-3],
     }
-    entries = salvage(good.join(damaged.values()), max_member_bytes=1000)
+    entries = salvage(good.join(damaged.values()), max_record_bytes=1000)
     assert {entry.damage: entry.block for entry in entries if entry.damage} == damaged
 
 
@@ -73,6 +76,68 @@ def test_archives_of_other_writers():
     assert entries[0].headers["warc-type"] == "resource" and entries[1].damage
 
 
+@pytest.mark.parametrize("level", [0, 6])
+def test_the_records_of_one_member_survive_its_size_and_its_damage(level):
+    blocks = [prose(number, 12).encode() for number in range(1000)]
+    member, last = gzip.compress(b"".join(map(record, blocks)), level), gzip.compress(record(b"z"))
+
+    def recovered(data):
+        entries = list(salvage(data, max_record_bytes=1000))
+        spans = sorted({(entry.offset, entry.offset + entry.length) for entry in entries})
+        assert [0, *(end for _, end in spans)] == [*(start for start, _ in spans), len(data)]
+        return [entry.block for entry in entries if not entry.damage], entries[-1].damage
+
+    assert recovered(member) == (blocks, None)
+    assert recovered(member[:-4]) == (blocks, "truncated member")
+    assert recovered(member[:-8] + bytes(8) + last) == ([*blocks, b"z"], None)
+    half = len(member) // 2
+    found, _ = recovered(member[:half] + last)
+    assert len(found) > 450 and found == [*blocks[: len(found) - 1], b"z"]
+    found, _ = recovered(member[:half] + b"\xff" * 9 + member[half + 9 :] + last)
+    assert len(found) > 450 and found == [block for block in [*blocks, b"z"] if block in found]
+
+
+def test_a_member_is_never_held_whole():
+    member = gzip.compress(record(bytes(2**20)) * 200, 1)
+    tracemalloc.start()
+    assert sum(not entry.damage for entry in salvage(member)) == 200
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 50 * 2**20
+
+
+def test_random_pages_match_brute_force_in_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    draw = random.Random(0)
+    bodies = [prose(number, number) for number in range(60)]
+    pages = [(page_id, "u", draw.choice(bodies)) for page_id in draw.sample(range(999), 300)]
+    write_archives(pages_of(spark, pages), str(tmp_path / "archives"), archive_bytes=20_000)
+    sizes = [path.stat().st_size for path in (tmp_path / "archives").glob("*.warc.gz")]
+    assert len(sizes) > 5 and 19_000 < max(sizes) <= 20_000
+    expected = []
+    for page_id, _, html in pages:
+        first = min(other for other, _, same in pages if same == html)
+        stored = ("revisit", first) if len(html) >= 100 and first < page_id else ("response", None)
+        expected.append((page_id, len(html), hashlib.sha256(html.encode()).hexdigest(), *stored))
+    # As in a store that only Spark can open.
+    monkeypatch.setattr("pairstats.llm.warc._open_mounted", None)
+    index = index_captures(read_archives(spark, str(tmp_path / "archives")))
+    assert_same_rows(rows(index, *COLUMNS), expected)
+
+
+def test_a_page_that_does_not_come_back_fails_the_job(spark, tmp_path, monkeypatch):
+    def write_and_damage(pages, path):
+        write_archives(pages, path)
+        (archive,) = (tmp_path / "out").glob("*.warc.gz")
+        archive.write_bytes(archive.read_bytes()[:-30])
+
+    pages_of(spark, [(1, "u", "a"), (2, "u", "b")]).write.parquet(f"{tmp_path}/pages.parquet")
+    monkeypatch.setattr(queries, "write_archives", write_and_damage)
+    with pytest.raises(OSError, match="1 pages could not be read back"):
+        queries.archived_pages(spark, str(tmp_path), f"{tmp_path}/out")
+    gaps = spark.read.parquet(f"{tmp_path}/out/_quarantine/*.parquet")
+    assert rows(gaps.selectExpr("damage", "length = len(payload)")) == [("truncated member", True)]
+
+
 def test_odd_pages_make_the_round_trip(spark, tmp_path, any_size):
     large, small, tricky = "é" * 50, "x" * 99, "\x00\r\n\r\nWARC/1.1\r\n😀" * 9
     cases = [
