@@ -23,8 +23,10 @@ from pairstats.llm.source_divergence import audit_sources
 from pairstats.llm.substring_dedup import remove_repeated_passages
 from pairstats.llm.tokenization import tokenize_pieces
 from pairstats.llm.toxicity import DEFAULT_THRESHOLD, fit_classifier, judge_toxicity
+from pairstats.llm.url_filter import Rule, judge_urls
 from pairstats.llm.warc import index_captures, read_archives, write_archives
 from pairstats.plans.inputs import documents
+from pairstats.sources.folders import Folder
 from pairstats.sources.tables import load_table
 from pairstats.workspace import new_folder
 
@@ -34,6 +36,13 @@ END_OF_DOCUMENT = 0
 BASE_KINDS = ("email", "ip", "card", "phone")
 #: The weights that the sources take in turn, in the order of their names.
 SOURCE_WEIGHTS = (1, 2, 3)
+URL_RULES = (
+    Rule("allow", "org", "/"),
+    Rule("block", "example.org", "/es/"),
+    Rule("block", "example.org", "/en/1"),
+    Rule("allow", "com", "/fr/"),
+    Rule("block", "com", "/de/"),
+)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +101,32 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(
+    spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None
+) -> DataFrame:
+    """Allow or block each page by the standard rules, and else by a table of listed ``url``s.
+
+    The list defaults to the folder's table ``blocklist``, and is empty if there is none.
+    """
+    pages = load_table(spark, data_dir, "pages")
+    if blocklist is None:
+        has_list = Folder(spark, data_dir).holds("blocklist.parquet")
+        blocklist = load_table(spark, data_dir, "blocklist") if has_list else pages.where("false")
+    return judge_urls(pages, blocklist, URL_RULES).drop("canonical_url")
+
+
 def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the pages into WARC archives in the new folder ``output``, and index these."""
+    """Write the pages into WARC archives in the new folder ``output``, and index these.
+
+    Damage goes to the table ``_quarantine`` there. A page that does not come back fails the job.
+    """
     path = output or new_folder(spark, "archives")
-    write_archives(load_table(spark, data_dir, "pages", spread_by="page_id"), path)
-    return index_captures(read_archives(spark, path)).drop("archive", "offset", "length")
+    pages = load_table(spark, data_dir, "pages", spread_by="page_id")
+    write_archives(pages, path)
+    index = index_captures(read_archives(spark, path), f"{path}/_quarantine")
+    if lost := pages.count() - index.count():
+        raise OSError(f"{lost} pages could not be read back; see {path}/_quarantine")
+    return index.drop("archive", "offset", "length")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,6 +33,36 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n, 0) AS n_removed,
 FROM texts LEFT JOIN kept USING (doc_id)
 """
 
+URL_VERDICTS = r"""
+WITH rules (verdict, host, path) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+           ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), spellings AS (
+    SELECT url, regexp_extract(
+        trim(url, ' '), '^(?:[A-Za-z][A-Za-z0-9+.-]*://)?(?:[^/?#]*@)?([^/?#]*)([^?#]*)\??([^#]*)',
+        ['host', 'path', 'query']) AS parts
+    FROM (SELECT url FROM pages UNION SELECT url FROM blocklist)
+), addresses AS (
+    SELECT url, regexp_replace(lower(parts.host), '^www\.|\.?(:80|:443)?$', '', 'g')
+        || rtrim(parts.path, '/') || '?' || array_to_string(list_sort([
+            pair FOR pair IN string_split(parts.query, '&')
+            IF NOT regexp_matches(pair, '^$|^(utm_[a-z]+|fbclid|gclid|msclkid|ref)(=|$)')
+        ]), '&') AS address
+    FROM spellings
+), located AS (
+    SELECT page_id, lower(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1)) AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path,
+           coalesce(address != '?' AND address IN (
+               SELECT address FROM blocklist JOIN addresses USING (url)), false) AS listed
+    FROM pages LEFT JOIN addresses USING (url)
+)
+SELECT page_id, page.host, page.path, rules.host || rules.path AS rule,
+       coalesce(verdict, if(listed, 'block', 'allow')) AS verdict, listed
+FROM located AS page LEFT JOIN rules
+    ON ends_with('.' || page.host, '.' || rules.host) AND starts_with(page.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, url, strlen(coalesce(html, '')) AS payload_bytes,
@@ -54,7 +84,6 @@ WITH turns AS (
 ), lines AS (
     SELECT conv_id, role, text,
            row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, md5(text)) AS n,
-           (n - 1) // 512 AS part,
            '<|im_start|>' || role || chr(10) || text || '<|im_end|>' || chr(10) AS line
     FROM turns
 ), chats AS (
@@ -65,13 +94,13 @@ WITH turns AS (
     SELECT conv_id, copies FROM chats
     QUALIFY NOT coalesce(starts_with(lead(whole) OVER (ORDER BY whole), whole), false)
 ), placed AS (
-    SELECT *, sum(length(line)) OVER (PARTITION BY conv_id, part ORDER BY n) - 1 AS stop FROM lines
+    SELECT *, sum(length(line)) OVER (PARTITION BY conv_id ORDER BY n) - 1 AS stop FROM lines
 )
-SELECT conv_id, part, count(*) AS n_turns, copies, string_agg(line, '' ORDER BY n) AS text,
+SELECT conv_id, count(*) AS n_turns, copies, string_agg(line, '' ORDER BY n) AS text,
        coalesce(string_agg((stop - length(text || '<|im_end|>')) || ':' || stop, ',' ORDER BY n)
                 FILTER (role = 'assistant'), '') AS loss_spans
 FROM placed JOIN maximal USING (conv_id)
-GROUP BY conv_id, part, copies
+GROUP BY conv_id, copies
 """
 
 SOURCE_DIVERGENCES = r"""
