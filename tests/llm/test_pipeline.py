@@ -65,3 +65,11 @@ def test_a_run_over_no_documents_leaves_one_empty_table(spark, tmp_path):
     before = set(shared.glob("table-*"))
     assert rows(corpus_pipeline.run(spark, empty_dir)) == []
     assert len(set(shared.glob("table-*")) - before) == 1
+
+
+def test_a_whole_run_packs_what_every_stage_keeps(spark, data_dir, any_size):
+    remaining = list(ROWS)
+    for row in (row for dropped in DROPPED.values() for row in dropped):
+        remaining.remove(row)
+    packed = rows(corpus_pipeline.run(spark, data_dir))
+    assert_same_rows([row[:5] for row in packed], expected_pieces(remaining, tokenizer_path()))

@@ -43,6 +43,32 @@ def test_wide_filters_learn_the_order_of_words():
     assert ((model.score(texts) >= 0.5) == labels).mean() > 0.95
 
 
+def test_scores_match_a_forward_pass_in_plain_loops(classifier, monkeypatch):
+    monkeypatch.setattr("pairstats.llm.text_cnn._BLOCK_WORDS", 7)
+    model, (texts, _) = classifier.network, examples(range(500, 506))
+    weights = model.weights
+    for (words, stems), score in zip(model.encode(texts), model.score(texts)):
+        vectors = [model.embeddings[a] + model.embeddings[b] for a, b in zip(words, stems)]
+        logit = weights["intercept"].item()
+        for taps, bias, say in zip(weights["filters"], weights["biases"], weights["output"]):
+            starts = range(len(vectors) - len(taps) + 1)
+            peak = max(sum(map(np.dot, taps, vectors[start:])) for start in starts)
+            logit += say * max(peak + bias, 0)
+        assert score == pytest.approx(1 / (1 + np.exp(-logit)), rel=1e-4)
+
+
+def test_no_threshold_errs_less_than_the_one_chosen(spark):
+    draw = np.random.default_rng(0)
+    table = [(n, f"l{n % 5}", draw.beta(2 + n % 2 * 3, 2 + n % 5), n % 2) for n in range(400)]
+    frame = spark.createDataFrame(table, "doc_id bigint, lang string, score double, toxic int")
+
+    def errors(lang, threshold):
+        return sum((score >= threshold) != toxic for _, own, score, toxic in table if own == lang)
+
+    for lang, chosen, _ in rows(language_thresholds(frame.drop("toxic"), frame, min_examples=3)):
+        assert errors(lang, chosen) == min(errors(lang, step / 100) for step in range(100))
+
+
 def test_gradients_match_finite_differences():
     texts, labels = examples(range(8))
     model = TextCNN(texts, labels, Architecture(slots=2**10, steps=3))
