@@ -8,7 +8,7 @@ from datetime import date
 import numpy
 import pytest
 
-from pairstats.operators import sketches
+from pairstats.operators import similarity, sketches
 from pairstats.operators.cooccurrence import cooccurrence_matrix
 from pairstats.operators.similarity import similar_words
 from pairstats.plans import estimates, inputs
@@ -156,3 +156,30 @@ def test_similar_words_are_found_where_hubs_dominate_every_row(spark):
             lists += [[f"w{word}", hub]] * rng.randint(18, 22)
     matrix = cooccurrence_matrix(entries_of(spark, [("p", each) for each in lists]), window=2)
     assert share_of_hits(rows(similar_words(matrix)), exact_cosines(lists)) == 1
+
+
+def test_words_that_share_their_hubs_take_linear_work_and_miss_few(spark, monkeypatch):
+    joined, join_tiled, cosines = [], similarity.join_tiled, similarity._UnitRows.cosines
+
+    def counted(pairs):
+        joined.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "join_tiled", lambda *sides: counted(join_tiled(*sides)))
+    monkeypatch.setattr(similarity._UnitRows, "cosines", lambda me, df: cosines(me, counted(df)))
+
+    def work_for(words):
+        counts = numpy.random.default_rng(words).integers(5, 40, (words, 4))
+        cells = [(word, -1 - hub, int(n)) for (word, hub), n in numpy.ndenumerate(counts)]
+        half = spark.createDataFrame(cells, "word int, neighbor int, score bigint")
+        joined.clear()
+        found = rows(similar_words(half.union(half.select("neighbor", "word", "score"))))
+        unit = counts / numpy.linalg.norm(counts, axis=1, keepdims=True)
+        exact = unit @ unit.T - numpy.eye(words)
+        fifth = numpy.sort(exact)[:, -5]
+        found = {(word, other): cosine for word, other, cosine in found if word >= 0}
+        assert all(abs(cosine - exact[pair]) < 1e-12 for pair, cosine in found.items())
+        assert sum(exact[pair] >= fifth[pair[0]] for pair in found) >= 0.95 * 5 * words
+        return sum(joined)
+
+    assert work_for(2000) < 2.5 * work_for(1000)
