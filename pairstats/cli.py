@@ -8,9 +8,11 @@ import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from pairstats.jobs.collocations import SCORERS, run_collocations
 from pairstats.jobs.cooccurrence import run_cooccurrence
+from pairstats.jobs.schedule import run_changes
 from pairstats.jobs.table_report import run_table_report
 from pairstats.operators.collocation import MIN_LLR, MIN_SUPPORT
 from pairstats.operators.cooccurrence import MIN_COUNT, TOP, WINDOW
@@ -24,7 +26,7 @@ from pairstats.streaming.battles import KingRankingStream
 from pairstats.streaming.calls import CallNeighborStream, HourlyFrequencyStream, NewPairStream
 from pairstats.streaming.events import SessionStream
 from pairstats.streaming.lines import CollocationStream, CooccurrenceStream
-from pairstats.workspace import Scratch
+from pairstats.workspace import Scratch, store
 
 STREAMS = {
     "collocations": CollocationStream,
@@ -79,6 +81,15 @@ def _history(spark: SparkSession, args: argparse.Namespace) -> None:
         print(json.dumps(run._asdict()))
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the pairs that a text job's run added, dropped or changed, and show the largest."""
+    _published(spark, args.output)
+    changes = store(run_changes(spark, args.output, args.run))
+    changes.groupBy("status").count().orderBy("status").show()
+    size = F.abs(F.zeroifnull("new_score") - F.zeroifnull("old_score"))
+    changes.orderBy(size.desc(), "pair").show(PREVIEW_ROWS, truncate=False)
+
+
 def _restore(spark: SparkSession, args: argparse.Namespace) -> None:
     """Make the result of an earlier run current again."""
     _published(spark, args.output).restore(args.number)
@@ -93,7 +104,7 @@ def _outdated(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _published(spark: SparkSession, path: str) -> Output:
     output = Output(spark, path)
-    if not output.is_published():
+    if not output.newest():
         raise FileNotFoundError(f"No run has been published to {path}")
     return output
 
@@ -160,6 +171,10 @@ def build_parser() -> argparse.ArgumentParser:
     command("current", _current)("output")
     command("history", _history)("output")
 
+    add = command("changes", _changes)
+    add("--run", type=int, help="its number; by default the newest")
+    add("output")
+
     add = command("restore", _restore)
     add("output")
     add("number", type=int, help="see the command 'history'")

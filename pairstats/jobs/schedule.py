@@ -1,4 +1,4 @@
-"""Running a text job week after week into one output folder, as a scheduler does."""
+"""Running a text job week after week into one output folder, and reviewing what its runs did."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairstats.functions.times import week_start
-from pairstats.operators.saved_runs import tally_lines
-from pairstats.sources.folders import Folder
+from pairstats.operators.saved_runs import diff_lines, tally_lines
+from pairstats.sources.folders import Folder, escape_glob
+from pairstats.sources.outputs import Output
 from pairstats.sources.sinks import unpack_folders
 from pairstats.sources.text import text_scan
 from pairstats.workspace import new_folder
@@ -48,3 +49,29 @@ def weekly_results(archive: DataFrame, job: TextJob, output_path: str) -> DataFr
     ]
     nothing = archive.selectExpr("log_date AS week_start", "line").where("false")
     return tally_lines(reduce(DataFrame.union, found, nothing), ["week_start"])
+
+
+def run_changes(spark: SparkSession, output_path: str, number: int | None = None) -> DataFrame:
+    """How a run of a text job, by default the newest, differs from the result that it replaced.
+
+    Returns ``pair, old_score, new_score`` and a ``status`` of ``added``, ``dropped`` or
+    ``changed``. Only the two saved results are read, so their inputs may be long gone.
+    """
+    output = Output(spark, output_path)
+    number = output.newest() if number is None else number
+    if number > output.newest():
+        raise ValueError(f"The output {output_path} has no run {number}")
+    versions = ([*map(escape_glob, output.as_of(each))] for each in (number - 1, number))
+    return diff_lines(*(text_scan(spark, folders) for folders in versions))
+
+
+def weekly_changes(archive: DataFrame, job: TextJob, output_path: str) -> DataFrame:
+    """The :func:`run_changes` of each run of :func:`run_weekly`, led by its ``week_start``."""
+    spark = archive.sparkSession
+
+    def changes(monday: str | None, number: int | None = None) -> DataFrame:
+        week = F.lit(monday).cast("date").alias("week_start")
+        return run_changes(spark, output_path, number).select(week, "*")
+
+    nothing = changes(None, 0)
+    return reduce(DataFrame.union, map(changes, run_weekly(archive, job, output_path)), nothing)

@@ -52,6 +52,23 @@ def diff_latest_runs(saved: DataFrame) -> DataFrame:
             F.expr(f"{standing} FILTER (WHERE age = 1) AS new_score"),
         )
     )
+    return _differences(sides)
+
+
+def diff_lines(old: DataFrame, new: DataFrame) -> DataFrame:
+    """``pair, old_score, new_score, status`` where two sets of saved lines differ.
+
+    Pairs and scores are those of :func:`tally_lines`, so this serves both saved formats.
+    """
+    both = old.selectExpr("line", "false AS is_new").union(new.selectExpr("line", "true"))
+    sides = tally_lines(both, ["is_new"]).groupBy("pair").agg(
+        F.expr("max(score) FILTER (WHERE NOT is_new) AS old_score"),
+        F.expr("max(score) FILTER (WHERE is_new) AS new_score"),
+    )
+    return _differences(sides)
+
+
+def _differences(sides: DataFrame) -> DataFrame:
     return sides.where("NOT old_score <=> new_score").selectExpr(
         "*",
         """CASE WHEN old_score IS NULL THEN 'added' WHEN new_score IS NULL THEN 'dropped'

@@ -10,7 +10,7 @@ from pairstats.jobs import loading
 from pairstats.jobs.collocations import run_collocations
 from pairstats.jobs.cooccurrence import run_cooccurrence
 from pairstats.jobs.input_audit import audit_archive
-from pairstats.jobs.schedule import weekly_results
+from pairstats.jobs.schedule import weekly_changes, weekly_results
 from pairstats.operators import saved_runs
 from pairstats.operators.collocation import collocations_g2
 from pairstats.operators.cooccurrence import cooccurrence
@@ -93,6 +93,13 @@ def scheduled_reruns(spark: SparkSession, data_dir: str, output: str | None = No
     return rankings.selectExpr("'freq' AS job", "*").union(lists.selectExpr("'cooccur'", "*"))
 
 
+def rerun_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rank each week's pairs by G2 into the same folder, and show what every run changed there."""
+    rank_pairs = partial(run_collocations, scorer="g_2", on_malformed="drop")
+    pairs = load_table(spark, data_dir, "pair_lines")
+    return weekly_changes(pairs, rank_pairs, output or new_folder(spark, "rerun_changes"))
+
+
 def saved_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted pairs that would not survive being saved as text and read back."""
     return saved_runs.format_audit(inputs.bigrams(spark, data_dir))

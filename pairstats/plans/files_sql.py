@@ -8,6 +8,8 @@ from pairstats.plans.sql_parts import (
     STRONG,
     TOP_LISTS,
     neighbors_within,
+    pairs_of,
+    scored_by,
     statement,
     top_five,
 )
@@ -101,6 +103,22 @@ SCHEDULED_RERUNS = statement(
     top_five("weekly", "week_start, word"),
 )
 
+RERUN_CHANGES = statement(
+    """SELECT week_start, pair, old.score AS old_score, new.score AS new_score,
+        CASE WHEN old_score IS NULL THEN 'added' WHEN new_score IS NULL THEN 'dropped'
+            ELSE 'changed' END AS status
+    FROM (SELECT run + 1 AS run, pair, score FROM written) AS old
+        FULL JOIN written AS new USING (run, pair) JOIN runs USING (run)
+    WHERE old_score IS DISTINCT FROM new_score""",
+    f"weekly AS (SELECT line, {_WEEK_START} FROM pair_lines)",
+    "runs AS (SELECT week_start, rank() OVER (ORDER BY week_start) AS run FROM weekly GROUP BY 1)",
+    pairs_of("weekly"),
+    scored_by("week_start"),
+    f"""written AS (
+        SELECT run, source || ',' || target AS pair, sum(score) AS score
+        FROM scored JOIN runs USING (week_start) WHERE {STRONG} GROUP BY ALL)""",
+)
+
 SAVED_FORMAT_AUDIT = statement(
     f"""SELECT source, target, pair_count, line AS saved_line,
         if({_INTEGER} IS NULL, 'unreadable', 'misread') AS outcome

@@ -103,9 +103,9 @@ class Output:
             record = json.loads(self._folder(_RUNS).read_text(f"{run_id}.json"))
             yield Run(number, run_id, **record)
 
-    def is_published(self) -> bool:
-        """Whether any run has finished here."""
-        return any(self._markers())
+    def newest(self) -> int:
+        """The number of the run that was published last, or 0 if none has finished here."""
+        return next((number for number, _ in self._markers()), 0)
 
     def current(self, parts: Collection[str] | None = None) -> list[str]:
         """The folders that hold the result now, or only the named ``parts`` of one that has parts.
@@ -115,6 +115,11 @@ class Output:
         standing = _standing(self.runs(), parts)
         return [self._verified(run, part) for part, run in sorted(standing.items())]
 
+    def as_of(self, number: int) -> list[str]:
+        """The folders that held the result after the run of this number. Before 1, none did."""
+        standing = _standing(run for run in self.runs() if run.number <= number)
+        return [self._verified(run, part) for part, run in sorted(standing.items())]
+
     def inside(self, glob: str) -> list[str]:
         """Globs for the files or folders of the current result whose names match ``glob``."""
         standing = _standing(self.runs())
@@ -153,7 +158,7 @@ class Output:
                     yield int(number), run_id
 
     def _mark(self, run_id: str) -> None:
-        number = next((number for number, _ in self._markers()), 0) + 1
+        number = self.newest() + 1
         self._folder(_MARKERS, f"{number // _PAGE_MARKERS:06d}").touch(f"{number:09d}-{run_id}")
 
     def _verified(self, run: Run, part: str) -> str:
@@ -224,4 +229,4 @@ def locate(spark: SparkSession, path: str) -> list[str]:
 def _published(spark: SparkSession, glob: str) -> dict[str, Output]:
     markers = Folder(spark, f"{glob}/{_MARKERS}").matches()
     paths = [marker.removesuffix(f"/{_MARKERS}") for marker in markers]
-    return {path: output for path in paths if (output := Output(spark, path)).is_published()}
+    return {path: output for path in paths if (output := Output(spark, path)).newest()}

@@ -334,14 +334,27 @@ def battle_history(folder):
             yield number, version, *this[:2], following[1], this[2]
 
 
-def scheduled_reruns(folder):
-    def by_week(dated):
-        return _grouped((day - timedelta(day.weekday()), item) for day, item in dated).items()
+def _by_week(dated):
+    return sorted(_grouped((day - timedelta(day.weekday()), item) for day, item in dated).items())
+
+
+def rerun_changes(folder):
+    old = {}
+    for monday, pairs in _by_week(brute.dated_pairs(folder)):
+        lines = _grouped((f"{a},{b}", score) for a, b, _, score in _strong(pairs))
+        new = {pair: sum(scores) for pair, scores in lines.items()}
+        for pair in old.keys() | new.keys():
+            status = "added" if pair not in old else "dropped" if pair not in new else "changed"
+            if old.get(pair) != new.get(pair):
+                yield monday, pair, old.get(pair), new.get(pair), status
+        old = new
+
 
+def scheduled_reruns(folder):
     written = []
-    for monday, pairs in by_week(brute.dated_pairs(folder)):
+    for monday, pairs in _by_week(brute.dated_pairs(folder)):
         written += [("freq", monday, *pair, n / len(pairs)) for pair, n in Counter(pairs).items()]
-    for monday, lists in by_week((e.log_date, e.children) for e in brute.entries(folder)):
+    for monday, lists in _by_week((e.log_date, e.children) for e in brute.entries(folder)):
         best = brute.top_lists(brute.matrix(lists, 1))
         written += [("cooccur", monday, *row[:3]) for row in best]
     found = _grouped(((job, monday, f"{a},{b}"), score) for job, monday, a, b, score in written)

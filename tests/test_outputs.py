@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairstats.cli import main
-from pairstats.jobs.schedule import weekly_results
+from pairstats.jobs.schedule import weekly_changes, weekly_results
 from pairstats.plans.catalog import named_queries
 from pairstats.sources import sinks
 from pairstats.sources.folders import Folder
@@ -251,6 +251,8 @@ def test_the_commands_that_look_after_an_output(spark, tmp_path, capsys):
     newest, oldest = map(json.loads, printed("history", out))
     assert (newest["number"], newest["details"]["min_support"]) == (2, 7)
     assert (oldest["details"]["scorer"], oldest["details"]["input"]) == ("freq", str(source))
+    assert "|dropped|    2|" in printed("changes", out)
+    assert "| added|    2|" in printed("changes --run 1", out)
     assert printed("outdated --keep 1", out) == first
     assert printed("outdated", out) == printed("outdated --unfinished", out) == []
     run("restore", out, 1)
@@ -306,3 +308,4 @@ def test_the_query_command_runs_again(spark, odd_dir, small_dir, tmp_path):
 def test_a_schedule_over_no_lines_runs_nothing(spark, odd_dir, tmp_path):
     nothing = load_table(spark, odd_dir, "pair_lines").where("line_id < 0")
     assert weekly_results(nothing, pytest.fail, str(tmp_path)).isEmpty()
+    assert weekly_changes(nothing, pytest.fail, str(tmp_path)).isEmpty()
