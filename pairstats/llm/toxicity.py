@@ -25,6 +25,8 @@ from pairstats.workspace import store
 CLASS_EXAMPLES = 4000
 SAMPLE_BYTES = 32 * 2**20
 DEFAULT_THRESHOLD = 0.5
+#: Chance gains this many standard deviations once in twenty times.
+CLEAR_GAIN_Z = 1.645
 CALIBRATION_EXAMPLES = 20
 CALIBRATION_FOLDS = 3
 
@@ -115,13 +117,17 @@ def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def language_thresholds(
-    scores: DataFrame, labels: DataFrame, min_examples: int = CALIBRATION_EXAMPLES
+    scores: DataFrame,
+    labels: DataFrame,
+    min_examples: int = CALIBRATION_EXAMPLES,
+    min_z: float = CLEAR_GAIN_Z,
 ) -> DataFrame:
     """``lang, threshold, documents``: for each language, null too, the threshold that errs least.
 
     Of equally good hundredths, the one nearest to the default wins. A language keeps the default if
-    it has fewer than ``min_examples`` documents of either label, or if no threshold rejects more
-    toxic documents than clean ones.
+    it has fewer than ``min_examples`` documents of either label, if no threshold rejects more toxic
+    documents than clean ones, or if the best one's gain over the default may well be chance: less
+    than ``min_z`` standard deviations in a sign test on the documents that the two judge otherwise.
     """
     step = F.least(F.floor(F.col("score") * _THRESHOLD_STEPS), F.lit(_THRESHOLD_STEPS - 1))
     counts = (
@@ -137,7 +143,12 @@ def language_thresholds(
     lowest = F.coalesce(F.lead("step").over(from_top) + 1, F.lit(0))
     default = F.lit(round(DEFAULT_THRESHOLD * _THRESHOLD_STEPS))
     nearest = F.greatest(lowest, F.least("step", default))
-    is_founded = (F.least(toxic, clean) >= min_examples) & (caught > wronged)
+    more_caught, more_wronged = (
+        rejected - F.sum(F.when(F.col("step") >= default, F.col(name)).otherwise(0)).over(language)
+        for rejected, name in ((caught, "toxic"), (wronged, "clean"))
+    )
+    is_clear = more_caught - more_wronged >= min_z * F.sqrt(F.abs(more_caught + more_wronged))
+    is_founded = (F.least(toxic, clean) >= min_examples) & (caught > wronged) & is_clear
     candidates = counts.select(
         "lang",
         "n",

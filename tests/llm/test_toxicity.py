@@ -65,7 +65,7 @@ def test_no_threshold_errs_less_than_the_one_chosen(spark):
     def errors(lang, threshold):
         return sum((score >= threshold) != toxic for _, own, score, toxic in table if own == lang)
 
-    for lang, chosen, _ in rows(language_thresholds(frame.drop("toxic"), frame, min_examples=3)):
+    for lang, chosen, _ in rows(language_thresholds(frame.drop("toxic"), frame, 3, min_z=0)):
         assert errors(lang, chosen) == min(errors(lang, step / 100) for step in range(100))
 
 
@@ -140,6 +140,14 @@ def test_thresholds_go_by_fold_scores_and_verdicts_by_the_network(spark, classif
     assert verdicts == [(n, 0.3, n % 2 == 1, n % 2 == 1) for n in range(40)]
 
 
+def test_a_gain_that_may_be_chance_leaves_the_default_threshold(spark):
+    score = "CASE WHEN id < 50 THEN 0.99D WHEN id < 52 THEN 0.97D ELSE 0D END AS score"
+    table = spark.range(100).selectExpr("id doc_id", "'xx' lang", score, "int(id < 50) toxic")
+    for min_z, threshold in ((0, 0.98), (1.645, 0.5)):
+        chosen = language_thresholds(table.drop("toxic"), table, min_z=min_z)
+        assert rows(chosen, "threshold") == [(threshold,)]
+
+
 def test_scores_that_tell_nothing_do_not_reject_a_whole_language(spark):
     table = spark.range(100).selectExpr("id doc_id", "'xx' lang", "0D score", "int(id < 30) toxic")
     assert rows(language_thresholds(table.drop("toxic"), table), "threshold") == [(0.5,)]
