@@ -1,4 +1,4 @@
-"""Preparing text for the training of language models: filter, deduplicate, format and pack it.
+"""Preparing text for language models: filter, deduplicate, audit, mix, format and pack it.
 
 Operators on documents take a DataFrame with an integer ``doc_id`` and a ``text``. Those that report
 on documents return columns of their own and ignore all others. Those named ``drop_...`` return the
