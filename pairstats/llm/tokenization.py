@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from pairstats.llm.arrays import expand, offsets_of, to_blobs
 from pairstats.llm.frames import ids_and_texts
-from pairstats.llm.tasks import map_slices
+from pairstats.llm.tasks import map_batches, map_slices
 from pairstats.llm.words import Words
 
 SEQUENCE_TOKENS = 2048
@@ -45,10 +45,16 @@ def tokenize_pieces(
     whether its id is null or repeated. Other columns are ignored, and no rows give no rows.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_word and not _drops_white_space(Tokenizer.from_str(definition)):
-        raise ValueError(f"{tokenizer_path} encodes white space, so it cannot be applied by word")
     shared = docs.sparkSession.sparkContext.broadcast(_Vocabulary(definition, by_word))
 
+    def probe(_: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"drops": [shared.value.drops_white_space()]})
+
+    # A task tries the tokenizer, because the driver would never get that memory back.
+    tried = map_batches(docs.sparkSession.range(1, numPartitions=1), probe, "drops boolean")
+    if by_word and not tried.collect()[0].drops:
+        raise ValueError(f"{tokenizer_path} encodes white space, so it cannot be applied by word")
+
     def cut(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         ids, offsets = shared.value.encoder.encode(rows["text"])
         ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
@@ -76,6 +82,9 @@ class _Vocabulary:
     def __init__(self, definition: str, by_word: bool):
         self._definition, self._by_word = definition, by_word
 
+    def drops_white_space(self) -> bool:
+        return _drops_white_space(Tokenizer.from_str(self._definition))
+
     @cached_property
     def encoder(self) -> TextEncoder | WordEncoder:
         tokenizer = Tokenizer.from_str(self._definition)

@@ -8,7 +8,9 @@ for that purpose each of those is scored by a network that was fitted without it
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import pickle
+import zlib
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from itertools import accumulate
 
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairstats.llm.frames import KeySet, ids_and_texts, look_up, or_empty
-from pairstats.llm.tasks import release_memory, text_function
+from pairstats.llm.tasks import map_partitions, release_memory, text_function
 from pairstats.llm.text_cnn import Architecture, TextCNN
 from pairstats.workspace import store
 
@@ -31,6 +33,8 @@ CALIBRATION_EXAMPLES = 20
 CALIBRATION_FOLDS = 3
 
 _THRESHOLD_STEPS = 100
+_MODEL_PIECE_BYTES = 2**16
+_SAMPLE = pa.schema({"text": pa.string(), "toxic": pa.int32(), "text_hash": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -51,9 +55,25 @@ def fit_classifier(
 ) -> Classifier:
     """Train on the :func:`training_sample`, and once more without each of its ``folds``.
 
-    Without any labelled document, the classifier scores every text 0.
+    The bounded sample goes to a task, and only the classifier comes to the driver. Without any
+    labelled document, it scores every text 0.
     """
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The driver would copy a single large value many times over.
+        model = zlib.compress(pickle.dumps(_fit(batches, shape, folds)), 1)
+        for start in range(0, len(model), _MODEL_PIECE_BYTES):
+            yield pa.record_batch({"piece": [model[start : start + _MODEL_PIECE_BYTES]]})
+
     sample = training_sample(docs, labels, class_examples, sample_bytes)
+    pieces = map_partitions(sample.coalesce(1), fit, "piece binary").collect()
+    model = b"".join(row.piece for row in pieces)
+    return pickle.loads(zlib.decompress(model)) if model else _fit([], shape, folds)
+
+
+def _fit(batches: Iterable[pa.RecordBatch], shape: Architecture, folds: int) -> Classifier:
+    sample = pa.Table.from_batches((batch.cast(_SAMPLE) for batch in batches), _SAMPLE)
+    sample = sample.sort_by("text_hash")
     texts, marks = sample["text"].combine_chunks(), np.array(sample["toxic"].to_pylist())
     hashes = sample["text_hash"].to_numpy()
     del sample
@@ -77,7 +97,7 @@ def training_sample(
     labels: DataFrame,
     class_examples: int = CLASS_EXAMPLES,
     sample_bytes: int = SAMPLE_BYTES,
-) -> pa.Table:
+) -> DataFrame:
     """``text, toxic, text_hash``: a repeatable sample of what ``labels`` marks by ``doc_id``.
 
     The sample has at most ``class_examples`` documents of either label, and of their whole texts
@@ -99,8 +119,7 @@ def training_sample(
     sizes = examples.select("draw", F.octet_length("text")).orderBy("draw").take(2 * class_examples)
     fitting = sum(total <= sample_bytes for total in accumulate(size for _, size in sizes))
     last_draw = sizes[fitting - 1].draw if fitting else None
-    sample = examples.where(F.col("draw") <= F.lit(last_draw)).toArrow().sort_by("draw")
-    return sample.rename_columns({"draw": "text_hash"})
+    return examples.where(F.col("draw") <= F.lit(last_draw)).toDF(*_SAMPLE.names)
 
 
 def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:

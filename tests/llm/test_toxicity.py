@@ -107,10 +107,10 @@ def test_only_toxic_rows_are_dropped(spark, classifier, any_size):
 def test_the_sample_is_bounded_and_its_texts_are_whole(spark):
     docs = [(number, f"{number:0100}") for number in range(100)]
     tables = docs_of(spark, docs), labels_of(spark, [(n, int(n < 8)) for n in range(100)])
-    texts, labels, _ = training_sample(*tables, class_examples=10).to_pydict().values()
+    texts, labels, _ = training_sample(*tables, class_examples=10).toArrow().to_pydict().values()
     assert (len(texts), sum(labels)) == (18, 8)
     assert [int(text) < 8 for text in texts] == labels
-    texts = training_sample(*tables, sample_bytes=550)["text"].to_pylist()
+    texts = training_sample(*tables, sample_bytes=550).toArrow()["text"].to_pylist()
     assert list(map(len, texts)) == [100] * 5
 
 
@@ -124,7 +124,8 @@ def test_fold_scores_know_nothing_of_labels_that_can_only_be_memorized(spark):
     texts, labels = examples(range(120), toxic="same", clean="same")
     docs = docs_of(spark, list(enumerate(texts.to_pylist())))
     tables = docs, labels_of(spark, list(enumerate(labels.tolist())))
-    fitted, sample = fit_classifier(*tables, shape=SMALL), training_sample(*tables).to_pylist()
+    fitted = fit_classifier(*tables, shape=SMALL)
+    sample = training_sample(*tables).collect()
     assert ((fitted.network.score(texts) >= 0.5) == labels).mean() > 0.9
     right = [(fitted.fold_scores[row["text_hash"]] >= 0.5) == row["toxic"] for row in sample]
     assert len(right) == 120 and np.mean(right) < 0.7
