@@ -82,7 +82,7 @@ def _room_to_merge(edges: DataFrame, volume: int) -> float:
     return ends.where("src != dst").selectExpr(f"nvl(sum({excess}), 0)").collect()[0][0] / volume
 
 
-class _Survey(NamedTuple):
+class _Poll(NamedTuple):
     """A partition, and what its nodes would like to change."""
 
     wishes: DataFrame
@@ -109,9 +109,9 @@ class _Level(Adjacency):
     def settle(self, labels: DataFrame | None = None) -> tuple[DataFrame, float]:
         """Sweep from ``labels``, or from lone nodes. Returns the best labels, and their gain."""
         if labels is None:
-            start = self._survey(self._degrees.withColumn("label", F.col("node")))
+            start = self._poll(self._degrees.withColumn("label", F.col("node")))
         else:
-            start = self._survey(self._degrees.join(labels, "node"))
+            start = self._poll(self._degrees.join(labels, "node"))
         best, active = start, _ACTIVE_SHARE
 
         def worthwhile(gain: float) -> bool:
@@ -120,7 +120,7 @@ class _Level(Adjacency):
             return gain > (min(self._tolerance, so_far) if labels is None else self._tolerance)
 
         while worthwhile(best.promise * active):
-            trial = self._survey(_admit(best, active, self._volume, next(self._seeds)))
+            trial = self._poll(_admit(best, active, self._volume, next(self._seeds)))
             gain = trial.quality - best.quality
             if gain > _NOISE:
                 best = trial
@@ -131,7 +131,7 @@ class _Level(Adjacency):
                 break
         return best.wishes.selectExpr("node", "home AS label"), best.quality - start.quality
 
-    def _survey(self, members: DataFrame) -> _Survey:
+    def _poll(self, members: DataFrame) -> _Poll:
         """Judge the partition of a ``node, degree, label`` table."""
         totals = members.groupBy("label").agg(
             F.sum("degree").alias("volume"), F.count("*").alias("size")
@@ -154,7 +154,7 @@ class _Level(Adjacency):
             f"collect_list((key, inflow)) FILTER (WHERE {is_crowded})",
         ).collect()[0]
         shares = worth / self._volume, 2 * gain / self._volume
-        return _Survey(wishes, nodes, *shares, dict(map(tuple, crowds)))
+        return _Poll(wishes, nodes, *shares, dict(map(tuple, crowds)))
 
 
 def _wishes(messages: DataFrame, volume: int) -> DataFrame:
@@ -199,7 +199,7 @@ def _wishes(messages: DataFrame, volume: int) -> DataFrame:
     )
 
 
-def _admit(survey: _Survey, active: float, volume: int, seed: int) -> DataFrame:
+def _admit(poll: _Poll, active: float, volume: int, seed: int) -> DataFrame:
     """``node, degree, label`` after a random ``active`` share of the nodes has moved.
 
     A community loses its lead for a node once it has grown by a certain volume. If more than that
@@ -210,8 +210,8 @@ def _admit(survey: _Survey, active: float, volume: int, seed: int) -> DataFrame:
     def luck(purpose: str) -> str:
         return f"pmod(xxhash64('{purpose} {seed}', node), 1000000007) / 1000000007"
 
-    crowds = ", ".join(f"bigint('{key}'), double({size})" for key, size in survey.crowds.items())
+    crowds = ", ".join(f"bigint('{key}'), double({size})" for key, size in poll.crowds.items())
     inflow = f"try_element_at(map({crowds}), xxhash64(wants))" if crowds else "NULL"
     refused = f"{luck('admit')} * {inflow} * {active}D > degree + lead * {volume} / degree"
     label = f"CASE WHEN {luck('idle')} >= {active}D THEN home WHEN {refused} THEN fallback"
-    return survey.wishes.selectExpr("node", "degree", f"{label} ELSE wants END AS label")
+    return poll.wishes.selectExpr("node", "degree", f"{label} ELSE wants END AS label")
