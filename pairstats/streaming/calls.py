@@ -30,7 +30,6 @@ class HourlyFrequencyStream(StreamJob):
     """
 
     input_schema = CALL_SCHEMA
-    disorder = "7 days"
 
     @cached_property
     def counts(self) -> ChangeLog:
