@@ -18,6 +18,10 @@ from pairstats.workspace import fits_broadcast, store
 
 MAX_HOT_KEYS = 10_000
 TILE_ROWS = 1024
+#: 32 MiB of bits. More keys than these can serve only let more rows through to the exact join.
+MAX_SCREEN_WORDS = 2**22
+
+_KEYS_PER_WORD = 4
 
 
 def join_null_safe(
@@ -78,6 +82,31 @@ def join_balanced(
     return join_lookup(rows, table, on, "_demand").where("_demand IS NOT NULL").drop("_demand")
 
 
+def join_sparse(rows: DataFrame, table: DataFrame, on: Sequence[str], weight: str) -> DataFrame:
+    """:func:`join_balanced` for ``rows`` of which many have no match. Few of those are shuffled."""
+    possible = rows if fits_broadcast(table) else screen(rows, table, on)
+    return join_balanced(possible, table, on, weight)
+
+
+def screen(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], max_words: int = MAX_SCREEN_WORDS
+) -> DataFrame:
+    """All ``rows`` whose key is in a stored table, and a few others, without shuffling them.
+
+    Each key sets four bits in one 64-bit word of a Bloom filter, of which at most ``max_words`` are
+    broadcast. The key columns must have the same types on both sides.
+    """
+    digest = F.xxhash64(*on)
+    word = F.pmod(digest, F.lit(min(max_words, 1 + table.count() // _KEYS_PER_WORD)))
+    bits = F.lit(0).cast("bigint")
+    for shift in (40, 46, 52, 58):
+        place = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+    words = table.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def join_many(rows: DataFrame, table: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join with a stored table that has a few rows per key.
 

@@ -7,6 +7,8 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -56,6 +58,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint().toDF(*df.columns)
 
 
+def materialize_partitioned(df: DataFrame) -> DataFrame:
+    """:func:`materialize`, so that a join on the keys that partition ``df`` leaves it in place.
+
+    A checkpoint learns its partitioning only from a plan that is not adaptive. So store any part of
+    ``df`` that relies on adaptive execution first.
+    """
+    shared_folder(df.sparkSession)
+    with _setting(df.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        # A new DataFrame is planned afresh. Renamed columns would hide the keys from the next pass.
+        return df.select("*").checkpoint()
+
+
 def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """:func:`materialize`, also evaluating the aggregate ``metrics`` over the result."""
     # Not an Observation: in Spark 4.1, one keeps the session's MLlib models from serializing.
@@ -115,10 +129,16 @@ def _write_table(df: DataFrame, owner: Scratch | None) -> DataFrame:
         parent, name = path.rsplit("/", 1)
         owner._tables.append((Folder(spark, parent), name))
     # Nothing reads the write's shuffle files again, so they need not wait for a garbage collection.
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

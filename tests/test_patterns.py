@@ -71,8 +71,12 @@ def join_once(documents):
         yield joined
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
-def test_phrases_grow_from_left_to_right(spark, request, tables):
+@pytest.mark.parametrize(
+    "tables, large", [("small_dir", False), ("odd_dir", False), ("odd_dir", True)]
+)
+def test_phrases_grow_from_left_to_right(spark, request, tables, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     data_dir = request.getfixturevalue(tables)
     texts = (row["text"] or "" for row in brute.table(data_dir, "documents"))
     documents = [re.findall("[^\t-\r ]+", text) for text in texts]

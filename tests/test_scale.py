@@ -127,6 +127,32 @@ def test_the_edges_into_a_hub_are_labelled_by_many_tasks(spark):
     assert largest_task_share(labelled) < 0.2
 
 
+@pytest.mark.parametrize("max_words, most_passed", [(skew.MAX_SCREEN_WORDS, 1400), (2, 20_000)])
+def test_a_screen_loses_no_match_however_full_it_is(spark, max_words, most_passed):
+    keys = spark.range(20_000).selectExpr("string(id) AS key")
+    table = store(keys.where("key % 20 = 0").withColumn("weight", F.lit(1)))
+    passed = skew.screen(keys, table, ["key"], max_words)
+    assert set(rows(table, "key")) <= set(rows(passed))
+    assert passed.count() <= most_passed
+    assert_same_rows(rows(skew.join_sparse(keys, table, ["key"], "weight")), rows(table))
+
+
+def test_growing_phrases_shuffles_no_token_arrays(spark):
+    texts = spark.range(40).selectExpr("id AS doc_id", "repeat('a b c d ', 9) AS text")
+    grown = documents.grow_phrases(texts, passes=2)
+    assert rows(grown) == [("a b c d", 4, 360)]
+    plan = spark._jvm.PythonSQLUtils.explainString(grown._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\(\d+\) \w*Exchange\nInput .*", plan)
+    assert any("places" in step for step in shuffled)
+    assert not any("children" in step for step in shuffled)
+
+
+@pytest.mark.parametrize("texts", [[], [None, "", "alone"]])
+def test_no_phrases_grow_without_pairs(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert rows(documents.grow_phrases(docs, passes=1)) == []
+
+
 def test_a_hot_phrase_is_answered_from_a_broadcast(spark):
     texts = spark.range(400).selectExpr("id AS doc_id", "repeat('hot phrase ', 50) AS text")
     found = documents.key_phrases(texts)
