@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from pairstats.functions.tokens import aligned
 from pairstats.operators.ordering import top_per_group
-from pairstats.operators.skew import join_balanced, join_lookup
+from pairstats.operators.skew import join_sparse
 from pairstats.sources.tables import write_table
 from pairstats.workspace import store
 
+_CONTEXT = ["kind", "context"]
 # What a prediction may look at. Tokens hold no white space, so a space keeps them apart.
 _CONTEXTS = """stack(5,
     'nothing', '',
@@ -26,45 +27,47 @@ _SIMPLER = {"two previous": "previous", "parent and previous": "previous", "pare
 
 @dataclass(frozen=True)
 class NextChildModel:
-    """A table of ``kind, context, child, vote, is_best``, which is joined to and never collected.
+    """Two stored tables of counts, which are joined to and never collected.
 
     Each context of an entry nominates the child that followed it most often in training, and votes
     on all nominees by their share of its occurrences. One imagined extra occurrence weakens the
     vote of a rare context, and a kind of context that explains nothing new has little say.
     """
 
-    votes: DataFrame
+    #: ``kind, context, child, count``: how often each child followed each context.
+    steps: DataFrame
+    #: ``kind, context, total, agreements, best``: what the steps of each context add up to.
+    contexts: DataFrame
 
     @classmethod
-    def fit(cls, entries: DataFrame) -> NextChildModel:
-        """Learn from ``parent, children``. Every observed step has its vote, however weak."""
+    def fit(cls, entries: DataFrame, path: str | None = None) -> NextChildModel:
+        """Learn from ``parent, children``. Every observed step has its vote, however weak.
+
+        With a ``path``, the model is saved there as it is made, which spares writing it twice.
+        """
+
+        def keep(table: DataFrame, name: str) -> DataFrame:
+            return store(table) if path is None else write_table(table, f"{path}/{name}")
+
         padded = entries.selectExpr("parent", "concat(array(NULL, NULL), children) AS children")
-        steps = F.inline(aligned("children", 1, 2)).alias("earlier", "previous", "child")
-        seen = padded.select("parent", steps).selectExpr(_CONTEXTS, "child").dropna()
-        counts = store(seen.groupBy("kind", "context", "child").count())
-        contexts = counts.groupBy("kind", "context").agg(
+        triples = F.inline(aligned("children", 1, 2)).alias("earlier", "previous", "child")
+        seen = padded.select("parent", triples).selectExpr(_CONTEXTS, "child").dropna()
+        steps = keep(seen.groupBy(*_CONTEXT, "child").count(), "steps")
+        contexts = steps.groupBy(*_CONTEXT).agg(
             F.sum("count").alias("total"),
             F.expr("sum(count * (count - 1D)) AS agreements"),
             F.expr("min((-count AS rarity, child)).child AS best"),
         )
-        contexts = store(contexts)
-        say = " ".join(f"WHEN '{kind}' THEN {share}D" for kind, share in _say(contexts).items())
-        votes = join_lookup(counts, contexts, ["kind", "context"], "total").selectExpr(
-            "kind",
-            "context",
-            "child",
-            f"CASE kind {say} ELSE 0 END * count / (total + 1) AS vote",
-            "child = best AS is_best",
-        )
-        return cls(votes)
+        return cls(steps, keep(contexts, "contexts"))
 
     def save(self, path: str) -> NextChildModel:
         """Write the model, and return one that reads from there."""
-        return NextChildModel(write_table(self.votes, path))
+        steps = write_table(self.steps, f"{path}/steps")
+        return NextChildModel(steps, write_table(self.contexts, f"{path}/contexts"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NextChildModel:
-        return cls(spark.read.parquet(path))
+        return cls(spark.read.parquet(f"{path}/steps"), spark.read.parquet(f"{path}/contexts"))
 
     def predict(self, entries: DataFrame) -> DataFrame:
         """Add ``predicted`` to entries with a unique ``line_id``: the child expected next.
@@ -76,16 +79,25 @@ class NextChildModel:
             "parent",
             "try_element_at(children, -2) AS earlier",
             "try_element_at(children, -1) AS previous",
+        ).selectExpr("line_id", _CONTEXTS)
+        known = join_sparse(asked.dropna(subset="context"), self.contexts, _CONTEXT, "total")
+        # An entry has at most one context of each kind.
+        panels = known.groupBy("line_id").agg(
+            F.expr("collect_list((kind, context, total, best)) AS voters")
+        )
+        say = " ".join(f"WHEN '{kind}' THEN {part}D" for kind, part in _say(self.contexts).items())
+        ballots = (
+            panels.selectExpr("*", "explode(array_distinct(voters.best)) AS child")
+            .selectExpr("line_id", "child", "inline(voters)")
+            .withColumn("say", F.expr(f"CASE kind {say} ELSE 0 END"))
+            # A context without say, or with a single step, has nothing to give to other nominees.
+            .where("child = best OR say > 0 AND total > 1")
         )
-        best = store(self.votes.where("is_best").select("kind", "context", "child"))
-        nominated = join_balanced(asked.selectExpr("*", _CONTEXTS), best, ["kind", "context"])
-        nominees = store(nominated.select(*asked.columns, "child").distinct())
-        ballots = nominees.selectExpr("line_id", "child", _CONTEXTS)
         tallies = (
-            join_balanced(ballots, self.votes, ["kind", "context", "child"])
+            join_sparse(ballots, self.steps, [*_CONTEXT, "child"], "count")
             .groupBy("line_id", "child")
             # Whole numbers add up to the same in any order, so ties always fall the same way.
-            .agg(F.expr("sum(bigint(vote * 1e15)) AS tally"))
+            .agg(F.expr("sum(bigint(say * count / (total + 1) * 1e15)) AS tally"))
         )
         winners = top_per_group(tallies, ["line_id"], [F.desc("tally"), "child"], 1)
         return entries.join(winners.selectExpr("line_id", "child AS predicted"), "line_id", "left")

@@ -19,7 +19,7 @@ from pairstats.workspace import new_folder
 def next_child_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and save which child comes next, and guess the last child of last week's entries."""
     training, held_out = split_latest_days(inputs.entries(spark, data_dir))
-    model = NextChildModel.fit(training).save(output or new_folder(spark, "next_child_model"))
+    model = NextChildModel.fit(training, output or new_folder(spark, "next_child_model"))
     return guess_last_children(model, held_out)
 
 

@@ -44,6 +44,13 @@ def test_a_saved_next_child_model_uses_context_and_falls_back(spark, tmp_path):
     assert rows(untrained.predict(asked), "predicted") == [(None,)] * 4
 
 
+def test_a_model_too_large_to_broadcast_guesses_the_same(spark, request, odd_dir, tmp_path):
+    guesses = sorted(rows(models.next_child_model(spark, odd_dir)))
+    request.getfixturevalue("as_if_large")
+    assert guesses == sorted(rows(models.next_child_model(spark, odd_dir, str(tmp_path)))) != []
+    assert NextChildModel.load(spark, str(tmp_path)).contexts.where("kind = 'nothing'").count() == 1
+
+
 def test_a_context_with_many_weak_followers_still_votes(spark):
     def lines(first, end):
         # Of 400 followers, the best has 1.4%. The parent says nothing.
