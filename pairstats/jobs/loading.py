@@ -69,7 +69,7 @@ def load_saved_results(
     fails the job.
     """
     flagged = store(parser(lines, "flag"))
-    usable = or_fail(~F.col("malformed")) if strict else ~F.col("malformed")
+    usable = or_fail(flagged, ~F.col("malformed")) if strict else ~F.col("malformed")
     write_table(flagged.where(usable).drop("line", "malformed"), f"{output_path}/results")
     quarantine_malformed(flagged, f"{output_path}/quarantine")
     return flagged

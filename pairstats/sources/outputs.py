@@ -211,7 +211,9 @@ def locate(spark: SparkSession, path: str) -> list[str]:
     """What to hand to Spark's readers for a file, folder or glob.
 
     An :class:`Output` stands for its current result, and ``<output>/<name>`` for what has that name
-    in it. Any other path stands for itself, and is not searched for outputs further down.
+    in it. A file that lies loose in an output is never matched by a glob, and is found by its name
+    only if the result has no such name. Any other path stands for itself, and is not searched for
+    outputs further down.
     """
     if outputs := _published(spark, path):
         others = [match for match in Folder(spark, path).matches() if match not in outputs]
@@ -220,10 +222,15 @@ def locate(spark: SparkSession, path: str) -> list[str]:
 
     parent, _, name = path.rstrip("/").rpartition("/")
     within_braces = name.count("{") != name.count("}")
-    if not parent or within_braces or Folder(spark, path).has_match():
+    if not parent or within_braces or not (outputs := _published(spark, parent)):
         return [path]
-    inner = [glob for output in _published(spark, parent).values() for glob in output.inside(name)]
-    return [place for glob in inner for place in locate(spark, glob)] or [path]
+    globs = [glob for output in outputs.values() for glob in output.inside(name)]
+    inner = [place for glob in globs for place in locate(spark, glob)]
+    beside = (one for one in Folder(spark, path).matches() if one.rpartition("/")[0] not in outputs)
+    found = [*map(escape_glob, beside), *(one for one in inner if Folder(spark, one).has_match())]
+    if found or name == escape_glob(name):
+        return found or [path]
+    raise FileNotFoundError(f"[PATH_NOT_FOUND] The current result has nothing that matches {path}")
 
 
 def _published(spark: SparkSession, glob: str) -> dict[str, Output]:

@@ -11,15 +11,20 @@ from pairstats.sources.outputs import locate
 _ROW_GROUP_BYTES = 128 * 1024 * 1024
 # Less compressed input than this is not worth a task of its own.
 _TASK_BYTES = 192 * 1024
+# Spark's file sources. The ``path`` of any other source may mean anything.
+_FILE_FORMATS = {"avro", "csv", "json", "orc", "parquet", "text", "xml"}
 
 
 def table_scan(spark: SparkSession, format: str, **options: str) -> DataFrame:
     """Load a table of any Spark data source with the schema that the source reports.
 
-    Files take the option ``path``. Cassandra, whose connector must be on the class path, has the
-    format ``org.apache.spark.sql.cassandra`` and the options ``keyspace`` and ``table``.
+    Files take the option ``path``, which may name the output of another job. Cassandra, whose
+    connector must be on the class path, has the format ``org.apache.spark.sql.cassandra`` and the
+    options ``keyspace`` and ``table``.
     """
-    return spark.read.format(format).options(**options).load()
+    has_files = format.lower() in _FILE_FORMATS and "path" in options
+    places = locate(spark, options.pop("path")) if has_files else None
+    return spark.read.format(format).options(**options).load(places)
 
 
 def load_table(

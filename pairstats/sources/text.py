@@ -84,10 +84,11 @@ def saved_score(line: str = "line") -> Column:
     return field(F.concat(line, F.lit(",,")), ",", 3)
 
 
-def or_fail(well_formed: Column) -> Column:
-    """True where the condition holds. Any other row fails the job, which names its ``line``."""
-    failure = F.raise_error(F.format_string("Malformed line: '%s'", "line"))
-    return F.when(well_formed, True).otherwise(failure)
+def or_fail(lines: DataFrame, well_formed: Column) -> Column:
+    """True where the condition holds. Any other row fails the job, naming its line and file."""
+    origin = ["file_name"] if "file_name" in lines.columns else []
+    message = F.concat_ws(" in ", F.format_string("Malformed line: '%s'", "line"), *origin)
+    return F.when(well_formed, True).otherwise(F.raise_error(message))
 
 
 def _parse_saved(
@@ -109,5 +110,5 @@ def _parse(
         parsed = [F.when(~F.col("malformed"), value).alias(name) for name, value in columns.items()]
         return flagged.select(*lines.columns, *parsed, "malformed")
     if on_malformed == "error":
-        well_formed = or_fail(well_formed)
+        well_formed = or_fail(lines, well_formed)
     return lines.where(well_formed).withColumns(columns).drop("line")

@@ -173,6 +173,45 @@ def test_outputs_are_found_by_glob_and_by_the_names_inside_them(spark, tmp_path)
         scan(spark, tmp_path / "week 1" / "part-z")
 
 
+def test_a_name_inside_an_output_never_gives_the_files_that_a_run_replaced(spark, tmp_path):
+    output = Output(spark, str(tmp_path))
+    for name in ("part-a", "part-b", "notes"):
+        (tmp_path / name).write_text(f"loose {name}")
+    assert scan(spark, tmp_path / "part-*") == ["loose part-a", "loose part-b"]
+    publish(output, a="new")
+    assert scan(spark, tmp_path / "part-*") == scan(spark, tmp_path / "part-a") == ["new"]
+    assert scan(spark, tmp_path / "*") == ["new"]
+    assert scan(spark, tmp_path / "notes") == ["loose notes"]
+    publish(output)
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        scan(spark, tmp_path / "part-*")
+
+
+def test_a_glob_over_outputs_and_plain_folders_loses_neither(spark, tmp_path):
+    publish(Output(spark, str(tmp_path / "monday")), a="published")
+    publish(Output(spark, str(tmp_path / "tuesday")), b="only b")
+    (tmp_path / "friday").mkdir()
+    (tmp_path / "friday" / "part-a").write_text("plain")
+    assert scan(spark, tmp_path / "*" / "part-*") == ["only b", "plain", "published"]
+    assert scan(spark, tmp_path / "*" / "part-a") == ["plain", "published"]
+
+
+def test_a_report_reads_a_table_that_another_job_published(spark, odd_dir, tmp_path):
+    for size in (5, 2):
+        with Output(spark, str(tmp_path / "kept")).new_run() as folder:
+            load_table(spark, odd_dir, "battles").limit(size).write.parquet(f"{folder}/result")
+    run("table-report --option", f"path={tmp_path}/kept/result", tmp_path / "out")
+    assert read_table(spark, f"{tmp_path}/out/preview").count() == 2
+
+
+def test_a_malformed_line_is_reported_with_its_file(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "good.txt").write_text("a b")
+    (tmp_path / "in" / "bad.txt").write_text("a b\nalone")
+    with pytest.raises(Exception, match=r"Malformed line: 'alone' in \S+/in/bad.txt"):
+        run("collocations --algo freq", tmp_path / "in", tmp_path / "out")
+
+
 def test_of_overlapping_runs_the_last_to_finish_stands(spark, output, tmp_path):
     with output.new_run() as slow:
         Path(slow, "part-a").write_text("slow")
