@@ -14,7 +14,7 @@ from pairstats.sources.folders import Folder, escape_glob
 from pairstats.sources.outputs import Output
 from pairstats.sources.sinks import unpack_folders
 from pairstats.sources.text import text_scan
-from pairstats.workspace import new_folder
+from pairstats.workspace import scratch_folder
 
 #: An entry point that takes a session, a list of input paths and an output path.
 TextJob = Callable[[SparkSession, list[str], str], object]
@@ -27,7 +27,7 @@ def run_weekly(archive: DataFrame, job: TextJob, output_path: str) -> Iterator[s
     The archive is read once, however many weeks it spans, and a run reads only its own files.
     """
     spark = archive.sparkSession
-    weeks = new_folder(spark, "weeks")
+    weeks = scratch_folder(spark, "weeks")
     unpack_folders(archive.withColumn("week", week_start("log_date")), weeks, ["week"])
     for name in Folder(spark, weeks).names():
         if name.startswith("week="):

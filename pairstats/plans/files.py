@@ -17,7 +17,7 @@ from pairstats.operators.cooccurrence import cooccurrence
 from pairstats.plans import inputs
 from pairstats.sources import sinks, text
 from pairstats.sources.tables import load_table
-from pairstats.workspace import materialize, new_folder
+from pairstats.workspace import materialize, new_folder, scratch_folder
 
 
 def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +39,8 @@ def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_path_input_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each pair file of a run over all days contributes, and which files were sent again."""
-    return audit_archive(load_table(spark, data_dir, "pair_lines"), new_folder(spark, "pair_files"))
+    archive = load_table(spark, data_dir, "pair_lines")
+    return audit_archive(archive, scratch_folder(spark, "pair_files"))
 
 
 def read_entries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

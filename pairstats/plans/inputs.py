@@ -8,7 +8,7 @@ from pairstats.operators.collocation import bigram_counts
 from pairstats.sources.sinks import unpack_lines
 from pairstats.sources.tables import load_table
 from pairstats.sources.text import read_entries, read_pairs
-from pairstats.workspace import new_folder
+from pairstats.workspace import scratch_folder
 
 
 def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +36,4 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_files(spark: SparkSession, data_dir: str, table: str) -> str:
     """Unpack a table of archived lines into a new folder of text files, and return its path."""
-    return unpack_lines(load_table(spark, data_dir, table), new_folder(spark, table))
+    return unpack_lines(load_table(spark, data_dir, table), scratch_folder(spark, table))

@@ -8,10 +8,11 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from typing import Any
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _open_scratch: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+# The folders that this process made outside any Scratch block.
+_process_folders: list[tuple[Folder, str]] = []
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,6 +54,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A :func:`new_folder` that lasts as long as a table of :func:`store` does."""
+    return _owned_folder(spark, label, _open_scratch.get())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage with a reliable checkpoint."""
     shared_folder(df.sparkSession)
@@ -91,7 +99,7 @@ def store(df: DataFrame) -> DataFrame:
     broadcasts a stored join side if that size is below its threshold, and otherwise shuffles both
     sides, which is the plan whose hot keys adaptive execution can split.
 
-    Inside a :class:`Scratch` block, the table lasts until the block ends.
+    The table lasts until the innermost :class:`Scratch` block ends, or else the process.
     """
     return _write_table(df, _open_scratch.get())
 
@@ -108,13 +116,13 @@ class Scratch:
 
     def __enter__(self) -> Scratch:
         self._outer = _open_scratch.get()
-        self._tables: list[tuple[Folder, str]] = []
+        self._folders: list[tuple[Folder, str]] = []
         _open_scratch.set(self)
         return self
 
     def __exit__(self, *_: object) -> None:
         _open_scratch.set(self._outer)
-        for folder, name in self._tables:
+        for folder, name in self._folders:
             folder.remove(name)
 
     def keep(self, df: DataFrame) -> DataFrame:
@@ -122,12 +130,24 @@ class Scratch:
         return _write_table(df, self._outer)
 
 
+def _owned_folder(spark: SparkSession, label: str, owner: Scratch | None) -> str:
+    path = new_folder(spark, label)
+    parent, name = path.rsplit("/", 1)
+    (_process_folders if owner is None else owner._folders).append((Folder(spark, parent), name))
+    return path
+
+
+@atexit.register
+def _remove_process_folders() -> None:
+    # The JVM outlives a stopped session, but not a crash.
+    with suppress(Py4JError, ConnectionError):
+        for folder, name in _process_folders:
+            folder.remove(name)
+
+
 def _write_table(df: DataFrame, owner: Scratch | None) -> DataFrame:
     spark = df.sparkSession
-    path = new_folder(spark, "table")
-    if owner is not None:
-        parent, name = path.rsplit("/", 1)
-        owner._tables.append((Folder(spark, parent), name))
+    path = _owned_folder(spark, "table", owner)
     # Nothing reads the write's shuffle files again, so they need not wait for a garbage collection.
     with _setting(spark, _SHUFFLE_CLEANUP, "true"):
         df.write.parquet(path)

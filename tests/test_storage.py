@@ -1,5 +1,7 @@
 """The shared folder and the tables that change batch by batch."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -110,3 +112,19 @@ def test_a_scratch_block_removes_only_its_own_tables(spark):
         kept = scratch.keep(inner)
     assert files and not any(path.exists() for path in files)
     assert (earlier.count(), kept.count()) == (1, 2)
+
+
+def test_tables_stored_outside_any_block_go_when_the_process_ends(tmp_path):
+    (tmp_path / "table-of-another-process").mkdir()
+    program = f"""
+from pairstats.session import local_session
+from pairstats.workspace import Scratch, store
+
+spark = local_session(1, {{"spark.checkpoint.dir": {str(tmp_path)!r}}})
+with Scratch() as scratch:
+    kept = scratch.keep(spark.range(2))
+assert store(kept).count() == 2
+spark.stop()
+"""
+    subprocess.run([sys.executable, "-c", program], cwd=Path(__file__).parents[1], check=True)
+    assert [path.name for path in tmp_path.glob("table-*")] == ["table-of-another-process"]
