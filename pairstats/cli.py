@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pairstats.jobs.collocations import SCORERS, run_collocations
 from pairstats.jobs.cooccurrence import run_cooccurrence
+from pairstats.jobs.refresh import refresh_collocations, refresh_cooccurrence
 from pairstats.jobs.schedule import run_changes
 from pairstats.jobs.table_report import run_table_report
 from pairstats.operators.collocation import MIN_LLR, MIN_SUPPORT
@@ -43,13 +44,19 @@ def _collocations(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rank the pairs in text files of 'source target' lines."""
     on_malformed = "drop" if args.skip_malformed else "error"
     scoring = args.algo, args.min_support, args.min_llr
-    run_collocations(spark, args.input, args.output, *scoring, on_malformed, args.plain)
+    if args.incremental:
+        refresh_collocations(spark, args.input, args.output, *scoring, on_malformed)
+    else:
+        run_collocations(spark, args.input, args.output, *scoring, on_malformed, args.plain)
 
 
 def _cooccurrence(spark: SparkSession, args: argparse.Namespace) -> None:
     """Find each child's top neighbors in text files of 'parent child child ...' lines."""
     limits = args.window, args.min_count, args.top
-    run_cooccurrence(spark, args.input, args.output, *limits, args.plain)
+    if args.incremental:
+        refresh_cooccurrence(spark, args.input, args.output, *limits)
+    else:
+        run_cooccurrence(spark, args.input, args.output, *limits, args.plain)
 
 
 def _table_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,20 +149,23 @@ def build_parser() -> argparse.ArgumentParser:
         add("--plain", action="store_true", help="write straight into a new or empty folder")
         add("output", help="the folder whose result this run replaces")
 
+    def add_text_paths(add: Callable[..., argparse.Action]) -> None:
+        add("--incremental", action="store_true", help="keep the counts, and read only new files")
+        add("input", help="files, folders or globs, separated by commas")
+        add_output(add)
+
     add = command("collocations", _collocations)
     add("--algo", required=True, choices=SCORERS, help="the scorer; freq ignores the thresholds")
     add("-s", "--min-support", type=int, default=MIN_SUPPORT, help="least count of a pair")
     add("-ml", "--min-llr", type=float, default=MIN_LLR, help="least score of a pair")
     add("--skip-malformed", action="store_true", help="skip bad lines instead of failing")
-    add("input", help="files, folders or globs, separated by commas")
-    add_output(add)
+    add_text_paths(add)
 
     add = command("cooccurrence", _cooccurrence)
     add("-n", "--window", type=int, default=WINDOW, help="positions to look to either side")
     add("-min", "--min-count", type=int, default=MIN_COUNT, help="count that a pair must exceed")
     add("-top", "--top", type=int, default=TOP, help="neighbors to keep per word")
-    add("input", help="files, folders or globs, separated by commas")
-    add_output(add)
+    add_text_paths(add)
 
     add = command("table-report", _table_report)
     add("--format", default="parquet", help="the Spark data source")
@@ -199,6 +209,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "stream" and (args.job == "king-rankings") != bool(args.battles):
         parser.error("king-rankings, and no other job, needs --battles")
+    if getattr(args, "incremental", False) and args.plain:
+        parser.error("--incremental builds on earlier runs, and a --plain folder takes only one")
     if args.command == "list":
         for name, query in named_queries().items():
             print(f"{name:27} {inspect.getdoc(query)}")

@@ -23,6 +23,12 @@ from pairstats.workspace import materialize, store
 SCORERS = ("g_2", "freq")
 
 
+def require_scorer(scorer: str) -> None:
+    """Refuse a name that is not among the ``SCORERS``."""
+    if scorer not in SCORERS:
+        raise ValueError(f"scorer must be one of {SCORERS}, not {scorer!r}")
+
+
 def run_collocations(
     spark: SparkSession,
     input_path: str | Sequence[str],
@@ -39,8 +45,7 @@ def run_collocations(
     stopped leaves the earlier result in place, and can simply be repeated. With ``plain`` the files
     go straight into a new or empty folder. Returns the ``source, target, score`` rows written.
     """
-    if scorer not in SCORERS:
-        raise ValueError(f"scorer must be one of {SCORERS}, not {scorer!r}")
+    require_scorer(scorer)
     require_separate(spark, input_path, output_path)
     if plain:
         require_empty(spark, output_path)

@@ -35,6 +35,17 @@ def run_weekly(archive: DataFrame, job: TextJob, output_path: str) -> Iterator[s
             yield name.removeprefix("week=")
 
 
+def cumulative(job: TextJob) -> TextJob:
+    """A job that runs ``job`` on its input together with the inputs of all its earlier calls."""
+    so_far: list[str] = []
+
+    def run(spark: SparkSession, input_paths: list[str], output_path: str) -> object:
+        so_far.extend(input_paths)
+        return job(spark, list(so_far), output_path)
+
+    return run
+
+
 def weekly_results(archive: DataFrame, job: TextJob, output_path: str) -> DataFrame:
     """What a reader finds in ``output_path`` after each run of :func:`run_weekly`.
 

@@ -10,7 +10,8 @@ from pairstats.jobs import loading
 from pairstats.jobs.collocations import run_collocations
 from pairstats.jobs.cooccurrence import run_cooccurrence
 from pairstats.jobs.input_audit import audit_archive
-from pairstats.jobs.schedule import weekly_changes, weekly_results
+from pairstats.jobs.refresh import refresh_collocations, refresh_cooccurrence
+from pairstats.jobs.schedule import cumulative, weekly_changes, weekly_results
 from pairstats.operators import saved_runs
 from pairstats.operators.collocation import collocations_g2
 from pairstats.operators.cooccurrence import cooccurrence
@@ -101,6 +102,23 @@ def rerun_changes(spark: SparkSession, data_dir: str, output: str | None = None)
     return weekly_changes(pairs, rank_pairs, output or new_folder(spark, "rerun_changes"))
 
 
+def refreshed_collocations(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The saved G2 ranking of all weeks so far, after each run that reads only the new week."""
+    job = cumulative(partial(refresh_collocations, scorer="g_2", on_malformed="drop"))
+    pairs = load_table(spark, data_dir, "pair_lines")
+    return weekly_results(pairs, job, output or new_folder(spark, "refreshed_collocations"))
+
+
+def refreshed_cooccurrence(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """The saved top neighbors of all weeks so far, after each run that reads only the new week."""
+    job, entries = cumulative(refresh_cooccurrence), load_table(spark, data_dir, "entry_lines")
+    return weekly_results(entries, job, output or new_folder(spark, "refreshed_cooccurrence"))
+
+
 def saved_format_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counted pairs that would not survive being saved as text and read back."""
     return saved_runs.format_audit(inputs.bigrams(spark, data_dir))

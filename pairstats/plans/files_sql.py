@@ -36,6 +36,13 @@ def _standing(keys: str) -> str:
             row_number() OVER (PARTITION BY {keys} ORDER BY written_at DESC, line_id DESC) = 1)"""
 
 
+def _so_far(table: str) -> str:
+    """``so_far``: the rows of a line table, once for their own week and for each later one."""
+    return f"""so_far AS (
+        SELECT * FROM {table}
+        JOIN (SELECT DISTINCT {_WEEK_START} FROM {table}) ON log_date < week_start + 7)"""
+
+
 _SAVED_BIGRAMS = _saved("saved_bigram_lines", "source", "target", _DECIMAL)
 _SAVED_PAIRS = _saved("saved_neighbor_lines", "word", "neighbor", _INTEGER)
 
@@ -119,6 +126,28 @@ RERUN_CHANGES = statement(
         FROM scored JOIN runs USING (week_start) WHERE {STRONG} GROUP BY ALL)""",
 )
 
+REFRESHED_COLLOCATIONS = statement(
+    f"""SELECT week_start, source || ',' || target AS pair,
+        count(*) AS line_count, sum(score) AS score
+    FROM scored WHERE {STRONG} GROUP BY ALL""",
+    _so_far("pair_lines"),
+    pairs_of("so_far"),
+    scored_by("week_start"),
+)
+
+REFRESHED_COOCCURRENCE = statement(
+    """SELECT week_start, word || ',' || neighbor AS pair,
+        count(*) AS line_count, sum(score)::DOUBLE AS score
+    FROM lists GROUP BY ALL""",
+    _so_far("entry_lines"),
+    ENTRY_TOKENS,
+    neighbors_within(1),
+    """weekly AS (
+        SELECT week_start, word, neighbor, count(*) AS score
+        FROM neighbors JOIN so_far ON line_id = id GROUP BY ALL)""",
+    top_five("weekly", "week_start, word"),
+)
+
 SAVED_FORMAT_AUDIT = statement(
     f"""SELECT source, target, pair_count, line AS saved_line,
         if({_INTEGER} IS NULL, 'unreadable', 'misread') AS outcome

@@ -94,7 +94,7 @@ class Output:
         if run is None:
             raise ValueError(f"The output {self._path} has no run {number}")
         for part in run.parts:
-            self._verified(run, part)
+            self.folder_of(run, part)
         self._mark(run.id)
 
     def runs(self) -> Iterator[Run]:
@@ -113,21 +113,31 @@ class Output:
         A folder whose size has changed since its run is an error, never a shorter result.
         """
         standing = _standing(self.runs(), parts)
-        return [self._verified(run, part) for part, run in sorted(standing.items())]
+        return [self.folder_of(run, part) for part, run in sorted(standing.items())]
 
     def as_of(self, number: int) -> list[str]:
         """The folders that held the result after the run of this number. Before 1, none did."""
         standing = _standing(run for run in self.runs() if run.number <= number)
-        return [self._verified(run, part) for part, run in sorted(standing.items())]
+        return [self.folder_of(run, part) for part, run in sorted(standing.items())]
+
+    def folder_of(self, run: Run, part: str = WHOLE) -> str:
+        """Where a run wrote a part. It is an error if the size of that has changed since."""
+        folder = self._folder(_RUNS, run.id, part)
+        if not folder.exists() or folder.usage()[1] != run.parts[part]:
+            raise OSError(
+                f"Run {run.number} wrote {run.parts[part]} bytes to {folder.uri()}, which has been"
+                " changed or deleted since. Run the job again, or restore another run."
+            )
+        return self._location(_RUNS, run.id, part)
 
     def inside(self, glob: str) -> list[str]:
         """Globs for the files or folders of the current result whose names match ``glob``."""
         standing = _standing(self.runs())
         if WHOLE in standing:
-            return [f"{escape_glob(self._verified(standing[WHOLE], WHOLE))}/{glob}"]
+            return [f"{escape_glob(self.folder_of(standing[WHOLE]))}/{glob}"]
         pattern = self._spark._jvm.org.apache.hadoop.fs.GlobPattern(glob)
         parts = filter(pattern.matches, sorted(standing))
-        return [escape_glob(self._verified(standing[part], part)) for part in parts]
+        return [escape_glob(self.folder_of(standing[part], part)) for part in parts]
 
     def outdated(self, versions_kept: int = 2) -> list[str]:
         """The folders of the runs that the last ``versions_kept`` results do not use.
@@ -161,15 +171,6 @@ class Output:
         number = self.newest() + 1
         self._folder(_MARKERS, f"{number // _PAGE_MARKERS:06d}").touch(f"{number:09d}-{run_id}")
 
-    def _verified(self, run: Run, part: str) -> str:
-        folder = self._folder(_RUNS, run.id, part)
-        if not folder.exists() or folder.usage()[1] != run.parts[part]:
-            raise OSError(
-                f"Run {run.number} wrote {run.parts[part]} bytes to {folder.uri()}, which has been"
-                " changed or deleted since. Run the job again, or restore another run."
-            )
-        return self._location(_RUNS, run.id, part)
-
     def _location(self, *names: str) -> str:
         return "/".join([self._path, *filter(None, names)])
 

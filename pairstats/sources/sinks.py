@@ -29,6 +29,11 @@ _MAX_ORDERED_FILES = 100_000
 def write_lines(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
     """Write the ``line`` column as text, in one subfolder per value of the ``folders`` columns."""
     require_empty(lines.sparkSession, path)
+    add_lines(lines, path, folders)
+
+
+def add_lines(lines: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
+    """:func:`write_lines` into a folder that the caller has already put something else in."""
     # A task's further files are numbered with three digits, and would not sort by name for long.
     writer = lines.select(*folders, "line").write.option("maxRecordsPerFile", 0)
     writer.partitionBy(*folders).mode("append").text(path)
@@ -70,14 +75,19 @@ def write_scored_bigrams(
     Read in name order, the files of a folder run by descending score, then source and target.
     ``scored`` may itself come from the result that it replaces.
     """
+    lines = ranking_lines(scored, folders)
+    with publishing(scored.sparkSession, path, details, plain) as folder:
+        write_lines(lines, folder, folders)
+
+
+def ranking_lines(scored: DataFrame, folders: Sequence[str] = ()) -> DataFrame:
+    """Scored bigrams with their ``line``, arranged as :func:`write_scored_bigrams` writes them."""
     order = [*folders, F.desc("score"), "source", "target"]
     if shuffle_partitions(scored) > _MAX_ORDERED_FILES:
         ranked = scored.repartitionByRange(_MAX_ORDERED_FILES, *order).sortWithinPartitions(*order)
     else:
         ranked = scored.orderBy(*order)
-    lines = _guard_first_lines(ranked.withColumn("line", saved_line("source", "target", "score")))
-    with publishing(scored.sparkSession, path, details, plain) as folder:
-        write_lines(lines, folder, folders)
+    return _guard_first_lines(ranked.withColumn("line", saved_line("source", "target", "score")))
 
 
 def write_scored_pairs(
@@ -88,12 +98,17 @@ def write_scored_pairs(
     Each word's lines stand together in one file, best first. One task writes them, so this is meant
     for top lists rather than a whole matrix.
     """
-    grouped = scored.repartition("word").sortWithinPartitions("word", F.desc("score"), "neighbor")
-    lines = _guard_first_lines(grouped.withColumn("line", saved_line("word", "neighbor", "score")))
+    lines = list_lines(scored)
     with publishing(scored.sparkSession, path, details, plain) as folder:
         write_lines(lines, folder)
 
 
+def list_lines(scored: DataFrame) -> DataFrame:
+    """Scored pairs with their ``line``, arranged as :func:`write_scored_pairs` writes them."""
+    grouped = scored.repartition("word").sortWithinPartitions("word", F.desc("score"), "neighbor")
+    return _guard_first_lines(grouped.withColumn("line", saved_line("word", "neighbor", "score")))
+
+
 def saved_line(first: str, second: str, score: str) -> Column:
     """Three columns joined by commas. A null fails the job, since the format cannot express it."""
     line = F.concat(first, F.lit(","), second, F.lit(","), F.col(score).cast("string"))
