@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from pairstats.functions.tokens import text_tokens
 from pairstats.llm.arrays import mix
+from pairstats.llm.bloom import BloomFilter
 from pairstats.llm.frames import or_empty
 from pairstats.llm.splitting_tree import SplittingTree, permute
 from pairstats.llm.tasks import map_batches
@@ -109,12 +110,17 @@ class Mix:
         return self._pieces().select(*_PIECE_COLUMNS)
 
     def texts(self) -> DataFrame:
-        """The :meth:`pieces` with their ``text``, each word followed by its own white space."""
-        key = ["doc_id", "luck"]
+        """The :meth:`pieces` with their ``text``, each word followed by its own white space.
+
+        A drawn text is shuffled once, however often it is taken, and hardly any other text is.
+        """
+        key = F.struct("doc_id", "luck").alias("key")
         # The pieces go to their text, so that a long one is split only once.
         pieces = F.collect_list(F.struct(*_PIECE_COLUMNS)).alias("pieces")
-        wanted = self._pieces().groupBy(*key, "stream", "begin").agg(pieces)
-        found = join_null_safe(wanted, self._texts.drop("source").distinct(), key)
+        wanted = store(self._pieces().groupBy(key, "stream", "begin").agg(pieces))
+        keyed = self._texts.select(key, "text")
+        drawn, _ = BloomFilter(wanted.select("key")).screen(keyed, F.col("key"))
+        found = wanted.join(drawn.dropDuplicates(["key"]).hint("merge"), "key")
         split = found.withColumn("words", F.regexp_extract_all("text", F.lit(r"\S+\s*"), 0))
         text = F.expr("array_join(slice(words, int(start) + 1, int(length)), '') AS text")
         return split.select("words", F.inline("pieces")).select(*_PIECE_COLUMNS, text)

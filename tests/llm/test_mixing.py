@@ -130,6 +130,27 @@ def test_a_single_source_is_spread_over_tasks(spark, as_if_large):
     assert largest_task_share(mix._documents) < 0.3 and largest_task_share(mix.pieces()) < 0.2
 
 
+def shuffled_texts(df):
+    """How many rows with a ``text`` cross a shuffle when ``df`` is computed."""
+
+    def below(node):
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return below(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        carries = name == "Exchange" and "text" in node.schema().fieldNames()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(children.apply(index)) for index in range(children.size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
+def test_a_small_mix_shuffles_only_the_texts_that_it_takes(spark, as_if_large):
+    docs = frame(spark, [(n, "all", f"text {n} of many") for n in range(4000)])
+    mix = Mix(docs, weights_of(spark, [("all", 1)]), replace(SMALL, budget=0.1))
+    assert 400 <= shuffled_texts(mix.texts()) < 440
+
+
 def test_draws_follow_the_hypergeometric_distribution():
     generator, counts, trials = np.random.default_rng(0), np.array([5, 0, 3, 2]), 20_000
     seen = Counter(tuple(hypergeometric(generator, counts, 4)) for _ in range(trials))
