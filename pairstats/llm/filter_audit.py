@@ -76,11 +76,35 @@ def audit_filters(
     larger than any. A document has a label if any row of its id does. A filter that gives null
     passes. Other columns are ignored. No documents give no rows, and no labels no losses.
     """
+    names = _filter_names(filters, copy_filter)
+    failures = _failures(docs, list(filters.values()), part)
+    return _replay_orders(_combinations(failures, labels), names)
+
+
+def judge_documents(
+    docs: DataFrame,
+    filters: Mapping[str, Failure] = STANDARD_FILTERS,
+    copy_filter: str = COPY_FILTER,
+    part: str = "lang",
+) -> DataFrame:
+    """``doc_id, part, documents, failed``: the verdicts that :func:`audit_filters` counts.
+
+    ``failed`` has the letter of every filter that the document fails, and is empty if it is kept.
+    Use it to apply the filters, or to find the documents behind a figure of the audit. Rows with
+    the same id, part and text come as one, which counts them in ``documents``. All other odd input
+    is treated as in the audit.
+    """
+    names = _filter_names(filters, copy_filter)
+    letters = (F.when(F.getbit("failed", F.lit(n)) == 1, name) for n, name in enumerate(names))
+    failures = _failures(docs, list(filters.values()), part)
+    return failures.select("doc_id", "part", "documents", F.concat_ws("", *letters).alias("failed"))
+
+
+def _filter_names(filters: Mapping[str, Failure], copy_filter: str) -> list[str]:
     names = [*filters, copy_filter]
     if len(names) > MAX_FILTERS or len(set(names)) < len(names) or set(map(len, names)) != {1}:
         raise ValueError(f"Name at most {MAX_FILTERS} filters by different letters, not {names}")
-    failures = _failures(docs, list(filters.values()), part)
-    return _replay_orders(_combinations(failures, labels), names)
+    return names
 
 
 def _times(factor: int, count: Column) -> Column:

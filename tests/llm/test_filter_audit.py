@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairstats.llm import filter_audit
-from pairstats.llm.filter_audit import audit_filters
+from pairstats.llm.filter_audit import audit_filters, judge_documents
 from tests.llm.samples import ODD_ROWS, prose, with_clashes, words_of
 from tests.support.frames import assert_same_rows, largest_task_share, rows
 
@@ -69,6 +69,19 @@ def test_every_order_matches_brute_force(spark, any_size):
     assert_same_rows(rows(report), brute_force(docs, labels))
 
 
+def test_each_document_is_given_the_filters_that_it_fails(spark):
+    clean = " ".join(f"w{n}" for n in range(100))
+    texts = [clean, clean, clean.upper(), f"{clean} #", f"{clean} {clean}"]
+    docs = [(100 + number, "en", text) for number, text in enumerate(texts)]
+    docs += [(doc_id, None, text) for doc_id, text in ODD_ROWS]
+    verdicts = ((i, lang or "", failed_filters(i, text or "", docs)) for i, lang, text in docs)
+    expected = Counter((i, part, "".join(sorted(failed))) for i, part, failed in verdicts)
+    found = Counter()
+    for doc_id, part, documents, failed in rows(judge_documents(frame(spark, docs))):
+        found[doc_id, part, failed] += documents
+    assert found == expected and {"", *"ABCDE"} <= {failed for _, _, failed in found}
+
+
 def test_texts_with_one_hash_are_copies_only_if_they_are_equal(spark):
     texts = spark.createDataFrame(enumerate("abab"), "doc_id bigint, text string")
     colliding = texts.withColumn("hash", F.lit(0).cast("bigint"))
@@ -98,3 +111,4 @@ def test_other_filters_and_parts(spark):
 
 def test_no_documents_give_no_rows(spark, no_docs):
     assert rows(audit_filters(no_docs, labels_of(spark, [(1, 1, 1)]))) == []
+    assert rows(judge_documents(no_docs)) == []
