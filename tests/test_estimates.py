@@ -183,3 +183,19 @@ def test_words_that_share_their_hubs_take_linear_work_and_miss_few(spark, monkey
         return sum(joined)
 
     assert work_for(2000) < 2.5 * work_for(1000)
+
+
+def test_words_that_share_rare_features_are_not_joined_feature_by_feature(spark, monkeypatch):
+    joined, join_tiled, rng = [], similarity.join_tiled, random.Random(8)
+
+    def counted(*sides):
+        joined.append(join_tiled(*sides).count())
+        return join_tiled(*sides)
+
+    monkeypatch.setattr(similarity, "join_tiled", counted)
+    monkeypatch.setattr("pairstats.sizing.TASK_ROWS", 10_000)
+    monkeypatch.setattr("pairstats.operators.row_blocks.PART_PAIRS", 50)
+    lists = [[f"{line % 5}-{rng.randrange(30)}" for _ in range(9)] for line in range(500)]
+    matrix = cooccurrence_matrix(entries_of(spark, [("p", each) for each in lists]), window=2)
+    assert share_of_hits(rows(similar_words(matrix)), exact_cosines(lists)) == 1
+    assert sum(joined) < matrix.count()
