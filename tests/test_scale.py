@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pairstats.graph.adjacency import label_ends, relabel
 from pairstats.models.surprise import step_surprise
 from pairstats.operators import collocation, cooccurrence, documents, events, ordering, skew
+from pairstats.operators.parcels import sum_in_parcels
 from pairstats.plans import battles, collocations, neighbors
 from pairstats.workspace import store
 from tests.support.frames import assert_same_rows, final_plan, largest_task_share, rows
@@ -218,3 +219,29 @@ def test_medians_are_exact_across_pages_of_values(spark):
     counts = spark.createDataFrame(counted, "group string, value int, times bigint")
     medians = dict(rows(ordering.exact_median(counts, ["group"], "value", "times")))
     assert medians == {group: statistics.median(values) for group, values in groups.items()}
+
+
+def test_sums_in_parcels_equal_plain_sums_for_any_text(spark, settings, monkeypatch):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    monkeypatch.setattr("pairstats.operators.parcels.CHUNK_BYTES", 1000)
+    rng, texts = random.Random(2), [None, "", " ", "a", "a b", "\n\t\0", "ýþÿ", "\U00010428" * 99]
+    made = [(*rng.choices(texts, k=2), rng.randrange(-9, 2**40), 1) for _ in range(900)]
+    df = spark.createDataFrame(made, "a string, b string, x bigint, y int")
+    assert_same_rows(rows(sum_in_parcels(df, ["a", "b"], 5)), rows(df.groupBy("a", "b").sum()))
+    assert rows(sum_in_parcels(df.where("y = 0"), ["a", "b"], 5)) == []
+
+
+def test_documents_with_leading_phrases_are_not_joined_to_all_phrases(spark, monkeypatch):
+    joined = set()
+
+    def watched(pairs, *arguments):
+        joined.update(rows(pairs, "doc_id") if "doc_id" in pairs.columns else [])
+        return skew.join_balanced(pairs, *arguments)
+
+    monkeypatch.setattr(documents, "join_balanced", watched)
+    monkeypatch.setattr(skew, "MAX_LEADING_ROWS", 1)
+    texts = ["x y", "x y a b", None, *(f"a b own{number} a b" for number in range(20))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = rows(documents.key_phrases(docs, top=1), "doc_id", "source", "occurrences")
+    assert sorted(found) == [(0, "x", 1), (1, "a", 1), *((n, "a", 2) for n in range(3, 23))]
+    assert joined == {(0,)}
