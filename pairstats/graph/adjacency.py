@@ -2,18 +2,38 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairstats.operators.skew import MAX_HOT_KEYS, join_balanced, join_lookup
 from pairstats.session import shuffle_partitions
-from pairstats.workspace import materialize, store
+from pairstats.sizing import at_most
+from pairstats.workspace import fits_broadcast, materialize, store
 
 SHARD_EDGES = 250_000
+LOOP_BROADCAST_BYTES = 256 * 1024
 
 _MIN_SHARD_EDGES = 64
+# Every task of every pass reports to the driver, so tasks should not be smaller than need be.
+_SHARDS_PER_TASK = 4
+
+
+def with_small_broadcasts(search: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a function of DataFrames broadcast no table by size that exceeds a small limit.
+
+    A broadcast passes through the driver, and a loop would send it its node tables in every pass.
+    """
+
+    @wraps(search)
+    def limited(*args: object, **kwargs: object) -> DataFrame:
+        df = next(each for each in (*args, *kwargs.values()) if isinstance(each, DataFrame))
+        with at_most(df.sparkSession, "spark.sql.autoBroadcastJoinThreshold", LOOP_BROADCAST_BYTES):
+            return search(*args, **kwargs)
+
+    return limited
 
 
 class Adjacency:
@@ -40,7 +60,8 @@ class Adjacency:
             placed = placed.join(self._hubs, "src", "left").selectExpr(*edges.columns, shard)
             self._keys.append("_shard")
         cores = edges.sparkSession.sparkContext.defaultParallelism
-        self._tasks = min(self._shuffle_tasks, max(cores, self.size // SHARD_EDGES))
+        needed = self.size // (_SHARDS_PER_TASK * SHARD_EDGES)
+        self._tasks = min(self._shuffle_tasks, max(cores, needed))
         placed = placed.repartition(self._tasks, *self._keys).sortWithinPartitions(*self._keys)
         self._placed = placed.persist()
 
@@ -83,8 +104,16 @@ def label_ends(edges: DataFrame, labels: DataFrame) -> DataFrame:
     An edge is dropped if one of its ends has no label.
     """
     labels = store(labels.select("node", "label"))
+    if fits_broadcast(labels):
+        for end in ("src", "dst"):
+            edges = join_balanced(edges, labels.toDF(end, f"{end}_label"), [end])
+        return edges
+    # Counting both ends at once spares running the first join again for the second.
+    ends = edges.selectExpr("stack(2, src, dst) AS node").groupBy("node").count()
+    labels = store(labels.join(ends, "node"))
     for end in ("src", "dst"):
-        edges = join_balanced(edges, labels.toDF(end, f"{end}_label"), [end])
+        known = labels.toDF(end, f"{end}_label", "_ends")
+        edges = join_lookup(edges, known, [end], "_ends").where("_ends IS NOT NULL").drop("_ends")
     return edges
 
 

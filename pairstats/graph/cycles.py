@@ -8,12 +8,13 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.graph.adjacency import label_ends, name_groups
+from pairstats.graph.adjacency import label_ends, name_groups, with_small_broadcasts
 from pairstats.graph.propagation import longest_chains, lowest_values, random_ids
 from pairstats.operators.skew import join_balanced
 from pairstats.workspace import materialize, store
 
 
+@with_small_broadcasts
 def cycle_groups(edges: DataFrame) -> DataFrame:
     """``node, group, size`` for the sets of two or more nodes that all reach each other.
 
@@ -38,6 +39,7 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     return name_groups(reduce(DataFrame.union, found), ["search", "label"]).where("size > 1")
 
 
+@with_small_broadcasts
 def start_waves(nodes: DataFrame, dependencies: DataFrame) -> DataFrame:
     """``node, group, wave``: an order in which every ``src`` starts after each of its ``dst``.
 

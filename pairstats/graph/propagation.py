@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairstats.graph.adjacency import Adjacency
+from pairstats.graph.adjacency import Adjacency, with_small_broadcasts
 from pairstats.operators.ordering import top_per_group
 from pairstats.operators.skew import join_balanced, join_many
 from pairstats.workspace import Scratch, materialize, materialize_measured, store
@@ -50,6 +50,7 @@ def spread(graph: Adjacency, state: DataFrame, by: Sequence[str] = ()) -> tuple[
     return state.drop("fresh"), last_step["changes"] == 0
 
 
+@with_small_broadcasts
 def lowest_values(edges: DataFrame, state: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Spread until nothing changes.
 
@@ -69,6 +70,7 @@ def lowest_values(edges: DataFrame, state: DataFrame, by: Sequence[str] = ()) ->
         edges = graph.edges.unionByName(shortcuts)
 
 
+@with_small_broadcasts
 def longest_chains(edges: DataFrame) -> DataFrame:
     """``node, depth``: the most edges on any path to each node, for ``src, dst`` without cycles.
 

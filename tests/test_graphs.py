@@ -8,10 +8,11 @@ import pytest
 from pairstats.graph.adjacency import Adjacency
 from pairstats.graph.communities import communities, community_labels
 from pairstats.graph.components import connected_components
-from pairstats.graph.cycles import cycle_groups
+from pairstats.graph.cycles import cycle_groups, start_waves
 from pairstats.graph.propagation import longest_chains
 from pairstats.graph.reach import dependents
 from pairstats.plans import graphs
+from pairstats.workspace import fits_broadcast, store
 from tests.support import brute
 from tests.support.frames import assert_same_rows, largest_task_share, rows
 
@@ -202,3 +203,18 @@ def test_a_search_that_does_not_converge_fails(spark, monkeypatch):
     links = spark.createDataFrame([("a", "b", 1), ("c", "d", 1)], f"{EDGES}, weight bigint")
     with pytest.raises(RuntimeError, match="converge"):
         communities(links)
+
+
+def test_the_search_for_waves_sends_no_large_table_through_the_driver(spark, monkeypatch):
+    table, fits, send = store(spark.range(100_000).selectExpr("xxhash64(id) x")), [], Adjacency.send
+
+    def watched(*arguments):
+        fits.append(fits_broadcast(table))
+        return send(*arguments)
+
+    monkeypatch.setattr(Adjacency, "send", watched)
+    nodes = spark.createDataFrame([("a",), ("b",)], "node string")
+    waves = start_waves(nodes, spark.createDataFrame([("a", "b")], EDGES))
+    assert sorted(rows(waves)) == [("a", "a", 1), ("b", "b", 0)]
+    assert fits and not any(fits)
+    assert fits_broadcast(table)
