@@ -65,7 +65,7 @@ def run_rolling_cooccurrence(
     if end_dates:
         first_day = min(end_dates) - timedelta(days=days - 1)
         lines = lines.where(F.col("log_date").between(first_day, max(end_dates)))
-    lists = materialize(rolling_cooccurrence(read_entries(lines), end_dates, days))
+    lists = rolling_cooccurrence(read_entries(lines), end_dates, days)
     details = dict(job="rolling_cooccurrence", days=days)
     with Output(lines.sparkSession, output_path).new_run(details, _parts(end_dates)) as folder:
         lists.hint("rebalance", "end_date").write.parquet(folder, "append", "end_date")

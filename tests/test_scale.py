@@ -5,6 +5,7 @@ import random
 import re
 import statistics
 from collections import Counter, defaultdict
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -245,3 +246,22 @@ def test_documents_with_leading_phrases_are_not_joined_to_all_phrases(spark, mon
     found = rows(documents.key_phrases(docs, top=1), "doc_id", "source", "occurrences")
     assert sorted(found) == [(0, "x", 1), (1, "a", 1), *((n, "a", 2) for n in range(3, 23))]
     assert joined == {(0,)}
+
+
+@pytest.fixture
+def many_entries(spark, monkeypatch):
+    """600 entries of 5 children in 120 kinds, which are too much for the session's 8 tasks."""
+    monkeypatch.setattr("pairstats.sizing.TASK_ROWS", 600)
+    return spark.range(600, numPartitions=1).selectExpr(
+        "id AS line_id",
+        "string(id DIV 300) AS parent",
+        "date '2025-03-03' AS log_date",
+        "transform(sequence(1, 5), place -> concat(id % 120, '-', place)) AS children",
+    )
+
+
+def test_rolling_lists_take_more_tasks_as_the_entries_grow(spark, many_entries):
+    lists = cooccurrence.rolling_cooccurrence(many_entries, [date(2025, 3, 3), date(2025, 3, 9)])
+    assert Counter(rows(lists, "score", "rank")) == {(5, 1): 1200, (5, 2): 720}
+    assert len(lists.inputFiles()) > 30
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
