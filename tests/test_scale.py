@@ -265,3 +265,18 @@ def test_rolling_lists_take_more_tasks_as_the_entries_grow(spark, many_entries):
     assert Counter(rows(lists, "score", "rank")) == {(5, 1): 1200, (5, 2): 720}
     assert len(lists.inputFiles()) > 30
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_the_commonest_phrases_are_placed_without_a_shuffle_join(spark, monkeypatch):
+    joined = set()
+
+    def watched(pairs, *arguments):
+        joined.update(rows(pairs, "source", "target"))
+        return skew.join_sparse(pairs, *arguments)
+
+    monkeypatch.setattr(documents, "join_sparse", watched)
+    monkeypatch.setattr(skew, "MAX_LEADING_ROWS", 1)
+    text = "IF(id < 20, concat('x y ', id, ' a b'), 'a b') AS text"
+    grown = documents.grow_phrases(spark.range(90).selectExpr("id AS doc_id", text), passes=1)
+    assert sorted(rows(grown)) == [("a b", 2, 90), ("x y", 2, 20)]
+    assert ("x", "y") in joined and ("a", "b") not in joined
