@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pairstats.operators.collocation import bigram_counts
 from pairstats.operators.ordering import top_per_group
-from pairstats.operators.skew import join_many
-from pairstats.workspace import store
+from pairstats.operators.skew import join_many, screen
+from pairstats.workspace import fits_broadcast, store
 
 MIN_COMMON = 10
 MIN_SUPPORT = 2
@@ -29,20 +29,22 @@ def spelling_suggestions(
     A suggestion occurs at least ``min_common`` times and is one edit away. Its support is how often
     it follows the word before the token, plus how often it precedes the word after. The best one
     that reaches ``min_support`` is returned, the lower on a tie. Positions start at 1.
+
+    Of the running text, only the slips and the pairs that may support a suggestion are shuffled.
     """
     words = _placed_words(documents)
-    place = F.any_value(F.struct("doc_id", "position", "previous", "next")).alias("place")
-    counted = words.groupBy("token").agg(F.count("*").alias("seen"), place)
+    counted = words.groupBy("token").agg(F.count("*").alias("seen"))
     vocabulary = store(counted.where(f"seen = 1 OR seen >= {min_common}"))
-    rare = vocabulary.where("seen = 1").select("token", "place.*")
-    candidates = look_alikes(rare, vocabulary.where(F.col("seen") >= min_common))
+    rare = vocabulary.where("seen = 1").select("token")
+    alike = store(look_alikes(rare, vocabulary.where(F.col("seen") >= min_common)))
+    candidates = join_many(store(screen(words, alike, ["token"])), alike, ["token"])
 
     slip = ["doc_id", "position", "token", "suggestion"]
-    evidence = candidates.selectExpr(
-        *slip, "stack(2, previous, suggestion, suggestion, next) AS (source, target)"
-    )
+    sides = "stack(2, previous, suggestion, suggestion, next) AS (source, target)"
+    evidence = store(candidates.selectExpr(*slip, sides))
+    bigrams = words.selectExpr("token AS source", "next AS target")
     # Only the words one edit from a candidate can ask for its pairs, so no pair is a hot key.
-    pairs = bigram_counts(words.selectExpr("token AS source", "next AS target"))
+    pairs = bigram_counts(screen(bigrams, evidence, ["source", "target"]))
     supported = (
         evidence.join(pairs, ["source", "target"])
         .groupBy(*slip)
@@ -62,7 +64,11 @@ def look_alikes(words: DataFrame, dictionary: DataFrame) -> DataFrame:
     entries = dictionary.selectExpr("token AS suggestion", "length(token) AS _length")
     lengths = F.expr("explode(sequence(greatest(length(token) - 1, 1), length(token) + 1))")
     probes = _with_gap_keys(words.withColumn("_length", lengths), "token")
-    alike = join_many(probes, store(_with_gap_keys(entries, "suggestion")), ["_key"])
+    keys = store(_with_gap_keys(entries, "suggestion"))
+    if not fits_broadcast(keys):
+        # A word has dozens of keys, and nearly all of them match nothing.
+        probes = store(screen(probes, keys, ["_key"]))
+    alike = join_many(probes, keys, ["_key"])
     return alike.where(F.levenshtein("token", "suggestion", 1) == 1).drop("_key").distinct()
 
 
