@@ -15,6 +15,7 @@ from pairstats.models.surprise import step_surprise
 from pairstats.operators import collocation, cooccurrence, documents, events, ordering, skew
 from pairstats.operators.parcels import sum_in_parcels
 from pairstats.plans import battles, collocations, neighbors
+from pairstats.plans.documents import trigram_collocations
 from pairstats.workspace import store
 from tests.support.frames import assert_same_rows, final_plan, largest_task_share, rows
 
@@ -280,3 +281,12 @@ def test_the_commonest_phrases_are_placed_without_a_shuffle_join(spark, monkeypa
     grown = documents.grow_phrases(spark.range(90).selectExpr("id AS doc_id", text), passes=1)
     assert sorted(rows(grown)) == [("a b", 2, 90), ("x y", 2, 20)]
     assert ("x", "y") in joined and ("a", "b") not in joined
+
+
+def test_triples_and_both_their_marginals_are_each_shuffled_once_in_parcels(spark, small_dir):
+    scored = trigram_collocations(spark, small_dir)
+    plan = final_plan(scored)
+    assert (plan.count("Scan parquet"), plan.count("MapInArrow")) == (1, 3)
+    entries = documents.document_entries(spark.read.parquet(f"{small_dir}/documents.parquet"))
+    counts = collocation.bigram_counts(documents.adjacent_trigrams(entries))
+    assert sorted(rows(scored)) == sorted(rows(collocation.score_counts(counts), *scored.columns))
