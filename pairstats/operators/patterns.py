@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pairstats.operators.cooccurrence import with_children
 from pairstats.operators.skew import join_balanced, join_tiled
 from pairstats.session import shuffle_partitions
+from pairstats.sizing import bounded_entries
 from pairstats.workspace import materialize, materialize_measured, store
 
 # One row expands at most this many items into their pairs. An entry with more is *long*.
@@ -32,14 +33,15 @@ def frequent_child_runs(
     runs = """explode(array_distinct(transform(
         sequence(1, size(children) - child_count + 1),
         start -> array_join(slice(children, start, child_count), ' ')))) AS run"""
-    return (
-        entries.selectExpr("parent", "children", lengths)
-        .where("child_count <= size(children)")
-        .selectExpr("parent", "child_count", runs)
-        .groupBy(F.col("run").alias("children"), "child_count")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("parent").alias("parent_count"))
-        .where(F.col("line_count") >= min_lines)
-    )
+    with bounded_entries(entries, abs(longest - shortest) + 1, "parent") as dealt:
+        return store(
+            dealt.selectExpr("parent", "children", lengths)
+            .where("child_count <= size(children)")
+            .selectExpr("parent", "child_count", runs)
+            .groupBy(F.col("run").alias("children"), "child_count")
+            .agg(F.count("*").alias("line_count"), F.count_distinct("parent").alias("parent_count"))
+            .where(F.col("line_count") >= min_lines)
+        )
 
 
 def frequent_child_sets(

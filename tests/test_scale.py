@@ -14,6 +14,7 @@ from pairstats.graph.adjacency import label_ends, relabel
 from pairstats.models.surprise import step_surprise
 from pairstats.operators import collocation, cooccurrence, documents, events, ordering, skew
 from pairstats.operators.parcels import sum_in_parcels
+from pairstats.operators.patterns import frequent_child_runs
 from pairstats.plans import battles, collocations, neighbors
 from pairstats.plans.documents import trigram_collocations
 from pairstats.workspace import store
@@ -290,3 +291,10 @@ def test_triples_and_both_their_marginals_are_each_shuffled_once_in_parcels(spar
     entries = documents.document_entries(spark.read.parquet(f"{small_dir}/documents.parquet"))
     counts = collocation.bigram_counts(documents.adjacent_trigrams(entries))
     assert sorted(rows(scored)) == sorted(rows(collocation.score_counts(counts), *scored.columns))
+
+
+def test_runs_are_counted_by_more_tasks_as_the_entries_grow(many_entries):
+    runs = frequent_child_runs(many_entries)
+    found = Counter(rows(runs, "child_count", "line_count", "parent_count"))
+    assert found == {(3, 5, 2): 360, (4, 5, 2): 240, (5, 5, 2): 120}
+    assert len(runs.inputFiles()) > 12
