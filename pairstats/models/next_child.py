@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from pairstats.functions.tokens import aligned
 from pairstats.operators.ordering import top_per_group
 from pairstats.operators.skew import join_sparse
+from pairstats.sizing import bounded_entries, bounded_tasks
 from pairstats.sources.tables import write_table
 from pairstats.workspace import store
 
 _CONTEXT = ["kind", "context"]
+_KINDS = 5
 # What a prediction may look at. Tokens hold no white space, so a space keeps them apart.
-_CONTEXTS = """stack(5,
+_CONTEXTS = f"""stack({_KINDS},
     'nothing', '',
     'previous', previous,
     'two previous', concat(earlier, ' ', previous),
@@ -49,16 +51,17 @@ class NextChildModel:
         def keep(table: DataFrame, name: str) -> DataFrame:
             return store(table) if path is None else write_table(table, f"{path}/{name}")
 
-        padded = entries.selectExpr("parent", "concat(array(NULL, NULL), children) AS children")
         triples = F.inline(aligned("children", 1, 2)).alias("earlier", "previous", "child")
-        seen = padded.select("parent", triples).selectExpr(_CONTEXTS, "child").dropna()
-        steps = keep(seen.groupBy(*_CONTEXT, "child").count(), "steps")
-        contexts = steps.groupBy(*_CONTEXT).agg(
-            F.sum("count").alias("total"),
-            F.expr("sum(count * (count - 1D)) AS agreements"),
-            F.expr("min((-count AS rarity, child)).child AS best"),
-        )
-        return cls(steps, keep(contexts, "contexts"))
+        with bounded_entries(entries, _KINDS, "parent") as dealt:
+            padded = dealt.selectExpr("parent", "concat(array(NULL, NULL), children) AS children")
+            seen = padded.select("parent", triples).selectExpr(_CONTEXTS, "child").dropna()
+            steps = keep(seen.groupBy(*_CONTEXT, "child").count(), "steps")
+            contexts = steps.groupBy(*_CONTEXT).agg(
+                F.sum("count").alias("total"),
+                F.expr("sum(count * (count - 1D)) AS agreements"),
+                F.expr("min((-count AS rarity, child)).child AS best"),
+            )
+            return cls(steps, keep(contexts, "contexts"))
 
     def save(self, path: str) -> NextChildModel:
         """Write the model, and return one that reads from there."""
@@ -74,6 +77,12 @@ class NextChildModel:
 
         An entry that has no known context gets the commonest child of the training.
         """
+        with bounded_tasks(entries, max(self.steps.count(), _KINDS**2 * entries.count())):
+            winners = store(self._winners(entries))
+        return entries.join(winners, "line_id", "left")
+
+    def _winners(self, entries: DataFrame) -> DataFrame:
+        """``line_id, predicted`` for the entries that get a vote."""
         asked = entries.selectExpr(
             "line_id",
             "parent",
@@ -100,7 +109,7 @@ class NextChildModel:
             .agg(F.expr("sum(bigint(say * count / (total + 1) * 1e15)) AS tally"))
         )
         winners = top_per_group(tallies, ["line_id"], [F.desc("tally"), "child"], 1)
-        return entries.join(winners.selectExpr("line_id", "child AS predicted"), "line_id", "left")
+        return winners.selectExpr("line_id", "child AS predicted")
 
 
 def _say(contexts: DataFrame) -> dict[str, float]:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairstats.graph.adjacency import label_ends, relabel
+from pairstats.models.next_child import NextChildModel, guess_last_children
 from pairstats.models.surprise import step_surprise
 from pairstats.operators import collocation, cooccurrence, documents, events, ordering, skew
 from pairstats.operators.parcels import sum_in_parcels
@@ -298,3 +299,10 @@ def test_runs_are_counted_by_more_tasks_as_the_entries_grow(many_entries):
     found = Counter(rows(runs, "child_count", "line_count", "parent_count"))
     assert found == {(3, 5, 2): 360, (4, 5, 2): 240, (5, 5, 2): 120}
     assert len(runs.inputFiles()) > 12
+
+
+def test_the_next_child_is_learned_by_more_tasks_as_the_entries_grow(many_entries):
+    model = NextChildModel.fit(many_entries)
+    assert len(model.steps.inputFiles()) > 20
+    guesses = guess_last_children(model, many_entries.where("line_id < 120"))
+    assert guesses.where("actual = predicted").count() == 120
