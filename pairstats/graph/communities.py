@@ -142,7 +142,7 @@ class _Level(Adjacency):
             state = labels.join(F.broadcast(totals), "label")
         else:
             state = join_lookup(labels, totals, ["label"], "volume", F.lit(self._volume))
-        wishes = store(_wishes(self.send(state), self._volume))
+        wishes = store(self._ask(self.send(state)))
 
         per_label = wishes.groupBy(F.xxhash64("wants").alias("key")).agg(
             F.expr("(count(*) AS nodes, sum(worth) AS worth, sum(gain) AS gain) AS sums"),
@@ -156,6 +156,15 @@ class _Level(Adjacency):
         shares = worth / self._volume, 2 * gain / self._volume
         return _Poll(wishes, nodes, *shares, dict(map(tuple, crowds)))
 
+    def _ask(self, messages: DataFrame) -> DataFrame:
+        """:func:`_wishes` with a single shuffle. Only a hub's messages take many tasks and two."""
+        if self._hubs is None:
+            return _wishes(messages.repartition("node"), self._volume)
+        # Edges run both ways, so the nodes that send most also receive most.
+        hubs = self._hubs.selectExpr("src AS node")
+        plain = _wishes(messages.join(hubs, "node", "anti").repartition("node"), self._volume)
+        return plain.union(_wishes(messages.join(hubs, "node", "semi"), self._volume))
+
 
 def _wishes(messages: DataFrame, volume: int) -> DataFrame:
     """Each node's ``home``, the community that it ``wants``, and its ``fallback``.

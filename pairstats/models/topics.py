@@ -35,9 +35,13 @@ class TopicModel:
         matrix = cooccurrence_matrix(entries).where("word != neighbor")
         edges = materialize(matrix.toDF("src", "dst", "weight"))
         themes = name_groups(community_labels(edges), ["label"]).withColumnRenamed("group", "label")
-        ties = label_ends(edges, themes)
-        plain = store(_affinities(ties).selectExpr("child AS dst", "affinity"))
-        telling = join_balanced(ties, plain, ["dst"])
+        # Edges run both ways. Read backward, those of one child already lie together.
+        ties = label_ends(edges, themes).selectExpr(
+            "dst AS child", "dst_label AS topic", "src", "weight", "src_label = dst_label AS within"
+        )
+        ties = store(ties)
+        plain = store(_affinities(ties).selectExpr("child AS src", "affinity"))
+        telling = join_balanced(ties, plain, ["src"])
         return cls(_affinities(telling.withColumn("weight", F.expr("weight * affinity"))))
 
     def save(self, path: str) -> TopicModel:
@@ -66,7 +70,6 @@ class TopicModel:
 
 
 def _affinities(ties: DataFrame) -> DataFrame:
-    """``child, topic, affinity`` from weighted edges with the theme of either end."""
-    inner = "zeroifnull(try_divide(sum(IF(src_label = dst_label, weight, 0)), sum(weight)))"
-    members = ties.groupBy("src", "src_label").agg(F.expr(f"pow({inner}, 2)"))
-    return members.toDF("child", "topic", "affinity")
+    """``child, topic, affinity`` from weighted edges that may stay ``within`` the topic."""
+    inner = "zeroifnull(try_divide(sum(IF(within, weight, 0)), sum(weight)))"
+    return ties.groupBy("child", "topic").agg(F.expr(f"pow({inner}, 2) AS affinity"))

@@ -6,7 +6,7 @@ import numpy
 import pytest
 
 from pairstats.graph.adjacency import Adjacency
-from pairstats.graph.communities import communities, community_labels
+from pairstats.graph.communities import _Level, _wishes, communities, community_labels
 from pairstats.graph.components import connected_components
 from pairstats.graph.cycles import cycle_groups, start_waves
 from pairstats.graph.propagation import longest_chains
@@ -14,7 +14,7 @@ from pairstats.graph.reach import dependents
 from pairstats.plans import graphs
 from pairstats.workspace import fits_broadcast, store
 from tests.support import brute
-from tests.support.frames import assert_same_rows, largest_task_share, rows
+from tests.support.frames import assert_same_rows, final_plan, largest_task_share, rows
 
 EDGES = "src string, dst string"
 
@@ -218,3 +218,13 @@ def test_the_search_for_waves_sends_no_large_table_through_the_driver(spark, mon
     assert sorted(rows(waves)) == [("a", "a", 1), ("b", "b", 0)]
     assert fits and not any(fits)
     assert fits_broadcast(table)
+
+
+def test_the_messages_of_a_sweep_are_shuffled_once(spark, as_if_large):
+    both_ways = "stack(2, id, (id + 1) % 30, (id + 1) % 30, id) AS (src, dst)"
+    edges = spark.range(30).selectExpr(both_ways, "1L AS weight")
+    state = spark.range(30).selectExpr("id node", "id DIV 3 label", "6L volume", "3L size")
+    with _Level(edges, 60, 0.01, iter([])) as level:
+        messages = store(level.send(state))
+    assert final_plan(level._ask(messages)).count("Exchange") == 1
+    assert_same_rows(rows(level._ask(messages)), rows(_wishes(messages, 60)))
